@@ -92,7 +92,7 @@ class Table:
         """
         latest = self._latest()
         if latest.schema is not None:
-            self._commit_after(_Commit(latest.number, latest.generation + 1), retained=0)
+            self._commit_after(_Commit(latest.number, latest.generation + 1))
 
     def read(
         self, days: Collection[date | None] | None = None, *, with_source: bool = False
@@ -209,11 +209,12 @@ class Table:
         self._commit_after(commit)
         return batch
 
-    def _commit_after(self, commit: _Commit, retained: int = RETAINED_COMMITS) -> None:
+    def _commit_after(self, commit: _Commit) -> None:
         """Record an edited state under the next number; fails if another writer came between."""
         commit.number += 1
         self._journal.write(commit.number, asdict(commit))
         in_use = commit.batch_names()
+        retained = 0 if commit.schema is None else RETAINED_COMMITS
         for folder, last_use in list(self._last_use_of_own.items()):
             if folder.name in in_use:
                 self._last_use_of_own[folder] = commit.number

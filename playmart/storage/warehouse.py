@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.merging import union_all
-from playmart.schemas import ALL_TABLES, TableSpec
+from playmart.schemas import ALL_TABLES, TableSpec, schema_of
 from playmart.storage.files import Location
 from playmart.storage.scratch import scratch_folder
 from playmart.storage.table import Table
@@ -54,6 +54,10 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def published(self, name: str) -> DataFrame:
+        """The rows of any table by its name, with the columns that it was stored with."""
+        return Table(self.location / name, TableSpec(name, schema_of())).read()
+
     def describe(self) -> DataFrame:
         """One row per column of those of the seven tables that exist, with the table's size."""
         tables = [self[spec] for spec in ALL_TABLES]

@@ -21,6 +21,7 @@ from playmart.schemas import (
     BIGINT,
     SONGPLAYS,
     STAGING_EVENTS,
+    STAGING_SONGS,
     TIMESTAMP,
     USERS,
     TableSpec,
@@ -64,11 +65,14 @@ def file_report(staged: DataFrame, quarantined: DataFrame) -> DataFrame:
     )
 
 
-def start_songplays(runner: StreamRunner, events: DataFrame, catalog: DataFrame) -> StreamingQuery:
-    """Feed the fact table with matched plays, dropping repeats however late they come."""
+def start_songplays(runner: StreamRunner, events: DataFrame) -> StreamingQuery:
+    """Feed the fact table with matched plays, dropping repeats however late they come.
+
+    Each batch is matched against the warehouse's staged catalog as it then is.
+    """
 
     def merge(table: Table, plays: DataFrame, marks: Marks) -> None:
-        merge_songplays(table, plays, catalog, marks=marks)
+        merge_songplays(table, plays, runner.warehouse[STAGING_SONGS].read(), marks=marks)
 
     plays = events.where(is_play()).select("page", *MATCH_KEY, *FROM_PLAY)
     return runner.start(plays, SONGPLAYS, merge)

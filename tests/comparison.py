@@ -22,8 +22,7 @@ def connect(folder: str | Path):
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
-    table = frame.toArrow()
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return [tuple(row) for row in frame.collect()]
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]):
