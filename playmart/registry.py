@@ -3,29 +3,29 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import import_module
 
 from pyspark.sql import DataFrame
 
 _PACKAGES = (
-    "plans",
-    "sources",
-    "quality",
-    "matching",
-    "reports",
-    "graphs",
-    "sketches",
-    "models",
-    "basics",
+    "playmart.plans",
+    "playmart.sources",
+    "playmart.quality",
+    "playmart.matching",
+    "playmart.reports",
+    "playmart.graphs",
+    "playmart.sketches",
+    "playmart.models",
+    "playmart.basics",
 )
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
+def named_queries(packages: Iterable[str] = _PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """All named queries. Each takes a session and a folder, and returns a frame."""
     queries = {}
-    for package in _PACKAGES:
-        module = import_module(f"playmart.{package}.queries")
+    for package in packages:
+        module = import_module(f"{package}.queries")
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == module.__name__ and not name.startswith("_"):
                 queries[name] = function
