@@ -11,6 +11,8 @@ from playmart.schemas import STAGING_EVENTS
 
 # Values of the log's page column.
 PLAY = "NextSong"
+LIKE = "Like"
+DISLIKE = "Dislike"
 ADVERT = "Advert"
 PLANS = "Plans"
 CHECKOUT = "Checkout"

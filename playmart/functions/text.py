@@ -1,4 +1,4 @@
-"""Text expressions: comparison forms of names, parts of a user agent and keys as text."""
+"""Text expressions: comparison forms of names, parts of a user agent and values as text."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from playmart.functions.dates import timestamp_text
-from playmart.schemas import TIMESTAMP
+from playmart.schemas import DOUBLE, TIMESTAMP
 
 
 def normalize(text: Column) -> Column:
@@ -33,11 +33,15 @@ def client_of(user_agent: Column) -> dict[str, Column]:
     return {name: F.nullif(part, F.lit("")) for name, part in parts.items()}
 
 
-def key_text(field: StructField) -> Column:
-    """A key of any type as text, so that the keys of several tables fit into one report."""
+def as_text(field: StructField) -> Column:
+    """A column of any type as text, so that values of several columns fit into one report.
+
+    Two values have the same text exactly if a ``GROUP BY`` would put them together.
+    """
     if field.dataType == TIMESTAMP:
         return timestamp_text(field.name)
-    return F.col(field.name).cast("string")
+    # Adding zero turns -0.0 into 0.0.
+    return F.expr(f"string(`{field.name}`{' + 0' if field.dataType == DOUBLE else ''})")
 
 
 def sql_string(text: str) -> str:

@@ -22,9 +22,13 @@ FROM_PLAY = ("ts", "user_id", "level", "session_id", "location", "user_agent")
 FROM_CATALOG = ("song_id", "artist_id")
 
 
+def keyed_events(events: DataFrame) -> DataFrame:
+    """The events with ``artist`` and ``song`` in the form that is matched."""
+    return events.withColumns({name: F.rtrim(name) for name in MATCH_KEY})
+
+
 def keyed_plays(events: DataFrame) -> DataFrame:
-    """The plays among the events, with ``artist`` and ``song`` in the form that is matched."""
-    return events.where(is_play()).withColumns({name: F.rtrim(name) for name in MATCH_KEY})
+    return keyed_events(events.where(is_play()))
 
 
 def keyed_catalog(catalog: DataFrame) -> DataFrame:

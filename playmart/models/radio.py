@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.graphs.moves import count_moves, undirected
-from playmart.operators.joins import join_lookup, shuffle_partitions
+from playmart.operators.joins import join_lookup
 from playmart.operators.neighbours import nearest_neighbours
 from playmart.operators.sequences import with_rank_by_count
+from playmart.operators.sizing import shuffle_partitions
 from playmart.storage.scratch import materialize
 
 # The factorization sends factors between every two blocks, so blocks should not be tiny.

@@ -15,3 +15,12 @@ def with_values(rows: DataFrame, *columns: str) -> DataFrame:
     Unlike ``dropna``, this is pushed into the Parquet scan, and it keeps NaN.
     """
     return rows.where(reduce(and_, [F.isnotnull(name) for name in columns]))
+
+
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a step that filters are not pushed through.
+
+    Spark moves a filter below the projection that it refers to by copying the projection's
+    expressions into it, so a costly one, such as a parse, would be evaluated again at each mention.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")

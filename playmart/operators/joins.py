@@ -13,10 +13,16 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.sizing import (
+    broadcast_threshold,
+    fits_broadcast,
+    input_bytes,
+    shuffle_partitions,
+)
+
 # Hot keys are found from a sample, which decides where rows go and never which rows are joined.
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
@@ -24,32 +30,13 @@ _MIN_SAMPLED_ROWS = 10
 MAX_HOT_KEYS = 1000
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size for ``rows`` is within the session's broadcast threshold."""
-    return _are_small(rows.sparkSession, [rows._jdf.queryExecution().optimizedPlan()])
-
-
-def _has_small_inputs(rows: DataFrame) -> bool:
-    inputs = rows._jdf.queryExecution().withCachedData().collectLeaves()
-    return _are_small(rows.sparkSession, [inputs.apply(n) for n in range(inputs.size())])
-
-
-def _are_small(spark: SparkSession, plans: Sequence[JavaObject]) -> bool:
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return sum(int(plan.stats().sizeInBytes()) for plan in plans) <= threshold
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For each key that would overfill a task: its hash, and into how many parts to split it.
 
     Parts are a quarter of an even share, so that two of them landing together does no harm. Rows
     whose whole input could be broadcast cannot overfill a task, and are not searched.
     """
-    if _has_small_inputs(rows):
+    if input_bytes(rows) <= broadcast_threshold(rows.sparkSession):
         return {}
     counts = (
         rows.sample(_SAMPLE_FRACTION, seed=0)

@@ -9,8 +9,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import join_lookup, shuffle_partitions
+from playmart.operators.joins import join_lookup
 from playmart.operators.ranking import top_per_group
+from playmart.operators.sizing import shuffle_partitions
 from playmart.storage.scratch import materialize
 
 

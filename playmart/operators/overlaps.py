@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import join_lookup, shuffle_partitions
+from playmart.operators.joins import join_lookup
+from playmart.operators.sizing import shuffle_partitions
 
 BLOCK_SIZE = 128
 

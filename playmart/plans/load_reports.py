@@ -94,12 +94,16 @@ def _per_table(numbers: Mapping[str, int | None]) -> Column:
 
 
 def _counted(frames: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
-    """One row per table name, with a column for the row count of each of its frames."""
-    measures = list(next(iter(frames.values())))
-    counts = union_all(
-        rows.selectExpr(f"'{name}' AS table_name", f"'{measure}' AS measure", "count(*) AS n")
-        for name, by_measure in frames.items()
-        for measure, rows in by_measure.items()
-    )
-    columns = [F.expr(f"max(if(measure = '{name}', n, NULL)) AS {name}") for name in measures]
-    return counts.groupBy("table_name").agg(*columns)
+    """One row per table name, with a column for the row count of each of its frames.
+
+    The frames are numbered and counted together, which takes one stage instead of one each.
+    """
+    numbered, tables = [], []
+    for name, by_measure in frames.items():
+        fields = [f"'{name}' AS table_name"]
+        for measure, rows in by_measure.items():
+            fields.append(f"count_if(frame = {len(numbered)}) AS {measure}")
+            numbered.append(rows.selectExpr(f"{len(numbered)} AS frame"))
+        tables.append(f"struct({', '.join(fields)})")
+    counts = union_all(numbered).selectExpr(f"array({', '.join(tables)}) AS tables")
+    return counts.select(F.inline("tables"))

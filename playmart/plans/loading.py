@@ -16,10 +16,11 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 
 from playmart.operators.joins import without_keys_of
+from playmart.operators.sizing import count_files
 from playmart.plans.star import candidate_rows
 from playmart.quality.preflight import reject_rule_breakers
-from playmart.schemas import ARTISTS, SONGS, STAGING_EVENTS, STAGING_SONGS, STAR, USERS, TableSpec
-from playmart.sources.raw_files import count_files, read_documents, read_lines
+from playmart.schemas import FIRST_LOAD_WINS, STAGING_EVENTS, STAGING_SONGS, STAR, TableSpec
+from playmart.sources.raw_files import read_documents, read_lines
 from playmart.sources.records import CATALOG_FORMAT, event_format
 from playmart.storage.batch import REJECTED, Batch
 from playmart.storage.files import Journal
@@ -28,9 +29,6 @@ from playmart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# These take only keys that they do not hold yet. The fact and the time table take every row.
-_FIRST_LOAD_WINS = (USERS, SONGS, ARTISTS)
-
 
 @dataclass(frozen=True)
 class Delivery:
@@ -137,7 +135,7 @@ class Load:
 
     def _star_rows(self, spec: TableSpec) -> DataFrame:
         rows = candidate_rows(spec, lambda staging: self._warehouse[staging].read())
-        if spec in _FIRST_LOAD_WINS:
+        if spec in FIRST_LOAD_WINS:
             rows = without_keys_of(rows, self._warehouse[spec].read(), [spec.key])
         return reject_rule_breakers(spec, rows) if self._strict else rows
 

@@ -49,21 +49,29 @@ def best_attested_artists(catalog: DataFrame) -> DataFrame:
     return first_per_key(versions, ["artist_id"], preference).join(counts, "artist_id")
 
 
-def level_periods(events: DataFrame) -> DataFrame:
-    """Each period during which a user stayed free or paid, numbered in time order.
+def level_changes(events: DataFrame) -> DataFrame:
+    """Each time at which a user is first seen, or seen at another level than ``level_before``.
 
-    A period ends where the next begins, and the current one has no end.
+    Of a user's events with the same time, the last request decides.
     """
     levels = (
         with_values(events, "user_id", "ts", "level")
         .groupBy("user_id", "ts")
         .agg(F.max(F.struct("item_session", "level"))["level"].alias("level"))
     )
-    changes = (
+    return (
         with_previous(levels, ["user_id"], ["ts"], slot_number("ts"))
-        .where("level IS DISTINCT FROM previous.level")
-        .selectExpr("user_id", "ts", "level", "1 AS change")
+        .selectExpr("user_id", "ts", "level", "previous.level AS level_before")
+        .where("level IS DISTINCT FROM level_before")
     )
+
+
+def level_periods(events: DataFrame) -> DataFrame:
+    """Each period during which a user stayed free or paid, numbered in time order.
+
+    A period ends where the next begins, and the current one has no end.
+    """
+    changes = level_changes(events).selectExpr("user_id", "ts", "level", "1 AS change")
     starts = with_running_totals(
         materialize(changes), ["user_id"], ["ts"], slot_number("ts"), {"opened": "change"}
     )

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import is_play
-from playmart.matching.exact import match_plays
+from playmart.matching.exact import join_catalog
 from playmart.operators.filters import with_values
 from playmart.operators.merging import days_in, distinct_new_rows, union_all, upsert, with_action
 from playmart.operators.ranking import greatest_first, nulls_last
-from playmart.plans.star import time_rows
-from playmart.schemas import SONGPLAYS, SONGS, TIME, USERS
+from playmart.plans.marts import best_attested_artists
+from playmart.plans.star import artist_rows, time_rows
+from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 from playmart.storage.table import Table
 from playmart.storage.warehouse import Warehouse
 
@@ -21,6 +22,14 @@ from playmart.storage.warehouse import Warehouse
 PLAY_RECENCY = ("ts", "item_session", "level", "first_name", "last_name", "gender")
 
 
+def merge_star(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> None:
+    """Merge into all five tables: no repeated play or time, one row per user, song and artist."""
+    merge_plays(warehouse, events, catalog)
+    merge_users(warehouse[USERS], events)
+    merge_songs(warehouse[SONGS], catalog)
+    merge_artists(warehouse[ARTISTS], catalog)
+
+
 def merge_plays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the fact rows and the times that are not stored yet; returns the new fact rows."""
     added = merge_songplays(warehouse[SONGPLAYS], events, catalog)
@@ -37,7 +46,7 @@ def merge_songplays(
     delivery and not that of the history. ``options`` are those of ``Table.append``.
     """
     stored = songplays.read(days_in(events, "ts"))
-    new_rows = distinct_new_rows(match_plays(events, catalog), stored)
+    new_rows = distinct_new_rows(join_catalog(events, catalog), stored)
     return songplays.append(new_rows, **options).rows()
 
 
@@ -71,6 +80,26 @@ def merge_songs(songs: Table, catalog: DataFrame) -> DataFrame:
     return songs.replace(union_all([with_action(merged, stored, "song_id"), incomplete])).rows()
 
 
+def merge_artists(artists: Table, catalog: DataFrame) -> DataFrame:
+    """Leave one row per artist, preferring the delivered version that the most songs carry.
+
+    Returns the new table with the ``action`` that was taken for each artist.
+    """
+    stored, delivered = artists.read(), best_attested_artists(catalog)
+    merged = upsert(stored, delivered, ["artist_id"], nulls_last(*ARTISTS.columns[1:]))
+    incomplete = artist_rows(catalog.where("artist_id IS NULL"))
+    return artists.replace(union_all([with_action(merged, stored, "artist_id"), incomplete])).rows()
+
+
+def fill_times(warehouse: Warehouse) -> DataFrame:
+    """Add the times of fact rows that the time table lacks, and return them.
+
+    Without these, a report that joins the calendar silently loses those plays.
+    """
+    dated = with_values(warehouse[SONGPLAYS].read(), "start_time")
+    return merge_times(warehouse[TIME], dated.selectExpr("start_time AS ts"))
+
+
 def repair_copies(warehouse: Warehouse) -> DataFrame:
     """Remove the copies that repeated loads left in the fact and the time table.
 

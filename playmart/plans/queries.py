@@ -85,9 +85,8 @@ def strict_load_by_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_new_songplays(spark: SparkSession, folder: str) -> DataFrame:
     """Merge staged plays into the stored fact, and return the rows that were really new."""
-    snapshot = Snapshot(spark, folder)
-    warehouse = snapshot.sandbox(SONGPLAYS, TIME)
-    return merges.merge_plays(warehouse, snapshot.read(STAGING_EVENTS), snapshot.read(STAGING_SONGS))
+    warehouse = Snapshot(spark, folder).sandbox(SONGPLAYS, TIME)
+    return merges.merge_plays(warehouse, *read_tables(spark, folder, *STAGING))
 
 
 def upsert_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,6 +101,17 @@ def upsert_songs(spark: SparkSession, folder: str) -> DataFrame:
     return merges.merge_songs(snapshot.sandbox(SONGS)[SONGS], snapshot.read(STAGING_SONGS))
 
 
+def upsert_artists(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the staged catalog's names and places, leaving one row per artist."""
+    snapshot = Snapshot(spark, folder)
+    return merges.merge_artists(snapshot.sandbox(ARTISTS)[ARTISTS], snapshot.read(STAGING_SONGS))
+
+
+def fill_missing_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Add a calendar row for each time in the fact that the time dimension lacks."""
+    return merges.fill_times(Snapshot(spark, folder).sandbox(SONGPLAYS, TIME))
+
+
 def repair_rerun_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Remove the copies that repeated loads left in the fact and the time table."""
     return merges.repair_copies(Snapshot(spark, folder).sandbox(SONGPLAYS, TIME))
@@ -119,7 +129,7 @@ def backfill_late_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Recover the staged plays whose song only the archived catalog delivery brings."""
     snapshot, warehouse = Snapshot(spark, folder), Warehouse(spark)
     warehouse[SONGPLAYS].create()
-    backfills.hold_unmatched_plays(warehouse, snapshot.read(STAGING_EVENTS), snapshot.read(STAGING_SONGS))
+    backfills.hold_unmatched_plays(warehouse, *map(snapshot.read, STAGING))
     new_catalog = materialize(CATALOG_FORMAT.accepted(snapshot.catalog_records))
     return backfills.recover_pending_plays(warehouse, new_catalog)
 
@@ -147,7 +157,7 @@ def enrich_songplays(spark: SparkSession, folder: str, target: str | None = None
 def one_row_per_artist(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish an artist dimension without repeated keys, from each one's best-attested record."""
     artists = marts.best_attested_artists(read_table(spark, folder, STAGING_SONGS))
-    return Warehouse(spark, target).publish("artists", artists, sort_key="artist_id")
+    return Warehouse(spark, target)[ARTISTS].replace(artists).rows()
 
 
 def write_distributed_songplays(spark: SparkSession, folder: str) -> DataFrame:

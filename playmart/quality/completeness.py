@@ -77,6 +77,34 @@ def lateness(events: DataFrame) -> DataFrame:
     )
 
 
+def volume_alerts(events: DataFrame, days: int = 7, factor: float = 2.0) -> DataFrame:
+    """Each day's delivery beside the ``usual`` size: the median of the ``days`` days before.
+
+    The ``status`` is ``low`` or ``high`` if they differ by more than ``factor``, ``missing`` for a
+    day without a delivery, ``no_history`` if those days had none, and otherwise ``normal``. A day
+    that has neither a delivery nor a history, or that lies after the last delivery, is not listed.
+    """
+    sizes = with_values(events, "log_date").groupBy("log_date").count()
+    delivered, usual = F.col("delivered"), F.col("usual")
+    status = (
+        F.when(delivered == 0, "missing")
+        .when(usual.isNull(), "no_history")
+        .when(delivered * factor < usual, "low")
+        .when(delivered > usual * factor, "high")
+        .otherwise("normal")
+    )
+    return (
+        sizes.selectExpr("*", f"explode(sequence(0, {days})) AS later")
+        .groupBy(F.date_add("log_date", "later").alias("log_date"))
+        .agg(
+            F.expr("sum(if(later = 0, count, 0)) AS delivered"),
+            F.expr("median(if(later > 0, count, NULL)) AS usual"),
+        )
+        .where(F.col("log_date") <= sizes.agg(F.max("log_date")).scalar())
+        .withColumn("status", status)
+    )
+
+
 def request_gaps(events: DataFrame) -> DataFrame:
     """The holes in each session's request numbers, with the times on either side of each."""
     requests = (

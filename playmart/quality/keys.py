@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.hashing import row_fingerprint
-from playmart.functions.text import key_text
+from playmart.functions.text import as_text
 from playmart.operators.filters import with_values
 from playmart.operators.joins import join_lookup, without_keys_of
 from playmart.operators.merging import union_all
@@ -35,7 +35,7 @@ def primary_key_violations(read: Callable[[TableSpec], DataFrame]) -> DataFrame:
     return union_all(
         repeated_keys(read(spec), spec.key).select(
             F.lit(spec.name).alias("table_name"),
-            key_text(spec.schema[spec.key]).alias("key_value"),
+            as_text(spec.schema[spec.key]).alias("key_value"),
             "row_count",
             "versions",
         )
@@ -50,7 +50,7 @@ def foreign_key_violations(read: Callable[[TableSpec], DataFrame]) -> DataFrame:
         orphans(songplays.select("songplay_id", spec.key), read(spec), spec.key).select(
             "songplay_id",
             F.lit(spec.key).alias("column_name"),
-            key_text(spec.schema[spec.key]).alias("missing_value"),
+            as_text(spec.schema[spec.key]).alias("missing_value"),
         )
         for spec in DIMENSIONS
     )

@@ -1,12 +1,14 @@
-"""Column profiles."""
+"""Column profiles: what each column holds, and how evenly it would distribute a table."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.text import as_text
+
 # The widths of a plain VARCHAR and of the one-letter gender column in SQL warehouses. Text here
 # has no limit, but longer values would not survive an export to such a schema.
 TEXT_BYTES = 256
@@ -16,31 +18,31 @@ NARROWER_COLUMNS = {"gender": 1}
 def profile_columns(
     rows: DataFrame, table_name: str, byte_limits: Mapping[str, int] = NARROWER_COLUMNS
 ) -> DataFrame:
-    """One row per column with its nulls and exact distinct values; for text, also its lengths.
-
-    The table is read once and turned into one row per cell, and equal cells are counted together
-    before the shuffle.
-    """
-    cells = rows.select(F.posexplode(F.array(*[_as_text(*column) for column in rows.dtypes])))
-    values = cells.groupBy("pos", "col").count().withColumn("bytes", F.octet_length("col"))
+    """One row per column with its nulls and exact distinct values; for text, also its lengths."""
     limits = F.lit([byte_limits.get(name, TEXT_BYTES) for name in rows.columns])
-    figures = values.withColumn("most", limits[F.col("pos")]).groupBy("pos").agg(
-        F.expr("sum(count) AS row_count"),
-        F.expr("sum(if(col IS NULL, count, 0)) AS nulls"),
-        F.expr("count(col) AS distinct_values"),
-        F.expr("sum(if(bytes = 0, count, 0)) AS empty_strings"),
-        F.expr("bigint(max(bytes)) AS max_bytes"),
-        F.expr("sum(if(bytes > most, count, 0)) AS over_limit"),
+    figures = (
+        _value_counts(rows)
+        .withColumns({"bytes": F.octet_length("value"), "most": limits[F.col("column_no")]})
+        .groupBy("column_no")
+        .agg(
+            F.expr("sum(count) AS row_count"),
+            F.expr("sum(if(value IS NULL, count, 0)) AS nulls"),
+            F.expr("count(value) AS distinct_values"),
+            F.expr("sum(if(bytes = 0, count, 0)) AS empty_strings"),
+            F.expr("bigint(max(bytes)) AS max_bytes"),
+            F.expr("sum(if(bytes > most, count, 0)) AS over_limit"),
+        )
     )
-    is_text = F.lit([data_type == "string" for _, data_type in rows.dtypes])[F.col("pos")]
+    is_text = F.lit([data_type == "string" for _, data_type in rows.dtypes])[F.col("column_no")]
     text_figures = ("empty_strings", "max_bytes", "over_limit")
     return (
         rows.sparkSession.tvf.posexplode(F.lit(rows.columns))
-        .join(figures, "pos", "left")
+        .toDF("column_no", "column_name")
+        .join(figures, "column_no", "left")
         .fillna(0, ["row_count", "nulls", "distinct_values", "empty_strings", "over_limit"])
         .select(
             F.lit(table_name).alias("table_name"),
-            F.col("col").alias("column_name"),
+            "column_name",
             "row_count",
             "nulls",
             "distinct_values",
@@ -49,6 +51,29 @@ def profile_columns(
     )
 
 
-def _as_text(name: str, data_type: str) -> Column:
-    # Adding zero makes -0.0 and 0.0 one value, as they are to a GROUP BY.
-    return F.expr(f"string(`{name}`{' + 0' if data_type == 'double' else ''})")
+def profile_skew(rows: DataFrame, table_name: str) -> DataFrame:
+    """One row per column with its commonest value, null included, and that value's share.
+
+    ``even_buckets`` is the most buckets that the column could fill evenly: beyond it, the bucket of
+    the commonest value alone is larger than an even share.
+    """
+    column_name = F.lit(rows.columns)[F.col("column_no")]
+    return (
+        _value_counts(rows)
+        .groupBy(F.lit(table_name).alias("table_name"), column_name.alias("column_name"))
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("keys"),
+            F.expr("min(struct(-count, value)).value AS top_key"),
+            F.max("count").alias("top_rows"),
+        )
+        .selectExpr(
+            "*", "top_rows / row_count AS top_share", "row_count DIV top_rows AS even_buckets"
+        )
+    )
+
+
+def _value_counts(rows: DataFrame) -> DataFrame:
+    """The ``count`` of each ``value`` of each ``column_no``, from one scan and one shuffle."""
+    cells = F.posexplode(F.array(*map(as_text, rows.schema))).alias("column_no", "value")
+    return rows.select(cells).groupBy("column_no", "value").count()

@@ -4,13 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.operators.merging import union_all
 from playmart.quality import completeness, keys, raw_records
 from playmart.quality.preflight import preflight
-from playmart.quality.profiles import profile_columns
-from playmart.schemas import STAGING, STAGING_EVENTS, STAGING_SONGS
+from playmart.quality.profiles import profile_columns, profile_skew
+from playmart.quality.staleness import discarded_values
+from playmart.schemas import SONGPLAYS, SONGS, STAGING, STAGING_EVENTS, STAGING_SONGS
 from playmart.sources.snapshot import Snapshot, read_table, read_tables
 from playmart.storage.warehouse import Warehouse
 
+# The columns on which one might think of distributing the large tables.
+DISTRIBUTION_CANDIDATES = (
+    (STAGING_EVENTS, ["page", "user_id", "session_id"]),
+    (SONGPLAYS, ["song_id", "artist_id", "user_id", "session_id"]),
+    (SONGS, ["song_id", "artist_id"]),
+)
+
 
 def load_rejects(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish every archived log line and catalog file that cannot be loaded, with the reason."""
@@ -32,6 +41,20 @@ def profile_staging(spark: SparkSession, folder: str) -> DataFrame:
     return events.unionByName(profile_columns(snapshot.read(STAGING_SONGS), STAGING_SONGS.name))
 
 
+def distribution_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """How evenly each candidate distribution key would spread its table."""
+    snapshot = Snapshot(spark, folder)
+    return union_all(
+        profile_skew(snapshot.read(spec).select(columns), spec.name)
+        for spec, columns in DISTRIBUTION_CANDIDATES
+    )
+
+
+def discarded_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged changes to stored users, songs and artists that a plain load would pass over."""
+    return discarded_values(Snapshot(spark, folder).read)
+
+
 def insert_preflight(spark: SparkSession, folder: str) -> DataFrame:
     """How many staged rows would fail a strict load, by table, column and rule."""
     return preflight(Snapshot(spark, folder).read)
@@ -57,6 +80,11 @@ def delivery_lateness(spark: SparkSession, folder: str) -> DataFrame:
     return completeness.lateness(Snapshot(spark, folder).delivered_events)
 
 
+def delivery_volume_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily deliveries that are missing, or far smaller or larger than in the week before."""
+    return completeness.volume_alerts(Snapshot(spark, folder).delivered_events)
+
+
 def session_item_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Lost log events, found from the holes in each session's request numbers."""
     return completeness.request_gaps(read_table(spark, folder, STAGING_EVENTS))

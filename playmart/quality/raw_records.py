@@ -27,11 +27,9 @@ def key_drift(lines: DataFrame, paths: Sequence[str], documents: DataFrame) -> D
     """How often each top-level key occurs with each JSON type, and whether a load reads it."""
     return union_all(
         top_level_keys(records)
-        .groupBy("json_key", "json_type", "file_path")
-        .count()
         .groupBy(source, "json_key", "json_type")
         .agg(
-            F.sum("count").alias("records"),
+            F.sum("records").alias("records"),
             F.count("*").alias("files"),
             F.min("file_path").alias("first_file"),
         )

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import month_start, week_start
+from playmart.functions.events import DISLIKE, LIKE, on_page
+from playmart.matching.exact import MATCH_KEY, keyed_events
 from playmart.operators.filters import with_values
 from playmart.operators.joins import join_lookup
 from playmart.operators.merging import union_all
@@ -73,6 +75,26 @@ def local_favourites(songplays: DataFrame, artists: DataFrame, size: int = 5) ->
     return named.select("location", "artist_rank", "artist_id", "name", "listeners", "plays", lift)
 
 
+def approval(events: DataFrame, z: float = 1.96) -> DataFrame:
+    """Each rated song's likes and dislikes, counting only every user's latest verdict on it.
+
+    ``approval`` is the lower end of the Wilson interval for the share of likes, ``z`` standard
+    errors wide, so that one like does not outrank ninety in a hundred.
+    """
+    rated = keyed_events(events.where(F.col("page").isin(LIKE, DISLIKE)))
+    verdicts = (
+        with_values(rated, "user_id", *MATCH_KEY)
+        .groupBy(*MATCH_KEY, "user_id")
+        .agg(F.max(F.struct("ts", "item_session", "page"))["page"].alias("page"))
+    )
+    likes, dislikes, votes = F.count_if(on_page(LIKE)), F.count_if(on_page(DISLIKE)), F.count("*")
+    margin = z * F.sqrt(likes / votes * dislikes + z**2 / 4)
+    lower_end = F.when(likes > 0, (likes + z**2 / 2 - margin) / (votes + z**2)).otherwise(0.0)
+    return verdicts.groupBy(*MATCH_KEY).agg(
+        likes.alias("likes"), dislikes.alias("dislikes"), lower_end.alias("approval")
+    )
+
+
 def listening_time(songplays: DataFrame, songs: DataFrame) -> DataFrame:
     """Each artist's monthly listening time, and two shares by which royalties could be divided.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.reports import charts, listeners, plays, service, sessions
+from playmart.reports import charts, listeners, plays, service, sessions, subscriptions
 from playmart.schemas import ALL_TABLES, ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, TIME, USERS
 from playmart.sources.snapshot import Snapshot, read_table, read_tables
 
@@ -70,6 +70,11 @@ def weekly_song_chart(spark: SparkSession, folder: str) -> DataFrame:
     return charts.weekly_chart(*read_tables(spark, folder, SONGPLAYS, SONGS))
 
 
+def song_approval(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rated song's likes and dislikes, with a cautious estimate of its approval."""
+    return charts.approval(read_table(spark, folder, STAGING_EVENTS))
+
+
 def top_artists_by_location(spark: SparkSession, folder: str) -> DataFrame:
     """Each location's five leading artists, and how much more they are played there."""
     return charts.local_favourites(*read_tables(spark, folder, SONGPLAYS, ARTISTS))
@@ -102,7 +107,12 @@ def session_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def upgrade_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Week by week, the free sessions that go from the plans page to a subscription."""
-    return sessions.upgrade_funnel(read_table(spark, folder, STAGING_EVENTS))
+    return subscriptions.upgrade_funnel(read_table(spark, folder, STAGING_EVENTS))
+
+
+def subscriber_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Day by day, how many users enter and leave each level, and how many it then has."""
+    return subscriptions.level_movements(read_table(spark, folder, STAGING_EVENTS))
 
 
 def page_transitions(spark: SparkSession, folder: str) -> DataFrame:

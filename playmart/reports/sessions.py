@@ -7,27 +7,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.dates import micros_between, slot_number, week_start
-from playmart.functions.events import (
-    ADVERT,
-    CHECKOUT,
-    PLANS,
-    SUBSCRIBE,
-    event_identity,
-    is_play,
-    on_page,
-)
+from playmart.functions.dates import slot_number
+from playmart.functions.events import ADVERT, event_identity, is_play, on_page
 from playmart.matching.exact import MATCH_KEY, keyed_plays
 from playmart.operators.filters import with_values
 from playmart.operators.joins import join_lookup
 from playmart.operators.merging import union_all
-from playmart.operators.sequences import exact_median, with_next, with_running_totals
+from playmart.operators.sequences import with_next, with_running_totals
 from playmart.schemas import SESSION
 from playmart.storage.scratch import materialize
 
 
 def summaries(events: DataFrame) -> DataFrame:
-    """One row per logged-in session: its span, counts, first and last page, and any level change."""
+    """Each logged-in session's span, counts, first and last page, and any change of level."""
     distinct_events = (
         with_values(events, *SESSION, "ts")
         .select(*SESSION, "ts", "item_session", "page", "level", event_identity().alias("event"))
@@ -46,42 +38,6 @@ def summaries(events: DataFrame) -> DataFrame:
     )
 
 
-def upgrade_funnel(events: DataFrame) -> DataFrame:
-    """Per week, the sessions in which a free user views plans, checks out and subscribes.
-
-    The steps must come in that order. ``median_seconds`` is exact, from the first to the last.
-    """
-    is_entry = on_page(PLANS) & (F.col("level") == "free")
-    steps = materialize(
-        with_values(events, *SESSION, "ts")
-        .where(is_entry | F.col("page").isin(CHECKOUT, SUBSCRIBE))
-        .select(*SESSION, "page", "ts")
-    )
-    entered = steps.where(on_page(PLANS)).groupBy(*SESSION).agg(F.min("ts").alias("entry"))
-    entered = entered.withColumn("reached", F.col("entry"))
-    checked_out = _next_step(entered, steps.where(on_page(CHECKOUT)))
-    subscribed = _next_step(checked_out, steps.where(on_page(SUBSCRIBE)))
-
-    week = week_start("entry").alias("week_start")
-    stages = {"entered": entered, "checked_out": checked_out, "subscribed": subscribed}
-    counts = (
-        union_all(sessions.select(week, F.lit(1).alias(name)) for name, sessions in stages.items())
-        .groupBy("week_start")
-        .agg(*[F.count(name).alias(name) for name in stages])
-    )
-    waits = subscribed.select(week, micros_between("entry", "reached").alias("micros"))
-    medians = exact_median(waits, ["week_start"], "micros", F.expr("micros DIV 1000000"))
-    return counts.join(medians, "week_start", "left").selectExpr(
-        "week_start", *stages, "median / 1e6 AS median_seconds"
-    )
-
-
-def _next_step(sessions: DataFrame, views: DataFrame) -> DataFrame:
-    """The sessions that go on to one of ``views``, with the time at which they first do."""
-    later_views = join_lookup(views, sessions, SESSION).where("ts >= reached")
-    return materialize(later_views.groupBy(*SESSION, "entry").agg(F.min("ts").alias("reached")))
-
-
 def page_transitions(events: DataFrame) -> DataFrame:
     """How often each page leads to each other one; a null ``to_page`` is the end of a session."""
     order = ["ts", "item_session", "page"]

@@ -156,6 +156,8 @@ STAGING = (STAGING_EVENTS, STAGING_SONGS)
 DIMENSIONS = (USERS, SONGS, ARTISTS, TIME)
 STAR = (SONGPLAYS, *DIMENSIONS)
 ALL_TABLES = (*STAGING, *STAR)
+# A plain load gives these only the keys that they lack. The fact and the time table take every row.
+FIRST_LOAD_WINS = (USERS, SONGS, ARTISTS)
 
 # Staged events together with the day of the delivery that brought them.
 DELIVERED_EVENTS = schema_of(STAGING_EVENTS.schema, log_date=DATE)

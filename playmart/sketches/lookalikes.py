@@ -7,8 +7,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import join_lookup, join_many_to_many, shuffle_partitions
+from playmart.operators.joins import join_lookup, join_many_to_many
 from playmart.operators.overlaps import count_overlaps
+from playmart.operators.sizing import shuffle_partitions
 from playmart.storage.scratch import materialize
 
 # A user's songs are hashed in chunks of about this many, so a huge account spreads over tasks.

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from playmart.functions.coercion import JSON_NUMBER
 from playmart.functions.text import sql_string
+from playmart.operators.filters import computed_once
 from playmart.schemas import STRING
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -19,6 +20,8 @@ _SEAL = "end of record"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 # Everything up to the next number that stands outside a string, and then that number.
 _NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"{_STRING_BODY}")*+)({JSON_NUMBER})(?=\s*+[,\]}}])'
+# Outside strings, a brace that opens right after one that closes can only start another record.
+_UP_TO_NEXT_RECORD = rf'(?s)\G(?=.)(?:[^"}}]++|"{_STRING_BODY}"?|\}}(?!\s*+\{{))*+\}}?'
 
 # The text of every number sorts between '-' and ':'.
 _MAY_BE_RESPELT = "({text} < ':' AND contains({text}, '.'))"
@@ -89,11 +92,9 @@ def with_json_values(
     ]
     quoted = F.regexp_replace("raw_text", _NEXT_NUMBER, '$1"$2"')
     reread = F.when(F.expr(" OR ".join(doubts)), F.from_json(quoted, by_key, _STRICT))
-    return (
+    return computed_once(
         first_reading.withColumn("_object", reread.cast(by_position))
         .withColumn("_texts", F.expr(_WITH_NUMBERS_OF.format(reread=texts)))
-        # A generator keeps the optimizer from copying all of the above into later filters.
-        .withColumn("_texts", F.explode(F.array("_texts")))
         .selectExpr(
             *[f"`{name}`" for name in records.columns],
             "_texts IS NOT NULL AS is_object",
@@ -108,20 +109,49 @@ def extract_paths(records: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     return with_json_values(records, parsed).where("is_object").drop("is_object", "raw_text")
 
 
+def split_glued(records: DataFrame) -> DataFrame:
+    """Cut records in which one JSON object directly follows another into one record each.
+
+    No text is lost, and other records pass unchanged. ``was_glued`` tells which are which.
+    """
+    pieces = F.regexp_extract_all("raw_text", F.lit(_UP_TO_NEXT_RECORD), 0)
+    may_be_glued = F.col("raw_text").rlike(r"\}\s*\{")
+    return (
+        records.withColumn("raw_text", F.when(may_be_glued, pieces).otherwise(F.array("raw_text")))
+        .withColumn("was_glued", F.size("raw_text") > 1)
+        .withColumn("raw_text", F.explode("raw_text"))
+    )
+
+
 def top_level_keys(records: DataFrame) -> DataFrame:
-    """One row per record, ``json_key`` and ``json_type``, for records that are one JSON object."""
+    """Per file, how many ``records`` have each ``json_key`` with each ``json_type``.
+
+    Only records that are one JSON object count. Most have the same keys and types, so records are
+    counted by their whole shape first, and only the shapes are taken apart.
+    """
     # A letter put in front of every string tells "1" from 1 once both have been read as text.
     tagged = F.regexp_replace("raw_text", f'"({_STRING_BODY}")', '"s$1')
     members = T.MapType(STRING, STRING)
-    described = F.transform(
-        F.map_entries("_object"),
-        lambda member: F.struct(
-            F.substr(member["key"], F.lit(2)).alias("json_key"),
-            _type_of(F.substring(member["value"], 1, 1)).alias("json_type"),
+    # A value's first character tells its type. Those of numbers sort before ':'.
+    initials = "transform(map_values(_object), text -> if(text < ':', '0', left(text, 1)))"
+    shapes = (
+        _with_object(records, tagged, members, members)
+        .selectExpr("file_path", "map_keys(_object) AS keys", f"{initials} AS initials")
+        .groupBy("file_path", "keys", "initials")
+        .count()
+    )
+    described = F.zip_with(
+        "keys",
+        "initials",
+        lambda key, initial: F.struct(
+            F.substr(key, F.lit(2)).alias("json_key"), _type_of(initial).alias("json_type")
         ),
     )
-    objects = _with_object(records, tagged, members, members)
-    return objects.select("file_path", F.inline(F.array_distinct(described)))
+    return (
+        shapes.select("file_path", "count", F.inline(F.array_distinct(described)))
+        .groupBy("file_path", "json_key", "json_type")
+        .agg(F.sum("count").alias("records"))
+    )
 
 
 def _type_of(first_character: Column) -> Column:

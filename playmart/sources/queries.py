@@ -6,7 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.sources.json_values import extract_paths
+from playmart.sources.json_values import extract_paths, split_glued
+from playmart.sources.records import event_format
 from playmart.sources.snapshot import Snapshot
 
 # What newer clients log beyond the staging schema, and the user as they sent it.
@@ -24,3 +25,10 @@ def extract_json_paths(
 ) -> DataFrame:
     """Nested and indexed values that staging drops, pulled out of each raw log record as text."""
     return extract_paths(Snapshot(spark, folder).event_records, paths)
+
+
+def salvage_glued_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The loadable events in archived log lines that were rejected for holding several objects."""
+    snapshot = Snapshot(spark, folder)
+    pieces = split_glued(snapshot.archived_lines).where("was_glued")
+    return event_format(snapshot.event_paths).accepted(pieces)

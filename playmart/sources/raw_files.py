@@ -7,16 +7,20 @@ on a line and silently drops the other, and it cannot return the text of a recor
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import join_lookup
+from playmart.operators.sizing import count_files
 from playmart.storage.files import Location
 from playmart.storage.scratch import materialize
 
 # A carriage return is white space to JSON, so only a line feed ends a record.
 _LINE_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
+# Spark would start a task, and later write a file, for every 32 of the catalog's tiny files.
+_DOCUMENTS_PER_TASK = 10_000
 
 
 def read_lines(spark: SparkSession, prefix: str) -> DataFrame:
@@ -52,13 +56,20 @@ def read_numbered_lines(spark: SparkSession, prefix: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, prefix: str) -> DataFrame:
-    """One record per file, at any depth, under a folder or glob. Empty files give none."""
-    return _as_records(spark.read.text(prefix, wholetext=True, recursiveFileLookup=True))
+    """One record per uncompressed file, at any depth, under a folder or glob.
+
+    Empty files give none.
+    """
+    files = spark.read.load(prefix, format="binaryFile", recursiveFileLookup=True)
+    documents = _as_records(files.selectExpr("_metadata", "string(content) AS value"))
+    tasks = math.ceil(count_files(documents) / _DOCUMENTS_PER_TASK)
+    return documents.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
 
 
-def count_files(records: DataFrame) -> int:
-    """How many files the listing behind ``records`` holds, empty ones included."""
-    return len(records._jdf.inputFiles())
+def delivery_date(file_path: Column | str = "file_path") -> Column:
+    """The day that a raw file's ``YYYY/MM/DD`` folders name, or null if it lies in no such."""
+    folders = F.regexp_extract(file_path, r"(?:.*/|\A)(\d{4}/\d\d/\d\d)/", 1)
+    return F.translate(folders, "/", "-").try_cast("date")
 
 
 def read_path_list(spark: SparkSession, uri: str) -> list[str]:

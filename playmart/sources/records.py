@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart.functions.coercion import coerce
+from playmart.operators.filters import computed_once
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, STRING
 from playmart.sources.json_values import JsonPath, with_json_values
 from playmart.storage.batch import BLANK
@@ -48,7 +49,7 @@ class RecordFormat:
             .when(F.col("raw_text").rlike(r"\S"), "malformed")
             .otherwise(BLANK)
         )
-        return (
+        return computed_once(
             typed.withColumn("column_name", culprit)
             .withColumn("reason", reason)
             .withColumn("raw_text", F.when(F.isnotnull("reason"), F.col("raw_text")))

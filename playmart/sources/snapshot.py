@@ -5,9 +5,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playmart.operators.sizing import spread_if_small
 from playmart.schemas import (
     BIGINT,
     DELIVERED_EVENTS,
@@ -17,6 +17,7 @@ from playmart.schemas import (
     TableSpec,
     schema_of,
 )
+from playmart.sources.raw_files import delivery_date
 from playmart.storage.batch import read_folders
 from playmart.storage.warehouse import Warehouse
 
@@ -44,7 +45,7 @@ class Snapshot:
         """
         warehouse = Warehouse(self.spark)
         for spec in specs:
-            warehouse[spec].create().adopt(self._folders(spec))
+            warehouse[spec].adopt(self._folders(spec))
         return warehouse
 
     @cached_property
@@ -56,20 +57,31 @@ class Snapshot:
         table = self._source[STAGING_EVENTS]
         if not table.exists():
             return self._dataset(STAGING_EVENTS.name, DELIVERED_EVENTS)
-        folder = F.regexp_extract("file_path", r".*/(\d{4}/\d\d/\d\d)/", 1)
-        log_date = F.translate(folder, "/", "-").try_cast("date")
-        return table.read(with_source=True).withColumn("log_date", log_date).drop("file_path")
+        events = table.read(with_source=True)
+        return events.withColumn("log_date", delivery_date()).drop("file_path")
 
     @cached_property
-    def event_records(self) -> DataFrame:
+    def archived_lines(self) -> DataFrame:
+        """The archived log as it is stored: ``file_path``, ``line_no`` and ``raw_text``."""
         schema = schema_of(file_path=STRING, line_no=BIGINT, line=STRING)
         return self._dataset("event_lines", schema).withColumnRenamed("line", "raw_text")
 
     @cached_property
-    def catalog_records(self) -> DataFrame:
+    def archived_documents(self) -> DataFrame:
+        """The archived catalog as it is stored: ``file_path`` and ``raw_text``."""
         schema = schema_of(file_path=STRING, body=STRING)
         return self._dataset("song_files", schema).withColumnRenamed("body", "raw_text")
 
+    @cached_property
+    def event_records(self) -> DataFrame:
+        """The archived log, divided for parsing."""
+        return spread_if_small(self.archived_lines, "file_path", "line_no")
+
+    @cached_property
+    def catalog_records(self) -> DataFrame:
+        """The archived catalog, divided for parsing."""
+        return spread_if_small(self.archived_documents, "file_path")
+
     @cached_property
     def event_paths(self) -> list[str]:
         """The log's path list, which has one entry per staged column."""

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.text import sql_string
-from playmart.operators.joins import hot_keys, salt_rows, shuffle_partitions
+from playmart.operators.joins import hot_keys, salt_rows
+from playmart.operators.sizing import shuffle_partitions
 from playmart.storage.files import Location
 
 _HOT = "hot_key"

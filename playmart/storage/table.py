@@ -42,7 +42,12 @@ class MissingTableError(LookupError):
 
 @dataclass
 class _Commit:
-    """A table's whole state. Each folder is listed with its day, if it holds just one."""
+    """A table's whole state.
+
+    Attributes:
+        folders, quarantine: Each folder with its day, if it holds just one.
+        unchecked_ids: Adopted folders that may hold ids of ``next_id`` and above.
+    """
 
     number: int = 0
     generation: int = 0
@@ -51,6 +56,7 @@ class _Commit:
     quarantine: dict[str, str | None] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
     next_id: int = 0
+    unchecked_ids: list[str] = field(default_factory=list)
 
     def batch_names(self) -> set[str]:
         return {path.partition("/")[0] for path in [*self.folders, *self.quarantine]}
@@ -143,12 +149,16 @@ class Table:
         return self._absolute(sorted(batches - self._latest().batch_names()))
 
     def adopt(self, paths: Sequence[str]) -> None:
-        """Add existing Parquet data without copying it. Its files are never changed or removed."""
-        commit = self._current()
-        folders = {Location(self._folder.spark, path).absolute(): None for path in paths}
-        commit.folders.update(folders)
+        """Add existing Parquet data, creating the table if need be.
+
+        The files are not copied, and are never changed or removed.
+        """
+        commit = self._latest()
+        commit.schema = commit.schema or self.spec.schema.jsonValue()
+        folders = [Location(self._folder.spark, path).absolute() for path in paths]
+        commit.folders.update(dict.fromkeys(folders))
         if self.spec.identity:
-            commit.next_id = self._id_after(self._read(self.spec.schema, folders), commit.next_id)
+            commit.unchecked_ids += folders
         self._commit_after(commit)
 
     def append(self, rows: DataFrame, **options: Any) -> Batch:
@@ -181,6 +191,12 @@ class Table:
         }
         return self._write(commit, rows, **options)
 
+    def readmit(self, rows: DataFrame, **options: Any) -> Batch:
+        """Empty the quarantine and append ``rows``, its mended content, in one commit."""
+        commit = self._current()
+        commit.quarantine = {}
+        return self._write(commit, rows, **options)
+
     def compact(self) -> Batch:
         """Rewrite the many small batches that frequent appends leave as one of even files."""
         return self.replace(self.read(with_source=True).hint("rebalance"))
@@ -196,6 +212,9 @@ class Table:
     ) -> Batch:
         if commit.schema != self.spec.schema.jsonValue():
             raise ValueError(f"{self.spec.name} was created with other columns; drop it first")
+        if commit.unchecked_ids:
+            adopted = self._read(self.spec.schema, commit.unchecked_ids)
+            commit.next_id, commit.unchecked_ids = self._id_after(adopted, commit.next_id), []
         folder = OwnFolder(self._folder, "batch")
         self._last_use_of_own[folder] = commit.number
         batch = write_batch(rows, self.spec, folder, commit.next_id, strict)

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from playmart.functions.hashing import row_fingerprint
-from playmart.operators import joins, sequences
+from playmart.operators import joins, sequences, sizing
 from playmart.operators.constraints import require_values, with_identity
 from playmart.operators.neighbours import nearest_neighbours
 from playmart.operators.overlaps import count_overlaps
@@ -65,9 +65,9 @@ def test_repeated_lookups_equal_plain_joins(skewed, lookup, no_broadcast):
 
 
 def test_only_a_side_within_the_threshold_is_broadcast(spark, lookup, configure):
-    assert joins.fits_broadcast(lookup) and not joins.fits_broadcast(spark.range(10**9))
+    assert sizing.fits_broadcast(lookup) and not sizing.fits_broadcast(spark.range(10**9))
     configure("spark.sql.autoBroadcastJoinThreshold", 100)
-    assert not joins.fits_broadcast(lookup)
+    assert not sizing.fits_broadcast(lookup)
 
 
 @pytest.mark.parametrize("target, kept", [([], [1, 2, None]), ([1, 1], [2]), ([1, None], [])])

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from playmart.operators.sizing import count_files
 from playmart.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, schema_of
 from playmart.sources import raw_files
 from playmart.sources.json_values import JsonPath, extract_paths, top_level_keys
@@ -134,9 +135,10 @@ def test_a_step_into_the_wrong_kind_of_value_gives_null(spark):
 
 def test_keys_are_decoded_and_typed(spark):
     text = r'{"a": "1", "b": 1, "b": 2, "c": null, "d": [{"e": 1}], "": {}, "f": false}'
+    types = {"a": "string", "b": "number", "c": "null", "d": "array", "": "object", "f": "boolean"}
     assert_same_rows(
-        top_level_keys(records(spark, [text, text + text])).drop("file_path"),
-        zip(["a", "b", "c", "d", "", "f"], ["string", "number", "null", "array", "object", "boolean"]),
+        top_level_keys(records(spark, [text, text + text, text])).drop("file_path"),
+        [(key, json_type, 2) for key, json_type in types.items()],
     )
 
 
@@ -147,7 +149,7 @@ def test_files_are_found_at_any_depth(spark, tmp_path):
     assert_same_rows(raw_files.read_lines(spark, prefix), [(top, "1\r"), (top, "2"), (deep, "3")])
     documents = raw_files.read_documents(spark, prefix)
     assert_same_rows(documents, [(top, "1\r\n2"), (deep, "3\n")])
-    assert raw_files.count_files(documents) == 3
+    assert count_files(documents) == 3
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configure):
