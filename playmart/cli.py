@@ -4,25 +4,28 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from playmart.operators.merging import union_all
 from playmart.plans import backfills, daily_plays, merges
 from playmart.plans.folder_loads import load_clean_folders
 from playmart.plans.load_reports import growth_report, staging_report
 from playmart.plans.loading import Delivery, Load
+from playmart.plans.salvage import salvage_quarantine
 from playmart.quality.raw_records import key_drift, rejected_records
 from playmart.registry import named_queries
-from playmart.schemas import ALL_TABLES, ARTISTS, SONGS, STAGING_EVENTS, STAGING_SONGS, USERS
+from playmart.schemas import ALL_TABLES, STAGING, STAGING_EVENTS, STAGING_SONGS
 from playmart.session import start_session
 from playmart.sources import raw_files
+from playmart.sources.records import CATALOG_FORMAT, event_format
 from playmart.sources.snapshot import Snapshot
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming import dashboards, journeys, loads
-from playmart.streaming.events import stream_events
+from playmart.streaming.events import logged_events, stream_events
 from playmart.streaming.runner import StreamRunner, wait_for
 
 Command = Callable[[Warehouse, Namespace], DataFrame | None]
@@ -76,13 +79,27 @@ def load_star(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return growth_report(_load(warehouse, args).star())
 
 
-def merge(warehouse: Warehouse, _: Namespace) -> None:
-    """Merge staging into the star: no repeated plays or times, one row per user and song."""
-    events, catalog = warehouse[STAGING_EVENTS].read(), warehouse[STAGING_SONGS].read()
-    merges.merge_plays(warehouse, events, catalog)
-    merges.merge_users(warehouse[USERS], events)
-    merges.merge_songs(warehouse[SONGS], catalog)
-    Load(warehouse).insert(ARTISTS)
+def salvage(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Stage the quarantined records that can be loaded once glued objects are cut apart."""
+    formats = {STAGING_EVENTS: event_format(_paths(warehouse, args)), STAGING_SONGS: CATALOG_FORMAT}
+    return union_all(
+        salvage_quarantine(warehouse[spec], record_format).selectExpr(
+            f"'{spec.name}' AS table_name", "count(*) AS rows_added"
+        )
+        for spec, record_format in formats.items()
+    )
+
+
+def merge(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge staging into the star, so that a second run changes nothing."""
+    merges.merge_star(warehouse, *map(warehouse.read, STAGING))
+    for spec in STAGING if args.clear_staging else ():
+        warehouse[spec].replace(warehouse.read(spec).limit(0))
+
+
+def fill_times(warehouse: Warehouse, _: Namespace) -> DataFrame:
+    """Add the fact's times that the time table lacks."""
+    return merges.fill_times(warehouse).selectExpr("count(*) AS rows_added")
 
 
 def repair(warehouse: Warehouse, _: Namespace) -> DataFrame:
@@ -102,13 +119,12 @@ def backfill(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def hold_unmatched(warehouse: Warehouse, _: Namespace) -> None:
     """Keep the staged plays that miss the catalog, for a later catalog to recover."""
-    events, catalog = warehouse[STAGING_EVENTS].read(), warehouse[STAGING_SONGS].read()
-    backfills.hold_unmatched_plays(warehouse, events, catalog)
+    backfills.hold_unmatched_plays(warehouse, *map(warehouse.read, STAGING))
 
 
 def recover(warehouse: Warehouse, _: Namespace) -> DataFrame:
     """Move the held plays that the staged catalog now matches into the fact."""
-    return backfills.recover_pending_plays(warehouse, warehouse[STAGING_SONGS].read())
+    return backfills.recover_pending_plays(warehouse, warehouse.read(STAGING_SONGS))
 
 
 def refresh_summary(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -144,24 +160,33 @@ def sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return warehouse.sql(args.question)
 
 
-def query(warehouse: Warehouse, args: Namespace) -> DataFrame | None:
-    """Run a named query on a warehouse or an export; without a name, list them all."""
-    if args.name:
-        return named_queries()[args.name](warehouse.spark, args.warehouse)
-    for name, function in named_queries().items():
-        print(f"{name:<28}{inspect.getdoc(function)}")
-    return None
+def query(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Run a named query on a warehouse or an export, which it does not change."""
+    function = named_queries()[args.name]
+    if not args.publish_to:
+        return function(warehouse.spark, args.warehouse)
+    if "target" in inspect.signature(function).parameters:
+        return function(warehouse.spark, args.warehouse, target=args.publish_to)
+    rows = function(warehouse.spark, args.warehouse)
+    return Warehouse(warehouse.spark, args.publish_to).publish(args.name, rows)
+
+
+def show(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Read any table by its name, or the rows that it has quarantined."""
+    table = warehouse.named(args.table)
+    return table.quarantined() if args.quarantine else table.read()
 
 
 def stream_log(warehouse: Warehouse, args: Namespace) -> None:
-    """Stage log files as they land, each exactly once."""
+    """Stage log files as they land, each exactly once, and feed any further jobs from them."""
     lines = raw_files.stream_lines(warehouse.spark, args.log, args.files_per_batch)
-    runner = StreamRunner(warehouse, args.every)
-    wait_for(loads.start_log_load(runner, lines, _paths(warehouse, args)))
+    runner, paths = StreamRunner(warehouse, args.every), _paths(warehouse, args)
+    followers = [_EVENT_STREAMS[job](runner, logged_events(lines, paths)) for job in args.jobs]
+    wait_for(loads.start_log_load(runner, lines, paths), *followers)
 
 
 def stream(warehouse: Warehouse, args: Namespace) -> None:
-    """Keep tables current from event files as they land."""
+    """Keep tables current from Parquet files of events as they land."""
     events = stream_events(warehouse.spark, args.events, args.files_per_batch)
     runner = StreamRunner(warehouse, args.every)
     wait_for(*[_EVENT_STREAMS[job](runner, events) for job in args.jobs])
@@ -179,42 +204,55 @@ def _delivery(warehouse: Warehouse, args: Namespace) -> Delivery:
     return Delivery(args.log, _paths(warehouse, args), args.catalog)
 
 
-def build_parser() -> ArgumentParser:
-    common, log, catalog, loading, streaming = (ArgumentParser(add_help=False) for _ in range(5))
+def _shared_options() -> dict[str, ArgumentParser]:
+    names = ("common", "log", "paths", "catalog", "loading", "streaming")
+    common, log, paths, catalog, loading, streaming = parsers = [
+        ArgumentParser(add_help=False) for _ in names
+    ]
     common.add_argument("warehouse", help="the warehouse's folder or URI")
     common.add_argument("--output", help="write the result to this new folder, as Parquet")
-    common.add_argument("--show", type=int, default=60, help="rows to print without --output")
+    common.add_argument("--rows", type=int, default=60, help="rows to print without --output")
     log.add_argument("--log", required=True, help="prefix of the log files")
-    log.add_argument("--paths", required=True, help="JSON file with the log's 18 paths")
+    paths.add_argument("--paths", required=True, help="JSON file with the log's 18 paths")
     catalog.add_argument("--catalog", required=True, help="prefix of the catalog files")
     loading.add_argument("--load-id", help="name the load, so that running it again resumes it")
     loading.add_argument("--strict", action="store_true", help="fail instead of quarantining")
     streaming.add_argument("--every", help="keep running at this interval, such as '10 minutes'")
-    streaming.add_argument("--files-per-batch", type=int)
+    streaming.add_argument("--files-per-batch", type=int, help="the most files in a micro-batch")
+    return dict(zip(names, parsers))
 
-    parser = ArgumentParser(prog="playmart", description="Load and query the music warehouse.")
-    commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command: Command, *options: ArgumentParser) -> ArgumentParser:
-        name, purpose = command.__name__.replace("_", "-"), inspect.getdoc(command)
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(
+        prog="playmart",
+        description="Load and query the music warehouse.",
+        epilog="@FILE stands for the arguments in FILE, one per line.",
+        fromfile_prefix_chars="@",
+    )
+    commands, shared = parser.add_subparsers(required=True, metavar="command"), _shared_options()
+
+    def add(command: Command, *options: str) -> ArgumentParser:
         sub = commands.add_parser(
-            name, parents=[common, *options], help=purpose, description=purpose
+            command.__name__.replace("_", "-"),
+            parents=[shared[name] for name in ("common", *options)],
+            help=inspect.getdoc(command),
+            description=inspect.getdoc(command),
+            formatter_class=RawDescriptionHelpFormatter,
         )
         sub.set_defaults(command=command)
         return sub
 
-    for command in (reset, create, merge, repair, hold_unmatched, recover, compact):
+    for command in (reset, create):
         add(command)
     for command in (rebuild, load, stage):
-        add(command, log, catalog, loading)
-    for command in (rejects, drift):
-        add(command, log, catalog)
-    add(load_star, loading)
-    add(stage_by_folder, log)
+        add(command, "log", "paths", "catalog", "loading")
+    add(stage_by_folder, "log", "paths")
+    add(salvage, "paths")
+    add(load_star, "loading")
+    add(merge).add_argument("--clear-staging", action="store_true", help="empty staging afterwards")
+    for command in (repair, fill_times, hold_unmatched, recover, compact):
+        add(command)
     add(refresh_summary).add_argument("log_date", type=date.fromisoformat)
-    add(sql).add_argument("question")
-    add(query).add_argument("name", nargs="?", choices=list(named_queries()), metavar="name")
-    add(stream_log, log, streaming)
 
     backfilling = add(backfill)
     backfilling.add_argument("--source", required=True, help="warehouse or export to read")
@@ -222,9 +260,23 @@ def build_parser() -> ArgumentParser:
     backfilling.add_argument("--last", type=date.fromisoformat, default=date.max)
     backfilling.add_argument("--reload", action="store_true", help="load finished dates again")
 
-    following = add(stream, streaming)
+    jobs = {"nargs": "+", "choices": list(_EVENT_STREAMS)}
+    add(stream_log, "log", "paths", "streaming").add_argument("--jobs", default=[], **jobs)
+    following = add(stream, "streaming")
     following.add_argument("--events", required=True, help="prefix of Parquet files of events")
-    following.add_argument("--jobs", required=True, nargs="+", choices=list(_EVENT_STREAMS))
+    following.add_argument("--jobs", required=True, **jobs)
+
+    for command in (rejects, drift):
+        add(command, "log", "paths", "catalog")
+    add(sql).add_argument("question")
+    showing = add(show)
+    showing.add_argument("table")
+    showing.add_argument("--quarantine", action="store_true")
+
+    querying, queries = add(query), named_queries()
+    querying.add_argument("name", choices=list(queries), metavar="name", help="one of those below")
+    querying.add_argument("--publish-to", help="keep the query's tables in this warehouse")
+    querying.epilog = "\n".join(f"  {name:<28}{inspect.getdoc(queries[name])}" for name in queries)
     return parser
 
 
@@ -238,4 +290,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(args.show, truncate=False)
+        result.show(args.rows, truncate=False)

@@ -13,11 +13,11 @@ from playmart.schemas import DOUBLE, TIMESTAMP
 def normalize(text: Column) -> Column:
     """Compose (NFC), lower-case, reduce each run of white space to one space, and trim.
 
-    Spark has no Unicode composition, so pandas does that step. Text made of code points below
-    U+0300 is composed already and is not sent to Python.
+    Spark has no function for Unicode composition, but it ships the ICU library, which does. Text
+    made of code points below U+0300 is composed already.
     """
-    compose = F.pandas_udf(lambda texts: texts.str.normalize("NFC"), "string")
-    composed = F.coalesce(compose(F.when(text.rlike(r"[^\x00-\x{2FF}]"), text)), text)
+    compose = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+    composed = F.when(text.rlike(r"[^\x00-\x{2FF}]"), compose).otherwise(text)
     return F.trim(F.regexp_replace(F.lower(composed), r"[ \t\r\n]+", " "))
 
 

@@ -46,7 +46,7 @@ def artist_scenes(songplays: DataFrame) -> DataFrame:
 
 
 def find_communities(edges: DataFrame, max_passes: int = 12, settled: float = 0.03) -> DataFrame:
-    """Each node (``source``) of an undirected weighted graph, with its ``degree`` and ``community``.
+    """Each node (``source``) of an undirected graph, with its ``degree`` and ``community``.
 
     Every node starts alone and repeatedly joins the neighbouring community that raises modularity
     most (Barber and Clark, "Detecting network communities by propagating labels under

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import is_play
+from playmart.functions.hashing import row_fingerprint
 from playmart.operators.filters import with_values
 from playmart.operators.joins import join_many_to_many, without_keys_of
-from playmart.schemas import SONGPLAYS
+from playmart.schemas import SESSION, SONGPLAYS
 
 MATCH_KEY = ("artist", "song")
 # What a fact row takes from the play, and what from the catalog.
@@ -38,9 +39,13 @@ def keyed_catalog(catalog: DataFrame) -> DataFrame:
 
 def join_catalog(events: DataFrame, catalog: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The fact's values, and the event columns in ``keep``, for each play and matching song."""
-    plays = with_values(keyed_plays(events), *MATCH_KEY).select(*MATCH_KEY, *FROM_PLAY, *keep)
+    return fact_values(_matches(events, catalog, [*FROM_PLAY, *keep]), keep)
+
+
+def _matches(events: DataFrame, catalog: DataFrame, from_play: Sequence[Column | str]) -> DataFrame:
+    plays = with_values(keyed_plays(events), *MATCH_KEY).select(*MATCH_KEY, *from_play)
     songs = with_values(keyed_catalog(catalog), *MATCH_KEY).select(*MATCH_KEY, *FROM_CATALOG)
-    return fact_values(join_many_to_many(plays, songs.distinct(), MATCH_KEY), keep)
+    return join_many_to_many(plays, songs.distinct(), MATCH_KEY).drop(*MATCH_KEY)
 
 
 def fact_values(matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -52,6 +57,15 @@ def match_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return join_catalog(events, catalog).distinct()
 
 
+def match_outlines(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The time and the ids of each row of ``match_plays``, for jobs that only count those rows.
+
+    The play's long texts go through the shuffles as one fingerprint.
+    """
+    texts = row_fingerprint(["level", "location", "user_agent"]).alias("texts")
+    return _matches(events, catalog, ["ts", *SESSION, texts]).distinct().drop("texts")
+
+
 def plays_without_match(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The keyed plays that no catalog record matches, those without artist or song included."""
     return without_keys_of(keyed_plays(events), keyed_catalog(catalog), MATCH_KEY)

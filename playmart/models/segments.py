@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ from playmart.storage.scratch import materialize
 
 _HOURS = range(24)
 _SEGMENTS = 4
-# Squared distances below this are rounding noise between equal profiles.
-_SAME_PROFILE = 1e-20
+# Distances below this are rounding noise between equal profiles.
+_SAME_PROFILE = 1e-10
 
 Centres = list[list[float]]
 
@@ -39,18 +41,13 @@ def segment_listeners(
     A profile is the 24 shares of a user's plays by hour. The search stops when no more than the
     ``settled`` share of the users is nearer to another segment's mean than to their own.
     """
-    shares = ", ".join(f"count_if(hour = {hour}) / count(*)" for hour in _HOURS)
-    profiles = materialize(
-        with_values(songplays, "start_time")
-        .select("user_id", F.hour("start_time").alias("hour"))
-        .groupBy("user_id")
-        .agg(F.count("*").alias("plays"), F.expr(f"array({shares}) AS profile"))
-    )
+    profiles = materialize(_hourly_profiles(songplays))
     span = len(_HOURS) // _SEGMENTS
     centres = [[(hour // span == part) / span for hour in _HOURS] for part in range(_SEGMENTS)]
     groups = _regroup(profiles, centres, centres)
     for _ in range(max_passes if groups else 0):
-        proposed = [group.mean for group in groups] + _seed_for_vacancy(groups)
+        means = [group.mean for group in groups]
+        proposed = means + _seed_for_vacancy(profiles, means)
         regrouped = _regroup(profiles, proposed, centres)
         users, movers = (sum(group[name] for group in regrouped) for name in ("users", "movers"))
         if len(centres) == len(groups) == len(proposed) and movers <= settled * users:
@@ -58,47 +55,64 @@ def segment_listeners(
         centres, groups = proposed, regrouped
 
     found = {group.segment: group.mean for group in groups}
-    means = _literal([found.get(segment, centre) for segment, centre in enumerate(centres)])
-    assigned = profiles.withColumn("segment", _nearest(centres)["segment"])
-    distance = F.sqrt(F.expr(_squared_distance(f"{means}[segment]"))).alias("distance")
+    means = [found.get(segment, centre) for segment, centre in enumerate(centres)]
+    assigned = profiles.withColumn("segment", _nearest(centres))
+    figures = [F.count("*").alias("users"), _mean_profile().alias("mean_profile")]
     return Segmentation(
-        assigned.select("user_id", "plays", "segment", distance),
-        assigned.groupBy("segment").agg(F.count("*").alias("users"), _mean().alias("mean_profile")),
+        assigned.select("user_id", "plays", "segment", _distance_to_own(means).alias("distance")),
+        assigned.groupBy("segment").agg(*figures),
+    )
+
+
+def _hourly_profiles(songplays: DataFrame) -> DataFrame:
+    shares = ", ".join(f"count_if(hour = {hour}) / count(*)" for hour in _HOURS)
+    return (
+        with_values(songplays, "start_time")
+        .select("user_id", F.hour("start_time").alias("hour"))
+        .groupBy("user_id")
+        .agg(F.count("*").alias("plays"), F.expr(f"array({shares}) AS profile"))
     )
 
 
 def _regroup(profiles: DataFrame, centres: Centres, former_centres: Centres) -> list[Row]:
     """One row for each centre that is some user's nearest, in order of the centres."""
-    assigned = profiles.withColumns({"new": _nearest(centres), "old": _nearest(former_centres)})
-    groups = assigned.groupBy(F.col("new.segment").alias("segment")).agg(
-        F.count("*").alias("users"),
-        F.expr("count_if(new.segment <> old.segment) AS movers"),
-        _mean().alias("mean"),
-        F.expr("max(struct(new.squared, profile)) AS outlier"),
+    groups = (
+        profiles.withColumns({"segment": _nearest(centres), "former": _nearest(former_centres)})
+        .groupBy("segment")
+        .agg(
+            F.count("*").alias("users"),
+            F.expr("count_if(segment <> former) AS movers"),
+            _mean_profile().alias("mean"),
+        )
     )
     return sorted(groups.collect())
 
 
-def _seed_for_vacancy(groups: list[Row]) -> Centres:
+def _seed_for_vacancy(profiles: DataFrame, centres: Centres) -> Centres:
     """The worst-fitting profile as a further centre, if a segment has fallen empty."""
-    squared, profile = max(group.outlier for group in groups)
-    return [profile] if len(groups) < _SEGMENTS and squared > _SAME_PROFILE else []
+    if len(centres) == _SEGMENTS:
+        return []
+    misfit = F.struct(_distance_to_own(centres), "profile")
+    assigned = profiles.withColumn("segment", _nearest(centres))
+    distance, profile = assigned.agg(F.max(misfit)).first()[0]
+    return [profile] if distance > _SAME_PROFILE else []
 
 
 def _nearest(centres: Centres) -> Column:
-    option = f"named_struct('squared', {_squared_distance('centre')}, 'segment', n)"
-    return F.expr(f"array_min(transform({_literal(centres)}, (centre, n) -> {option}))")
+    matrix = np.array(centres)
 
+    @F.pandas_udf("int")
+    def nearest(profiles: pd.Series) -> pd.Series:
+        squared_distances = np.square(np.stack(profiles)[:, None] - matrix).sum(axis=2)
+        return pd.Series(squared_distances.argmin(axis=1))
 
-def _squared_distance(centre: str) -> str:
-    squares = f"zip_with(profile, {centre}, (a, b) -> (a - b) * (a - b))"
-    return f"aggregate({squares}, 0D, (total, square) -> total + square)"
+    return nearest("profile")
 
 
-def _mean() -> Column:
-    return F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)})")
+def _distance_to_own(centres: Centres) -> Column:
+    squares = F.zip_with("profile", F.lit(centres)[F.col("segment")], lambda a, b: (a - b) ** 2)
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
 
-def _literal(centres: Centres) -> str:
-    rows = (", ".join(f"{share!r}D" for share in centre) for centre in centres)
-    return f"array({', '.join(f'array({row})' for row in rows)})"
+def _mean_profile() -> Column:
+    return F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)})")

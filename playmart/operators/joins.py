@@ -16,12 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.sizing import (
-    broadcast_threshold,
-    fits_broadcast,
-    input_bytes,
-    shuffle_partitions,
-)
+from playmart.operators.sizing import fits_broadcast, is_small, shuffle_partitions
 
 # Hot keys are found from a sample, which decides where rows go and never which rows are joined.
 _SAMPLE_FRACTION = 0.01
@@ -33,10 +28,9 @@ MAX_HOT_KEYS = 1000
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For each key that would overfill a task: its hash, and into how many parts to split it.
 
-    Parts are a quarter of an even share, so that two of them landing together does no harm. Rows
-    whose whole input could be broadcast cannot overfill a task, and are not searched.
+    Parts are a quarter of an even share, so that two of them landing together does no harm.
     """
-    if input_bytes(rows) <= broadcast_threshold(rows.sparkSession):
+    if is_small(rows):
         return {}
     counts = (
         rows.sample(_SAMPLE_FRACTION, seed=0)

@@ -6,6 +6,8 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,17 +38,16 @@ def nearest_neighbours(
         sides = np.einsum("nd,tcd->ntc", np.stack(batch), planes) > 0
         return pd.Series(list(sides @ (1 << np.arange(cuts))))
 
-    def search(cell: pd.DataFrame) -> pd.DataFrame:
-        cell = cell.sort_values("id")
-        ids, matrix = cell["id"].to_numpy(), np.stack(cell["vector"]).astype("float64")
-        similarity = (matrix @ matrix.T).round(6)
-        np.fill_diagonal(similarity, -np.inf)
-        kept = min(size, len(ids) - 1)
-        own = np.repeat(np.arange(len(ids)), kept)
-        best = np.argpartition(-similarity, kept, axis=1)[:, :kept].ravel()
-        return pd.DataFrame(
-            {"id": ids[own], "neighbour": ids[best], "similarity": similarity[own, best]}
-        )
+    def search(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("id")
+        matrix = pc.list_flatten(cell["vector"]).to_numpy().reshape(len(cell), -1)
+        distance = 1 - matrix.astype("float64") @ matrix.T
+        np.fill_diagonal(distance, np.inf)
+        kept = min(size, len(cell) - 1)
+        own = np.repeat(np.arange(len(cell)), kept)
+        best = np.argpartition(distance, kept, axis=1)[:, :kept].ravel()
+        found = [cell["id"].take(own), cell["id"].take(best), (1 - distance[own, best]).round(6)]
+        return pa.table(found, ["id", "neighbour", "similarity"])
 
     placed = materialize(vectors.select("*", F.posexplode(cells_of("vector")).alias("cut", "cell")))
     # A crowded cell is dealt into parts, differently in each table, to bound a task's matrix.
@@ -57,7 +58,9 @@ def nearest_neighbours(
         .withColumn("part", F.expr("pmod(xxhash64(id, cut), parts)"))
         .repartition(shuffle_partitions(vectors.sparkSession), *group)
         .groupBy(*group)
-        .applyInPandas(search, "id string, neighbour string, similarity double")
+        .applyInArrow(search, "id string, neighbour string, similarity double")
+        # An id has few rows, so one shuffle can serve both the merging of tables and the ranking.
+        .repartition("id")
         .groupBy("id", "neighbour")
         .agg(F.max("similarity").alias("similarity"))
     )

@@ -10,21 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 # The usual size of a Parquet row group, which a single task has to read.
 _ROW_GROUP_BYTES = 128 * 2**20
+# Less input than this is not worth a task of its own.
+_LEAST_TASK_BYTES = 128 * 2**10
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_threshold(spark: SparkSession) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold``, in bytes."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size for ``rows`` is within the session's broadcast threshold."""
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= broadcast_threshold(rows.sparkSession)
+    return size <= _broadcast_threshold(rows.sparkSession)
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -33,6 +30,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the whole input of ``rows`` could be broadcast, and so cannot overfill any task."""
+    return input_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
+
+
 def count_files(rows: DataFrame) -> int:
     """How many files the listing behind ``rows`` holds, empty ones included."""
     return len(rows._jdf.inputFiles())
@@ -43,6 +45,21 @@ def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
 
     This pays before costly work on well-compressed rows. A large input is not shuffled.
     """
-    if input_bytes(rows) > _ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    size = input_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+    return rows.repartition(tasks, *keys) if tasks > 1 and size <= _ROW_GROUP_BYTES else rows
+
+
+def gathered_by(rows: DataFrame, key: str) -> DataFrame:
+    """Bring equal keys together for a write with a folder per key; a large group is split.
+
+    Spark would merge small rows into one task, which would then create every file in turn.
+    """
+    if is_small(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+    return rows.hint("rebalance", key)
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold``, in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playmart.concurrency import side_by_side
 from playmart.functions.dates import calendar_parts, falls_on
 from playmart.functions.events import is_play
 from playmart.matching.exact import FROM_PLAY, MATCH_KEY, join_catalog, plays_without_match
@@ -88,16 +89,18 @@ def _load_dates(
 ) -> DataFrame:
     events = events.where(falls_on("log_date", dates))
     matches = join_catalog(events, catalog, keep=["log_date"])
-    offers = [
-        (DAILY_SONGPLAYS, lambda held: _first_delivered(matches, held)),
-        (DAILY_USERS, lambda held: _new_users(events, held)),
-        (DAILY_TIME, lambda held: _new_times(events, held)),
-    ]
-    counted = [events]
-    for spec, new_rows in offers:
+
+    def load(spec: TableSpec, new_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
         table = warehouse[spec].create()
         held = table.read(set(table.days()) - set(dates))
-        counted.append(table.replace_days(dates, new_rows(held)).rows())
+        return table.replace_days(dates, new_rows(held)).rows()
+
+    counted = [events] + side_by_side(
+        warehouse.spark,
+        lambda: load(DAILY_SONGPLAYS, lambda held: _first_delivered(matches, held)),
+        lambda: load(DAILY_USERS, lambda held: _new_users(events, held)),
+        lambda: load(DAILY_TIME, lambda held: _new_times(events, held)),
+    )
     tallies = union_all(
         rows.select("log_date", F.lit(1).alias(name)) for name, rows in zip(_COUNTS, counted)
     )

@@ -25,7 +25,7 @@ def load_clean_folders(staging: Table, lines: DataFrame, paths: Sequence[str]) -
     folder = F.regexp_extract("file_path", r"(?s)\A(.*)/", 1)
     parsed = materialize(event_format(paths).parse(lines).withColumn("folder", folder))
     is_bad = F.col("reason") != BLANK
-    good_rows = parsed.where(F.isnull("reason")).select(*staging.spec.columns, "file_path", "folder")
+    good_rows = parsed.where("reason IS NULL").select(*staging.spec.columns, "file_path", "folder")
     loaded = staging.append(without_keys_of(good_rows, parsed.where(is_bad), ["folder"])).rows()
 
     checked = parsed.groupBy("folder").agg(

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.concurrency import side_by_side
 from playmart.schemas import SONGPLAYS, SONGS
 from playmart.storage.distribution import DistributedTable, write_distributed
 from playmart.storage.table import Table
@@ -19,11 +21,13 @@ SORTED_SONGPLAYS = replace(
 
 def distribute_on_song(
     songplays: DataFrame, songs: DataFrame, location: str, buckets: int | None = None
-) -> tuple[DistributedTable, DistributedTable]:
+) -> list[DistributedTable]:
     """Store the fact and the songs bucketed alike, so that joining them needs no shuffle."""
-    return (
-        write_distributed(songplays, f"{location}/songplays", "song_id", "start_time", buckets),
-        write_distributed(songs, f"{location}/songs", "song_id", "song_id", buckets),
+    write = partial(write_distributed, key="song_id", buckets=buckets)
+    return side_by_side(
+        songs.sparkSession,
+        lambda: write(songplays, f"{location}/songplays", sort_key="start_time"),
+        lambda: write(songs, f"{location}/songs", sort_key="song_id"),
     )
 
 

@@ -46,7 +46,7 @@ def staging_report(inserts: Iterable[Insert]) -> DataFrame:
         }
     )
     # Spark lists an empty file but reads no record from it.
-    files = _per_table({name: insert.batch and insert.files for name, insert in by_name.items()})
+    files = _per_table({name: insert.files for name, insert in by_name.items()})
     return counts.withColumn(
         "records", F.coalesce(files, F.expr("blank + rejected + loaded"))
     ).selectExpr(

@@ -1,8 +1,11 @@
 """The basic load: raw JSON files into staging, and staging into the star.
 
-Every table is committed on its own, so a failure leaves the earlier ones in place. A plain load
-only appends: run twice, it repeats its rows in staging, ``songplays`` and ``time``. Give it a
-``load_id`` to make a second run finish the first instead, or use the jobs in ``merges``.
+Tables are committed one by one, in a fixed order: ``staging_events``, ``staging_songs``,
+``songplays``, ``users``, ``songs``, ``artists``, ``time``. A failure stops the load with the
+earlier tables committed and the others unchanged.
+
+A plain load only appends: run twice, it repeats its rows in staging, ``songplays`` and ``time``.
+Give it a ``load_id`` to make a second run finish the first instead, or use the jobs in ``merges``.
 """
 
 from __future__ import annotations
@@ -10,25 +13,27 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
-from playmart.operators.joins import without_keys_of
+from playmart.concurrency import started
 from playmart.operators.sizing import count_files
-from playmart.plans.star import candidate_rows
+from playmart.plans.star import rows_to_insert
 from playmart.quality.preflight import reject_rule_breakers
-from playmart.schemas import FIRST_LOAD_WINS, STAGING_EVENTS, STAGING_SONGS, STAR, TableSpec
+from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, STAR, TableSpec
 from playmart.sources.raw_files import read_documents, read_lines
 from playmart.sources.records import CATALOG_FORMAT, event_format
 from playmart.storage.batch import REJECTED, Batch
 from playmart.storage.files import Journal
-from playmart.storage.table import Audit, Table
+from playmart.storage.table import Draft, Table
 from playmart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+Audit = Callable[[TableSpec, Batch], None]
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -39,7 +44,7 @@ class Delivery:
     catalog_prefix: str
 
 
-@dataclass
+@dataclass(frozen=True)
 class Insert:
     """What a load did to one table.
 
@@ -57,6 +62,15 @@ class Insert:
     files: int | None = None
 
 
+@dataclass(frozen=True)
+class _Offer:
+    """Rows for a table. They are worked out only if no earlier attempt has committed them."""
+
+    spec: TableSpec
+    rows: Callable[[], DataFrame]
+    files: int | None = None
+
+
 class Load:
     """One attempt at loading a warehouse.
 
@@ -86,7 +100,7 @@ class Load:
         # Listing the sources first keeps a mistyped prefix from costing the old tables.
         sources = self._open(delivery)
         self._warehouse.reset()
-        return self._stage(*sources) + self.star()
+        return self._append(*sources) + self.star()
 
     def deliver(self, delivery: Delivery) -> list[Insert]:
         """Stage a delivery, then insert from all of staging, old rows and new."""
@@ -94,68 +108,82 @@ class Load:
 
     def stage(self, delivery: Delivery) -> list[Insert]:
         """Append a delivery's log and then its catalog to staging."""
-        return self._stage(*self._open(delivery))
+        return self._append(*self._open(delivery))
 
     def stage_events(self, prefix: str, paths: Sequence[str]) -> Insert:
         """Append the log files under a prefix to ``staging_events``."""
-        rows = self._parsed_log(prefix, paths)
-        return self._append(STAGING_EVENTS, lambda: rows)
+        return self._append(self._open_log(prefix, paths))[0]
 
     def stage_catalog(self, prefix: str) -> Insert:
         """Append the catalog files under a prefix to ``staging_songs``."""
-        return self._stage_documents(read_documents(self._warehouse.spark, prefix))
+        return self._append(self._open_catalog(prefix))[0]
 
-    def star(self) -> list[Insert]:
+    def star(self, tables: Sequence[TableSpec] = STAR) -> list[Insert]:
         """Insert from staging into the fact and then into each dimension."""
-        return [self.insert(spec) for spec in STAR]
+        return self._append(*[_Offer(spec, partial(self._star_rows, spec)) for spec in tables])
 
     def insert(self, spec: TableSpec) -> Insert:
         """Insert from staging into one table of the star."""
-        return self._append(spec, lambda: self._star_rows(spec))
+        return self.star([spec])[0]
 
     def rows_added(self, spec: TableSpec) -> int | None:
         """How many rows any attempt of this named load has committed to a table, if one has."""
-        mark = self._warehouse[spec].mark(self._mark_name)
+        mark = self._mark(spec)
         return mark and mark["rows"]
 
-    def _open(self, delivery: Delivery) -> tuple[DataFrame, DataFrame]:
-        events = self._parsed_log(delivery.log_prefix, delivery.log_paths)
-        return events, read_documents(self._warehouse.spark, delivery.catalog_prefix)
-
-    def _parsed_log(self, prefix: str, paths: Sequence[str]) -> DataFrame:
-        return event_format(paths).parse(read_lines(self._warehouse.spark, prefix))
+    def _open(self, delivery: Delivery) -> tuple[_Offer, _Offer]:
+        events = self._open_log(delivery.log_prefix, delivery.log_paths)
+        return events, self._open_catalog(delivery.catalog_prefix)
 
-    def _stage(self, events: DataFrame, documents: DataFrame) -> list[Insert]:
-        return [self._append(STAGING_EVENTS, lambda: events), self._stage_documents(documents)]
+    def _open_log(self, prefix: str, paths: Sequence[str]) -> _Offer:
+        parse = partial(event_format(paths).parse, read_lines(self._warehouse.spark, prefix))
+        return _Offer(STAGING_EVENTS, parse)
 
-    def _stage_documents(self, documents: DataFrame) -> Insert:
-        insert = self._append(STAGING_SONGS, lambda: CATALOG_FORMAT.parse(documents))
-        insert.files = count_files(documents)
-        return insert
+    def _open_catalog(self, prefix: str) -> _Offer:
+        files = read_documents(self._warehouse.spark, prefix)
+        return _Offer(STAGING_SONGS, partial(CATALOG_FORMAT.parse, files), count_files(files))
 
     def _star_rows(self, spec: TableSpec) -> DataFrame:
-        rows = candidate_rows(spec, lambda staging: self._warehouse[staging].read())
-        if spec in FIRST_LOAD_WINS:
-            rows = without_keys_of(rows, self._warehouse[spec].read(), [spec.key])
+        rows = rows_to_insert(spec, self._warehouse.read)
         return reject_rule_breakers(spec, rows) if self._strict else rows
 
-    def _append(self, spec: TableSpec, rows: Callable[[], DataFrame]) -> Insert:
-        table = self._warehouse[spec]
+    def _append(self, *offers: _Offer) -> list[Insert]:
+        """Write the tables that are still due side by side, and commit them in the given order."""
+        due = [offer for offer in offers if not self._mark(offer.spec)]
+        if due:
+            log.info("attempt %d writes %s", self._attempt, [offer.spec.name for offer in due])
+        writes = [partial(self._draft, self._warehouse[offer.spec], offer) for offer in due]
+        with started(self._warehouse.spark, writes) as futures:
+            drafts = dict(zip(due, futures))
+            return [
+                self._commit(offer, drafts[offer].result()) if offer in due else self._skip(offer)
+                for offer in offers
+            ]
+
+    def _draft(self, table: Table, offer: _Offer) -> Draft:
+        return table.draft(offer.rows(), strict=self._strict)
+
+    def _commit(self, offer: _Offer, draft: Draft) -> Insert:
+        table, batch, marks = self._warehouse[offer.spec], draft.batch, {}
+        if self._audit:
+            self._audit(offer.spec, batch)
+        if self._load_id:
+            marks[self._mark_name] = {"attempt": self._attempt, "rows": batch.rows().count()}
         before = table.read()
-        if self._load_id and (done := table.mark(self._mark_name)):
-            log.info("%s: committed by attempt %d, skipped", spec.name, done["attempt"])
-            return Insert(table, before, before, None, done["attempt"])
-        attempt = self._attempt
-        batch = table.append(rows(), strict=self._strict, audit=self._audit, marks=self._marks)
-        log.info("%s: committed", spec.name)
+        draft.commit(marks)
+        log.info("%s: committed", offer.spec.name)
         if REJECTED in batch.parts:
-            log.warning("%s: some rows were quarantined in %s", spec.name, batch.folder.uri)
-        return Insert(table, before, table.read(), batch, attempt)
+            log.warning("%s: some rows were quarantined in %s", offer.spec.name, batch.folder.uri)
+        return Insert(table, before, table.read(), batch, self._attempt, offer.files)
 
-    def _marks(self, batch: Batch) -> dict[str, dict[str, int]]:
-        if not self._load_id:
-            return {}
-        return {self._mark_name: {"attempt": self._attempt, "rows": batch.rows().count()}}
+    def _skip(self, offer: _Offer) -> Insert:
+        table, attempt = self._warehouse[offer.spec], self._mark(offer.spec)["attempt"]
+        log.info("%s: committed by attempt %d, skipped", offer.spec.name, attempt)
+        rows = table.read()
+        return Insert(table, rows, rows, None, attempt)
+
+    def _mark(self, spec: TableSpec) -> dict[str, int] | None:
+        return self._warehouse[spec].mark(self._mark_name) if self._load_id else None
 
     @property
     def _mark_name(self) -> str:

@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.concurrency import side_by_side
 from playmart.functions.events import is_play
 from playmart.matching.exact import join_catalog
 from playmart.operators.filters import with_values
@@ -24,16 +25,22 @@ PLAY_RECENCY = ("ts", "item_session", "level", "first_name", "last_name", "gende
 
 def merge_star(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> None:
     """Merge into all five tables: no repeated play or time, one row per user, song and artist."""
-    merge_plays(warehouse, events, catalog)
-    merge_users(warehouse[USERS], events)
-    merge_songs(warehouse[SONGS], catalog)
-    merge_artists(warehouse[ARTISTS], catalog)
+    side_by_side(
+        warehouse.spark,
+        lambda: merge_plays(warehouse, events, catalog),
+        lambda: merge_users(warehouse[USERS], events),
+        lambda: merge_songs(warehouse[SONGS], catalog),
+        lambda: merge_artists(warehouse[ARTISTS], catalog),
+    )
 
 
 def merge_plays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the fact rows and the times that are not stored yet; returns the new fact rows."""
-    added = merge_songplays(warehouse[SONGPLAYS], events, catalog)
-    merge_times(warehouse[TIME], events)
+    added, _ = side_by_side(
+        warehouse.spark,
+        lambda: merge_songplays(warehouse[SONGPLAYS], events, catalog),
+        lambda: merge_times(warehouse[TIME], events),
+    )
     return added
 
 
@@ -113,6 +120,9 @@ def repair_copies(warehouse: Warehouse) -> DataFrame:
         .agg(F.min("songplay_id").alias("songplay_id"), F.expr("count(*) - 1 AS copies_removed"))
         .select(*SONGPLAYS.columns, "copies_removed")
     )
-    repaired = songplays.replace(originals)
-    time.replace(time.read().distinct())
+    repaired, _ = side_by_side(
+        warehouse.spark,
+        lambda: songplays.replace(originals),
+        lambda: time.replace(time.read().distinct()),
+    )
     return repaired.rows()

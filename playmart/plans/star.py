@@ -10,8 +10,10 @@ from playmart.functions.dates import calendar_parts
 from playmart.functions.events import is_play
 from playmart.matching.exact import match_plays
 from playmart.operators.constraints import cast_to
+from playmart.operators.joins import without_keys_of
 from playmart.schemas import (
     ARTISTS,
+    FIRST_LOAD_WINS,
     SONGPLAYS,
     SONGS,
     STAGING,
@@ -65,3 +67,12 @@ def candidate_rows(spec: TableSpec, staged: Callable[[TableSpec], DataFrame]) ->
     """
     build, inputs = _BUILDERS[spec.name]
     return build(*map(staged, inputs))
+
+
+def rows_to_insert(spec: TableSpec, read: Callable[[TableSpec], DataFrame]) -> DataFrame:
+    """The candidates that a plain load appends, given the tables that ``read`` gives."""
+    rows = candidate_rows(spec, read)
+    if spec not in FIRST_LOAD_WINS:
+        return rows
+    _, (source,) = _BUILDERS[spec.name]
+    return without_keys_of(rows, read(spec), [spec.key], skew_of=read(source))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.dates import day_of
 from playmart.functions.events import ALLOWED_DELAY_DAYS, delay_days, event_identity
-from playmart.matching.exact import MATCH_KEY, keyed_catalog, keyed_plays, match_plays
+from playmart.matching.exact import MATCH_KEY, keyed_catalog, keyed_plays, match_outlines
 from playmart.operators.filters import with_values
 from playmart.operators.joins import join_lookup
 from playmart.operators.merging import union_all
@@ -33,8 +33,8 @@ def reconcile(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in SONGPLAYS.required))
     kept = (
-        match_plays(events, catalog)
-        .groupBy(day_of("start_time").alias("play_date"))
+        match_outlines(events, catalog)
+        .groupBy(day_of("ts").alias("play_date"))
         .agg(F.count("*").alias("candidates"), F.count_if(is_complete).alias("fact_rows"))
     )
     return _summed(offered, kept, "play_date").selectExpr(

@@ -7,10 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.matching.exact import match_outlines
 from playmart.operators.constraints import reject_where
 from playmart.operators.merging import union_all
 from playmart.plans.star import candidate_rows
-from playmart.schemas import STAR, TableSpec
+from playmart.schemas import DIMENSIONS, SONGPLAYS, STAGING, TableSpec
 
 # Ids that have 64 bits here, but 32 in the schemas of consumers that declare them INT.
 _INT32_COLUMNS = ("user_id", "session_id")
@@ -37,7 +38,8 @@ def preflight(staged: Callable[[TableSpec], DataFrame]) -> DataFrame:
 
     ``insert_ok`` tells whether a strict insert into the empty table would succeed.
     """
-    return union_all(_check(spec, candidate_rows(spec, staged)) for spec in STAR)
+    fact = _check(SONGPLAYS, match_outlines(*map(staged, STAGING)))
+    return union_all([fact, *[_check(spec, candidate_rows(spec, staged)) for spec in DIMENSIONS]])
 
 
 def _check(spec: TableSpec, candidates: DataFrame) -> DataFrame:

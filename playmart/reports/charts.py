@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import month_start, week_start
@@ -16,29 +16,22 @@ from playmart.reports.plays import audience_by
 from playmart.schemas import SESSION
 from playmart.storage.scratch import materialize
 
+# What songs and artists are ranked by. Their ids settle ties.
+_STANDING = ("listeners", "plays")
+
 
 def weekly_chart(songplays: DataFrame, songs: DataFrame, size: int = 100) -> DataFrame:
     """Each week's leading songs by listeners, with their position in the week before.
 
-    That position may lie far down, but no week is ever ranked in full: it is the number of songs
-    that were level with or ahead of the charting song, which any number of tasks can count.
+    That position may lie far down, but no week is ever sorted in full.
     """
     week = week_start("start_time").alias("week_start")
     tally = materialize(audience_by(with_values(songplays, "start_time"), week, "song_id"))
-    order = [*greatest_first("listeners", "plays"), "song_id"]
-    chart = top_per_group(tally, ["week_start"], order, size, "chart_position")
-
-    standing = F.struct(-F.col("listeners"), -F.col("plays"), "song_id").alias("standing")
-    week_before = tally.select(F.date_add("week_start", 7).alias("week_start"), "song_id", standing)
-    chart = materialize(chart.join(week_before, ["week_start", "song_id"], "left"))
-    returning = with_values(chart, "standing").select("week_start", "song_id", "standing")
-    rivals = week_before.selectExpr("week_start", "standing AS rival")
-    previous = (
-        join_lookup(rivals, returning, ["week_start"])
-        .where("rival <= standing")
-        .groupBy("week_start", "song_id")
-        .agg(F.count("*").alias("previous_position"))
-    )
+    order = [*greatest_first(*_STANDING), "song_id"]
+    chart = materialize(top_per_group(tally, ["week_start"], order, size, "chart_position"))
+    week_before = tally.withColumn("week_start", F.date_add("week_start", 7))
+    returning = week_before.join(chart, ["week_start", "song_id"], "left_semi")
+    previous = _positions(returning, week_before).withColumnRenamed("position", "previous_position")
     titles = songs.groupBy("song_id").agg(F.min("title").alias("title"))
     return (
         chart.join(previous, ["week_start", "song_id"], "left")
@@ -55,13 +48,32 @@ def weekly_chart(songplays: DataFrame, songs: DataFrame, size: int = 100) -> Dat
     )
 
 
+def _positions(wanted: DataFrame, tally: DataFrame) -> DataFrame:
+    """The ``position`` in its week of each of a few rows of a tally.
+
+    It is the number of songs with a better standing, taken from a histogram of the standings, plus
+    those with the same standing and an id that is not greater.
+    """
+    standing = ["week_start", *_STANDING]
+    best_first = Window.partitionBy("week_start").orderBy(*greatest_first(*_STANDING))
+    histogram = tally.groupBy(standing).count()
+    ahead = histogram.withColumn("ahead", F.sum("count").over(best_first) - F.col("count"))
+    return (
+        join_lookup(tally.withColumnRenamed("song_id", "rival"), wanted, standing)
+        .groupBy(*standing, "song_id")
+        .agg(F.expr("count_if(rival <= song_id) AS level"))
+        .join(ahead, standing)
+        .selectExpr("week_start", "song_id", "ahead + level AS position")
+    )
+
+
 def local_favourites(songplays: DataFrame, artists: DataFrame, size: int = 5) -> DataFrame:
     """Each location's leading artists by listeners.
 
     ``lift`` is the artist's share of the plays there, divided by their share of all plays.
     """
     tally = materialize(audience_by(with_values(songplays, "location"), "location", "artist_id"))
-    order = [*greatest_first("listeners", "plays"), "artist_id"]
+    order = [*greatest_first(*_STANDING), "artist_id"]
     leaders = top_per_group(tally, ["location"], order, size, "artist_rank")
     per_location = tally.groupBy("location").agg(F.sum("plays").alias("location_plays"))
     per_artist = (

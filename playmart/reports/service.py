@@ -19,7 +19,9 @@ def hourly_peaks(events: DataFrame) -> DataFrame:
     """For each hour in which a play starts, the most plays running at once, and when.
 
     A play adds one to the load at its start and takes one away at its end. It also adds one at the
-    start of every later hour that it reaches, so each hour can be swept without the others.
+    start of every later hour that it reaches, so each hour can be swept without the others. The
+    changes are summed per instant first, so the sweep of an hour has at most one row for each tick
+    of the log's clock, however many plays the hour holds.
     """
     plays = (
         with_values(events.where(is_play()), "ts")

@@ -12,7 +12,6 @@ from playmart.functions.events import ADVERT, event_identity, is_play, on_page
 from playmart.matching.exact import MATCH_KEY, keyed_plays
 from playmart.operators.filters import with_values
 from playmart.operators.joins import join_lookup
-from playmart.operators.merging import union_all
 from playmart.operators.sequences import with_next, with_running_totals
 from playmart.schemas import SESSION
 from playmart.storage.scratch import materialize
@@ -88,9 +87,8 @@ def conflicting_sessions(events: DataFrame) -> DataFrame:
             F.max("ts").alias("ended"),
         )
     )
-    scopes = "array(struct(1 AS sign, '' AS place), struct(-1 AS sign, location AS place))"
-    bounds = "array(struct(started AS at, true AS is_start), struct(ended AS at, false AS is_start))"
-    ends = sessions.selectExpr("*", f"inline({scopes})").selectExpr("*", f"inline({bounds})")
+    scoped = sessions.selectExpr("*", "stack(2, 1, '', -1, location) AS (sign, place)")
+    ends = scoped.selectExpr("*", "stack(2, started, true, ended, false) AS (at, is_start)")
     scope = ["user_id", "sign", "place"]
     instants = ends.groupBy(*scope, "at").agg(
         F.expr("count_if(is_start) AS starts"), F.expr("count_if(NOT is_start) AS stops")

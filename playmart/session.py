@@ -21,7 +21,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def start_session(name: str = "playmart", settings: Mapping[str, str] | None = None) -> SparkSession:
+def start_session(
+    name: str = "playmart", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or create a session with ``settings``, and fill in the recommended ones."""
     builder = SparkSession.builder.appName(name)
     # Recording the Python call site of every expression takes longer than many small jobs run.

@@ -33,7 +33,9 @@ def lookalike_accounts(
     candidates = materialize(
         count_overlaps(buckets, ["bucket"], "account")
         .where(f"least(low.songs, high.songs) / greatest(low.songs, high.songs) >= {threshold}")
-        .selectExpr("low.user_id", "high.user_id AS other_user_id", "low.songs + high.songs AS both")
+        .selectExpr(
+            "low.user_id", "high.user_id AS other_user_id", "low.songs + high.songs AS both"
+        )
     )
     return (
         join_many_to_many(heard, candidates, ["user_id"])

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart.functions.dates import day_of
 from playmart.operators.constraints import cast_to, fail_on_reject, reject_missing, with_identity
+from playmart.operators.sizing import gathered_by
 from playmart.schemas import STRING, TableSpec, schema_of
 from playmart.storage.files import OwnFolder
 
@@ -50,7 +52,8 @@ class Batch:
 def read_folders(spark: SparkSession, schema: StructType, paths: Collection[str]) -> DataFrame:
     if paths:
         return spark.read.schema(schema).parquet(*paths)
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    # Unlike an empty list, an Arrow table lets the optimizer see that there are no rows.
+    return spark.createDataFrame(pa.table(dict.fromkeys(schema.fieldNames(), [])), schema)
 
 
 def write_batch(
@@ -80,12 +83,16 @@ def write_batch(
     return Batch(folder, schema.toNullable(), _list_parts(folder, split_by))
 
 
+def in_ranges(rows: DataFrame, key: str) -> DataFrame:
+    """Divide rows into even ranges of a key. A run of equal keys may continue in the next range."""
+    return rows.repartitionByRange(key, F.xxhash64(*rows.columns))
+
+
 def _arrange(rows: DataFrame, spec: TableSpec, split_by: list[str], first_id: int) -> DataFrame:
     if spec.sort_across_files:
-        # The hash lets a run of equal keys continue in the next file instead of filling one task.
-        rows = rows.repartitionByRange(spec.sort_key, F.xxhash64(*rows.columns))
+        rows = in_ranges(rows, spec.sort_key)
     elif spec.folder_per_day:
-        rows = rows.hint("rebalance", DAY)
+        rows = gathered_by(rows, DAY)
     order = [*split_by, spec.sort_key] if spec.sort_key else split_by
     if spec.identity and spec.identity not in rows.columns:
         return with_identity(rows, spec.identity, seed=first_id, order=order)

@@ -76,14 +76,15 @@ class Journal:
 
     def last_number(self) -> int:
         """The number of the newest entry, or 0. It is found by probing, not by a listing."""
-        stride = 1
+        number, stride = self._known, 1
         while stride:
-            if self._entry(self._known + stride).exists():
-                self._known += stride
+            if self._entry(number + stride).exists():
+                number += stride
                 stride *= 2
             else:
                 stride //= 2
-        return self._known
+        self._known = number
+        return number
 
     def read(self, number: int) -> Any:
         return json.loads(self._entry(number).read_text())

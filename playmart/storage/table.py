@@ -24,7 +24,15 @@ from pyspark.sql.types import StructType
 
 from playmart.functions.dates import falls_on
 from playmart.schemas import DATE, STRING, TableSpec, schema_of
-from playmart.storage.batch import ACCEPTED, DAY, REJECTED, Batch, read_folders, write_batch
+from playmart.storage.batch import (
+    ACCEPTED,
+    DAY,
+    REJECTED,
+    Batch,
+    in_ranges,
+    read_folders,
+    write_batch,
+)
 from playmart.storage.files import Journal, Location, OwnFolder
 
 # Replaced files stay for this many further commits, for the sake of readers that are under way.
@@ -32,7 +40,6 @@ RETAINED_COMMITS = 10
 # The name that Spark gives to the folder of a null partition value.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
-Audit = Callable[[TableSpec, Batch], None]
 Marks = Mapping[str, Any]
 
 
@@ -62,6 +69,14 @@ class _Commit:
         return {path.partition("/")[0] for path in [*self.folders, *self.quarantine]}
 
 
+@dataclass(frozen=True)
+class Draft:
+    """A written batch, which no reader sees until ``commit`` is called with its marks."""
+
+    batch: Batch
+    commit: Callable[[Marks], None]
+
+
 class Table:
     """One table, with the quarantine of the rows that it refused.
 
@@ -69,8 +84,7 @@ class Table:
 
     * ``strict``: a row that would be quarantined fails the write instead.
     * ``marks``: values to commit together with the rows, by which a restarted job can tell that
-      the write has happened; or a function that makes them from the written batch.
-    * ``audit``: called with the written batch before the commit; raising prevents the commit.
+      the write has happened.
     """
 
     def __init__(self, folder: Location, spec: TableSpec):
@@ -124,7 +138,9 @@ class Table:
     def quarantined(self) -> DataFrame:
         """The refused rows with the reason; raw records also have their file and text."""
         details = dict.fromkeys(("reason", "column_name", "file_path", "raw_text"), STRING)
-        return self._read(schema_of(self.spec.schema, **details), self._current().quarantine)
+        commit = self._current()
+        schema = schema_of(StructType.fromJson(commit.schema), **details)
+        return self._read(schema, commit.quarantine)
 
     def days(self) -> list[date]:
         """The days that have a folder of their own, in order."""
@@ -165,6 +181,10 @@ class Table:
         """Add rows by column name. Their ids, if the table has any, are above all earlier ones."""
         return self._write(self._current(), rows, **options)
 
+    def draft(self, rows: DataFrame, *, strict: bool = False) -> Draft:
+        """The first half of ``append``, so that the rows can be inspected before the commit."""
+        return self._draft(self._current(), rows, strict)
+
     def insert(self, columns: Sequence[str], rows: DataFrame, **options: Any) -> Batch:
         """Add rows by position to a list of columns; the table's other columns are null."""
         unknown = [name for name in columns if name not in self.spec.value_columns]
@@ -198,18 +218,21 @@ class Table:
         return self._write(commit, rows, **options)
 
     def compact(self) -> Batch:
-        """Rewrite the many small batches that frequent appends leave as one of even files."""
-        return self.replace(self.read(with_source=True).hint("rebalance"))
+        """Rewrite the many small batches that frequent appends leave as one of even files.
+
+        A table with a sort key comes out ordered across its files, so that readers skip more.
+        """
+        rows, key = self.read(with_source=self.spec.takes_records), self.spec.sort_key
+        return self.replace(in_ranges(rows, key) if key else rows.hint("rebalance"))
 
     def _write(
-        self,
-        commit: _Commit,
-        rows: DataFrame,
-        *,
-        strict: bool = False,
-        marks: Marks | Callable[[Batch], Marks] | None = None,
-        audit: Audit | None = None,
+        self, commit: _Commit, rows: DataFrame, *, strict: bool = False, marks: Marks | None = None
     ) -> Batch:
+        draft = self._draft(commit, rows, strict)
+        draft.commit(marks or {})
+        return draft.batch
+
+    def _draft(self, commit: _Commit, rows: DataFrame, strict: bool) -> Draft:
         if commit.schema != self.spec.schema.jsonValue():
             raise ValueError(f"{self.spec.name} was created with other columns; drop it first")
         if commit.unchecked_ids:
@@ -218,15 +241,16 @@ class Table:
         folder = OwnFolder(self._folder, "batch")
         self._last_use_of_own[folder] = commit.number
         batch = write_batch(rows, self.spec, folder, commit.next_id, strict)
-        if audit:
-            audit(self.spec, batch)
         commit.folders.update(batch.folders(ACCEPTED))
         commit.quarantine.update(batch.folders(REJECTED))
-        commit.marks.update(marks(batch) if callable(marks) else marks or {})
         if self.spec.identity:
             commit.next_id = self._id_after(batch.rows(), commit.next_id)
-        self._commit_after(commit)
-        return batch
+
+        def commit_with(marks: Marks) -> None:
+            commit.marks.update(marks)
+            self._commit_after(commit)
+
+        return Draft(batch, commit_with)
 
     def _commit_after(self, commit: _Commit) -> None:
         """Record an edited state under the next number; fails if another writer came between."""

@@ -30,6 +30,9 @@ class Warehouse:
             self._tables[spec.name] = Table(self.location / spec.name, spec)
         return self._tables[spec.name]
 
+    def read(self, spec: TableSpec) -> DataFrame:
+        return self[spec].read()
+
     def create_tables(self) -> None:
         """Create those of the seven tables that do not exist; the others keep their rows."""
         for spec in ALL_TABLES:
@@ -54,9 +57,9 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def published(self, name: str) -> DataFrame:
-        """The rows of any table by its name, with the columns that it was stored with."""
-        return Table(self.location / name, TableSpec(name, schema_of())).read()
+    def named(self, name: str) -> Table:
+        """Any table by its name, for reading it with the columns that it was stored with."""
+        return Table(self.location / name, TableSpec(name, schema_of()))
 
     def describe(self) -> DataFrame:
         """One row per column of those of the seven tables that exist, with the table's size."""
@@ -66,9 +69,12 @@ class Warehouse:
     def sql(self, question: str) -> DataFrame:
         """Answer a Spark SQL query that refers to the seven tables by name.
 
-        The names exist for this query only, so several warehouses can share a session.
+        The names exist for this query only, so several warehouses can share a session. The files
+        of a table whose name does not occur in the text are not even listed.
         """
-        tables = {spec.name: self[spec].read() for spec in ALL_TABLES}
+        tables = {s.name: self.read(s) for s in ALL_TABLES if s.name in question.lower()}
+        if not tables:
+            return self.spark.sql(question)
         names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
         body = question.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
         return self.spark.sql(f"WITH {names} (\n{body}\n)", **tables)

@@ -20,7 +20,6 @@ from playmart.operators.ranking import top_per_group
 from playmart.schemas import BIGINT, DELIVERED_EVENTS, INT, STRING, TIMESTAMP, TableSpec, schema_of
 from playmart.storage.table import Marks, Table
 from playmart.streaming.events import timely, untimely
-from playmart.streaming.loads import append_batch
 from playmart.streaming.runner import StreamRunner
 
 HOURLY_ACTIVITY = TableSpec(
@@ -43,7 +42,7 @@ TRENDING_SONGS = TableSpec(
 
 def start_untimely_events(runner: StreamRunner, events: DataFrame) -> StreamingQuery:
     """Keep the side output of all windowed jobs: the events that came too early or too late."""
-    return runner.start(untimely(events), UNTIMELY_EVENTS, append_batch)
+    return runner.append(untimely(events), UNTIMELY_EVENTS)
 
 
 def start_hourly_activity(runner: StreamRunner, events: DataFrame) -> StreamingQuery:
@@ -88,12 +87,14 @@ def _update_hours(table: Table, changed: DataFrame, marks: Marks) -> None:
 def start_trending_songs(runner: StreamRunner, events: DataFrame, size: int = 10) -> StreamingQuery:
     """Keep the songs with the most listeners in each 24 hours, for windows six hours apart."""
 
-    def update_chart(table: Table, changed: DataFrame, marks: Marks) -> None:
-        # Counts only grow, so a song can enter the chart only in a batch that changes its count.
-        contenders = upsert(table.read(), changed, ["window_start", *MATCH_KEY])
+    def leaders(counts: DataFrame) -> DataFrame:
         order = [F.desc("listeners"), *MATCH_KEY]
-        chart = top_per_group(contenders, ["window_start"], order, size, "song_rank")
-        table.replace(chart, marks=marks)
+        return top_per_group(counts, ["window_start"], order, size, "song_rank")
+
+    def update_chart(table: Table, changed: DataFrame, marks: Marks) -> None:
+        # Counts only grow, so only the leaders among the changed songs can enter the chart.
+        contenders = upsert(table.read(), leaders(changed), ["window_start", *MATCH_KEY])
+        table.replace(leaders(contenders), marks=marks)
 
     plays = with_values(keyed_plays(timely(events)), "user_id", *MATCH_KEY)
     day = F.window("event_time", "24 hours", "6 hours").alias("day")

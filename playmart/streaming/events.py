@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import epoch_micros
 from playmart.functions.events import ALLOWED_DELAY_DAYS, delay_days
 from playmart.schemas import DELIVERED_EVENTS
+from playmart.sources.raw_files import delivery_date
+from playmart.sources.records import event_format
 
 
 def stream_events(
@@ -19,6 +23,12 @@ def stream_events(
     return reader.parquet(prefix)
 
 
+def logged_events(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """The same events straight from the lines of the raw log, less those that cannot be loaded."""
+    loadable = event_format(paths).parse(lines).where(F.isnull("reason"))
+    return loadable.withColumn("log_date", delivery_date()).select(DELIVERED_EVENTS.fieldNames())
+
+
 def timely(events: DataFrame) -> DataFrame:
     """The events that were delivered in time, with a watermarked ``event_time``.
 

@@ -48,7 +48,7 @@ def start_listening_spells(runner: StreamRunner, events: DataFrame) -> Streaming
 
 
 def _extend_spells(table: Table, plays: DataFrame, marks: Marks) -> None:
-    # Plays within one slot as long as the gap belong together, so a user has 48 pieces a day at most.
+    # Plays in one slot of the gap's length belong together, so a user has at most 48 pieces a day.
     pieces = plays.groupBy("user_id", slot_number("ts", IDLE_GAP)).agg(
         F.min("ts").alias("started"), F.max("ts").alias("ended"), F.count("*").alias("plays")
     )

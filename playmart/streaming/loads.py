@@ -39,13 +39,9 @@ CURRENT_USERS = TableSpec(
 )
 
 
-def append_batch(table: Table, batch: DataFrame, marks: Marks) -> None:
-    table.append(batch, marks=marks)
-
-
 def start_log_load(runner: StreamRunner, lines: DataFrame, paths: Sequence[str]) -> StreamingQuery:
     """Stage each log file once as it lands, and quarantine the lines that cannot be loaded."""
-    return runner.start(event_format(paths).parse(lines), STAGING_EVENTS, append_batch)
+    return runner.append(event_format(paths).parse(lines), STAGING_EVENTS)
 
 
 def file_report(staged: DataFrame, quarantined: DataFrame) -> DataFrame:
@@ -83,7 +79,7 @@ def start_current_users(runner: StreamRunner, events: DataFrame) -> StreamingQue
     plays = with_values(events.where(is_play()), "user_id").selectExpr(
         *USERS.columns, "ts AS first_played", "ts AS last_played", "item_session AS last_item"
     )
-    return runner.start(plays, CURRENT_USERS, _merge_users)
+    return runner.start(plays, CURRENT_USERS, _merge_users, cache=False)
 
 
 def _merge_users(table: Table, plays: DataFrame, marks: Marks) -> None:

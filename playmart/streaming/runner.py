@@ -33,12 +33,22 @@ class StreamRunner:
     every: str | None = None
 
     def start(
-        self, stream: DataFrame, spec: TableSpec, step: Step, mode: str = "append"
+        self,
+        stream: DataFrame,
+        spec: TableSpec,
+        step: Step,
+        *,
+        mode: str = "append",
+        cache: bool = True,
     ) -> StreamingQuery:
         """Apply each micro-batch of ``stream`` to a table, creating the table if need be.
 
         After a stop, Spark repeats the batch that was under way. The table records each batch's
         number in the same commit as its rows, so a batch that got through is not applied again.
+
+        Args:
+            cache: Compute each batch once, before the step. Only a stream without state whose
+                step reads the batch just once can do without.
         """
         table = self.warehouse[spec].create()
         # A table that has been dropped and created again starts from a fresh checkpoint.
@@ -47,17 +57,28 @@ class StreamRunner:
         def apply(batch: DataFrame, number: int) -> None:
             name = f"stream {json.loads((checkpoint / 'metadata').read_text())['id']}"
             applied = table.mark(name)
-            batch.persist()
+            if applied is None or applied < number:
+                step(table, batch, {name: number})
+
+        def cache_and_apply(batch: DataFrame, number: int) -> None:
             try:
                 # The count also runs a repeated batch to its end, as Spark's state stores need.
-                if batch.count() and (applied is None or applied < number):
-                    step(table, batch, {name: number})
+                if batch.persist().count():
+                    apply(batch, number)
             finally:
                 batch.unpersist()
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(apply)
-        return writer.start(checkpointLocation=checkpoint.uri)
+        writer = stream.writeStream.foreachBatch(cache_and_apply if cache else apply)
+        return writer.outputMode(mode).trigger(**trigger).start(checkpointLocation=checkpoint.uri)
+
+    def append(self, stream: DataFrame, spec: TableSpec) -> StreamingQuery:
+        """Append every row of a stream without state to a table."""
+
+        def step(table: Table, batch: DataFrame, marks: Marks) -> None:
+            table.append(batch, marks=marks)
+
+        return self.start(stream, spec, step, cache=False)
 
 
 def wait_for(*queries: StreamingQuery) -> None:

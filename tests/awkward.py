@@ -19,7 +19,8 @@ _TITLES = ["Echo", "Echo  ", "Echo\t", "ECHO", "Eho", "Dawn", "Ða🎶wn", "a",
 _PAGES = ["Plans", "Checkout", "Subscribe", "Advert", "Home", "nextsong", "", None]
 _LEVELS = ["free", "free", "paid", "paid", "Paid", None]
 _PLACES = ["Oslo", "Oslo ", "Lima", "", None]
-_AGENTS = ["P/1 (S; a; phone ) K/2", "P/1/2 (S) (T; tv)", "P", "/3", "P/ (S;)", " P (S; x", "", None]
+_AGENTS = ["P/1 (S; a; phone ) K/2", "P/1/2 (S) (T; tv)", "P", "/3", "P/ (S;)", " P (S; x"]
+_AGENTS += ["", None]
 _USERS = [*range(-1, 25), 2**31 - 1, 2**31, -(2**31) - 1, 2**62]
 _SONG_IDS = [*(f"SO{n}" for n in range(130)), "so1", "SO1 ", "SO￿", "SO🎶"]
 _ARTIST_IDS = [*(f"AR{n}" for n in range(24)), "", "AR￿", "AR🎶"]
@@ -39,12 +40,15 @@ def write_awkward_export(folder: Path, seed: int = 0) -> str:
         staging_songs=draw.with_copies([draw.catalog_record() for _ in range(120)]),
         stored_songplays=[(songplay_id, *row) for songplay_id, row in zip(ids, songplays)],
         stored_users=draw.distinct(50, _USERS[:18], ["Ada", None], ["Lund"], ["F", None], _LEVELS),
-        stored_songs=draw.distinct(150, _SONG_IDS, _TITLES, _ARTIST_IDS, [0, 1999, None], _DURATIONS),
+        stored_songs=draw.distinct(
+            150, _SONG_IDS, _TITLES, _ARTIST_IDS, [0, 1999, None], _DURATIONS
+        ),
         stored_artists=draw.distinct(
-            25, _ARTIST_IDS[:15] + ["A", "B", "C"], ["n", "m ", "m", "", None], _PLACES, [0.5], [None]
+            25, [*_ARTIST_IDS[:15], *"ABC"], ["n", "m ", "m", "", None], _PLACES, [0.5], [None]
         ),
         stored_time=[
-            (t, t.hour, t.day, t.isocalendar().week, t.month, t.year, t.strftime("%w")) for t in times
+            (t, t.hour, t.day, t.isocalendar().week, t.month, t.year, t.strftime("%w"))
+            for t in times
         ],
         event_lines=[
             (draw.choice(["a/b/1.json", "a/b/2 +%.json", "_a//..", "top"]), n, draw.log_line())
@@ -144,5 +148,5 @@ class _Draw(random.Random):
 
     def damaged(self, text: str) -> str:
         # Deliberately corrupted records.
-        broken = ["", "  ", text[:-9], text + text, f"{text},{text}", f"[{text}]", f"{text}]", "null"]
+        broken = ["", "  ", text[:-9], text * 2, f"{text},{text}", f"[{text}]", f"{text}]", "null"]
         return self.mostly(text, broken, share=0.85)

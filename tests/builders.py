@@ -83,7 +83,8 @@ def event(time: str | None, **values) -> dict:
 
 
 def song(song_id: str = "SO1", title: str = "Echo", **values) -> dict:
-    return {"song_id": song_id, "title": title, "artist_id": "AR1", "artist_name": "Birch", **values}
+    artist = {"artist_id": "AR1", "artist_name": "Birch"}
+    return {"song_id": song_id, "title": title, **artist, **values}
 
 
 def events_frame(spark: SparkSession, rows: Rows) -> DataFrame:
@@ -94,7 +95,9 @@ def catalog_frame(spark: SparkSession, rows: Rows) -> DataFrame:
     return frame(spark, STAGING_SONGS.schema, rows)
 
 
-def fact_rows(sessions: Iterable[tuple[int, Iterable[str]]], start: str = "2024-01-01") -> list[dict]:
+def fact_rows(
+    sessions: Iterable[tuple[int, Iterable[str]]], start: str = "2024-01-01"
+) -> list[dict]:
     """One session per user and list of items, which serve as both song and artist ids."""
     plays = [
         {

@@ -14,11 +14,15 @@ from tests.builders import write_export
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A session in a zone with daylight saving, on which no result may depend."""
+    """A session that retries a failed task and refuses a join without a condition.
+
+    Its zone has daylight saving, on which no result may depend.
+    """
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -4,7 +4,17 @@ import pytest
 
 from playmart import Snapshot
 from playmart.plans import backfills, daily_plays, merges
-from playmart.schemas import SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, STAR, TIME, USERS
+from playmart.quality.keys import orphans
+from playmart.schemas import (
+    ARTISTS,
+    SONGPLAYS,
+    SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    STAR,
+    TIME,
+    USERS,
+)
 from playmart.storage.table import Table
 from tests.builders import catalog_frame, event, events_frame, on, song
 from tests.comparison import assert_same_rows
@@ -29,8 +39,12 @@ def test_merging_plays_again_adds_nothing(snapshot):
 
 
 def test_upserting_again_changes_nothing(snapshot):
-    warehouse = snapshot.sandbox(USERS, SONGS)
-    jobs = [(merges.merge_users, USERS, STAGING_EVENTS), (merges.merge_songs, SONGS, STAGING_SONGS)]
+    warehouse = snapshot.sandbox(USERS, SONGS, ARTISTS)
+    jobs = [
+        (merges.merge_users, USERS, STAGING_EVENTS),
+        (merges.merge_songs, SONGS, STAGING_SONGS),
+        (merges.merge_artists, ARTISTS, STAGING_SONGS),
+    ]
     for merge, spec, staging in jobs:
         first = merge(warehouse[spec], snapshot.read(staging))
         second = merge(warehouse[spec], snapshot.read(staging))
@@ -52,6 +66,13 @@ def test_repairing_again_removes_nothing(snapshot):
     assert_same_rows(warehouse[TIME].read(), snapshot.read(TIME).distinct())
 
 
+def test_filling_times_leaves_no_play_without_one(snapshot):
+    warehouse = snapshot.sandbox(SONGPLAYS, TIME)
+    assert not merges.fill_times(warehouse).isEmpty()
+    assert orphans(warehouse.read(SONGPLAYS), warehouse.read(TIME), "start_time").isEmpty()
+    assert merges.fill_times(warehouse).isEmpty() and warehouse[TIME].quarantined().isEmpty()
+
+
 DELIVERIES = [
     event("2024-01-01 10:00"),
     event("2024-01-01 10:00", log_date=on("2024-01-02")),
@@ -88,7 +109,8 @@ def test_a_backfill_goes_on_from_the_first_unfinished_date(warehouse, monkeypatc
 
     assert_same_rows(backfill(warehouse, DELIVERIES), BACKFILLED)
     assert songplays.read([on("2024-01-01")]).inputFiles() == finished_files
-    assert songplays.read().count() == songplays.read().select("songplay_id").distinct().count() == 3
+    ids = songplays.read().select("songplay_id")
+    assert ids.count() == ids.distinct().count() == 3
 
 
 def test_reloading_a_date_replaces_its_rows(warehouse):

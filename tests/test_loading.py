@@ -149,7 +149,8 @@ def test_a_second_plain_load_repeats_all_but_users_songs_and_artists(built, deli
     inserts = Load(built.snapshot.sandbox(*ALL_TABLES)).deliver(delivery)
     again = {**ADDED, "users": 0, "songs": 0, "artists": 0}
     assert_same_rows(
-        growth_report(inserts), [(name, n, again[name], n + again[name]) for name, n in ADDED.items()]
+        growth_report(inserts),
+        [(name, n, again[name], n + again[name]) for name, n in ADDED.items()],
     )
     assert growth_report(inserts[2:3], with_keys=True).first().keys_after == 8
 
@@ -210,7 +211,7 @@ def test_the_command_line_runs_a_warehouse(spark, delivery, warehouse, tmp_path,
     assert sizes(warehouse, [STAGING_EVENTS]) == [8 + 3]
     for command in ("load-star", "repair", "merge", "compact"):
         main([command, location])
-    assert sizes(warehouse) == [4, 3, 5, 4, 5]
+    assert sizes(warehouse) == [4, 3, 5, 3, 5]
 
     main(["query", location, "plays_by_level", "--output", f"{tmp_path}/report"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/report"), [(4, "paid")])
@@ -219,3 +220,37 @@ def test_the_command_line_runs_a_warehouse(spark, delivery, warehouse, tmp_path,
     assert_same_rows(rejects, [("events", 6), ("songs", 1)])
     main(["sql", location, "SELECT upper(max(name)) FROM artists"])
     assert "ÇEDAR" in capsys.readouterr().out
+
+
+def test_the_command_line_keeps_a_warehouse_current(delivery, warehouse, tmp_path, capsys):
+    location, paths = warehouse.location.uri, f"{delivery.log_prefix}/../paths.json"
+    log = tmp_path / "log.args"
+    log.write_text(f"--log={delivery.log_prefix}\n--paths={paths}\n")
+    main(["create", location])
+    main(["stage", location, f"@{log}", "--catalog", delivery.catalog_prefix])
+    main(["salvage", location, "--paths", paths])
+    main(["show", location, "staging_songs", "--quarantine"])
+    assert "cut.json" in capsys.readouterr().out
+
+    main(["refresh-summary", location, "2018-11-04"])
+    main(["backfill", f"{tmp_path}/daily", "--source", location, "--last", "2018-11-04"])
+    assert Warehouse(warehouse.spark, f"{tmp_path}/daily").named("songplays").read().count() == 3
+    main(["hold-unmatched", location])
+    main(["merge", location, "--clear-staging"])
+    for command in ("recover", "fill-times"):
+        main([command, location])
+    assert sizes(warehouse, ALL_TABLES) == [0, 0, 4, 3, 5, 3, 5]
+
+    main(["stream-log", location, f"@{log}", "--jobs", "current-users", "hourly-activity"])
+    for name in ("plays_by_user", "user_level_history"):
+        main(["query", location, name, "--publish-to", location])
+    expected = {
+        "staging_events": 8,
+        "daily_plays": 3,
+        "pending_plays": 1,
+        "current_users": 3,
+        "hourly_activity": 3,
+        "plays_by_user": 2,
+        "user_level_history": 5,
+    }
+    assert {name: warehouse.named(name).read().count() for name in expected} == expected

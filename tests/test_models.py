@@ -61,7 +61,7 @@ def test_recommendations_are_new_and_beat_popularity(spark, sample, warehouse):
         assert len(set(rows.artist_id) & set(popular) - heard[user]) == 10
     hits = len(set(zip(picks.user_id, picks.artist_id)) & played_later)
     assert hits > 1.5 * len(baseline & played_later)
-    quality = warehouse.published("recommendations_quality")
+    quality = warehouse.named("recommendations_quality").read()
     assert quality.where("method = 'scenes'").first().hits == hits
 
 
@@ -86,7 +86,8 @@ def test_propensities_beat_their_baseline(spark, data_dir, model, label, baselin
     log = log.dropna(subset=["user_id", "ts"])
     cutoff = cutoff_of(log.ts, 14)
     before, after = log[log.ts < cutoff], log[log.ts >= cutoff]
-    facts = (cutoff - before.groupby("user_id").ts.max().dt.normalize()).dt.days.to_frame("idle_days")
+    last_days = before.groupby("user_id").ts.max().dt.normalize()
+    facts = (cutoff - last_days).dt.days.to_frame("idle_days")
     facts["plan_views"] = before[before.page == "Plans"].groupby("user_id").ts.nunique()
     facts["lapsed"] = ~facts.index.isin(after.user_id)
     facts["subscribed"] = facts.index.isin(after.user_id[after.page == "Subscribe"])
@@ -106,7 +107,8 @@ def test_propensities_beat_their_baseline(spark, data_dir, model, label, baselin
 def test_segments_are_a_settled_improvement_on_parts_of_the_day(spark, sample):
     members = queries.listener_segments(spark, sample).toPandas().set_index("user_id").sort_index()
     plays = dated_plays(sample)
-    counts = pd.crosstab(plays.user_id, plays.start_time.dt.hour).reindex(columns=range(24)).fillna(0)
+    counts = pd.crosstab(plays.user_id, plays.start_time.dt.hour)
+    counts = counts.reindex(columns=range(24)).fillna(0)
     profiles = counts.div(counts.sum(axis=1), axis=0)
     means = profiles.groupby(members.segment).mean().to_numpy()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - means, axis=2)
@@ -160,7 +162,8 @@ def test_estimated_years_beat_the_median(spark, sample):
 
 def test_a_songs_own_year_is_left_out(spark):
     def estimates(*records):
-        return {row[0]: row[1:] for row in year_estimates(catalog_frame(spark, records)).rows.collect()}
+        rows = year_estimates(catalog_frame(spark, records)).rows.collect()
+        return {row[0]: row[1:] for row in rows}
 
     orphan = song("SO3", artist_id=None, artist_name=None, year=0)
     assert estimates(song(year=1950), orphan) == {"SO1": (1950, None), "SO3": (None, 1950)}

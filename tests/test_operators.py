@@ -38,7 +38,8 @@ def largest_task_share(rows) -> float:
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(skewed, lookup, no_broadcast, how):
     assert len(joins.hot_keys(skewed, ["key"])) == 2
-    assert_same_rows(joins.join_lookup(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
+    salted = joins.join_lookup(skewed, lookup, ["key"], how)
+    assert_same_rows(salted, skewed.join(lookup, "key", how))
 
 
 def test_hot_keys_are_spread_on_either_side(skewed, lookup, no_broadcast, configure):
@@ -101,7 +102,8 @@ def test_medians_are_exact(spark):
 
 def test_ranks_by_count_have_no_gaps(spark):
     rows = spark.range(600).selectExpr("id", "id % 2 AS key", "600 DIV (id + 1) AS n")
-    ranked = sequences.with_rank_by_count(rows, ["key"], "n", "id", "rank").orderBy("rank").collect()
+    ranked = sequences.with_rank_by_count(rows, ["key"], "n", "id", "rank")
+    ranked = ranked.orderBy("rank").collect()
     for key in (0, 1):
         counts, ranks = zip(*[(row.n, row.rank) for row in ranked if row.key == key])
         assert list(ranks) == list(range(1, 301)) and list(counts) == sorted(counts, reverse=True)
@@ -121,7 +123,8 @@ def test_most_true_neighbours_are_found(spark):
     random = np.random.default_rng(0)
     vectors = random.normal(size=(30, 16)).repeat(40, axis=0) + random.normal(0, 0.3, (1200, 16))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    rows = frame(spark, "id string, vector array<double>", zip(map(str, range(1200)), vectors.tolist()))
+    ids = map(str, range(1200))
+    rows = frame(spark, "id string, vector array<double>", zip(ids, vectors.tolist()))
     found = nearest_neighbours(rows, 5, cell_size=32).collect()
     truth = np.argsort(-vectors @ vectors.T, axis=1)[:, 1:6]
     assert sum(int(row.neighbour) in truth[int(row.id)] for row in found) > 0.9 * truth.size

@@ -43,7 +43,12 @@ INTEGERS = {
     **dict.fromkeys(['"abc"', '" 1"', '"1\\n"', '"+1"', '"01"', '"1."', '"NaN"'], BAD),
 }
 SMALL_INTEGERS = {"2147483647.4": 2**31 - 1, '"-2147483648"': -(2**31), "2147483647.5": BAD}
-FRACTIONS = {"0.1": 0.1, '"-2e3"': -2000.0, '""': None, "1e999": BAD, '"Infinity"': BAD, '"1d"': BAD}
+FRACTIONS = {
+    "0.1": 0.1,
+    '"-2e3"': -2000.0,
+    '""': None,
+    **dict.fromkeys(["1e999", '"Infinity"', '"1d"'], BAD),
+}
 TIMES = {
     "1710037800123": at("2024-03-10 02:30:00.123"),
     '"-0.5"': at("1969-12-31 23:59:59.999"),
@@ -64,7 +69,13 @@ TEXTS = {
 @pytest.mark.parametrize("ansi", [True, False])
 @pytest.mark.parametrize(
     "data_type, expected",
-    [(BIGINT, INTEGERS), (INT, SMALL_INTEGERS), (DOUBLE, FRACTIONS), (TIMESTAMP, TIMES), (STRING, TEXTS)],
+    [
+        (BIGINT, INTEGERS),
+        (INT, SMALL_INTEGERS),
+        (DOUBLE, FRACTIONS),
+        (TIMESTAMP, TIMES),
+        (STRING, TEXTS),
+    ],
 )
 def test_values_take_their_columns_type(spark, configure, ansi, data_type, expected):
     configure("spark.sql.ansi.enabled", ansi)
@@ -108,7 +119,8 @@ def test_paths_fill_columns_by_position_and_keys_are_case_sensitive(spark):
     paths = ["$['Level']", "$.level", "$.user.ids[1]", "$['a.b']", '$["it\'s"]']
     schema = schema_of(upper=STRING, lower=STRING, second=BIGINT, dotted=INT, quoted=INT)
     record = {"level": "l", "Level": "U", "user": {"ids": [1, "2.5"]}, "a.b": 4, "it's": 5}
-    rows = RecordFormat(schema, paths).accepted(records(spark, [json.dumps(record), '{"LEVEL": 1}']))
+    texts = [json.dumps(record), '{"LEVEL": 1}']
+    rows = RecordFormat(schema, paths).accepted(records(spark, texts))
     assert_same_rows(rows, [("U", "l", 3, 4, 5), (None,) * 5])
 
 

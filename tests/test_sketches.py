@@ -78,7 +78,8 @@ def test_heavy_songs_stand_out_of_a_tail_too_long_to_track(spark):
 def test_nearly_all_lookalikes_are_found_and_nothing_else(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     heard = "SELECT user_id, list(DISTINCT song_id) FROM stored_songplays GROUP BY 1 ORDER BY 1"
-    sets = [(u, set(songs)) for u, songs in connect(folder).sql(heard).fetchall() if len(songs) >= 10]
+    heard = connect(folder).sql(heard).fetchall()
+    sets = [(user, set(songs)) for user, songs in heard if len(songs) >= 10]
     exact = {
         (user, other, shared, similarity)
         for (user, mine), (other, theirs) in combinations(sets, 2)
@@ -91,8 +92,8 @@ def test_nearly_all_lookalikes_are_found_and_nothing_else(spark, data_dir):
 
 
 def test_the_threshold_and_the_least_number_of_songs_are_inclusive(spark):
-    sets = {1: "abcdefghijkl", 2: "abcdefghixyz" * 2, 3: "0123456789", 4: "0123456789", 5: "012345678"}
-    found = lookalike_accounts(fact_frame(spark, fact_rows(sets.items())))
+    sets = ["abcdefghijkl", "abcdefghixyz" * 2, "0123456789", "0123456789", "012345678"]
+    found = lookalike_accounts(fact_frame(spark, fact_rows(enumerate(sets, start=1))))
     assert_same_rows(found, [(1, 2, 9, 0.6), (3, 4, 10, 1.0)])
 
 

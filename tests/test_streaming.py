@@ -87,7 +87,10 @@ def test_an_hour_stays_open_for_exactly_three_days(warehouse, deliver):
     )
     assert_same_rows(
         warehouse[dashboards.HOURLY_ACTIVITY].read(),
-        [(at("2024-03-10 00:00"), "free", 3, 2, 1, 1), (at("2024-03-13 23:00"), "free", 1, 1, 0, 1)],
+        [
+            (at("2024-03-10 00:00"), "free", 3, 2, 1, 1),
+            (at("2024-03-13 23:00"), "free", 1, 1, 0, 1),
+        ],
     )
     deliver(dashboards.start_untimely_events)
     assert warehouse[dashboards.UNTIMELY_EVENTS].read().count() == len(untimely)

@@ -29,14 +29,15 @@ def brute_force(folder):
     tables = connect(folder)
     catalog = tables.sql("SELECT artist_name, title, song_id FROM staging_songs").fetchall()
     catalog = [row for row in catalog if None not in row[:2]]
-    played = tables.sql("SELECT artist, song FROM staging_events WHERE page = 'NextSong'").fetchall()
-    missed = {(a.rstrip(" "), s.rstrip(" ")) for a, s in played if None not in (a, s)}
+    played = tables.sql("SELECT artist, song FROM staging_events WHERE page = 'NextSong'")
+    missed = {(a.rstrip(" "), s.rstrip(" ")) for a, s in played.fetchall() if None not in (a, s)}
     missed -= {(name.rstrip(" "), title.rstrip(" ")) for name, title, _ in catalog}
     titles = defaultdict(set)
     for name, title, song_id in catalog:
         titles[normalized(name)].add((normalized(title), song_id))
     for artist, wanted in missed:
-        measured = [(edit_distance(normalized(wanted), t), i) for t, i in titles[normalized(artist)]]
+        by_artist = titles[normalized(artist)]
+        measured = [(edit_distance(normalized(wanted), title), i) for title, i in by_artist]
         if near := [(distance, i) for distance, i in measured if distance <= 2 and i is not None]:
             distance, song_id = min(near)
             yield artist, wanted, song_id, distance, len({i for _, i in near})

@@ -5,11 +5,13 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from playmart import Warehouse
 from playmart.schemas import ALL_TABLES, BIGINT, STRING, TIMESTAMP, USERS, TableSpec, schema_of
 from playmart.storage import table as table_module
+from playmart.storage.files import Journal
 from playmart.storage.scratch import scratch_folder
 from playmart.storage.table import MissingTableError
 from tests.builders import at, frame, on
@@ -49,7 +51,8 @@ def test_rows_without_a_required_value_are_quarantined(spark, warehouse):
     table = warehouse[NOTES].create()
     table.append(notes(spark, "a", None))
     assert texts(table.read()) == ["a"]
-    assert_same_rows(table.quarantined().select("reason", "column_name"), [("missing_value", "text")])
+    reasons = table.quarantined().select("reason", "column_name")
+    assert_same_rows(reasons, [("missing_value", "text")])
 
 
 def test_a_strict_write_fails_whole(spark, warehouse):
@@ -60,20 +63,33 @@ def test_a_strict_write_fails_whole(spark, warehouse):
 
 
 @pytest.mark.parametrize("method", ["append", "replace"])
-def test_written_rows_are_invisible_until_committed(spark, warehouse, method):
+def test_written_rows_are_invisible_until_committed(spark, warehouse, monkeypatch, method):
     table = warehouse[NOTES].create()
     table.append(notes(spark, "old"))
+    monkeypatch.setattr(Journal, "write", stop)
     with pytest.raises(InterruptedError):
-        getattr(table, method)(notes(spark, "new"), audit=stop, marks={"done": True})
+        getattr(table, method)(notes(spark, "new"), marks={"done": True})
     reopened = Warehouse(spark, warehouse.location.uri)[NOTES]
     assert texts(reopened.read()) == ["old"] and reopened.mark("done") is None
     assert len(reopened.unused_folders()) == 1
 
 
+def test_a_task_that_dies_halfway_leaves_no_rows_behind(spark, warehouse):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    rows = spark.range(0, 1000, numPartitions=2)
+    assert_same_rows(warehouse.publish("numbers", rows.mapInArrow(die_once, rows.schema)), rows)
+
+
 def test_of_two_writers_the_slower_one_fails(spark, warehouse):
     table, rival = warehouse[NOTES].create(), Warehouse(spark, warehouse.location.uri)[NOTES]
+    draft = table.draft(notes(spark, "slow"))
+    rival.append(notes(spark, "fast"))
     with pytest.raises(FileExistsError):
-        table.append(notes(spark, "slow"), audit=lambda *_: rival.append(notes(spark, "fast")))
+        draft.commit({})
     assert texts(table.read()) == ["fast"]
 
 
@@ -112,7 +128,8 @@ def test_replacing_days_leaves_the_others_alone(spark, warehouse):
     table = warehouse[DAILY_NOTES].create()
     for day in (1, 2, 3):
         table.append(notes(spark, f"old {day}", None, ts=at(f"2024-01-0{day}")))
-    table.replace_days([on("2024-01-02"), on("2024-01-03")], notes(spark, "new", ts=at("2024-01-02")))
+    days = [on("2024-01-02"), on("2024-01-03")]
+    table.replace_days(days, notes(spark, "new", ts=at("2024-01-02")))
     assert texts(table.read()) == ["new", "old 1"]
     assert table.days() == [on("2024-01-01"), on("2024-01-02")]
     assert table.quarantined().count() == 1
