@@ -86,7 +86,7 @@ def create_table(spark: SparkSession, folder: str) -> DataFrame:
     """Each table's size after the missing staging tables are created beside a filled star."""
     warehouse = Snapshot(spark, folder).sandbox(*STAR)
     warehouse.create_tables()
-    return _sizes(warehouse)
+    return warehouse.sizes()
 
 
 def drop_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,11 +94,7 @@ def drop_table(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Snapshot(spark, folder).sandbox(*ALL_TABLES)
     for spec in STAGING:
         warehouse[spec].drop()
-    return _sizes(warehouse)
-
-
-def _sizes(warehouse: Warehouse) -> DataFrame:
-    return warehouse.describe().where("column_no = 1").select("table_name", "row_count")
+    return warehouse.sizes()
 
 
 def write_distributed(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOUR = timedelta(hours=1)
+MINUTE = timedelta(minutes=1)
 _MICROSECOND = timedelta(microseconds=1)
 # The first and the last millisecond of the years 1 to 9999, counted from 1970.
 _MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)

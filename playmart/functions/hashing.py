@@ -1,4 +1,4 @@
-"""Fingerprints that stand in for wide rows and for sets in a shuffle.
+"""Fingerprints that stand in for wide rows in a shuffle.
 
 A fingerprint has 128 bits: among a trillion different rows, the chance that any two share one is
 below one in 10^14. Jobs that remove rows from a table compare the columns themselves instead.
@@ -13,18 +13,8 @@ from pyspark.sql import functions as F
 
 
 def row_fingerprint(columns: Sequence[str]) -> Column:
-    """A value that is equal for rows equal in ``columns``, nulls comparing equal."""
-    high, low = _halves(columns)
-    return F.struct(high.alias("high"), low.alias("low"))
-
-
-def set_fingerprint(columns: Sequence[str]) -> Column:
-    """An aggregate that is equal for groups with the same rows. No row may repeat in a group."""
-    high, low = _halves(columns)
-    return F.struct(F.bit_xor(high).alias("high"), F.bit_xor(low).alias("low"))
-
-
-def _halves(columns: Sequence[str]) -> tuple[Column, Column]:
+    """A ``high`` and a ``low`` number that are equal for equal rows, nulls comparing equal."""
     # xxhash64 skips nulls, so which columns are null has to be hashed as well.
     parts = [*columns, *[F.isnull(name) for name in columns]]
-    return F.xxhash64(F.lit(1), *parts), F.xxhash64(F.lit(2), *reversed(parts))
+    high, low = F.xxhash64(F.lit(1), *parts), F.xxhash64(F.lit(2), *reversed(parts))
+    return F.struct(high.alias("high"), low.alias("low"))

@@ -58,11 +58,11 @@ def find_communities(edges: DataFrame, max_passes: int = 12, settled: float = 0.
     nodes, total_degree = members.agg(F.count("*"), F.sum("degree")).first()
     if not total_degree:
         return members
-    with repeated_lookups(edges.where("weight > 0"), ["source"]) as along_edges:
+    with repeated_lookups(materialize(_with_self_ties(edges, members)), ["source"]) as along_edges:
         for number in range(max_passes):
             volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-            placed = join_lookup(members, volumes, ["community"])
-            chosen = materialize(_choose(placed, along_edges(placed), total_degree, number))
+            placed = join_lookup(members.drop("degree"), volumes, ["community"])
+            chosen = materialize(_choose(along_edges(placed), total_degree, number))
             members = chosen.drop("is_restless")
             restless = chosen.where("is_restless").count()
             log.info("pass %d: %d of %d nodes prefer another community", number, restless, nodes)
@@ -71,29 +71,31 @@ def find_communities(edges: DataFrame, max_passes: int = 12, settled: float = 0.
     return members
 
 
-def _choose(placed: DataFrame, neighbours: DataFrame, total_degree: int, number: int) -> DataFrame:
-    offers = neighbours.selectExpr("target AS source", "community", "volume", "weight")
-    staying = placed.selectExpr("source", "community", "volume", "0L AS weight")
-    options = (
-        offers.unionByName(staying)
-        .groupBy("source", "community", "volume")
-        .agg(F.sum("weight").alias("weight"))
+def _with_self_ties(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """The edges with their target's ``degree``, and one that offers each node its own community."""
+    targets = members.selectExpr("source AS target", "degree")
+    ties = join_lookup(edges.where("weight > 0"), targets, ["target"])
+    own = targets.selectExpr("*", "target AS source", "0L AS weight", "true AS is_own")
+    return ties.withColumn("is_own", F.lit(False)).unionByName(own)
+
+
+def _choose(offers: DataFrame, total_degree: int, number: int) -> DataFrame:
+    options = offers.groupBy(F.col("target").alias("source"), "degree", "community", "volume").agg(
+        F.sum("weight").alias("weight"), F.max("is_own").alias("is_own")
     )
-    own = placed.selectExpr("source", "degree", "community AS own", "volume AS own_volume")
-    options = join_lookup(options, own, ["source"], skew_of=neighbours)
     # All nodes move at once, so two could swap places for ever. In the first pass they only move
     # towards larger communities, and after that a different fifth of them rests each time.
     if number == 0:
-        options = options.where("(volume, community) >= (own_volume, own)")
+        options = options.where("(volume, community) >= (degree, source)")
     rests = f"{number} > 0 AND pmod(xxhash64(source, {number}), 5) = 0"
-    expected = f"degree / {total_degree} * (volume - if(community = own, degree, 0))"
+    expected = f"degree / {total_degree} * (volume - if(is_own, degree, 0))"
     return (
-        options.groupBy("source", "degree", "own")
-        .agg(F.expr(f"max(struct(weight - {expected}, community = own, community)) AS best"))
+        options.groupBy("source", "degree")
+        .agg(
+            F.expr(f"max(struct(weight - {expected}, is_own, community)).community AS best"),
+            F.expr("max(if(is_own, community, NULL)) AS own"),
+        )
         .selectExpr(
-            "source",
-            "degree",
-            f"if({rests}, own, best.community) AS community",
-            "best.community <> own AS is_restless",
+            "source", "degree", f"if({rests}, own, best) AS community", "best <> own AS is_restless"
         )
     )

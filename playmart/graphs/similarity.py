@@ -1,46 +1,45 @@
 """The artists most often heard in the same sessions as each artist.
 
-The result is exact however long a session is, yet a long session's artists are never paired. Only
-*narrow* sessions, with a bounded number of artists, are counted artist by artist. The artists of
-*wide* sessions are grouped into *circles* that occur in exactly the same wide sessions. Within a
-circle, wide sessions favour whoever has the fewest sessions, so only those few can enter anyone's
-list on the strength of wide sessions alone.
+The result is exact however long a session is, yet the artists of the few *wide* sessions, such as
+those of a bot or a shared account, are never paired. They are grouped into *circles* instead: a
+circle is a bit mask of the wide sessions in which an artist occurs, and two masks tell how many of
+those their artists share. Within a circle, wide sessions favour whoever has the fewest sessions, so
+only those few can enter anyone's list on the strength of wide sessions alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from playmart.functions.hashing import set_fingerprint
-from playmart.operators.joins import join_lookup, without_keys_of
+from playmart.operators.joins import join_lookup
 from playmart.operators.overlaps import BLOCK_SIZE, count_overlaps, in_both_directions
 from playmart.operators.ranking import top_per_group
 from playmart.schemas import SESSION
 from playmart.storage.scratch import materialize
 
 MIN_SHARED = 2
+# This bounds the circles at 1,024. Further long sessions are counted in tiles, over many tasks.
+_MAX_WIDE_SESSIONS = 10
 
 
 def most_similar_artists(songplays: DataFrame, size: int = 10, wide: int = BLOCK_SIZE) -> DataFrame:
     """Each artist's closest partners by the cosine of their sets of sessions.
 
     Args:
-        wide: Sessions with more artists than this are wide. It affects speed only.
+        wide: Only a session with more artists than this is taken as wide. It affects speed only.
     """
     members = materialize(songplays.select(*SESSION, "artist_id").distinct())
     reach = members.groupBy("artist_id").agg(F.count("*").alias("sessions"))
     reach = materialize(reach.where(F.col("sessions") >= MIN_SHARED))
-    wide_sessions = materialize(members.groupBy(*SESSION).count().where(F.col("count") > wide))
+    widths = members.groupBy(*SESSION).count().where(F.col("count") > wide)
+    wide_sessions = widths.orderBy(F.desc("count"), *SESSION).take(_MAX_WIDE_SESSIONS)
     eligible = join_lookup(members, reach, ["artist_id"], "left_semi")
 
-    if wide_sessions.isEmpty():
-        pairs = _narrow_pairs(eligible, MIN_SHARED)
+    if wide_sessions:
+        pairs = _pairs_beside_wide_sessions(materialize(eligible), wide_sessions, reach, size)
     else:
-        in_narrow = without_keys_of(eligible, wide_sessions, SESSION, skew_of=members)
-        in_wide = join_lookup(eligible, wide_sessions, SESSION, "left_semi", skew_of=members)
-        narrow_pairs = materialize(_narrow_pairs(in_narrow, 1))
-        pairs = _add_wide_sessions(narrow_pairs, materialize(in_wide), reach, size)
+        pairs = _frequent(count_overlaps(eligible, SESSION, "artist_id"))
 
     partners = reach.toDF("partner", "partner_sessions")
     scored = join_lookup(materialize(pairs), partners, ["partner"])
@@ -61,50 +60,58 @@ def _closest_first() -> list[Column | str]:
     return [F.expr("double(shared) * shared / partner_sessions").desc(), "partner"]
 
 
-def _narrow_pairs(members: DataFrame, at_least: int) -> DataFrame:
-    overlaps = count_overlaps(members, SESSION, "artist_id").where(F.col("shared") >= at_least)
-    return in_both_directions(overlaps, "artist_id", "partner")
+def _frequent(overlaps: DataFrame) -> DataFrame:
+    return in_both_directions(overlaps.where(F.col("shared") >= MIN_SHARED), "artist_id", "partner")
 
 
-def _add_wide_sessions(
-    narrow_pairs: DataFrame, members: DataFrame, reach: DataFrame, size: int
+def _pairs_beside_wide_sessions(
+    members: DataFrame, wide_sessions: list[Row], reach: DataFrame, size: int
 ) -> DataFrame:
-    """Complete the counts of the narrow pairs, and add the best pairs of wide sessions alone."""
+    """The pairs that meet in another session, with their whole counts, and the best of the rest."""
+    bit = F.coalesce(
+        *[
+            F.when((F.col("user_id") == user) & (F.col("session_id") == session), 1 << number)
+            for number, (user, session, _) in enumerate(wide_sessions)
+        ]
+    )
     circles = materialize(
-        members.groupBy("artist_id").agg(set_fingerprint(SESSION).alias("circle"))
+        members.groupBy("artist_id").agg(F.coalesce(F.bit_or(bit), F.lit(0)).alias("circle"))
     )
-    overlaps = materialize(_circle_overlaps(members, circles))
-
-    completed = narrow_pairs
-    for lookup in (circles, circles.toDF("partner", "partner_circle")):
-        completed = join_lookup(completed, lookup, lookup.columns[:1], "left", skew_of=narrow_pairs)
-    completed = join_lookup(completed, overlaps, ["circle", "partner_circle"], "left").selectExpr(
-        "artist_id", "partner", "shared + coalesce(wide_shared, 0) AS shared"
+    narrow = join_lookup(members.where(bit.isNull()), circles, ["artist_id"])
+    tagged = narrow.withColumn("member", F.struct("artist_id", "circle"))
+    met = count_overlaps(tagged, SESSION, "member").selectExpr(
+        "low.artist_id AS low",
+        "high.artist_id AS high",
+        "shared + bit_count(low.circle & high.circle) AS shared",
+    )
+    return (
+        _frequent(met)
+        .unionByName(_best_by_circle(circles, len(wide_sessions), reach, size))
+        .groupBy("artist_id", "partner")
+        .agg(F.max("shared").alias("shared"))
     )
 
-    # One more than a full list is kept, because an artist may be among their own circle's best.
-    members_by_reach = circles.join(reach, "artist_id").selectExpr(
+
+def _best_by_circle(circles: DataFrame, bits: int, reach: DataFrame, size: int) -> DataFrame:
+    """Each artist's best partners if only the wide sessions counted.
+
+    The broadcast lists have at most ``size + 1`` rows for each circle.
+    """
+    partners = circles.join(reach, "artist_id").selectExpr(
         "circle AS partner_circle", "artist_id AS partner", "sessions AS partner_sessions"
     )
+    # One more than a full list is kept, because an artist may be among their own circle's best.
     leaders = top_per_group(
-        members_by_reach, ["partner_circle"], ["partner_sessions", "partner"], size + 1, "place"
+        partners, ["partner_circle"], ["partner_sessions", "partner"], size + 1, "place"
     )
-    strong = overlaps.withColumnRenamed("wide_shared", "shared").where(f"shared >= {MIN_SHARED}")
-    offers = join_lookup(strong, leaders, ["partner_circle"])
-    best_offers = top_per_group(offers, ["circle"], _closest_first(), size + 1, "place")
-    wide_only = join_lookup(circles, best_offers, ["circle"]).where("artist_id <> partner")
-    return (
-        completed.unionByName(wide_only.select(completed.columns))
+    related = (
+        circles.select("circle")
+        .distinct()
+        .selectExpr("circle", f"explode(sequence(1, {2**bits - 1})) AS partner_circle")
+        .withColumn("shared", F.expr("bit_count(circle & partner_circle)"))
         .where(F.col("shared") >= MIN_SHARED)
-        .groupBy("artist_id", "partner")
-        .agg(F.max("shared").alias("shared"))
     )
-
-
-def _circle_overlaps(members: DataFrame, circles: DataFrame) -> DataFrame:
-    """The wide sessions that each circle shares with each other one, and with itself."""
-    present = join_lookup(members, circles, ["artist_id"]).select(*SESSION, "circle").distinct()
-    present = materialize(present)
-    others = in_both_directions(count_overlaps(present, SESSION, "circle"), "one", "another")
-    itself = present.groupBy("circle").count().select("circle", "circle", "count")
-    return others.union(itself).toDF("circle", "partner_circle", "wide_shared")
+    offers = related.join(F.broadcast(leaders), "partner_circle")
+    best = top_per_group(offers, ["circle"], _closest_first(), size + 1, "place")
+    pairs = circles.join(F.broadcast(best), "circle").where("artist_id <> partner")
+    return pairs.select("artist_id", "partner", "shared")

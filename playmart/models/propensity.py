@@ -23,6 +23,8 @@ from playmart.operators.filters import with_values
 from playmart.storage.scratch import materialize
 
 HORIZON_DAYS = 14
+# A fixed prior on the coefficients, which matters for few examples and fades for many.
+_PRIOR_STRENGTH = 50
 
 _LAPSE_FEATURES = ("idle_days", "days_of_7", "days_of_14", "days_of_28", "recent_events")
 _UPGRADE_FEATURES = ("idle_days", "days_of_14", "plan_views", "checkouts", "adverts")
@@ -93,7 +95,7 @@ def _fit_and_score(states: DataFrame, features: Sequence[str], label: str) -> Da
         return current.withColumn("probability", F.lit((positives + 1) / (examples + 2)))
     stages = [
         VectorAssembler(inputCols=list(inputs), outputCol="features"),
-        LogisticRegression(regParam=0.01, family="binomial"),
+        LogisticRegression(regParam=_PRIOR_STRENGTH / examples, family="binomial"),
     ]
     scored = Pipeline(stages=stages).fit(training).transform(current)
     return scored.withColumn("probability", vector_to_array(F.col("probability"))[1])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.dates import slot_number
+from playmart.functions.dates import MINUTE, slot_number
 from playmart.operators.filters import with_values
 from playmart.operators.joins import join_lookup
 from playmart.operators.ranking import first_per_key, nulls_last
@@ -73,7 +73,7 @@ def level_periods(events: DataFrame) -> DataFrame:
     """
     changes = level_changes(events).selectExpr("user_id", "ts", "level", "1 AS change")
     starts = with_running_totals(
-        materialize(changes), ["user_id"], ["ts"], slot_number("ts"), {"opened": "change"}
+        materialize(changes), ["user_id"], ["ts"], slot_number("ts", MINUTE), {"opened": "change"}
     )
     # Every change opens one period and closes the one before.
     return (

@@ -1,11 +1,14 @@
 """Named runs of the warehouse jobs. ``folder`` is a warehouse or an export of one.
 
 Each job runs in full against a sandbox of the folder's tables, which shows what it would do and
-leaves the folder unchanged.
+leaves the folder unchanged. A job that derives a new table publishes it to the warehouse at
+``target``, by default a temporary one.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,13 +32,16 @@ from playmart.schemas import (
 )
 from playmart.sources.records import CATALOG_FORMAT
 from playmart.sources.snapshot import Snapshot, read_table, read_tables
-from playmart.storage.scratch import materialize, scratch_folder
+from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def reset_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Drop and recreate the seven tables, and list the columns of the empty result."""
     warehouse = Snapshot(spark, folder).sandbox(*ALL_TABLES)
+    log.info("rows that the reset discards: %s", dict(warehouse.sizes().collect()))
     warehouse.reset()
     return warehouse.describe()
 
@@ -160,11 +166,13 @@ def one_row_per_artist(spark: SparkSession, folder: str, target: str | None = No
     return Warehouse(spark, target)[ARTISTS].replace(artists).rows()
 
 
-def write_distributed_songplays(spark: SparkSession, folder: str) -> DataFrame:
+def write_distributed_songplays(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Store the fact and the songs bucketed on the song, and report each song's audience."""
     songplays, songs = read_tables(spark, folder, SONGPLAYS, SONGS)
-    tables = layouts.distribute_on_song(songplays, songs, scratch_folder(spark, "by-song"))
-    return layouts.song_audiences(*tables)
+    location = Warehouse(spark, target).location / "by_song"
+    return layouts.song_audiences(*layouts.distribute_on_song(songplays, songs, location.uri))
 
 
 def write_sorted_songplays(

@@ -10,13 +10,18 @@ from playmart.sources.snapshot import Snapshot, read_table, read_tables
 
 # An analyst's question that uses all seven tables.
 WEEKEND_ARTISTS_QUESTION = """
-    WITH audience AS (
-        SELECT artist_id, count(*) AS weekend_plays, count(DISTINCT user_id) AS subscribers
+    WITH heard AS (
+        SELECT artist_id, user_id, count(*) AS plays
         FROM songplays
         WHERE start_time IN (SELECT start_time FROM time WHERE weekday IN ('0', '6'))
-          AND user_id IN (SELECT user_id FROM users WHERE level = 'paid'
-                          UNION ALL
-                          SELECT user_id FROM staging_events WHERE page = 'Subscribe')
+        GROUP BY 1, 2
+    ),
+    audience AS (
+        SELECT artist_id, sum(plays) AS weekend_plays, count(*) AS subscribers
+        FROM heard
+        JOIN (SELECT user_id FROM users WHERE level = 'paid'
+              UNION
+              SELECT user_id FROM staging_events WHERE page = 'Subscribe') USING (user_id)
         GROUP BY 1
     ),
     names AS (SELECT artist_id, min(name) AS name FROM artists GROUP BY 1),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import hour_start, slot_number
@@ -18,10 +18,41 @@ LONGEST_PLAY_SECONDS = 86_400
 def hourly_peaks(events: DataFrame) -> DataFrame:
     """For each hour in which a play starts, the most plays running at once, and when.
 
-    A play adds one to the load at its start and takes one away at its end. It also adds one at the
-    start of every later hour that it reaches, so each hour can be swept without the others. The
-    changes are summed per instant first, so the sweep of an hour has at most one row for each tick
-    of the log's clock, however many plays the hour holds.
+    Every minute is swept on its own, from a load of zero, so that a busy hour spreads over many
+    tasks. Its peak is then raised by the load that the hour's earlier minutes have left.
+    """
+    minute = ("hour_start", "minute")
+    so_far = Window.partitionBy(*minute).orderBy("at")
+    minutes = (
+        _load_changes(events)
+        .withColumns({"hour_start": hour_start("at"), "minute": F.minute("at")})
+        .withColumn("load", F.sum("change").over(so_far))
+        .groupBy(*minute)
+        .agg(F.sum("change").alias("change"), *_peak())
+    )
+    through = F.sum("change").over(Window.partitionBy("hour_start").orderBy("minute"))
+    return (
+        minutes.withColumn("load", F.col("load") + through - F.col("change"))
+        .groupBy("hour_start")
+        .agg(*_peak())
+        .where("started > 0")
+        .withColumnsRenamed({"load": "peak", "at": "peak_at"})
+    )
+
+
+def _peak() -> list[Column]:
+    return [
+        F.sum("started").alias("started"),
+        F.max("load").alias("load"),
+        F.expr("min(struct(-load, at)).at AS at"),
+    ]
+
+
+def _load_changes(events: DataFrame) -> DataFrame:
+    """The ``change`` of the load, and the plays ``started``, at each instant.
+
+    A play adds one at its start and takes one away at its end. It also adds one at the start of
+    every later hour that it reaches, so that no hour depends on another.
     """
     plays = (
         with_values(events.where(is_play()), "ts")
@@ -38,20 +69,10 @@ def hourly_peaks(events: DataFrame) -> DataFrame:
         .when(step < 0, F.col("until"))
         .otherwise(F.timestamp_add("HOUR", step, hour_start("ts")))
     )
-    so_far = Window.partitionBy("hour_start").orderBy("at")
     return (
         plays.selectExpr("ts", "until", "explode(sequence(-1, later_hours)) AS step")
         .groupBy(at.alias("at"))
-        .agg(F.expr("sum(if(step < 0, -1, 1)) AS change"), F.expr("count_if(step = 0) AS starts"))
-        .withColumn("hour_start", hour_start("at"))
-        .withColumn("load", F.sum("change").over(so_far))
-        .groupBy("hour_start")
-        .agg(
-            F.sum("starts").alias("started"),
-            F.max("load").alias("peak"),
-            F.expr("min(struct(-load, at)).at AS peak_at"),
-        )
-        .where("started > 0")
+        .agg(F.expr("sum(if(step < 0, -1, 1)) AS change"), F.expr("count_if(step = 0) AS started"))
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from playmart.operators.filters import computed_once
 from playmart.schemas import STRING
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEAL = "end of record"
+# Keys that no record can know of.
+_SEAL, _DAMAGE = uuid4().hex, uuid4().hex
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 # Everything up to the next number that stands outside a string, and then that number.
 _NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"{_STRING_BODY}")*+)({JSON_NUMBER})(?=\s*+[,\]}}])'
@@ -24,7 +26,7 @@ _NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"{_STRING_BODY}")*+)({JSON_NUMBER})(?=\s*+[,\
 _UP_TO_NEXT_RECORD = rf'(?s)\G(?=.)(?:[^"}}]++|"{_STRING_BODY}"?|\}}(?!\s*+\{{))*+\}}?'
 
 # The text of every number sorts between '-' and ':'.
-_MAY_BE_RESPELT = "({text} < ':' AND contains({text}, '.'))"
+_MAY_BE_RESPELT = "({text} < ':' AND contains({text}, '.') OR {text} = '0')"
 _MAY_ROUND_WRONG = """(
     contains({text}, '.') AND abs(try_cast({text} AS DOUBLE)) % 1 = 0.5
     OR contains({text}, 'E') AND abs(try_cast({text} AS DOUBLE)) >= pow(2, 52)
@@ -84,7 +86,7 @@ def with_json_values(
         "_texts", F.expr(f"if(_object IS NULL, NULL, {texts})")
     )
 
-    # Spark passes a bare fraction through a double and prints it anew. The few records in which
+    # Spark prints a bare number anew, and a fraction by way of a double. The few records in which
     # that may have mattered are parsed again, with quotes put around their numbers.
     doubts = [
         (_MAY_ROUND_WRONG if name in numeric else _MAY_BE_RESPELT).format(text=f"_texts[{n}]")
@@ -171,15 +173,20 @@ def _with_object(
     """Add ``_object``: the parsed text if it is exactly one JSON object, else null.
 
     ``from_json`` ignores whatever follows the first value. So the text is parsed as the first of
-    two array items, the second being a seal made of the text's hash. Only a text that is one whole
-    value leaves the seal in that place.
+    two array items, the second being a seal. Only a text that is one whole value leaves the seal in
+    that place. The array lies in an object, because only then does Spark tell of an error inside a
+    value that it has managed to read on from.
     """
-    seal = F.xxhash64("raw_text").cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
-    items = F.from_json(sealed, T.ArrayType(parse_as), _STRICT).cast(T.ArrayType(cast_to))
-    is_whole = (F.size("_items") == 2) & (F.get("_items", 1)[_SEAL] == seal)
-    whole = F.when(is_whole, F.get("_items", 0))
-    return records.withColumn("_items", items).select(*records.columns, whole.alias("_object"))
+    wrapper = _struct([_SEAL, _DAMAGE], [T.ArrayType(parse_as), STRING])
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    parsed = F.from_json(sealed, wrapper, {**_STRICT, "columnNameOfCorruptRecord": _DAMAGE})
+    renamed = parsed.cast(_struct(["items", "damage"], [T.ArrayType(cast_to), STRING]))
+    whole = f"""if(
+        _parsed.damage IS NULL AND size(_parsed.items) = 2 AND _parsed.items[1]['{_SEAL}'] = '',
+        _parsed.items[0],
+        NULL
+    ) AS _object"""
+    return records.withColumn("_parsed", renamed).select(*records.columns, F.expr(whole))
 
 
 def _struct(names: list[str], types: list[T.DataType]) -> T.StructType:

@@ -66,6 +66,10 @@ class Warehouse:
         tables = [self[spec] for spec in ALL_TABLES]
         return union_all(_describe(table) for table in tables if table.exists())
 
+    def sizes(self) -> DataFrame:
+        """The ``row_count`` of each of the seven tables that exists."""
+        return self.describe().where("column_no = 1").select("table_name", "row_count")
+
     def sql(self, question: str) -> DataFrame:
         """Answer a Spark SQL query that refers to the seven tables by name.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.dates import from_epoch_millis
+from playmart.functions.dates import from_epoch_millis, hour_start
 from playmart.functions.events import event_identity, is_failure, is_play
 from playmart.matching.exact import MATCH_KEY, keyed_plays
 from playmart.operators.filters import with_values
@@ -19,7 +19,7 @@ from playmart.operators.merging import upsert
 from playmart.operators.ranking import top_per_group
 from playmart.schemas import BIGINT, DELIVERED_EVENTS, INT, STRING, TIMESTAMP, TableSpec, schema_of
 from playmart.storage.table import Marks, Table
-from playmart.streaming.events import timely, untimely
+from playmart.streaming.events import timely, untimely, watermarked
 from playmart.streaming.runner import StreamRunner
 
 HOURLY_ACTIVITY = TableSpec(
@@ -51,7 +51,7 @@ def start_hourly_activity(runner: StreamRunner, events: DataFrame) -> StreamingQ
     tokens = (
         timely(events)
         .select(
-            F.window("event_time", "1 hour").alias("hour"),
+            hour_start("ts").alias("ts"),
             "level",
             "user_id",
             event_identity().alias("event"),
@@ -59,17 +59,18 @@ def start_hourly_activity(runner: StreamRunner, events: DataFrame) -> StreamingQ
             is_failure().alias("is_failure"),
         )
         .selectExpr(
-            "hour",
+            "ts",
             "level",
-            "stack(2, event, is_play, is_failure, NULL, NULL, NULL, NULL, user_id)"
-            " AS (event, is_play, is_failure, user_id)",
+            "stack(2, NULL, event.high, event.low, is_play, is_failure,"
+            " user_id, NULL, NULL, NULL, NULL) AS (user_id, high, low, is_play, is_failure)",
         )
     )
     counts = (
-        tokens.dropDuplicates()
-        .groupBy("hour", "level")
+        watermarked(tokens)
+        .dropDuplicates()
+        .groupBy(F.window("event_time", "1 hour").alias("hour"), "level")
         .agg(
-            F.count("event").alias("events"),
+            F.count("high").alias("events"),
             F.count_if("is_play").alias("plays"),
             F.count_if("is_failure").alias("failures"),
             F.count("user_id").alias("users"),
@@ -97,9 +98,9 @@ def start_trending_songs(runner: StreamRunner, events: DataFrame, size: int = 10
         table.replace(leaders(contenders), marks=marks)
 
     plays = with_values(keyed_plays(timely(events)), "user_id", *MATCH_KEY)
-    day = F.window("event_time", "24 hours", "6 hours").alias("day")
     counts = (
-        plays.select(day, *MATCH_KEY, "user_id")
+        watermarked(plays.select(hour_start("ts").alias("ts"), *MATCH_KEY, "user_id"))
+        .select(F.window("event_time", "24 hours", "6 hours").alias("day"), *MATCH_KEY, "user_id")
         .dropDuplicates()
         .groupBy("day", *MATCH_KEY)
         .agg(F.count("*").alias("listeners"))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,17 +31,12 @@ def logged_events(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
 
 
 def timely(events: DataFrame) -> DataFrame:
-    """The events that were delivered in time, with a watermarked ``event_time``.
+    """The events that were delivered in time.
 
     Lateness is decided from the row itself, so it does not depend on how files fall into batches,
-    and a clock that is years ahead cannot move the watermark. The watermark only frees state: as
-    long as deliveries land in date order, it stays behind every timely event still to come.
+    and a clock that is years ahead cannot move a watermark.
     """
-    return (
-        events.where(_is_timely())
-        .withColumn("event_time", F.timestamp_micros(epoch_micros("ts")))
-        .withWatermark("event_time", f"{ALLOWED_DELAY_DAYS + 1} days")
-    )
+    return events.where(_is_timely())
 
 
 def untimely(events: DataFrame) -> DataFrame:
@@ -48,5 +44,28 @@ def untimely(events: DataFrame) -> DataFrame:
     return events.where(~F.coalesce(_is_timely(), F.lit(False)))
 
 
+def watermarked(rows: DataFrame) -> DataFrame:
+    """Prepare rows of timely events for ``dropDuplicates``, with an ``event_time`` from ``ts``.
+
+    The watermark only frees state: as long as deliveries land in date order, it stays behind every
+    timely event still to come.
+
+    On a stream, ``dropDuplicates`` combines nothing before its shuffle, so a flood of copies would
+    all go to one task. Spark has no operator for that on streams; here Arrow drops the copies
+    within each of its batches.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return (
+        rows.mapInArrow(without_copies, rows.schema.toNullable())
+        .withColumn("event_time", F.timestamp_micros(epoch_micros("ts")))
+        .withWatermark("event_time", f"{ALLOWED_DELAY_DAYS + 1} days")
+    )
+
+
 def _is_timely() -> Column:
     return delay_days().between(0, ALLOWED_DELAY_DAYS)

@@ -20,7 +20,7 @@ from playmart.operators.joins import without_keys_of
 from playmart.operators.merging import days_in
 from playmart.schemas import BIGINT, SESSION, TIMESTAMP, TableSpec, schema_of
 from playmart.storage.table import Marks, Table
-from playmart.streaming.events import timely
+from playmart.streaming.events import timely, watermarked
 from playmart.streaming.runner import StreamRunner
 
 IDLE_GAP = timedelta(minutes=30)
@@ -43,7 +43,7 @@ ADVERT_CONVERSIONS = TableSpec(
 def start_listening_spells(runner: StreamRunner, events: DataFrame) -> StreamingQuery:
     """Cut each user's timely plays into spells that end after 30 idle minutes."""
     plays = with_values(timely(events).where(is_play()), "user_id")
-    new_plays = plays.select(*SESSION, "ts", "event_time").dropDuplicates()
+    new_plays = watermarked(plays.select(*SESSION, "ts")).dropDuplicates()
     return runner.start(new_plays.select("user_id", "ts"), LISTENING_SPELLS, _extend_spells)
 
 
@@ -82,7 +82,7 @@ def start_advert_conversions(runner: StreamRunner, events: DataFrame) -> Streami
     known = with_values(timely(events), "user_id")
 
     def moments(page: str, time: str) -> DataFrame:
-        distinct = known.where(on_page(page)).select("user_id", "ts", "event_time").dropDuplicates()
+        distinct = watermarked(known.where(on_page(page)).select("user_id", "ts")).dropDuplicates()
         return distinct.toDF("user_id", time, f"{time}_time")
 
     # Joining on half-hour slots as well spreads a busy account over many tasks.

@@ -88,6 +88,8 @@ def test_a_record_is_exactly_one_object(spark):
         '{"v":1},{"v":2}',
         '{"v":1}]',
         '{"v":1},{"end of record":"0"}]',
+        '{"v":1}],"items":[{"v":2}',
+        '{"v":"1\t}',
         '{"v":1} x',
         '{"v":1',
         '{"v":1,}',

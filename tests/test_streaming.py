@@ -10,7 +10,7 @@ from playmart.schemas import DELIVERED_EVENTS, SONGPLAYS, STAGING_EVENTS, STAGIN
 from playmart.sources.raw_files import stream_lines
 from playmart.storage.files import Journal
 from playmart.streaming import dashboards, journeys, loads
-from playmart.streaming.events import stream_events
+from playmart.streaming.events import stream_events, watermarked
 from playmart.streaming.runner import StreamRunner, wait_for
 from tests.builders import LOG_PATHS, arrow_table, at, catalog_frame, event, on, song, write_files
 from tests.comparison import assert_same_rows
@@ -74,6 +74,15 @@ def test_a_late_event_does_not_overwrite_a_users_newer_values(warehouse, deliver
     )
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    rows = spark.range(0, 60_000, numPartitions=2).selectExpr(
+        "nullif(id % 3, 0) AS user_id", "timestamp_ntz'2024-03-10 02:30' AS ts"
+    )
+    thinned = watermarked(rows).drop("event_time")
+    assert thinned.count() < 60
+    assert_same_rows(thinned.distinct(), rows.distinct())
+
+
 def test_an_hour_stays_open_for_exactly_three_days(warehouse, deliver):
     first = event("2024-03-10 00:00")
     untimely = [event("2024-03-09 23:59", log_date=THREE_DAYS_LATER), event(None)]
