@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 # No result depends on these. Whatever the cluster or the caller has set is left as it is.
 RECOMMENDED_SETTINGS = {
-    # Streaming state holds days of events, which should live on disk and not on the heap.
+    # Streaming state holds days of events. The heap is faster, but a large log outgrows it.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No stream here emits anything because time has passed, so empty batches are wasted.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # The JVM never compiles longer methods, which the code for wide rows can otherwise produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -29,7 +29,23 @@ def start_session(
     # Recording the Python call site of every expression takes longer than many small jobs run.
     builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    for key, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _fill_in(spark, RECOMMENDED_SETTINGS)
     return spark
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the time of the block, apply those of the settings that the session has no value for."""
+    filled = _fill_in(spark, settings)
+    try:
+        yield
+    finally:
+        for key in filled:
+            spark.conf.unset(key)
+
+
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

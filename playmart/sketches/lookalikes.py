@@ -7,8 +7,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import join_lookup, join_many_to_many
-from playmart.operators.overlaps import count_overlaps
+from playmart.operators.joins import join_lookup, join_many_to_many, without_keys_of
+from playmart.operators.overlaps import BLOCK_SIZE, count_overlaps
+from playmart.operators.sequences import with_rank_by_count
 from playmart.operators.sizing import shuffle_partitions
 from playmart.storage.scratch import materialize
 
@@ -25,18 +26,7 @@ def lookalike_accounts(
     ``miss_rate``, and closer pairs far less often.
     """
     heard = materialize(songplays.select("user_id", "song_id").distinct())
-    sizes = heard.groupBy("user_id").agg(F.count("*").alias("songs"))
-    sizes = materialize(sizes.where(F.col("songs") >= min_songs))
-    bands, band_size = banding(sizes.count(), threshold, miss_rate)
-
-    buckets = materialize(_buckets(join_lookup(heard, sizes, ["user_id"]), bands, band_size))
-    candidates = materialize(
-        count_overlaps(buckets, ["bucket"], "account")
-        .where(f"least(low.songs, high.songs) / greatest(low.songs, high.songs) >= {threshold}")
-        .selectExpr(
-            "low.user_id", "high.user_id AS other_user_id", "low.songs + high.songs AS both"
-        )
-    )
+    candidates = materialize(candidate_pairs(heard, threshold, min_songs, miss_rate))
     return (
         join_many_to_many(heard, candidates, ["user_id"])
         .join(heard.toDF("other_user_id", "song_id"), ["other_user_id", "song_id"], "left_semi")
@@ -48,6 +38,29 @@ def lookalike_accounts(
     )
 
 
+def candidate_pairs(
+    heard: DataFrame, threshold: float, min_songs: int, miss_rate: float
+) -> DataFrame:
+    """The pairs of users that are worth comparing, with the sizes of ``both`` sets added up.
+
+    Args:
+        heard: Distinct rows of a user and a song.
+    """
+    sizes = heard.groupBy("user_id").agg(F.count("*").alias("songs"))
+    sizes = materialize(sizes.where(F.col("songs") >= min_songs))
+    bands, band_size = banding(sizes.count(), threshold, miss_rate)
+    buckets = materialize(_buckets(join_lookup(heard, sizes, ["user_id"]), bands, band_size))
+    crowded = materialize(buckets.groupBy("bucket").count().where(F.col("count") > BLOCK_SIZE))
+    pairs = count_overlaps(without_keys_of(buckets, crowded, ["bucket"]), ["bucket"], "account")
+    if not crowded.isEmpty():
+        crowd = join_lookup(buckets, crowded, ["bucket"], "left_semi").select("account").distinct()
+        pairs = pairs.drop("shared").union(_pairs_by_rare_songs(crowd, heard, threshold)).distinct()
+    size_ratio = F.expr("least(low.songs, high.songs) / greatest(low.songs, high.songs)")
+    return pairs.where(size_ratio >= threshold).selectExpr(
+        "low.user_id", "high.user_id AS other_user_id", "low.songs + high.songs AS both"
+    )
+
+
 def banding(users: int, threshold: float, miss_rate: float) -> tuple[int, int]:
     """The number of bands, and of hashes in each.
 
@@ -71,3 +84,28 @@ def _buckets(heard: DataFrame, bands: int, band_size: int) -> DataFrame:
         .agg(F.xxhash64(*minima).alias("bucket"))
         .select("bucket", F.struct("user_id", "songs").alias("account"))
     )
+
+
+def _pairs_by_rare_songs(crowd: DataFrame, heard: DataFrame, threshold: float) -> DataFrame:
+    """Candidates among accounts that a few hits have drawn into the same buckets.
+
+    Two accounts are paired only through a song that is among the rarest of each. That loses no
+    pair (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection", 2008):
+    with each set numbered from its commonest song, the ``place`` of the rarest song that two sets
+    share bounds how many they share.
+    """
+    songs = materialize(join_lookup(heard, crowd.select("account.user_id", "account"), ["user_id"]))
+    counted = join_lookup(songs, songs.groupBy("song_id").count(), ["song_id"])
+    ranked = with_rank_by_count(counted, ["user_id"], "count", "song_id", "place")
+    # The greatest similarity that a place allows with any set, and with one that is no smaller.
+    any_set = materialize(ranked.where(F.expr("place / account.songs") >= threshold))
+    smaller_set = any_set.where(F.expr("place / (2 * account.songs - place)") >= threshold)
+    return (
+        join_many_to_many(
+            any_set.selectExpr("song_id", "account AS larger"),
+            smaller_set.selectExpr("song_id", "account AS smaller"),
+            ["song_id"],
+        )
+        .where("(smaller.songs, smaller.user_id) < (larger.songs, larger.user_id)")
+        .selectExpr("least(smaller, larger) AS low", "greatest(smaller, larger) AS high")
+    )

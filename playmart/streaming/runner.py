@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.schemas import TableSpec
+from playmart.session import default_settings
 from playmart.storage.table import Marks, Table
 from playmart.storage.warehouse import Warehouse
 
@@ -19,6 +20,9 @@ log = logging.getLogger(__name__)
 # Applies a micro-batch to a table in a single commit, which must carry the given marks.
 Step = Callable[[Table, DataFrame, Marks], object]
 
+# No stream here emits anything because time has passed, so batches without data are wasted.
+_STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -70,7 +74,9 @@ class StreamRunner:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(cache_and_apply if cache else apply)
-        return writer.outputMode(mode).trigger(**trigger).start(checkpointLocation=checkpoint.uri)
+        writer = writer.outputMode(mode).trigger(**trigger)
+        with default_settings(stream.sparkSession, _STREAM_SETTINGS):
+            return writer.start(checkpointLocation=checkpoint.uri)
 
     def append(self, stream: DataFrame, spec: TableSpec) -> StreamingQuery:
         """Append every row of a stream without state to a table."""

@@ -16,7 +16,8 @@ from tests.builders import LOG_KEYS, at, write_export
 
 _ARTISTS = ["Birch", "Birch ", "birch", " Birch", "Çedar", "Çedar", "ﬁr", "🎶", "", None]
 _TITLES = ["Echo", "Echo  ", "Echo\t", "ECHO", "Eho", "Dawn", "Ða🎶wn", "a", "x" * 300, "", None]
-_PAGES = ["Plans", "Checkout", "Subscribe", "Advert", "Home", "nextsong", "", None]
+_PAGES = ["Plans", "Checkout", "Subscribe", "Advert", "Like", "Dislike", "Home"]
+_PAGES += ["nextsong", "", None]
 _LEVELS = ["free", "free", "paid", "paid", "Paid", None]
 _PLACES = ["Oslo", "Oslo ", "Lima", "", None]
 _AGENTS = ["P/1 (S; a; phone ) K/2", "P/1/2 (S) (T; tv)", "P", "/3", "P/ (S;)", " P (S; x"]

@@ -6,10 +6,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.sketches import queries
+from playmart.sketches import lookalikes, queries
 from playmart.sketches.audiences import daily_sketches, weekly_audiences
 from playmart.sketches.distributions import heavy_songs
-from playmart.sketches.lookalikes import banding, lookalike_accounts
+from playmart.sketches.lookalikes import banding, candidate_pairs, lookalike_accounts
 from tests.builders import fact_frame, fact_rows
 from tests.comparison import assert_same_rows, connect
 
@@ -75,7 +75,9 @@ def test_heavy_songs_stand_out_of_a_tail_too_long_to_track(spark):
     assert {row.song: row.plays for row in rows} == pytest.approx(expected, abs=450_000 * 0.00025)
 
 
-def test_nearly_all_lookalikes_are_found_and_nothing_else(spark, data_dir):
+@pytest.mark.parametrize("crowd_size", [lookalikes.BLOCK_SIZE, 1])
+def test_nearly_all_lookalikes_are_found_and_nothing_else(spark, data_dir, monkeypatch, crowd_size):
+    monkeypatch.setattr(lookalikes, "BLOCK_SIZE", crowd_size)
     folder = str(data_dir / "sf0.1")
     heard = "SELECT user_id, list(DISTINCT song_id) FROM stored_songplays GROUP BY 1 ORDER BY 1"
     heard = connect(folder).sql(heard).fetchall()
@@ -97,6 +99,16 @@ def test_the_threshold_and_the_least_number_of_songs_are_inclusive(spark):
     assert_same_rows(found, [(1, 2, 9, 0.6), (3, 4, 10, 1.0)])
 
 
+def test_a_crowd_that_shares_only_hits_is_not_paired(spark):
+    hits = [f"hit {n}" for n in range(14)]
+    sets = [(user, hits + [f"rare {user // 2} {n}" for n in range(5)]) for user in range(2000)]
+    fact = fact_frame(spark, fact_rows(sets))
+    twins = [(user, user + 1, 19, 1.0) for user in range(0, 2000, 2)]
+    assert_same_rows(lookalike_accounts(fact), twins)
+    candidates = candidate_pairs(fact.select("user_id", "song_id"), 0.6, 10, 0.005)
+    assert candidates.count() < math.comb(2000, 2) / 100
+
+
 @pytest.mark.parametrize("users", [0, 10**3, 10**6, 10**9])
 def test_banding_keeps_its_recall_at_any_scale(users):
     bands, band_size = banding(users, 0.6, 0.005)
