@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.sizing import fits_broadcast, is_small, shuffle_partitions
+from playmart.operators.sizing import fits_broadcast, is_small, shuffle_partitions, spread
 
 # Hot keys are found from a sample, which decides where rows go and never which rows are joined.
 _SAMPLE_FRACTION = 0.01
@@ -127,7 +127,7 @@ def repeated_lookups(
     hot = hot_keys(rows, keys)
     on = [*keys, "_salt"] if hot else list(keys)
     salted = salt_rows(rows, keys, hot, "_salt") if hot else rows
-    placed = salted.repartition(shuffle_partitions(rows.sparkSession), *on).persist()
+    placed = spread(salted, *on).persist()
 
     def join(lookup: DataFrame) -> DataFrame:
         copied = copy_per_salt(lookup, keys, hot, "_salt") if hot else lookup

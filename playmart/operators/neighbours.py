@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import join_lookup
 from playmart.operators.ranking import top_per_group
-from playmart.operators.sizing import shuffle_partitions
+from playmart.operators.sizing import spread
 from playmart.storage.scratch import materialize
 
 
@@ -53,10 +53,9 @@ def nearest_neighbours(
     # A crowded cell is dealt into parts, differently in each table, to bound a task's matrix.
     parts = placed.groupBy("cut", "cell").agg(F.ceil(F.count("*") / (4 * cell_size)).alias("parts"))
     group = ("cut", "cell", "part")
+    part = F.expr("pmod(xxhash64(id, cut), parts)")
     found = (
-        join_lookup(placed, parts, ["cut", "cell"])
-        .withColumn("part", F.expr("pmod(xxhash64(id, cut), parts)"))
-        .repartition(shuffle_partitions(vectors.sparkSession), *group)
+        spread(join_lookup(placed, parts, ["cut", "cell"]).withColumn("part", part), *group)
         .groupBy(*group)
         .applyInArrow(search, "id string, neighbour string, similarity double")
         # An id has few rows, so one shuffle can serve both the merging of tables and the ranking.

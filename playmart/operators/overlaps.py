@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import join_lookup
-from playmart.operators.sizing import shuffle_partitions
+from playmart.operators.sizing import spread
 
 BLOCK_SIZE = 128
 
@@ -37,9 +37,7 @@ def count_overlaps(members: DataFrame, group: Sequence[str], member: str) -> Dat
     those = split.where("block > other").selectExpr(
         *group, "other AS block", "block AS other", "members AS those"
     )
-    # Tiles are few bytes and much work, so their partitions must not be merged for being small.
-    these = these.repartition(shuffle_partitions(members.sparkSession), *tile)
-    mixed_tiles = these.join(those.hint("shuffle_hash"), tile)
+    mixed_tiles = spread(these, *tile).join(those.hint("shuffle_hash"), tile)
     return (
         own_tiles.unionByName(mixed_tiles.selectExpr("these", "those", "false AS is_diagonal"))
         .selectExpr("explode(these) AS one", "those", "is_diagonal")

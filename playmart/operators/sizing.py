@@ -6,7 +6,7 @@ has no call for them, which is why this module reaches into the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # The usual size of a Parquet row group, which a single task has to read.
 _ROW_GROUP_BYTES = 128 * 2**20
@@ -40,6 +40,17 @@ def count_files(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Divide rows by keys into partitions that Spark will not merge for being few bytes.
+
+    This is for rows that cause much work. A small input needs no more partitions than cores.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    if is_small(rows):
+        tasks = min(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)
+
+
 def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores if their input is too small for Spark to divide it.
 
@@ -55,9 +66,7 @@ def gathered_by(rows: DataFrame, key: str) -> DataFrame:
 
     Spark would merge small rows into one task, which would then create every file in turn.
     """
-    if is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
-    return rows.hint("rebalance", key)
+    return spread(rows, key) if is_small(rows) else rows.hint("rebalance", key)
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

@@ -51,13 +51,14 @@ def heavy_songs(events: DataFrame, share: float = 0.002) -> DataFrame:
     sketches = songs.groupBy("merge_group").agg(
         F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"), F.count("*").alias("plays")
     )
-    merged = sketches.agg(
+    # Spark fails on combining no sketches at all. With a constant key, there is then no group.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
         F.sum("plays").alias("total_plays"),
     )
+    leaders = f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})"
     return (
-        merged.where("total_plays > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))", "total_plays")
+        merged.selectExpr(f"inline({leaders})", "total_plays")
         .where(F.col("count") / F.col("total_plays") >= share)
         .withColumn("pair", F.from_json("item", "artist string, song string"))
         .selectExpr("pair.*", "count AS plays", "total_plays")

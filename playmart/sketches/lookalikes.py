@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import join_lookup, join_many_to_many, without_keys_of
 from playmart.operators.overlaps import BLOCK_SIZE, count_overlaps
 from playmart.operators.sequences import with_rank_by_count
-from playmart.operators.sizing import shuffle_partitions
+from playmart.operators.sizing import spread
 from playmart.storage.scratch import materialize
 
 # A user's songs are hashed in chunks of about this many, so a huge account spreads over tasks.
@@ -77,7 +77,7 @@ def _buckets(heard: DataFrame, bands: int, band_size: int) -> DataFrame:
     chunk = F.pmod(F.xxhash64("song_id"), F.ceil(F.col("songs") / _SONGS_PER_CHUNK))
     minima = [F.expr(f"min(xxhash64(song, band, {n}))") for n in range(band_size)]
     return (
-        heard.repartition(shuffle_partitions(heard.sparkSession), "user_id", chunk)
+        spread(heard, "user_id", chunk)
         .selectExpr("user_id", "songs", "xxhash64(song_id) AS song")
         .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
         .groupBy("user_id", "songs", "band")
