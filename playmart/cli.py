@@ -23,6 +23,7 @@ from playmart.session import start_session
 from playmart.sources import raw_files
 from playmart.sources.records import CATALOG_FORMAT, event_format
 from playmart.sources.snapshot import Snapshot
+from playmart.storage.table import MissingTableError
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming import dashboards, journeys, loads
 from playmart.streaming.events import logged_events, stream_events
@@ -284,7 +285,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("playmart").setLevel(logging.INFO)
-    result = args.command(Warehouse(start_session(), args.warehouse), args)
+    try:
+        result = args.command(Warehouse(start_session(), args.warehouse), args)
+    except MissingTableError as error:
+        raise SystemExit(f"{error}; the commands create and reset make the seven tables") from error
     if result is None:
         return
     if args.output:

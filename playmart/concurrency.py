@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from typing import TypeVar
 from uuid import uuid4
@@ -24,10 +24,13 @@ def started(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> Iterator[li
         return job()
 
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(run), job) for job in jobs]
         try:
-            yield [pool.submit(inheritable_thread_target(spark)(run), job) for job in jobs]
+            yield futures
         except BaseException:
-            spark.sparkContext.cancelJobsWithTag(tag)
+            # A single cancellation would miss a job that is between two Spark actions.
+            while wait(futures, timeout=0.2).not_done:
+                spark.sparkContext.cancelJobsWithTag(tag)
             raise
 
 

@@ -40,8 +40,9 @@ def hourly_forecast(songplays: DataFrame, half_life_days: float = 56) -> ModelOu
     )
     weighted = F.expr("sum(plays * weight)")
     days = past.groupBy("day", "day_no", "weight").agg(F.sum("plays").alias("plays"))
-    total, per_day = days.agg(weighted, weighted / F.sum("weight")).first()
-    by_weekday = days.groupBy("day_no").agg((weighted / F.sum("weight")).alias("daily_plays"))
+    weighted_mean = F.try_divide(weighted, F.sum("weight"))
+    total, per_day = days.agg(weighted, weighted_mean).first()
+    by_weekday = days.groupBy("day_no").agg(weighted_mean.alias("daily_plays"))
     by_hour = past.groupBy("hour").agg((weighted / total).alias("hour_share"))
     by_location = past.groupBy("location").agg((weighted / total).alias("location_share"))
 

@@ -25,7 +25,7 @@ from playmart.quality.preflight import reject_rule_breakers
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, STAR, TableSpec
 from playmart.sources.raw_files import read_documents, read_lines
 from playmart.sources.records import CATALOG_FORMAT, event_format
-from playmart.storage.batch import REJECTED, Batch
+from playmart.storage.batch import REJECTED, Batch, read_folders
 from playmart.storage.files import Journal
 from playmart.storage.table import Draft, Table
 from playmart.storage.warehouse import Warehouse
@@ -49,18 +49,27 @@ class Insert:
     """What a load did to one table.
 
     Attributes:
+        folders_before, folders_after: The table's data, whose files are listed only on demand.
         batch: The written rows, or ``None`` if an earlier attempt had committed the table.
         attempt: The attempt of the load that committed the table.
         files: For a source with one record per file, the number of files.
     """
 
     table: Table
-    before: DataFrame
-    after: DataFrame
+    folders_before: list[str]
+    folders_after: list[str]
     batch: Batch | None
     attempt: int
     files: int | None = None
 
+    @cached_property
+    def before(self) -> DataFrame:
+        return read_folders(self.table.spark, self.table.spec.schema, self.folders_before)
+
+    @cached_property
+    def after(self) -> DataFrame:
+        return read_folders(self.table.spark, self.table.spec.schema, self.folders_after)
+
 
 @dataclass(frozen=True)
 class _Offer:
@@ -169,18 +178,18 @@ class Load:
             self._audit(offer.spec, batch)
         if self._load_id:
             marks[self._mark_name] = {"attempt": self._attempt, "rows": batch.rows().count()}
-        before = table.read()
+        before = table.data_folders()
         draft.commit(marks)
         log.info("%s: committed", offer.spec.name)
         if REJECTED in batch.parts:
             log.warning("%s: some rows were quarantined in %s", offer.spec.name, batch.folder.uri)
-        return Insert(table, before, table.read(), batch, self._attempt, offer.files)
+        return Insert(table, before, table.data_folders(), batch, self._attempt, offer.files)
 
     def _skip(self, offer: _Offer) -> Insert:
         table, attempt = self._warehouse[offer.spec], self._mark(offer.spec)["attempt"]
         log.info("%s: committed by attempt %d, skipped", offer.spec.name, attempt)
-        rows = table.read()
-        return Insert(table, rows, rows, None, attempt)
+        folders = table.data_folders()
+        return Insert(table, folders, folders, None, attempt)
 
     def _mark(self, spec: TableSpec) -> dict[str, int] | None:
         return self._warehouse[spec].mark(self._mark_name) if self._load_id else None

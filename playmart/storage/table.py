@@ -88,6 +88,7 @@ class Table:
     """
 
     def __init__(self, folder: Location, spec: TableSpec):
+        self.spark = folder.spark
         self.spec = spec
         self._folder = folder
         self._journal = Journal(folder / "_commits")
@@ -171,7 +172,7 @@ class Table:
         """
         commit = self._latest()
         commit.schema = commit.schema or self.spec.schema.jsonValue()
-        folders = [Location(self._folder.spark, path).absolute() for path in paths]
+        folders = [Location(self.spark, path).absolute() for path in paths]
         commit.folders.update(dict.fromkeys(folders))
         if self.spec.identity:
             commit.unchecked_ids += folders
@@ -283,7 +284,7 @@ class Table:
         return [f"{self._folder.uri}/{p}" if p.startswith("batch-") else p for p in paths]
 
     def _read(self, schema: StructType, paths: Collection[str]) -> DataFrame:
-        return read_folders(self._folder.spark, schema, self._absolute(paths))
+        return read_folders(self.spark, schema, self._absolute(paths))
 
 
 def _day_names(days: Collection[date | None]) -> set[str]:

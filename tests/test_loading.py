@@ -226,6 +226,8 @@ def test_the_command_line_keeps_a_warehouse_current(delivery, warehouse, tmp_pat
     location, paths = warehouse.location.uri, f"{delivery.log_prefix}/../paths.json"
     log = tmp_path / "log.args"
     log.write_text(f"--log={delivery.log_prefix}\n--paths={paths}\n")
+    with pytest.raises(SystemExit, match="no table"):
+        main(["load-star", location])
     main(["create", location])
     main(["stage", location, f"@{log}", "--catalog", delivery.catalog_prefix])
     main(["salvage", location, "--paths", paths])
