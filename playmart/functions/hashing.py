@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def row_fingerprint(columns: Sequence[str]) -> Column:
+def row_fingerprint(columns: Sequence[Column | str]) -> Column:
     """A ``high`` and a ``low`` number that are equal for equal rows, nulls comparing equal."""
     # xxhash64 skips nulls, so which columns are null has to be hashed as well.
     parts = [*columns, *[F.isnull(name) for name in columns]]

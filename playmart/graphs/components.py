@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.filters import with_values
 from playmart.operators.joins import join_lookup
-from playmart.storage.scratch import materialize
+from playmart.storage.scratch import Relay, materialize
 
 
 def identity_groups(catalog: DataFrame, artists: DataFrame) -> DataFrame:
@@ -41,9 +41,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). Neither step adds links, and the passes grow only with the
     logarithm of a chain's length.
     """
-    links = materialize(links.distinct())
+    state = Relay()
+    links = state.advance(links.distinct())
     while not _is_forest_of_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = state.advance(_small_star(state.advance(_large_star(links))))
     return links.select("low", "high")
 
 

@@ -21,14 +21,13 @@ from playmart.operators.sizing import fits_broadcast, is_small, shuffle_partitio
 # Hot keys are found from a sample, which decides where rows go and never which rows are joined.
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
-# Bounds the list of hot keys. Any further key holds under 0.1% of the rows and is joined as is.
-MAX_HOT_KEYS = 1000
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For each key that would overfill a task: its hash, and into how many parts to split it.
 
-    Parts are a quarter of an even share, so that two of them landing together does no harm.
+    Parts are a quarter of an even share, so that two of them landing together does no harm. A key
+    is hot from half a share, so there are fewer hot keys than twice the shuffle partitions.
     """
     if is_small(rows):
         return {}
@@ -39,8 +38,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         .count()
         .where(F.col("count") >= _MIN_SAMPLED_ROWS)
     )
-    largest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    part_size = largest.pop(None, 0) / (4 * shuffle_partitions(rows.sparkSession))
+    tasks = shuffle_partitions(rows.sparkSession)
+    largest = dict(counts.orderBy(F.desc("count")).take(2 * tasks + 1))
+    part_size = largest.pop(None, 0) / (4 * tasks)
     return {key: math.ceil(n / part_size) for key, n in largest.items() if n > 2 * part_size}
 
 

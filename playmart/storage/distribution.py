@@ -40,7 +40,7 @@ class DistributedTable:
         return self.spark.table(self.name).where(~F.col(_HOT)).drop(_HOT)
 
     def hot_rows(self) -> DataFrame:
-        """The rows of the hot keys, spread evenly. There are at most ``MAX_HOT_KEYS`` of those."""
+        """The rows of the hot keys, spread evenly."""
         schema = self.spark.table(self.name).schema
         return self.spark.read.schema(schema).parquet(self.path).where(F.col(_HOT)).drop(_HOT)
 

@@ -40,11 +40,14 @@ class Location:
             stream.close()
 
     def write_new_text(self, text: str) -> None:
+        self.write_new(text.encode())
+
+    def write_new(self, content: bytes) -> None:
         """Create this file so that it appears whole or not at all; it must not exist yet."""
         draft = self._path.suffix(f".{uuid4().hex}.draft")
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._file_system.rename(draft, self._path):

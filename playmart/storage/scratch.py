@@ -2,18 +2,35 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.session import default_settings
 from playmart.storage.files import Location, OwnFolder
 
+# Once a step is written, nothing reads its shuffles again. Spark would otherwise keep them on the
+# executors' disks until the next garbage collection of the application's JVM.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder that every executor can reach, removed when the application ends."""
-    folder = OwnFolder(Location(spark, _shared_root(spark)), f"playmart-{purpose}")
+    return own_scratch(spark, purpose).absolute()
+
+
+def own_scratch(spark: SparkSession, purpose: str) -> OwnFolder:
+    """Like ``scratch_folder``, for a caller that wants to remove the folder sooner.
+
+    It lies under ``spark.checkpoint.dir`` or, where that is unset, in the session's SQL warehouse
+    folder, which a cluster has to share as well.
+    """
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
+    folder = OwnFolder(Location(spark, root), f"playmart-{purpose}")
     folder.remove_at_exit()
-    return folder.absolute()
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -21,17 +38,35 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, outlives any executor, and tells the optimizer the rows' real size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master.startswith("local"):
-        return tempfile.gettempdir()
-    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return Relay().advance(rows)
+
+
+class Relay:
+    """Materializes the successive states of an iterative job, and keeps only the latest.
+
+    Used in a ``with`` block, it removes the last state too when the block ends.
+    """
+
+    def __init__(self) -> None:
+        self._latest: OwnFolder | None = None
+
+    def __enter__(self) -> Relay:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._replace(None)
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next state. The frame that the previous call returned becomes unreadable."""
+        spark = rows.sparkSession
+        folder = own_scratch(spark, "step")
+        path = f"{folder.absolute()}/rows"
+        with default_settings(spark, FREE_SHUFFLES):
+            rows.write.parquet(path, compression="zstd")
+        self._replace(folder)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    def _replace(self, folder: OwnFolder | None) -> None:
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder

@@ -20,6 +20,7 @@ def spark(tmp_path_factory) -> SparkSession:
     """
     settings = {
         "spark.master": "local[*,2]",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
         "spark.sql.crossJoin.enabled": "false",
@@ -54,6 +55,8 @@ def no_broadcast(configure) -> None:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

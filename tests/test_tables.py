@@ -1,6 +1,5 @@
 """Tables: all-or-nothing writes, quarantine, ids, days, and what is ever removed."""
 
-import tempfile
 from dataclasses import replace
 from pathlib import Path
 
@@ -193,5 +192,5 @@ def test_a_published_table_may_have_a_column_named_reason(spark, warehouse):
 
 
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
-    root = spark.conf.get("spark.checkpoint.dir", None) or tempfile.gettempdir()
+    root = spark.conf.get("spark.checkpoint.dir")
     assert root.rstrip("/") in scratch_folder(spark, "test")
