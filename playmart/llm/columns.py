@@ -16,7 +16,8 @@ def text_or_empty(column: str = "text") -> Column:
 
 def row_key() -> Column:
     """What tells documents apart where ids are null or repeat: the id and a hash of the text."""
-    return F.struct(F.col("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
+    text_hash = F.when(F.isnotnull("text"), F.xxhash64("text"))
+    return F.struct(F.col("doc_id"), text_hash.alias("text_hash"))
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
