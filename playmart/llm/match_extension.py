@@ -27,7 +27,8 @@ _OWNER = "owner struct<high: bigint, low: bigint>"
 STRETCHES = f"{_OWNER}, start int, core_at int, bytes binary"
 
 _BANDS = 4
-_STRETCHES_AT_ONCE = 512
+_STRETCHES_AT_ONCE = 1024
+_STRINGS_AT_ONCE = 2**16
 
 
 def repeated_parts(stretches: DataFrame, min_length: int, flank: int, group_size: int) -> DataFrame:
@@ -61,7 +62,7 @@ def _parts(stretches: DataFrame, min_length: int, flank: int, group_size: int) -
 
 
 def _parts_in_crowds(crowds: DataFrame, min_length: int, flank: int, group_size: int) -> DataFrame:
-    members = crowds.withColumn("kind", row_fingerprint(["shift", "core_at", "bytes"]))
+    members = materialize(crowds.withColumn("kind", row_fingerprint(["shift", "core_at", "bytes"])))
     kinds = materialize(members.groupBy("kind", "shift", "core_at", "bytes").count())
     parts = kinds.where("count > 1").selectExpr("kind AS owner", "0 AS start", "len(bytes) AS end")
     if flank:
@@ -95,21 +96,39 @@ def _bands(kinds: DataFrame, min_length: int, flank: int) -> DataFrame:
 
 def _compare(min_length: int, flank: int, batches: Batches) -> Batches:
     for rows in _whole_groups(batches):
-        data, offsets = bytes_of(rows["bytes"])
+        contents = rows["bytes"].dictionary_encode().indices.to_numpy().astype(np.int64)
         lead = rows["core_at"].to_numpy()
-        cores, reach = offsets[:-1] + lead, np.arange(flank + 1)
-        # Row d is about the strings that start d bytes before the cores. Two are equal if they
-        # agree in that many bytes backwards, and in the rest forwards.
-        backwards = _prefix_classes(data[::-1], len(data) - cores, lead, reach)
-        forwards = _prefix_classes(data, cores, offsets[1:] - cores, min_length - reach)
-        classes = backwards * len(rows) + forwards
-        repeated = _has_twin(classes * min_length + rows["shift"].to_numpy())
-
-        core = rows["start"].to_numpy() + lead
-        start = core - flank + repeated[::-1].argmax(axis=0).astype(np.int32)
-        end = core + min_length - repeated.argmax(axis=0).astype(np.int32)
+        kinds = (contents * min_length + lead) * min_length + rows["shift"].to_numpy()
+        kinds = np.unique_all(kinds)
+        distinct = rows.take(kinds.indices)
+        start, end = _covered_range(distinct, min_length, flank)
+        copied = kinds.counts > 1
+        start[copied], end[copied] = 0, np.diff(bytes_of(distinct["bytes"])[1])[copied]
+
+        start, end = (rows["start"].to_numpy() + at[kinds.inverse_indices] for at in (start, end))
         parts = pa.record_batch({"owner": rows["owner"], "start": start, "end": end})
-        yield parts.filter(repeated.any(axis=0))
+        yield parts.filter(start < end)
+
+
+def _covered_range(rows: pa.RecordBatch, min_length: int, flank: int) -> list[np.ndarray]:
+    """Where the strings that each stretch shares with another start and end; 0 and 0 for none.
+
+    Two strings that start d bytes before their cores are equal if the stretches agree in d bytes
+    backwards from there, and in the rest forwards.
+    """
+    data, offsets = bytes_of(rows["bytes"])
+    lead, shift = rows["core_at"].to_numpy(), rows["shift"].to_numpy()
+    cores = offsets[:-1] + lead
+    backwards = _SortedSuffixes(data[::-1], len(data) - cores, lead, flank)
+    forwards = _SortedSuffixes(data, cores, offsets[1:] - cores, min_length)
+
+    repeated = np.empty((flank + 1, len(rows)), bool)
+    for d in np.array_split(np.arange(flank + 1), repeated.size // _STRINGS_AT_ONCE + 1):
+        classes = backwards.classes(d) * len(rows) + forwards.classes(min_length - d)
+        repeated[d] = _has_twin(classes * min_length + shift)
+    start = lead - flank + repeated[::-1].argmax(axis=0)
+    end = lead + min_length - repeated.argmax(axis=0)
+    return [(at * repeated.any(axis=0)).astype(np.int32) for at in (start, end)]
 
 
 def _whole_groups(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -128,23 +147,23 @@ def _whole_groups(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield rows
 
 
-def _prefix_classes(
-    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, depths: np.ndarray
-) -> np.ndarray:
-    """For each depth, numbers that are equal for the strings that agree to that depth.
+class _SortedSuffixes:
+    """Some suffixes in order of their first ``depth`` bytes, with each one's common prefix."""
 
-    The strings are sorted, and a class ends where the common prefix of two neighbours is shorter.
-    """
-    width = depths.max() + 1
-    strings = sliding_window_view(np.pad(data, (0, width)), width)[starts]
-    strings[np.arange(width) >= lengths[:, None]] = 0
-    order = np.lexsort((lengths, strings.view(f"S{width}").ravel()))
-    strings, lengths = strings[order], lengths[order]
-    differs = strings[1:] != strings[:-1]
-    differs[:, -1] = True
-    common = np.minimum(differs.argmax(axis=1), np.minimum(lengths[1:], lengths[:-1]))
-    classes = np.cumsum(np.append(0, common) < depths[:, None], axis=1)
-    return classes[:, np.argsort(order)]
+    def __init__(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, depth: int):
+        width = depth + 1
+        strings = sliding_window_view(np.pad(data, (0, width)), width)[starts]
+        strings[np.arange(width) >= lengths[:, None]] = 0
+        order = np.lexsort((lengths, strings.view(f"S{width}").ravel()))
+        strings, lengths = strings[order], lengths[order]
+        differs = strings[1:] != strings[:-1]
+        differs[:, -1] = True
+        common = np.minimum(differs.argmax(axis=1), np.minimum(lengths[1:], lengths[:-1]))
+        self._common_with_previous, self._ranks = np.append(0, common), np.argsort(order)
+
+    def classes(self, depths: np.ndarray) -> np.ndarray:
+        """For each depth, a row of numbers that are equal for the suffixes that agree so far."""
+        return np.cumsum(self._common_with_previous < depths[:, None], axis=1).take(self._ranks, 1)
 
 
 def _has_twin(keys: np.ndarray) -> np.ndarray:

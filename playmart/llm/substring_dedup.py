@@ -35,11 +35,13 @@ from playmart.llm.tasks import Batches, bytes_of, map_batches, values_of
 from playmart.operators.joins import join_lookup
 from playmart.storage.scratch import materialize, own_scratch
 
+# About 12 MB of text for repeats of 400 bytes.
+GROUP_SIZE = 2**14
 _STRETCHES_PER_BATCH = 4096
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = 400, *, batches: int = 3, group_size: int = 1024
+    docs: DataFrame, min_length: int = 400, *, batches: int = 3, group_size: int = GROUP_SIZE
 ) -> DataFrame:
     """Index a whole corpus in scratch space, batch by batch, and apply ``cut_repeats`` to it.
 
@@ -54,7 +56,7 @@ def remove_repeats(
     return cleaned
 
 
-def cut_repeats(docs: DataFrame, index: SuffixIndex, *, group_size: int = 1024) -> DataFrame:
+def cut_repeats(docs: DataFrame, index: SuffixIndex, *, group_size: int = GROUP_SIZE) -> DataFrame:
     """Add ``removed_spans``, the maximal runs of repeated bytes, and the remaining ``kept_bytes``.
 
     A cut may fall within a character, so what is kept need not be valid UTF-8.

@@ -30,13 +30,15 @@ from playmart.storage.buckets import Buckets
 from playmart.storage.files import Journal, Location, OwnFolder
 from playmart.storage.scratch import FREE_SHUFFLES, Relay
 
-_SEED = "text_id struct<high: bigint, low: bigint>, at int, echo int"
+_TEXT_ID = "struct<high: bigint, low: bigint>"
+_SEED = f"text_id {_TEXT_ID}, at int, echo int"
 # ``only`` is the one suffix with this head, or null once there are several.
 _LEVEL = f"head binary, only struct<{_SEED}>"
 
 
 def text_id() -> Column:
-    return row_fingerprint([text_or_empty()])
+    """A text's fingerprint, in the type that Parquet gives back, or joins would shuffle anew."""
+    return row_fingerprint([text_or_empty()]).cast(_TEXT_ID)
 
 
 @dataclass
