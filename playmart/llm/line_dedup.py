@@ -1,7 +1,8 @@
 """Removing a site's boilerplate: the lines that a large share of its pages have.
 
-Everything here is built-in Spark SQL. Lines are counted as fingerprints, by host and line, so a host
-with most of the pages is spread like any other and a very common line collapses before the shuffle.
+Everything here is built-in Spark SQL. Lines are counted as fingerprints, by host and line, so a
+host with most of the pages is spread like any other and a very common line collapses before the
+shuffle. Texts are shuffled only if the hosts' lists of boilerplate are too many to broadcast.
 """
 
 from __future__ import annotations
@@ -35,54 +36,77 @@ def drop_boilerplate(
         host: A column or expression, such as ``F.try_parse_url("url", F.lit("HOST"))``.
         min_pages: A line on fewer pages stays, or a small host would lose all of its lines.
     """
-    page = row_fingerprint([host, text_or_empty()])
-    lines = F.transform(_lines(text_or_empty()), _line_fingerprint)
-    outlines = materialize(
-        docs.select(page.alias("page"), row_fingerprint([host]).alias("host"), lines.alias("lines"))
-    )
-    drops = materialize(_lines_to_drop(outlines.dropDuplicates(["page"]), max_ratio, min_pages))
-    marked = join_lookup(boxed(docs, page=page), drops, ["page"], "left", skew_of=outlines)
-
-    text = F.col("row.text")
-    n_lines = F.when(text != "", F.size(_lines(text))).otherwise(0)
+    lines = F.array_distinct(F.array_compact(F.transform(_lines("text"), _line_fingerprint)))
+    site, page = row_fingerprint([host]), row_fingerprint([text_or_empty()])
+    outlines = docs.select(site.alias("host"), page.alias("page"), lines.alias("lines"))
+    pages = materialize(outlines.distinct().drop("page"))
+    lists = materialize(_boilerplate_by_host(pages, max_ratio, min_pages))
+    marked = join_lookup(boxed(docs, host=site), lists, ["host"], "left")
+
+    text, kept = F.col("row.text"), F.col("kept")
+    n_lines = F.when(text != "", F.size(_lines(text))).otherwise(0).cast("bigint")
+    is_affected = F.isnotnull("boilerplate") & (text != "")
     return unboxed(
-        marked,
-        text=F.when(F.isnull("dropped"), text).otherwise(bind(_lines(text), _without_dropped)),
-        n_lines=n_lines.cast("bigint"),
-        n_dropped_lines=F.coalesce(F.array_size("dropped"), F.lit(0)).cast("bigint"),
+        marked.withColumn("kept", F.when(is_affected, _without(_lines(text), F.col("boilerplate")))),
+        text=F.coalesce(F.array_join(kept, "\n"), text),
+        n_lines=n_lines,
+        n_dropped_lines=F.coalesce(n_lines - F.array_size(kept), F.lit(0)),
     )
 
 
-def _lines_to_drop(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """For each page with boilerplate, the numbers of its ``dropped`` lines."""
-    pages = materialize(pages)
-    totals = materialize(pages.groupBy("host").agg(F.count("*").alias("host_pages")))
+def _boilerplate_by_host(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """For each host that has any, the fingerprints of its ``boilerplate`` lines.
+
+    A list does not grow with its host: it is shorter than the lines of an average page divided by
+    ``max_ratio``.
+    """
+    totals = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
     repeated = materialize(
-        pages.select("host", F.explode(F.array_distinct(F.array_compact("lines"))).alias("line"))
+        pages.select("host", F.explode("lines").alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)
     )
-    boilerplate = materialize(
+    return (
         join_lookup(repeated, totals, ["host"])
         .where(F.col("pages") / F.col("host_pages") > max_ratio)
-        .select("host", "line")
+        .groupBy("host")
+        .agg(F.collect_list("line").alias("boilerplate"))
     )
-    numbered = pages.select("page", "host", F.posexplode("lines").alias("line_no", "line"))
-    doomed = join_lookup(numbered.dropna(), boilerplate, ["host", "line"], "left_semi")
-    return doomed.groupBy("page").agg(F.collect_list("line_no").alias("dropped"))
 
 
-def _lines(text: Column) -> Column:
+def _lines(text: Column | str) -> Column:
     return F.split(text, "\n")
 
 
 def _line_fingerprint(line: Column) -> Column:
-    """132 bits of a hash, or null if blank. Spark's set functions are linear on text, not structs."""
+    """132 bits of a hash, or null if blank. Spark's set functions are slow on pairs of numbers."""
     content = F.nullif(F.btrim(line, F.lit(_PADDING)), F.lit(""))
     return F.substring(F.base64(F.unhex(F.sha2(content, 256))), 1, 22)
 
 
-def _without_dropped(lines: Column) -> Column:
-    kept = F.array_except(indexes(F.size(lines)), "dropped")
-    return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+def _without(lines: Column, unwanted: Column) -> Column:
+    """The lines whose fingerprint is not among the ``unwanted``.
+
+    Spark searches an array from its start. So the n unwanted lines that the page has are dealt into
+    about the square root of n buckets, or a huge page of them would take quadratic time.
+    """
+
+    def in_buckets(found: Column) -> Column:
+        count = F.sqrt(F.size(found)).cast("int") + 1
+        return F.transform(
+            indexes(count), lambda n: F.filter(found, lambda id_: F.pmod(F.hash(id_), count) == n)
+        )
+
+    def wanted(page: Column) -> Column:
+        def is_wanted(line: Column, buckets: Column) -> Column:
+            bucket = buckets[F.pmod(F.hash(line["id"]), F.size(buckets))]
+            return line["id"].isNull() | ~F.array_contains(bucket, line["id"])
+
+        buckets = bind(F.array_intersect(unwanted, page["id"]), in_buckets)
+        return bind(buckets, lambda b: F.filter(page, lambda line: is_wanted(line, b))["text"])
+
+    def identified(line: Column) -> Column:
+        return F.struct(line.alias("text"), _line_fingerprint(line).alias("id"))
+
+    return bind(F.transform(lines, identified), wanted)
