@@ -35,11 +35,6 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
 
 
-def count_files(rows: DataFrame) -> int:
-    """How many files the listing behind ``rows`` holds, empty ones included."""
-    return len(rows._jdf.inputFiles())
-
-
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Divide rows by keys into partitions that Spark will not merge for being few bytes.
 

@@ -45,15 +45,11 @@ def staging_report(inserts: Iterable[Insert]) -> DataFrame:
             for name, insert in by_name.items()
         }
     )
-    # Spark lists an empty file but reads no record from it.
-    files = _per_table({name: insert.files for name, insert in by_name.items()})
-    return counts.withColumn(
-        "records", F.coalesce(files, F.expr("blank + rejected + loaded"))
-    ).selectExpr(
+    return counts.selectExpr(
         "table_name",
         "rows_before",
-        "records",
-        "records - rejected - loaded AS skipped",
+        "blank + rejected + loaded AS records",
+        "blank AS skipped",
         "rejected",
         "loaded",
         "rows_after",

@@ -19,7 +19,6 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 
 from playmart.concurrency import started
-from playmart.operators.sizing import count_files
 from playmart.plans.star import rows_to_insert
 from playmart.quality.preflight import reject_rule_breakers
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, STAR, TableSpec
@@ -52,7 +51,6 @@ class Insert:
         folders_before, folders_after: The table's data, whose files are listed only on demand.
         batch: The written rows, or ``None`` if an earlier attempt had committed the table.
         attempt: The attempt of the load that committed the table.
-        files: For a source with one record per file, the number of files.
     """
 
     table: Table
@@ -60,7 +58,6 @@ class Insert:
     folders_after: list[str]
     batch: Batch | None
     attempt: int
-    files: int | None = None
 
     @cached_property
     def before(self) -> DataFrame:
@@ -77,7 +74,6 @@ class _Offer:
 
     spec: TableSpec
     rows: Callable[[], DataFrame]
-    files: int | None = None
 
 
 class Load:
@@ -150,7 +146,7 @@ class Load:
 
     def _open_catalog(self, prefix: str) -> _Offer:
         files = read_documents(self._warehouse.spark, prefix)
-        return _Offer(STAGING_SONGS, partial(CATALOG_FORMAT.parse, files), count_files(files))
+        return _Offer(STAGING_SONGS, partial(CATALOG_FORMAT.parse, files))
 
     def _star_rows(self, spec: TableSpec) -> DataFrame:
         rows = rows_to_insert(spec, self._warehouse.read)
@@ -183,7 +179,7 @@ class Load:
         log.info("%s: committed", offer.spec.name)
         if REJECTED in batch.parts:
             log.warning("%s: some rows were quarantined in %s", offer.spec.name, batch.folder.uri)
-        return Insert(table, before, table.data_folders(), batch, self._attempt, offer.files)
+        return Insert(table, before, table.data_folders(), batch, self._attempt)
 
     def _skip(self, offer: _Offer) -> Insert:
         table, attempt = self._warehouse[offer.spec], self._mark(offer.spec)["attempt"]

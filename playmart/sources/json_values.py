@@ -25,8 +25,10 @@ _NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"{_STRING_BODY}")*+)({JSON_NUMBER})(?=\s*+[,\
 # Outside strings, a brace that opens right after one that closes can only start another record.
 _UP_TO_NEXT_RECORD = rf'(?s)\G(?=.)(?:[^"}}]++|"{_STRING_BODY}"?|\}}(?!\s*+\{{))*+\}}?'
 
-# The text of every number sorts between '-' and ':'.
-_MAY_BE_RESPELT = "({text} < ':' AND contains({text}, '.') OR {text} = '0')"
+# The text of every number sorts between '-' and ':'. One beyond a double comes as a quoted word.
+_MAY_BE_RESPELT = """(
+    {text} < ':' AND contains({text}, '.') OR {text} = '0' OR endswith({text}, 'Infinity"')
+)"""
 _MAY_ROUND_WRONG = """(
     contains({text}, '.') AND abs(try_cast({text} AS DOUBLE)) % 1 = 0.5
     OR contains({text}, 'E') AND abs(try_cast({text} AS DOUBLE)) >= pow(2, 52)
@@ -34,7 +36,8 @@ _MAY_ROUND_WRONG = """(
 _WITH_NUMBERS_OF = """if(
     _object IS NULL,
     _texts,
-    zip_with(_texts, {reread}, (text, exact) -> if(text >= '-' AND text < ':', exact, text))
+    zip_with(_texts, {reread}, (text, exact) ->
+        if(text >= '-' AND text < ':' OR endswith(text, 'Infinity"'), exact, text))
 )"""
 
 _KEY_STEP = r"""\.([^.\[\]'"*]+)|\['([^']*)'\]|\["([^"]*)"\]"""
@@ -68,22 +71,21 @@ def with_json_values(
     Args:
         numeric: Names that are only used as numbers, so that ``1.50`` may come back as ``1.5``.
     """
-    stepped_into = {path.key for path in paths.values() if path.rest}
     keys = list(dict.fromkeys(path.key for path in paths.values()))
-    types = [T.VariantType() if key in stepped_into else STRING for key in keys]
-    by_key = _struct([*keys, _SEAL], [*types, STRING])
+    types = [STRING] * (len(keys) + 1)
+    by_key = _struct([*keys, _SEAL], types)
     # Keys may differ only in case, which column names may not.
-    by_position = _struct([*(f"key{n}" for n in range(len(keys))), _SEAL], [*types, STRING])
+    by_position = _struct([*(f"key{n}" for n in range(len(keys))), _SEAL], types)
+
+    def texts_in(document: str) -> str:
+        def value_at(path: JsonPath) -> str:
+            top = f"_object.key{keys.index(path.key)}"
+            return f"if({top} IS NULL, NULL, {_nested_value(document, path)})" if path.rest else top
 
-    def value_at(path: JsonPath) -> str:
-        value = f"_object.key{keys.index(path.key)}"
-        if path.key not in stepped_into:
-            return value
-        return f"try_variant_get({value}, {sql_string('$' + path.rest)}, 'string')"
+        return f"array({', '.join(map(value_at, paths.values()))})"
 
-    texts = f"array({', '.join(map(value_at, paths.values()))})"
     first_reading = _with_object(records, F.col("raw_text"), by_key, by_position).withColumn(
-        "_texts", F.expr(f"if(_object IS NULL, NULL, {texts})")
+        "_texts", F.expr(f"if(_object IS NULL, NULL, {texts_in('raw_text')})")
     )
 
     # Spark prints a bare number anew, and a fraction by way of a double. The few records in which
@@ -93,10 +95,10 @@ def with_json_values(
         for n, name in enumerate(paths)
     ]
     quoted = F.regexp_replace("raw_text", _NEXT_NUMBER, '$1"$2"')
-    reread = F.when(F.expr(" OR ".join(doubts)), F.from_json(quoted, by_key, _STRICT))
     return computed_once(
-        first_reading.withColumn("_object", reread.cast(by_position))
-        .withColumn("_texts", F.expr(_WITH_NUMBERS_OF.format(reread=texts)))
+        first_reading.withColumn("_quoted", F.when(F.expr(" OR ".join(doubts)), quoted))
+        .withColumn("_object", F.from_json("_quoted", by_key, _STRICT).cast(by_position))
+        .withColumn("_texts", F.expr(_WITH_NUMBERS_OF.format(reread=texts_in("_quoted"))))
         .selectExpr(
             *[f"`{name}`" for name in records.columns],
             "_texts IS NOT NULL AS is_object",
@@ -105,6 +107,25 @@ def with_json_values(
     )
 
 
+def _nested_value(document: str, path: JsonPath) -> str:
+    """SQL that steps through a document's text, which allows repeated keys and any number."""
+
+    def key_step(key: str) -> str:
+        return f".{key}" if "'" in key else f"['{key}']"
+
+    steps = ["$", key_step(path.key)]
+    for match in re.finditer(rf"{_KEY_STEP}|\[([0-9]+)\]", path.rest):
+        steps.append(match[0] if match[4] else key_step(match[match.lastindex]))
+    value, parent = (
+        f"get_json_object({document}, {sql_string(''.join(part))})" for part in (steps, steps[:-1])
+    )
+    if not match[4]:
+        return value
+    # For an item of an array, this function gives the same for null as for "null".
+    item = f"get(from_json({parent}, 'array<string>'), {match[4]})"
+    return f"if({value} = 'null', {item}, {value})"
+
+
 def extract_paths(records: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     """The records that are one JSON object, with a text column for each ``name: path``."""
     parsed = {name: JsonPath.parse(path) for name, path in paths.items()}

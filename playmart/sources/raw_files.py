@@ -7,29 +7,30 @@ on a line and silently drops the other, and it cannot return the text of a recor
 from __future__ import annotations
 
 import json
-import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import join_lookup
-from playmart.operators.sizing import count_files
+from playmart.sources.listing import list_files, read_by_line, read_whole
 from playmart.storage.files import Location
 from playmart.storage.scratch import materialize
 
 # A carriage return is white space to JSON, so only a line feed ends a record.
 _LINE_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
-# Spark would start a task, and later write a file, for every 32 of the catalog's tiny files.
-_DOCUMENTS_PER_TASK = 10_000
 
 
 def read_lines(spark: SparkSession, prefix: str) -> DataFrame:
     """One record per line of every file, at any depth, under a folder or glob."""
-    return _as_records(spark.read.text(prefix, **_LINE_OPTIONS))
+    return _with_hidden_files(_as_records(spark.read.text(prefix, **_LINE_OPTIONS)), prefix)
 
 
 def stream_lines(spark: SparkSession, prefix: str, files_per_batch: int | None = None) -> DataFrame:
-    """As ``read_lines``, but as a stream that picks up each new file once."""
+    """As ``read_lines``, but as a stream that picks up each new file once.
+
+    A name that begins with ``_`` or ``.`` marks a file that is still being written, which the
+    stream takes once it is renamed. ``hidden_files`` lists those that are waiting.
+    """
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return _as_records(spark.readStream.options(**limit).text(prefix, **_LINE_OPTIONS))
 
@@ -52,18 +53,22 @@ def read_numbered_lines(spark: SparkSession, prefix: str) -> DataFrame:
     )
     line_no = (F.col("position") + F.col("shift")).alias("line_no")
     numbered = join_lookup(lines, shifts, ["file_path", "split"])
-    return numbered.select("file_path", line_no, "raw_text")
+    return _with_hidden_files(numbered.select("file_path", line_no, "raw_text"), prefix)
 
 
 def read_documents(spark: SparkSession, prefix: str) -> DataFrame:
-    """One record per uncompressed file, at any depth, under a folder or glob.
+    """One record per file, at any depth and of any name, under a folder or glob."""
+    return read_whole(list_files(spark, prefix))
 
-    Empty files give none.
-    """
-    files = spark.read.load(prefix, format="binaryFile", recursiveFileLookup=True)
-    documents = _as_records(files.selectExpr("_metadata", "string(content) AS value"))
-    tasks = math.ceil(count_files(documents) / _DOCUMENTS_PER_TASK)
-    return documents.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+
+def hidden_files(spark: SparkSession, prefix: str) -> DataFrame:
+    """The files under a prefix that Spark's own readers pass over because of a name."""
+    return materialize(list_files(spark, prefix).where("is_hidden"))
+
+
+def _with_hidden_files(lines: DataFrame, prefix: str) -> DataFrame:
+    hidden = hidden_files(lines.sparkSession, prefix)
+    return lines if hidden.isEmpty() else lines.union(read_by_line(hidden).select(lines.columns))
 
 
 def delivery_date(file_path: Column | str = "file_path") -> Column:

@@ -32,6 +32,13 @@ class Location:
         entries = self._file_system.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def matches(self) -> list[tuple[str, str, bool]]:
+        """What this names as a glob: ``scheme://authority``, path, and whether it is a folder."""
+        uri = self._file_system.makeQualified(self._path).toUri()
+        store = f"{uri.getScheme()}://{uri.getAuthority() or ''}".removesuffix("//")
+        entries = self._file_system.globStatus(self._path) or []
+        return [(store, e.getPath().toUri().getPath(), e.isDirectory()) for e in entries]
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:
@@ -63,8 +70,11 @@ class OwnFolder(Location):
         super().__init__(parent.spark, f"{parent.uri}/{self.name}")
         self._file_system.mkdirs(self._path)
 
-    def remove(self) -> None:
-        self._file_system.delete(self._path, True)
+    def remove(self, part: str = "") -> None:
+        """Remove the folder, or just one of the sub-folders that were written into it."""
+        if ".." in part.split("/"):
+            raise ValueError(f"{part} does not lie within {self.uri}")
+        self._file_system.delete((self / part)._path, True)
 
     def remove_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._path)

@@ -4,7 +4,6 @@ import json
 
 import pytest
 
-from playmart.operators.sizing import count_files
 from playmart.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, schema_of
 from playmart.sources import raw_files
 from playmart.sources.json_values import JsonPath, extract_paths, top_level_keys
@@ -159,11 +158,10 @@ def test_keys_are_decoded_and_typed(spark):
 def test_files_are_found_at_any_depth(spark, tmp_path):
     files = {"top.json": "1\r\n2", "a b/c+d/50%/deep.json": "3\n", "a b/empty.json": ""}
     prefix = write_files(tmp_path, files)
-    top, deep, _ = (f"file:{prefix}/{name}" for name in files)
+    top, deep, empty = (f"file:{prefix}/{name}" for name in files)
     assert_same_rows(raw_files.read_lines(spark, prefix), [(top, "1\r"), (top, "2"), (deep, "3")])
     documents = raw_files.read_documents(spark, prefix)
-    assert_same_rows(documents, [(top, "1\r\n2"), (deep, "3\n")])
-    assert count_files(documents) == 3
+    assert_same_rows(documents, [(top, "1\r\n2"), (deep, "3\n"), (empty, "")])
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configure):
