@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmart.storage.scratch import own_scratch
+from playmart.workers import ship_library
 
 Batches = Iterator[pa.RecordBatch]
 
-_LIBRARY = Path(__file__).parents[1]
 # Working arrays are some tens of times the text that they describe. Spark's own limit is 64 MB.
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CHUNK_BYTES = 2 * 2**20
@@ -100,16 +94,4 @@ def _prepare_workers(spark: SparkSession) -> None:
     """Have batches be small, unless the session says otherwise, and let tasks import this code."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _CHUNK_BYTES)
-    _ship_library(spark.sparkContext)
-
-
-@cache
-def _ship_library(context: SparkContext) -> None:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for file in _LIBRARY.rglob("*.py"):
-            archive.write(file, file.relative_to(_LIBRARY.parent))
-    folder = own_scratch(SparkSession.active(), "code")
-    file = folder / f"{folder.name}.zip"
-    file.write_new(content.getvalue())
-    context.addPyFile(file.absolute())
+    ship_library(spark)
