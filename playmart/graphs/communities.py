@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playmart.graphs.moves import count_moves, undirected
 from playmart.operators.joins import join_lookup, repeated_lookups
 from playmart.operators.merging import union_all
-from playmart.storage.scratch import materialize
+from playmart.storage.scratch import Relay, materialize
 
 log = logging.getLogger(__name__)
 
@@ -45,30 +45,32 @@ def artist_scenes(songplays: DataFrame) -> DataFrame:
     )
 
 
-def find_communities(edges: DataFrame, max_passes: int = 12, settled: float = 0.03) -> DataFrame:
+def find_communities(edges: DataFrame, max_passes: int = 200, settled: float = 0.03) -> DataFrame:
     """Each node (``source``) of an undirected graph, with its ``degree`` and ``community``.
 
     Every node starts alone and repeatedly joins the neighbouring community that raises modularity
     most (Barber and Clark, "Detecting network communities by propagating labels under
     constraints", 2009). Unlike plain label propagation, this does not let hubs swallow the graph.
-    It stops when no more than the ``settled`` share of the nodes would rather be elsewhere.
+    It stops when no more than the ``settled`` share of the nodes would rather be elsewhere, and
+    fails if that takes more than ``max_passes``.
     """
     degrees = edges.groupBy("source").agg(F.sum("weight").alias("degree"))
     members = materialize(degrees.withColumn("community", F.col("source")))
     nodes, total_degree = members.agg(F.count("*"), F.sum("degree")).first()
     if not total_degree:
         return members
+    state = Relay()
     with repeated_lookups(materialize(_with_self_ties(edges, members)), ["source"]) as along_edges:
         for number in range(max_passes):
             volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
             placed = join_lookup(members.drop("degree"), volumes, ["community"])
-            chosen = materialize(_choose(along_edges(placed), total_degree, number))
+            chosen = state.advance(_choose(along_edges(placed), total_degree, number))
             members = chosen.drop("is_restless")
             restless = chosen.where("is_restless").count()
             log.info("pass %d: %d of %d nodes prefer another community", number, restless, nodes)
             if restless <= settled * nodes:
-                break
-    return members
+                return members
+    raise RuntimeError(f"the communities did not settle in {max_passes} passes")
 
 
 def _with_self_ties(edges: DataFrame, members: DataFrame) -> DataFrame:

@@ -1,26 +1,25 @@
 """The artists most often heard in the same sessions as each artist.
 
-The result is exact however long a session is, yet the artists of the few *wide* sessions, such as
-those of a bot or a shared account, are never paired. They are grouped into *circles* instead: a
-circle is a bit mask of the wide sessions in which an artist occurs, and two masks tell how many of
-those their artists share. Within a circle, wide sessions favour whoever has the fewest sessions, so
-only those few can enter anyone's list on the strength of wide sessions alone.
+The result is exact however long a session is, yet the artists of *wide* sessions, such as those of
+a bot or a shared account, are not paired. They are grouped into *circles* instead: the artists of a
+circle occur in just the same wide sessions, so only circles are paired. Within a circle, wide
+sessions favour whoever has the fewest sessions, so only those few can enter anyone's list on the
+strength of wide sessions alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import join_lookup
+from playmart.functions.hashing import row_fingerprint
+from playmart.operators.joins import join_lookup, join_many_to_many
 from playmart.operators.overlaps import BLOCK_SIZE, count_overlaps, in_both_directions
 from playmart.operators.ranking import top_per_group
 from playmart.schemas import SESSION
 from playmart.storage.scratch import materialize
 
 MIN_SHARED = 2
-# This bounds the circles at 1,024. Further long sessions are counted in tiles, over many tasks.
-_MAX_WIDE_SESSIONS = 10
 
 
 def most_similar_artists(songplays: DataFrame, size: int = 10, wide: int = BLOCK_SIZE) -> DataFrame:
@@ -33,10 +32,10 @@ def most_similar_artists(songplays: DataFrame, size: int = 10, wide: int = BLOCK
     reach = members.groupBy("artist_id").agg(F.count("*").alias("sessions"))
     reach = materialize(reach.where(F.col("sessions") >= MIN_SHARED))
     widths = members.groupBy(*SESSION).count().where(F.col("count") > wide)
-    wide_sessions = widths.orderBy(F.desc("count"), *SESSION).take(_MAX_WIDE_SESSIONS)
+    wide_sessions = materialize(widths.drop("count"))
     eligible = join_lookup(members, reach, ["artist_id"], "left_semi")
 
-    if wide_sessions:
+    if not wide_sessions.isEmpty():
         pairs = _pairs_beside_wide_sessions(materialize(eligible), wide_sessions, reach, size)
     else:
         pairs = _frequent(count_overlaps(eligible, SESSION, "artist_id"))
@@ -65,38 +64,46 @@ def _frequent(overlaps: DataFrame) -> DataFrame:
 
 
 def _pairs_beside_wide_sessions(
-    members: DataFrame, wide_sessions: list[Row], reach: DataFrame, size: int
+    members: DataFrame, wide_sessions: DataFrame, reach: DataFrame, size: int
 ) -> DataFrame:
     """The pairs that meet in another session, with their whole counts, and the best of the rest."""
-    bit = F.coalesce(
-        *[
-            F.when((F.col("user_id") == user) & (F.col("session_id") == session), 1 << number)
-            for number, (user, session, _) in enumerate(wide_sessions)
-        ]
-    )
-    circles = materialize(
-        members.groupBy("artist_id").agg(F.coalesce(F.bit_or(bit), F.lit(0)).alias("circle"))
-    )
-    narrow = join_lookup(members.where(bit.isNull()), circles, ["artist_id"])
-    tagged = narrow.withColumn("member", F.struct("artist_id", "circle"))
+    wide, session = join_lookup(members, wide_sessions, SESSION), row_fingerprint(SESSION)
+    circle = F.concat_ws(" ", F.bit_xor(session["high"]), F.bit_xor(session["low"]))
+    circles = materialize(wide.groupBy("artist_id").agg(circle.alias("circle")))
+    related = materialize(_related_circles(join_lookup(wide, circles, ["artist_id"])))
+
+    narrow = join_lookup(members, wide_sessions, SESSION, "left_anti")
+    tagged = join_lookup(narrow, circles, ["artist_id"], "left")
+    tagged = tagged.withColumn("member", F.struct("artist_id", "circle"))
     met = count_overlaps(tagged, SESSION, "member").selectExpr(
         "low.artist_id AS low",
         "high.artist_id AS high",
-        "shared + bit_count(low.circle & high.circle) AS shared",
+        "low.circle",
+        "high.circle AS partner_circle",
+        "shared AS elsewhere",
     )
+    met = join_lookup(materialize(met), related, ["circle", "partner_circle"], "left")
     return (
-        _frequent(met)
-        .unionByName(_best_by_circle(circles, len(wide_sessions), reach, size))
+        _frequent(met.selectExpr("low", "high", "elsewhere + coalesce(shared, 0) AS shared"))
+        .unionByName(_best_by_circle(circles, related, reach, size))
         .groupBy("artist_id", "partner")
         .agg(F.max("shared").alias("shared"))
     )
 
 
-def _best_by_circle(circles: DataFrame, bits: int, reach: DataFrame, size: int) -> DataFrame:
-    """Each artist's best partners if only the wide sessions counted.
+def _related_circles(wide: DataFrame) -> DataFrame:
+    """How many wide sessions each ``circle`` has ``shared`` with itself and with each other one."""
+    present = materialize(wide.select(*SESSION, "circle").distinct())
+    own = present.groupBy("circle").agg(F.count("*").alias("shared"))
+    pairs = count_overlaps(present, SESSION, "circle")
+    others = in_both_directions(pairs, "circle", "partner_circle")
+    return others.unionByName(own.withColumn("partner_circle", F.col("circle")))
 
-    The broadcast lists have at most ``size + 1`` rows for each circle.
-    """
+
+def _best_by_circle(
+    circles: DataFrame, related: DataFrame, reach: DataFrame, size: int
+) -> DataFrame:
+    """Each artist's best partners if only the wide sessions counted."""
     partners = circles.join(reach, "artist_id").selectExpr(
         "circle AS partner_circle", "artist_id AS partner", "sessions AS partner_sessions"
     )
@@ -104,14 +111,8 @@ def _best_by_circle(circles: DataFrame, bits: int, reach: DataFrame, size: int)
     leaders = top_per_group(
         partners, ["partner_circle"], ["partner_sessions", "partner"], size + 1, "place"
     )
-    related = (
-        circles.select("circle")
-        .distinct()
-        .selectExpr("circle", f"explode(sequence(1, {2**bits - 1})) AS partner_circle")
-        .withColumn("shared", F.expr("bit_count(circle & partner_circle)"))
-        .where(F.col("shared") >= MIN_SHARED)
-    )
-    offers = related.join(F.broadcast(leaders), "partner_circle")
+    close = related.where(F.col("shared") >= MIN_SHARED)
+    offers = join_many_to_many(close, leaders, ["partner_circle"])
     best = top_per_group(offers, ["circle"], _closest_first(), size + 1, "place")
-    pairs = circles.join(F.broadcast(best), "circle").where("artist_id <> partner")
+    pairs = join_lookup(circles, best, ["circle"]).where("artist_id <> partner")
     return pairs.select("artist_id", "partner", "shared")

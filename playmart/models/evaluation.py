@@ -7,10 +7,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import day_of
+from playmart.operators.sequences import with_running_totals
 from playmart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,19 +40,17 @@ def holdout_start(rows: DataFrame, time: str, days: int) -> date:
 
 
 def area_under_roc(rows: DataFrame, label: str, scores: Sequence[str]) -> DataFrame:
-    """One row per score column with its ``auc`` for a boolean label, ties counting half.
-
-    Scores are compared to four decimals, which bounds the rows that have to be put in order.
-    """
+    """One row per score column with its ``auc`` for a boolean label, ties counting half."""
     levels = (
-        rows.select(label, *[F.round(name, 4).cast("double").alias(name) for name in scores])
+        rows.select(label, *[F.col(name).cast("double") for name in scores])
         .unpivot(label, list(scores), "method", "score")
         .groupBy("method", "score")
         .agg(F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives"))
     )
-    up_to = F.sum("negatives").over(Window.partitionBy("method").orderBy("score"))
+    stretch = F.round("score", 4)
     return (
-        levels.withColumn("outranked", up_to - F.col("negatives") / 2)
+        with_running_totals(levels, ["method"], ["score"], stretch, {"up_to": "negatives"})
+        .withColumn("outranked", F.col("up_to") - F.col("negatives") / 2)
         .groupBy("method")
         .agg(F.expr("try_divide(sum(positives * outranked), 1D * sum(positives) * sum(negatives))"))
         .toDF("method", "auc")

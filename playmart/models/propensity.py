@@ -1,7 +1,8 @@
 """Who will stay away, and who will subscribe, in the next two weeks.
 
 Users are described twice from the same daily tallies: as of the cutoff, to be scored, and as of two
-weeks earlier, when what they did next is known from before the cutoff and can be learned from.
+weeks earlier, when what they did next is known from before the cutoff and can be learned from. A
+short history is split in its middle instead.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.concurrency import side_by_side
 from playmart.functions.dates import day_of
 from playmart.functions.events import ADVERT, CHECKOUT, PLANS, SUBSCRIBE, on_page
 from playmart.models.evaluation import ModelOutput, area_under_roc, holdout_start
@@ -23,8 +25,8 @@ from playmart.operators.filters import with_values
 from playmart.storage.scratch import materialize
 
 HORIZON_DAYS = 14
-# A fixed prior on the coefficients, which matters for few examples and fades for many.
-_PRIOR_STRENGTH = 50
+# Priors on the coefficients to choose from. They matter for few examples and fade for many.
+_PRIOR_STRENGTHS = (10, 100, 1000)
 
 _LAPSE_FEATURES = ("idle_days", "days_of_7", "days_of_14", "days_of_28", "recent_events")
 _UPGRADE_FEATURES = ("idle_days", "days_of_14", "plan_views", "checkouts", "adverts")
@@ -64,12 +66,14 @@ def _user_states(events: DataFrame) -> DataFrame:
         )
     )
     cutoff = F.lit(holdout_start(days, "day", HORIZON_DAYS))
-    age = F.datediff(cutoff, "day") - F.expr(f"if(is_training, {HORIZON_DAYS}, 0)")
+    middle = days.where(F.col("day") < cutoff).agg(F.median(F.datediff(cutoff, "day"))).first()[0]
+    lookback = min(HORIZON_DAYS, int(middle or 1))
+    age = F.datediff(cutoff, "day") - F.expr(f"if(is_training, {lookback}, 0)")
     totals = ("plan_views", "checkouts", "adverts")
     return (
         days.withColumn("is_training", F.explode(F.lit([True, False])))
         .withColumn("age", age)
-        .where(F.col("age") > -HORIZON_DAYS)
+        .where((F.col("day") < cutoff) | ~F.col("is_training"))
         .groupBy("user_id", "is_training")
         .agg(
             F.expr("min(age) FILTER (WHERE age > 0) AS idle_days"),
@@ -93,9 +97,30 @@ def _fit_and_score(states: DataFrame, features: Sequence[str], label: str) -> Da
     if positives in (0, examples):
         # With nothing to tell apart, everyone gets the smoothed base rate.
         return current.withColumn("probability", F.lit((positives + 1) / (examples + 2)))
+    strength = _best_strength(training, list(inputs))
+    return _scored(training, current, list(inputs), strength / examples)
+
+
+def _best_strength(training: DataFrame, inputs: list[str]) -> float:
+    """The prior under which two thirds of the earlier states best predict the other third."""
+    is_spared = F.pmod(F.xxhash64("user_id"), F.lit(3)) == 0
+    learning, spared = training.where(~is_spared), training.where(is_spared)
+    examples, positives = learning.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
+    if positives in (0, examples):
+        return max(_PRIOR_STRENGTHS)
+
+    def error(strength: float) -> float:
+        scored = _scored(learning, spared, inputs, strength / examples)
+        return scored.agg(F.avg((F.col("probability") - F.col("label")) ** 2)).first()[0] or 0
+
+    errors = side_by_side(training.sparkSession, *[partial(error, s) for s in _PRIOR_STRENGTHS])
+    return min(zip(errors, _PRIOR_STRENGTHS))[1]
+
+
+def _scored(training: DataFrame, states: DataFrame, inputs: list[str], penalty: float) -> DataFrame:
     stages = [
-        VectorAssembler(inputCols=list(inputs), outputCol="features"),
-        LogisticRegression(regParam=_PRIOR_STRENGTH / examples, family="binomial"),
+        VectorAssembler(inputCols=inputs, outputCol="features"),
+        LogisticRegression(regParam=penalty, family="binomial"),
     ]
-    scored = Pipeline(stages=stages).fit(training).transform(current)
+    scored = Pipeline(stages=stages).fit(training).transform(states)
     return scored.withColumn("probability", vector_to_array(F.col("probability"))[1])

@@ -18,7 +18,7 @@ from playmart.models.evaluation import ModelOutput, holdout_start
 from playmart.operators.joins import join_lookup
 from playmart.operators.merging import union_all
 from playmart.operators.ranking import top_per_group
-from playmart.operators.sequences import with_rank_by_count
+from playmart.operators.sequences import with_running_totals
 from playmart.storage.scratch import materialize
 
 HOLDOUT_DAYS = 14
@@ -100,7 +100,9 @@ def _scored_candidates(heard: DataFrame, artists: DataFrame, size: int) -> DataF
 def _list_heads(tastes: DataFrame, artists: DataFrame, size: int) -> DataFrame:
     """From each of a user's lists, so many of its first artists that ``size`` must be new."""
     listed = artists.select("artist_id", "scene", "listeners", "popularity", _lists_of_scene())
-    places = with_rank_by_count(listed, _LIST, "listeners", "artist_id", "place")
+    listed = listed.withColumns({"rarity": -F.col("listeners"), "one": F.lit(1)})
+    stretch = F.struct("rarity", F.substring("artist_id", 1, 4))
+    places = with_running_totals(listed, _LIST, ["rarity", "artist_id"], stretch, {"place": "one"})
     wanted = (
         tastes.withColumn("depth", F.col("known") + size)
         .withColumn("start", F.expr(f"explode(sequence(1, depth, {_PAGE_SIZE}))"))

@@ -7,10 +7,9 @@ runs, and can only improve on grouping users by their busiest part of the day.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -34,12 +33,13 @@ class Segmentation:
 
 
 def segment_listeners(
-    songplays: DataFrame, max_passes: int = 50, settled: float = 0.01
+    songplays: DataFrame, max_passes: int = 500, settled: float = 0.01
 ) -> Segmentation:
     """Divide listeners into four segments, or fewer if there are fewer distinct profiles.
 
     A profile is the 24 shares of a user's plays by hour. The search stops when no more than the
-    ``settled`` share of the users is nearer to another segment's mean than to their own.
+    ``settled`` share of the users is nearer to another segment's mean than to their own, and
+    fails if that takes more than ``max_passes``.
     """
     profiles = materialize(_hourly_profiles(songplays))
     span = len(_HOURS) // _SEGMENTS
@@ -53,6 +53,9 @@ def segment_listeners(
         if len(centres) == len(groups) == len(proposed) and movers <= settled * users:
             break
         centres, groups = proposed, regrouped
+    else:
+        if groups:
+            raise RuntimeError(f"the segments did not settle in {max_passes} passes")
 
     found = {group.segment: group.mean for group in groups}
     means = [found.get(segment, centre) for segment, centre in enumerate(centres)]
@@ -99,20 +102,22 @@ def _seed_for_vacancy(profiles: DataFrame, centres: Centres) -> Centres:
 
 
 def _nearest(centres: Centres) -> Column:
-    matrix = np.array(centres)
+    distances = F.transform(_literal(centres), _distance_to)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
-    @F.pandas_udf("int")
-    def nearest(profiles: pd.Series) -> pd.Series:
-        squared_distances = np.square(np.stack(profiles)[:, None] - matrix).sum(axis=2)
-        return pd.Series(squared_distances.argmin(axis=1))
 
-    return nearest("profile")
+def _distance_to_own(centres: Centres) -> Column:
+    return _distance_to(_literal(centres)[F.col("segment")])
 
 
-def _distance_to_own(centres: Centres) -> Column:
-    squares = F.zip_with("profile", F.lit(centres)[F.col("segment")], lambda a, b: (a - b) ** 2)
+def _distance_to(centre: Column) -> Column:
+    squares = F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b))
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
 
+def _literal(centres: Centres) -> Column:
+    return F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+
+
 def _mean_profile() -> Column:
     return F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)})")

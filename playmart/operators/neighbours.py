@@ -12,32 +12,74 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import join_lookup
+from playmart.operators.merging import union_all
 from playmart.operators.ranking import top_per_group
 from playmart.operators.sizing import spread
-from playmart.storage.scratch import materialize
+from playmart.storage.scratch import Relay
+
+# A vector's code has a bit for each plane. The rest, from its id, only part equal vectors.
+_PLANES, _CODE_BITS = 40, 62
+_TABLES_PER_PASS = 8
 
 
 def nearest_neighbours(
-    vectors: DataFrame, size: int, *, tables: int = 8, cell_size: int = 512, seed: int = 0
+    vectors: DataFrame, size: int, *, recall: float = 0.9, cell_size: int = 512, seed: int = 0
 ) -> DataFrame:
     """For each ``id``, up to ``size`` of ``neighbour``, ``rank`` and cosine ``similarity``.
 
     Random hyperplanes cut the space into cells of about ``cell_size`` vectors, and each cell is
-    searched exactly with one matrix product. A neighbour that one cut separates is likely to share
-    a cell in another of the ``tables``. The work grows linearly with the number of vectors.
+    searched exactly with one matrix product. The chance that no plane parts two vectors follows
+    from their angle, so tables of further planes are added until neighbours as close as those
+    found so far would be found with an average chance of ``recall``.
 
     Args:
         vectors: A string ``id`` and a ``vector`` of length 1.
     """
     count, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    cuts = max(0, math.ceil(math.log2(max(count, 1) / cell_size)))
-    planes = np.random.default_rng(seed).normal(size=(tables, cuts, dimensions or 0))
+    depth = max(0, math.ceil(math.log2(max(count, 1) / cell_size)))
+    chance, state, best, tables = np.random.default_rng(seed), Relay(), [], 0
+    while True:
+        planes = chance.normal(size=(_TABLES_PER_PASS, _PLANES, dimensions or 0))
+        with Relay() as cells:
+            found = _search(_place(vectors, planes, depth, cell_size, cells), size)
+            # An id has few rows, so one shuffle serves both the merging of tables and the ranking.
+            merged = union_all([*best, found]).repartition("id").groupBy("id", "neighbour")
+            merged = merged.agg(*[F.max(name).alias(name) for name in ("similarity", "depth")])
+            order = [F.desc("similarity"), "neighbour"]
+            best = [state.advance(top_per_group(merged, ["id"], order, size, "rank"))]
+        tables += _TABLES_PER_PASS
+        together = (1 - F.acos(F.least("similarity", F.lit(1))) / math.pi) ** F.col("depth")
+        if (best[0].agg(F.avg((1 - together) ** tables)).first()[0] or 0) <= 1 - recall:
+            return best[0].drop("depth")
+
+
+def _place(
+    vectors: DataFrame, planes: np.ndarray, depth: int, cell_size: int, state: Relay
+) -> DataFrame:
+    """Each vector once per table, with its ``cell``. A crowded cell is cut by further planes."""
 
     @F.pandas_udf("array<bigint>")
-    def cells_of(batch: pd.Series) -> pd.Series:
+    def sides_of(batch: pd.Series) -> pd.Series:
         sides = np.einsum("nd,tcd->ntc", np.stack(batch), planes) > 0
-        return pd.Series(list(sides @ (1 << np.arange(cuts))))
+        return pd.Series(list(sides @ (1 << np.arange(sides.shape[2]))))
 
+    code = F.col("sides").bitwiseOR(F.shiftleft(F.xxhash64("id", "table"), _PLANES))
+    cell = F.expr("struct(table, depth, code & (shiftleft(1L, depth) - 1) AS bits)")
+    placed = vectors.select("*", F.posexplode(sides_of("vector")).alias("table", "sides"))
+    placed = placed.select("id", "vector", "table", code.alias("code"), F.lit(depth).alias("depth"))
+    while True:
+        placed = state.advance(placed.withColumn("cell", cell))
+        sizes = placed.where(F.col("depth") < _CODE_BITS).groupBy("cell").count()
+        crowded = sizes.where(F.col("count") > 4 * cell_size)
+        if crowded.isEmpty():
+            return placed
+        further = F.coalesce(F.log2(F.col("count") / cell_size).cast("int"), F.lit(0))
+        deeper = F.least(F.col("depth") + further, F.lit(_CODE_BITS))
+        placed = join_lookup(placed, crowded, ["cell"], "left")
+        placed = placed.withColumn("depth", deeper).drop("count")
+
+
+def _search(placed: DataFrame, size: int) -> DataFrame:
     def search(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("id")
         matrix = pc.list_flatten(cell["vector"]).to_numpy().reshape(len(cell), -1)
@@ -47,20 +89,7 @@ def nearest_neighbours(
         own = np.repeat(np.arange(len(cell)), kept)
         best = np.argpartition(distance, kept, axis=1)[:, :kept].ravel()
         found = [cell["id"].take(own), cell["id"].take(best), (1 - distance[own, best]).round(6)]
-        return pa.table(found, ["id", "neighbour", "similarity"])
-
-    placed = materialize(vectors.select("*", F.posexplode(cells_of("vector")).alias("cut", "cell")))
-    # A crowded cell is dealt into parts, differently in each table, to bound a task's matrix.
-    parts = placed.groupBy("cut", "cell").agg(F.ceil(F.count("*") / (4 * cell_size)).alias("parts"))
-    group = ("cut", "cell", "part")
-    part = F.expr("pmod(xxhash64(id, cut), parts)")
-    found = (
-        spread(join_lookup(placed, parts, ["cut", "cell"]).withColumn("part", part), *group)
-        .groupBy(*group)
-        .applyInArrow(search, "id string, neighbour string, similarity double")
-        # An id has few rows, so one shuffle can serve both the merging of tables and the ranking.
-        .repartition("id")
-        .groupBy("id", "neighbour")
-        .agg(F.max("similarity").alias("similarity"))
-    )
-    return top_per_group(found, ["id"], [F.desc("similarity"), "neighbour"], size, "rank")
+        return pa.table([*found, cell["depth"].take(own)], ["id", "neighbour", "similarity", "depth"])
+
+    cells = spread(placed.select("cell", "id", "vector", "depth"), "cell").groupBy("cell")
+    return cells.applyInArrow(search, "id string, neighbour string, similarity double, depth int")

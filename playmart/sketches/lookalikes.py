@@ -15,18 +15,27 @@ from playmart.storage.scratch import materialize
 
 # A user's songs are hashed in chunks of about this many, so a huge account spreads over tasks.
 _SONGS_PER_CHUNK = 1024
+PLANNED_USERS = 30_000
 
 
 def lookalike_accounts(
-    songplays: DataFrame, threshold: float = 0.6, min_songs: int = 10, miss_rate: float = 0.005
+    songplays: DataFrame,
+    threshold: float = 0.6,
+    min_songs: int = 10,
+    miss_rate: float = 0.005,
+    planned_users: int = PLANNED_USERS,
 ) -> DataFrame:
     """Pairs of users whose sets of songs have a Jaccard similarity of ``threshold`` or more.
 
     Every returned figure is exact. A pair right at the threshold is overlooked with probability
     ``miss_rate``, and closer pairs far less often.
+
+    Args:
+        planned_users: The audience that the ``banding`` is sized for. It is not taken from the
+            data, so that whether a pair is found does not depend on other users.
     """
     heard = materialize(songplays.select("user_id", "song_id").distinct())
-    candidates = materialize(candidate_pairs(heard, threshold, min_songs, miss_rate))
+    candidates = materialize(candidate_pairs(heard, threshold, min_songs, miss_rate, planned_users))
     return (
         join_many_to_many(heard, candidates, ["user_id"])
         .join(heard.toDF("other_user_id", "song_id"), ["other_user_id", "song_id"], "left_semi")
@@ -39,7 +48,11 @@ def lookalike_accounts(
 
 
 def candidate_pairs(
-    heard: DataFrame, threshold: float, min_songs: int, miss_rate: float
+    heard: DataFrame,
+    threshold: float,
+    min_songs: int,
+    miss_rate: float,
+    planned_users: int = PLANNED_USERS,
 ) -> DataFrame:
     """The pairs of users that are worth comparing, with the sizes of ``both`` sets added up.
 
@@ -48,7 +61,7 @@ def candidate_pairs(
     """
     sizes = heard.groupBy("user_id").agg(F.count("*").alias("songs"))
     sizes = materialize(sizes.where(F.col("songs") >= min_songs))
-    bands, band_size = banding(sizes.count(), threshold, miss_rate)
+    bands, band_size = banding(planned_users, threshold, miss_rate)
     buckets = materialize(_buckets(join_lookup(heard, sizes, ["user_id"]), bands, band_size))
     crowded = materialize(buckets.groupBy("bucket").count().where(F.col("count") > BLOCK_SIZE))
     pairs = count_overlaps(without_keys_of(buckets, crowded, ["bucket"]), ["bucket"], "account")
@@ -75,11 +88,15 @@ def banding(users: int, threshold: float, miss_rate: float) -> tuple[int, int]:
 
 def _buckets(heard: DataFrame, bands: int, band_size: int) -> DataFrame:
     chunk = F.pmod(F.xxhash64("song_id"), F.ceil(F.col("songs") / _SONGS_PER_CHUNK))
-    minima = [F.expr(f"min(xxhash64(song, band, {n}))") for n in range(band_size)]
+    lowest = "array_min(transform(hashes, song -> xxhash64(song, band, n)))"
+    signature = f"transform(sequence(1, {bands}), band -> transform(slots, n -> {lowest}))"
+    minima = [F.min(F.col("lowest")[n]) for n in range(band_size)]
     return (
-        spread(heard, "user_id", chunk)
-        .selectExpr("user_id", "songs", "xxhash64(song_id) AS song")
-        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
+        spread(heard.withColumn("chunk", chunk), "user_id", "chunk")
+        .groupBy("user_id", "songs", "chunk")
+        .agg(F.collect_list(F.xxhash64("song_id")).alias("hashes"))
+        .withColumn("slots", F.lit(list(range(band_size))))
+        .selectExpr("user_id", "songs", f"posexplode({signature}) AS (band, lowest)")
         .groupBy("user_id", "songs", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
         .select("bucket", F.struct("user_id", "songs").alias("account"))

@@ -26,6 +26,14 @@ def test_wide_sessions_count_exactly(spark, tmp_path):
     assert_matches_sql(similar, definition("similar_artists"), folder)
 
 
+def test_a_hundred_wide_sessions_are_not_paired(spark):
+    """Pairing these artists would take 20 billion rows."""
+    plays = spark.range(2_000_000).selectExpr(
+        "1L AS user_id", "id DIV 20000 AS session_id", "string(id % 20000) AS artist_id"
+    )
+    assert most_similar_artists(plays).groupBy("shared").count().collect() == [(100, 200_000)]
+
+
 def test_long_chains_and_stars_are_each_one_component(spark):
     chain, star = random.Random(0).sample(range(100), 100), range(101, 200)
     links = [tuple(sorted(pair)) for pair in zip(chain, chain[1:])] + [(n, 200) for n in star]

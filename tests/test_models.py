@@ -63,6 +63,7 @@ def test_recommendations_are_new_and_beat_popularity(spark, sample, warehouse):
     assert hits > 1.5 * len(baseline & played_later)
     quality = warehouse.named("recommendations_quality").read()
     assert quality.where("method = 'scenes'").first().hits == hits
+    assert quality.where("method = 'popularity'").first().hits == len(baseline & played_later)
 
 
 def test_held_out_plays_are_not_recommended_from(spark):
@@ -104,6 +105,14 @@ def test_propensities_beat_their_baseline(spark, data_dir, model, label, baselin
     assert dict(blind.collect()) == pytest.approx(scores.probability.to_dict(), abs=1e-9)
 
 
+def test_lapses_are_learned_from_a_log_of_four_weeks(spark, data_dir):
+    events = read_table(spark, str(data_dir / "sf0.1"), STAGING_EVENTS)
+    last = events.agg(F.max("ts")).first()[0].date()
+    scores = lapse_scores(events.where(F.col("ts").cast("date") > last - timedelta(28))).rows
+    rows = scores.toPandas()
+    assert auc(rows.lapsed, rows.probability) >= auc(rows.lapsed, rows.idle_days) - 0.02
+
+
 def test_segments_are_a_settled_improvement_on_parts_of_the_day(spark, sample):
     members = queries.listener_segments(spark, sample).toPandas().set_index("user_id").sort_index()
     plays = dated_plays(sample)

@@ -130,6 +130,17 @@ def test_most_true_neighbours_are_found(spark):
     assert sum(int(row.neighbour) in truth[int(row.id)] for row in found) > 0.9 * truth.size
 
 
+@pytest.mark.parametrize("count", [500, 60_000])
+def test_neighbours_meet_the_recall_target_at_any_size(spark, count):
+    vectors = np.random.default_rng(1).normal(size=(count, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    ids = map(str, range(count))
+    rows = frame(spark, "id string, vector array<double>", zip(ids, vectors.tolist()))
+    found = nearest_neighbours(rows, 10, recall=0.9).where("int(id) < 200").collect()
+    truth = np.argsort(-vectors[:200] @ vectors.T, axis=1)[:, 1:11]
+    assert sum(int(row.neighbour) in truth[int(row.id)] for row in found) >= 0.9 * truth.size
+
+
 def test_ids_follow_seed_and_step_and_not_the_order_of_arrival(spark):
     rows = spark.range(0, 50, numPartitions=3)
     numbered = with_identity(rows, "number", seed=100, step=5)
