@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.text import sql_string
-from playmart.operators.joins import hot_keys, salt_rows
+from playmart.operators.joins import hot_keys, join_many_to_many, salt_rows
 from playmart.operators.sizing import shuffle_partitions
 from playmart.storage.files import Location
 
@@ -44,6 +44,18 @@ class DistributedTable:
         schema = self.spark.table(self.name).schema
         return self.spark.read.schema(schema).parquet(self.path).where(F.col(_HOT)).drop(_HOT)
 
+    def join(self, other: DistributedTable, key: str) -> DataFrame:
+        """The inner join on the distribution key. Only the rows of hot keys leave their buckets."""
+        in_place = self.balanced_rows().join(other.balanced_rows(), key)
+        own_hits = join_many_to_many(self.hot_rows(), self._partners(other.rows(), key), [key])
+        partners = other._partners(self.balanced_rows(), key)
+        other_hits = join_many_to_many(other.hot_rows(), partners, [key])
+        return in_place.unionByName(own_hits).unionByName(other_hits)
+
+    def _partners(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows with one of this table's hot keys, whose number ``hot_keys`` bounds."""
+        return rows.join(F.broadcast(self.hot_rows().select(key).distinct()), key, "left_semi")
+
 
 def write_distributed(
     rows: DataFrame, path: str, key: str, sort_key: str, buckets: int | None = None

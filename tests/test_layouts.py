@@ -38,6 +38,16 @@ def test_a_hot_key_is_written_and_read_by_many_tasks(spark, tmp_path, no_broadca
     assert file_sizes.agg(F.max("count")).first()[0] < 60_000 / 6
 
 
+def test_a_join_spreads_a_hot_key_over_tasks(spark, tmp_path, no_broadcast, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    names = spark.range(60_000).selectExpr("id AS key", "string(id) AS name")
+    fact = write_distributed(rows, f"{tmp_path}/fact", "key", "id")
+    joined = fact.join(write_distributed(names, f"{tmp_path}/names", "key", "key"), "key")
+    assert_same_rows(joined, rows.join(names, "key"))
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 10_000
+
+
 def test_a_folder_in_use_is_not_written_over(spark, tmp_path):
     (tmp_path / "other").touch()
     with pytest.raises(FileExistsError):
