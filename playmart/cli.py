@@ -11,7 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from playmart.operators.merging import union_all
-from playmart.plans import backfills, daily_plays, merges
+from playmart.plans import backfills, cycles, daily_plays, merges
+from playmart.plans.catalog_ledger import load_new_files
 from playmart.plans.folder_loads import load_clean_folders
 from playmart.plans.load_reports import growth_report, staging_report
 from playmart.plans.loading import Delivery, Load
@@ -29,6 +30,8 @@ from playmart.streaming import dashboards, journeys, loads
 from playmart.streaming.events import logged_events, stream_events
 from playmart.streaming.runner import StreamRunner, wait_for
 
+log = logging.getLogger(__name__)
+
 Command = Callable[[Warehouse, Namespace], DataFrame | None]
 
 _EVENT_STREAMS = {
@@ -45,6 +48,7 @@ _EVENT_STREAMS = {
 def reset(warehouse: Warehouse, _: Namespace) -> DataFrame:
     """Drop the seven tables and create them again, empty."""
     warehouse.reset()
+    _report_leftovers(warehouse)
     return warehouse.describe()
 
 
@@ -56,7 +60,9 @@ def create(warehouse: Warehouse, _: Namespace) -> DataFrame:
 
 def rebuild(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Reset the tables, stage a raw delivery and build the star from it."""
-    return growth_report(_load(warehouse, args).rebuild(_delivery(warehouse, args)))
+    inserts = _load(warehouse, args).rebuild(_delivery(warehouse, args))
+    _report_leftovers(warehouse)
+    return growth_report(inserts)
 
 
 def load(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -93,9 +99,34 @@ def salvage(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def merge(warehouse: Warehouse, args: Namespace) -> None:
     """Merge staging into the star, so that a second run changes nothing."""
-    merges.merge_star(warehouse, *map(warehouse.read, STAGING))
-    for spec in STAGING if args.clear_staging else ():
-        warehouse[spec].replace(warehouse.read(spec).limit(0))
+    cycles.merge_staging(warehouse, upsert=not args.first_load_wins)
+    if args.clear_staging:
+        cycles.clear_staging(warehouse)
+
+
+def deliver(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Stage a raw delivery, merge it into the star and empty staging."""
+    _load(warehouse, args).stage(_delivery(warehouse, args))
+    added = cycles.merge_staging(warehouse, upsert=not args.first_load_wins)
+    cycles.clear_staging(warehouse)
+    return added.selectExpr("count(*) AS songplays_added")
+
+
+def stage_new_songs(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Stage the catalog files that no earlier run of this command took."""
+    return load_new_files(warehouse, args.catalog).groupBy("run_no", "status").count()
+
+
+def expire(warehouse: Warehouse, args: Namespace) -> None:
+    """Drop the staged events of all but the last days."""
+    cycles.expire(warehouse[STAGING_EVENTS], args.today, args.keep_days)
+    _report_leftovers(warehouse)
+
+
+def unused(warehouse: Warehouse, _: Namespace) -> None:
+    """Print the folders of dropped, expired and replaced rows, which can be deleted."""
+    for folder in warehouse.unused_folders():
+        print(folder)
 
 
 def fill_times(warehouse: Warehouse, _: Namespace) -> DataFrame:
@@ -130,16 +161,14 @@ def recover(warehouse: Warehouse, _: Namespace) -> DataFrame:
 
 def refresh_summary(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Bring the daily summary of plays up to date with one staged delivery."""
-    events = Snapshot(warehouse.spark, args.warehouse).delivered_events
-    return daily_plays.apply_delivery(warehouse, events, args.log_date)
+    return daily_plays.apply_own_delivery(warehouse, args.log_date)
 
 
-def compact(warehouse: Warehouse, _: Namespace) -> None:
+def compact(warehouse: Warehouse, args: Namespace) -> None:
     """Rewrite the seven tables as even files, and print the folders that can then be deleted."""
     for spec in ALL_TABLES:
         warehouse[spec].compact()
-        for folder in warehouse[spec].unused_folders():
-            print(folder)
+    unused(warehouse, args)
 
 
 def rejects(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -182,7 +211,9 @@ def stream_log(warehouse: Warehouse, args: Namespace) -> None:
     """Stage log files as they land, each exactly once, and feed any further jobs from them."""
     lines = raw_files.stream_lines(warehouse.spark, args.log, args.files_per_batch)
     runner, paths = StreamRunner(warehouse, args.every), _paths(warehouse, args)
-    followers = [_EVENT_STREAMS[job](runner, logged_events(lines, paths)) for job in args.jobs]
+    followers = [start(runner, logged_events(lines, paths)) for start in _streams(args)]
+    if waiting := raw_files.hidden_files(warehouse.spark, args.log).count():
+        log.warning("%d files are not streamed while their names begin with _ or .", waiting)
     wait_for(loads.start_log_load(runner, lines, paths), *followers)
 
 
@@ -190,7 +221,18 @@ def stream(warehouse: Warehouse, args: Namespace) -> None:
     """Keep tables current from Parquet files of events as they land."""
     events = stream_events(warehouse.spark, args.events, args.files_per_batch)
     runner = StreamRunner(warehouse, args.every)
-    wait_for(*[_EVENT_STREAMS[job](runner, events) for job in args.jobs])
+    wait_for(*[start(runner, events) for start in _streams(args)])
+
+
+def _streams(args: Namespace) -> list[Callable]:
+    """The chosen streams. A windowed one always runs with the side output for what it leaves."""
+    side_output = ["untimely-events"] if set(args.jobs) - {"songplays", "current-users"} else []
+    return [_EVENT_STREAMS[job] for job in dict.fromkeys([*args.jobs, *side_output])]
+
+
+def _report_leftovers(warehouse: Warehouse) -> None:
+    if folders := warehouse.unused_folders():
+        log.warning("%d folders of earlier runs still hold dropped rows; see 'unused'", len(folders))
 
 
 def _load(warehouse: Warehouse, args: Namespace) -> Load:
@@ -250,8 +292,15 @@ def build_parser() -> ArgumentParser:
     add(stage_by_folder, "log", "paths")
     add(salvage, "paths")
     add(load_star, "loading")
-    add(merge).add_argument("--clear-staging", action="store_true", help="empty staging afterwards")
-    for command in (repair, fill_times, hold_unmatched, recover, compact):
+    merging, delivering = add(merge), add(deliver, "log", "paths", "catalog", "loading")
+    merging.add_argument("--clear-staging", action="store_true", help="empty staging afterwards")
+    for sub in (merging, delivering):
+        sub.add_argument("--first-load-wins", action="store_true", help="update no dimension row")
+    add(stage_new_songs, "catalog")
+    expiring = add(expire)
+    expiring.add_argument("--keep-days", type=int, required=True)
+    expiring.add_argument("--today", type=date.fromisoformat, default=date.today())
+    for command in (repair, fill_times, hold_unmatched, recover, compact, unused):
         add(command)
     add(refresh_summary).add_argument("log_date", type=date.fromisoformat)
 

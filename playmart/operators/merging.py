@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import day_of
+from playmart.operators.joins import join_lookup
 from playmart.operators.ranking import first_per_key
 
 
@@ -26,6 +27,16 @@ def days_in(rows: DataFrame, time: str) -> set[date | None]:
     return {day for (day,) in rows.select(day_of(time)).distinct().collect()}
 
 
+def narrowed_to(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose keys, nulls included, hash like those of an incoming row.
+
+    This keeps the rest of a large table out of a comparison of whole rows.
+    """
+    key = F.xxhash64(*keys).alias("_keys")
+    wanted = incoming.select(key).distinct()
+    return join_lookup(stored.select("*", key), wanted, ["_keys"], "left_semi").drop("_keys")
+
+
 def distinct_new_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct ``incoming`` rows that ``stored`` lacks, nulls comparing equal.
 

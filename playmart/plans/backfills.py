@@ -15,7 +15,7 @@ from playmart.functions.dates import calendar_parts, falls_on
 from playmart.functions.events import is_play
 from playmart.matching.exact import FROM_PLAY, MATCH_KEY, join_catalog, plays_without_match
 from playmart.operators.joins import join_lookup, without_keys_of
-from playmart.operators.merging import days_in, union_all
+from playmart.operators.merging import days_in, narrowed_to, union_all
 from playmart.plans.merges import merge_songplays
 from playmart.schemas import (
     BIGINT,
@@ -63,7 +63,9 @@ def backfill_deliveries(
 
     Deliveries are not loaded one by one. A row belongs to the first delivery that has it, which
     one aggregate settles for many dates at once. Dates are recorded as finished after their rows
-    are committed, so a restart goes on from the first unfinished one.
+    are committed, so a restart goes on from the first unfinished one. Later dates that are stored
+    already are loaded again, since earlier ones may now claim their rows; so the order in which
+    ranges are loaded does not matter.
 
     Args:
         events: Staged events with their ``log_date``.
@@ -74,10 +76,16 @@ def backfill_deliveries(
         One row per delivery in the range, with its events and what it added to each table.
     """
     ledger = warehouse[FINISHED_DELIVERIES].create()
-    delivered = {day for day in days_in(events, "log_date") if day and first <= day <= last}
-    if reload:
-        ledger.replace(ledger.read().where(~falls_on("log_date", delivered)))
-    pending = sorted(delivered - days_in(ledger.read(), "log_date"))
+    available, finished = days_in(events, "log_date") - {None}, days_in(ledger.read(), "log_date")
+    delivered = {day for day in available if first <= day <= last}
+    daily = [warehouse[spec].create() for spec in (DAILY_SONGPLAYS, DAILY_USERS, DAILY_TIME)]
+    begun = {day for table in daily for day in table.days()} - finished
+    due = (delivered if reload else delivered - finished) | begun
+    pending = sorted(due | {day for day in finished if day > min(due, default=date.max)})
+    if missing := sorted(set(pending) - available):
+        raise ValueError(f"these deliveries must be loaded again but have no events: {missing}")
+    if finished & set(pending):
+        ledger.replace(ledger.read().where(~falls_on("log_date", pending)))
     for start in range(0, len(pending), dates_per_commit):
         dates = pending[start : start + dates_per_commit]
         ledger.append(_load_dates(warehouse, events, catalog, dates))
@@ -92,12 +100,12 @@ def _load_dates(
 
     def load(spec: TableSpec, new_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
         table = warehouse[spec].create()
-        held = table.read(set(table.days()) - set(dates))
+        held = table.read([day for day in table.days() if day < dates[0]])
         return table.replace_days(dates, new_rows(held)).rows()
 
     counted = [events] + side_by_side(
         warehouse.spark,
-        lambda: load(DAILY_SONGPLAYS, lambda held: _first_delivered(matches, held)),
+        lambda: load(DAILY_SONGPLAYS, lambda held: _first_delivered(matches, held, events)),
         lambda: load(DAILY_USERS, lambda held: _new_users(events, held)),
         lambda: load(DAILY_TIME, lambda held: _new_times(events, held)),
     )
@@ -108,7 +116,7 @@ def _load_dates(
 
 
 def _new_times(events: DataFrame, held: DataFrame) -> DataFrame:
-    times = _first_delivered(events.selectExpr("ts AS start_time", "log_date"), held)
+    times = _first_delivered(events.selectExpr("ts AS start_time", "log_date"), held, events)
     return times.withColumns(calendar_parts("start_time"))
 
 
@@ -122,9 +130,10 @@ def _new_users(events: DataFrame, held: DataFrame) -> DataFrame:
     return without_keys_of(first_seen, held, ["user_id"], skew_of=plays)
 
 
-def _first_delivered(rows: DataFrame, held: DataFrame) -> DataFrame:
+def _first_delivered(rows: DataFrame, held: DataFrame, events: DataFrame) -> DataFrame:
     """Each distinct row that is not held already, with its earliest ``log_date``."""
     values = [name for name in rows.columns if name != "log_date"]
+    held = narrowed_to(held, events.selectExpr("ts AS start_time"), ["start_time"])
     return (
         union_all([rows, held.select(*values, F.lit(True).alias("held"))])
         .groupBy(values)

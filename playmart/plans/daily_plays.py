@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from playmart.functions.dates import day_of, falls_on
 from playmart.functions.events import event_identity, is_play
 from playmart.operators.filters import with_values
 from playmart.operators.merging import days_in
+from playmart.plans.cycles import all_plays
 from playmart.schemas import BIGINT, DATE, STRING, TableSpec, schema_of
 from playmart.storage.warehouse import Warehouse
 
@@ -45,10 +48,24 @@ def apply_delivery(warehouse: Warehouse, events: DataFrame, log_date: date | Non
     Distinct counts cannot be added to, so each day that the delivery has a play on is counted
     afresh. Other days' files are not touched. Returns the summary with ``plays_before``.
     """
+    return _recount(warehouse, events, log_date, lambda days: events.where(falls_on("ts", days)))
+
+
+def apply_own_delivery(warehouse: Warehouse, log_date: date) -> DataFrame:
+    """The same from a warehouse's plays, staged or cleared. Only touched days are read whole."""
+    return _recount(warehouse, all_plays(warehouse), log_date, partial(all_plays, warehouse))
+
+
+def _recount(
+    warehouse: Warehouse,
+    events: DataFrame,
+    log_date: date | None,
+    events_on: Callable[[set[date]], DataFrame],
+) -> DataFrame:
     table = warehouse[DAILY_PLAYS].create()
     before = table.read().select(_group(), F.col("plays").alias("plays_before"))
     touched = days_in(_dated_plays(events).where(falls_on("log_date", [log_date])), "ts")
-    table.replace_days(touched, summarize_plays(events.where(falls_on("ts", touched))))
+    table.replace_days(touched, summarize_plays(events_on(touched)))
     compared = table.read().select("*", _group()).join(before, "group", "left")
     return compared.drop("group").fillna({"plays_before": 0})
 

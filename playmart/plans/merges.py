@@ -4,18 +4,26 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.concurrency import side_by_side
 from playmart.functions.events import is_play
-from playmart.matching.exact import join_catalog
+from playmart.matching.exact import MATCH_KEY, join_catalog, keyed_catalog, keyed_plays
 from playmart.operators.filters import with_values
-from playmart.operators.merging import days_in, distinct_new_rows, union_all, upsert, with_action
+from playmart.operators.joins import join_lookup
+from playmart.operators.merging import (
+    days_in,
+    distinct_new_rows,
+    narrowed_to,
+    union_all,
+    upsert,
+    with_action,
+)
 from playmart.operators.ranking import greatest_first, nulls_last
 from playmart.plans.marts import best_attested_artists
 from playmart.plans.star import artist_rows, time_rows
-from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
+from playmart.schemas import ARTISTS, SESSION, SONGPLAYS, SONGS, TIME, USERS
 from playmart.storage.table import Table
 from playmart.storage.warehouse import Warehouse
 
@@ -23,11 +31,10 @@ from playmart.storage.warehouse import Warehouse
 PLAY_RECENCY = ("ts", "item_session", "level", "first_name", "last_name", "gender")
 
 
-def merge_star(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> None:
-    """Merge into all five tables: no repeated play or time, one row per user, song and artist."""
+def merge_dimensions(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> None:
+    """Leave one current row per user, song and artist."""
     side_by_side(
         warehouse.spark,
-        lambda: merge_plays(warehouse, events, catalog),
         lambda: merge_users(warehouse[USERS], events),
         lambda: merge_songs(warehouse[SONGS], catalog),
         lambda: merge_artists(warehouse[ARTISTS], catalog),
@@ -52,11 +59,19 @@ def merge_songplays(
     Only the stored days on which the events fall are read, so the cost follows the size of the
     delivery and not that of the history. ``options`` are those of ``Table.append``.
     """
-    stored = songplays.read(days_in(events, "ts"))
+    plays = events.where(is_play()).withColumnRenamed("ts", "start_time")
+    stored = songplays.read(days_in(plays, "start_time"))
+    stored = narrowed_to(stored, plays, ["start_time", *SESSION])
     new_rows = distinct_new_rows(join_catalog(events, catalog), stored)
     return songplays.append(new_rows, **options).rows()
 
 
+def plays_of(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The plays that some record of a catalog matches."""
+    names = keyed_catalog(catalog).select(*MATCH_KEY).distinct()
+    return join_lookup(keyed_plays(events), names, MATCH_KEY, "left_semi")
+
+
 def merge_times(time: Table, events: DataFrame) -> DataFrame:
     """Append the events' times that the time table lacks and return them."""
     stored = time.read(days_in(events, "ts")).selectExpr("start_time AS ts")
@@ -80,13 +95,16 @@ def merge_songs(songs: Table, catalog: DataFrame) -> DataFrame:
     Returns the new table with the ``action`` that was taken for each song.
     """
     stored, delivered = songs.read(), catalog.select(SONGS.columns)
-    preference = [*greatest_first("year"), *nulls_last("title", "artist_id", "duration")]
-    merged = upsert(stored, with_values(delivered, *SONGS.required), ["song_id"], preference)
+    merged = upsert(stored, with_values(delivered, *SONGS.required), ["song_id"], song_preference())
     # Incomplete records take no part in the choice; the table sends them to its quarantine.
     incomplete = delivered.where("song_id IS NULL OR artist_id IS NULL")
     return songs.replace(union_all([with_action(merged, stored, "song_id"), incomplete])).rows()
 
 
+def song_preference() -> list[Column]:
+    return [*greatest_first("year"), *nulls_last("title", "artist_id", "duration")]
+
+
 def merge_artists(artists: Table, catalog: DataFrame) -> DataFrame:
     """Leave one row per artist, preferring the delivered version that the most songs carry.
 

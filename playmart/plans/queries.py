@@ -7,13 +7,13 @@ leaves the folder unchanged. A job that derives a new table publishes it to the
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.dates import falls_on
-from playmart.plans import backfills, daily_plays, layouts, marts, merges
+from playmart.functions.dates import day_of, falls_on
+from playmart.operators.joins import join_lookup
+from playmart.operators.merging import union_all
+from playmart.plans import backfills, cycles, daily_plays, layouts, marts, merges, migration
 from playmart.plans.folder_loads import load_clean_folders
 from playmart.plans.load_reports import growth_report
 from playmart.plans.loading import Load
@@ -30,18 +30,15 @@ from playmart.schemas import (
     USERS,
     TableSpec,
 )
-from playmart.sources.records import CATALOG_FORMAT
+from playmart.sources.records import CATALOG_FORMAT, event_format
 from playmart.sources.snapshot import Snapshot, read_table, read_tables
 from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def reset_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Drop and recreate the seven tables, and list the columns of the empty result."""
     warehouse = Snapshot(spark, folder).sandbox(*ALL_TABLES)
-    log.info("rows that the reset discards: %s", dict(warehouse.sizes().collect()))
     warehouse.reset()
     return warehouse.describe()
 
@@ -95,6 +92,65 @@ def merge_new_songplays(spark: SparkSession, folder: str) -> DataFrame:
     return merges.merge_plays(warehouse, *read_tables(spark, folder, *STAGING))
 
 
+def merge_and_clear_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the staged and then the archived delivery, emptying staging after each."""
+    snapshot = Snapshot(spark, folder)
+    first_run = snapshot.sandbox(*ALL_TABLES)
+    first = cycles.merge_staging(first_run, upsert=False)
+    cycles.clear_staging(first_run)
+    second = cycles.merge_delivery(
+        Warehouse(spark, first_run.location.uri),
+        event_format(snapshot.event_paths).parse(snapshot.event_records),
+        CATALOG_FORMAT.parse(snapshot.catalog_records),
+    )
+    runs = enumerate([first, second], start=1)
+    return union_all(added.withColumn("delivery", F.lit(number)) for number, added in runs)
+
+
+def maintain_staged_log(spark: SparkSession, folder: str, keep_days: int = 28) -> DataFrame:
+    """Append the newest delivery to the staged log, expire old days, and account for each day."""
+    events, table = Snapshot(spark, folder).delivered_events, Warehouse(spark)[STAGING_EVENTS]
+    newest = events.agg(F.max("log_date")).first()[0]
+    is_new = F.coalesce(F.col("log_date") == newest, F.lit(False))
+
+    def by_day(**frames: DataFrame) -> DataFrame:
+        marked = union_all(rows.select("ts", F.lit(1).alias(n)) for n, rows in frames.items())
+        days = marked.groupBy(day_of("ts").alias("event_date"))
+        return days.agg(*[F.count(name).alias(name) for name in frames])
+
+    before = table.replace(events.where(~is_new)).rows()
+    offered = materialize(by_day(before=before, added=table.append(events.where(is_new)).rows()))
+    if newest:
+        cycles.expire(table, newest, keep_days)
+    kept = table.read().select(day_of("ts").alias("event_date"), "ts", F.lit(1).alias("kept"))
+    return (
+        union_all([offered, kept])
+        .groupBy("event_date")
+        .agg(
+            F.sum("before").alias("rows_before"),
+            F.sum("added").alias("rows_added"),
+            F.expr("sum(before + added) - count(kept) AS rows_expired"),
+            F.count("kept").alias("rows_after"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+    )
+
+
+def migrate_to_enforced_keys(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
+    """Copy the star so that all keys are unique and all references hold, and show the new fact."""
+    warehouse = Warehouse(spark, target)
+    migration.migrate_star(Snapshot(spark, folder).read, warehouse)
+    shown = fact = warehouse.read(SONGPLAYS)
+    attributes = {"user_level": "level", "title": "title", "artist_name": "name", "weekday": "weekday"}
+    for spec, (name, column) in zip(migration.KEYED_DIMENSIONS, attributes.items()):
+        lookup = warehouse.read(spec).select(spec.key, F.col(column).alias(name))
+        shown = join_lookup(shown, lookup, [spec.key], skew_of=fact)
+    return shown.select(*SONGPLAYS.columns, *attributes)
+
+
 def upsert_users(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the user dimension to one current row per user."""
     snapshot = Snapshot(spark, folder)

@@ -79,6 +79,9 @@ STAGING_EVENTS = TableSpec(
         user_id=BIGINT,
     ),
     takes_records=True,
+    sort_key="ts",
+    day_of="ts",
+    folder_per_day=True,
 )
 
 STAGING_SONGS = TableSpec(
@@ -116,6 +119,7 @@ SONGPLAYS = TableSpec(
     identity="songplay_id",
     sort_key="start_time",
     day_of="start_time",
+    folder_per_day=True,
 )
 
 USERS = TableSpec(
@@ -150,6 +154,7 @@ TIME = TableSpec(
     required=("start_time",),
     sort_key="start_time",
     day_of="start_time",
+    folder_per_day=True,
 )
 
 STAGING = (STAGING_EVENTS, STAGING_SONGS)

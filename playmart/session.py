@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # The JVM never compiles longer methods, which the code for wide rows can otherwise produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Listing a few months of day folders takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 

@@ -39,9 +39,12 @@ class Batch:
     parts: dict[str, dict[str, str | None]]
 
     def rows(self, verdict: str = ACCEPTED) -> DataFrame:
-        paths = [f"{self.folder.uri}/{part}" for part in self.parts.get(verdict, {})]
         details = {} if verdict == ACCEPTED else dict.fromkeys(_REJECT_DETAILS, STRING)
-        return read_folders(self.folder.spark, schema_of(self.schema, **details), paths)
+        schema = schema_of(self.schema, **details)
+        return read_folders(self.folder.spark, schema, self.paths(verdict))
+
+    def paths(self, verdict: str) -> list[str]:
+        return [f"{self.folder.uri}/{part}" for part in self.parts.get(verdict, {})]
 
     def folders(self, verdict: str) -> dict[str, str | None]:
         """The parts of one verdict, by their paths from the table's folder."""

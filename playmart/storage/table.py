@@ -93,6 +93,7 @@ class Table:
         self._folder = folder
         self._journal = Journal(folder / "_commits")
         self._last_use_of_own: dict[OwnFolder, int] = {}
+        self._own_parts: dict[OwnFolder, list[str]] = {}
 
     def exists(self) -> bool:
         return self._latest().schema is not None
@@ -161,9 +162,16 @@ class Table:
         return self._absolute(self._current().folders)
 
     def unused_folders(self) -> list[str]:
-        """Batches that were dropped, replaced or never committed, and may be deleted."""
-        batches = {name for name in self._folder.names() if name.startswith("batch-")}
-        return self._absolute(sorted(batches - self._latest().batch_names()))
+        """Batches and days that were dropped, replaced or never committed, and may be deleted."""
+        latest = self._latest()
+        used, live = {*latest.folders, *latest.quarantine}, latest.batch_names()
+        unused = {name for name in self._folder.names() if name.startswith("batch-")} - live
+        for pattern in (f"batch-*/{DAY}=*", f"batch-*/*=*/{DAY}=*"):
+            for _, path, _ in (self._folder / pattern).matches():
+                part = path[path.rindex("/batch-") + 1 :]
+                if part not in used and part.partition("/")[0] in live:
+                    unused.add(part)
+        return self._absolute(sorted(unused))
 
     def adopt(self, paths: Sequence[str]) -> None:
         """Add existing Parquet data, creating the table if need be.
@@ -203,6 +211,19 @@ class Table:
 
     def replace_days(self, days: Collection[date | None], rows: DataFrame, **options: Any) -> Batch:
         """Remove what is stored and quarantined for some days and add ``rows``, in one commit."""
+        return self._write(self._without_days(days), rows, **options)
+
+    def drop_days(self, days: Collection[date | None]) -> None:
+        """Drop some days without touching the others. Their files are treated as by ``drop``."""
+        before, after = self._current(), self._without_days(days)
+        self._commit_after(after)
+        dropped = {*before.folders, *before.quarantine} - {*after.folders, *after.quarantine}
+        for folder, parts in self._own_parts.items():
+            for part in parts:
+                if f"{folder.name}/{part}" in dropped:
+                    folder.remove(part)
+
+    def _without_days(self, days: Collection[date | None]) -> _Commit:
         commit, removed = self._current(), _day_names(days)
         if not self.spec.folder_per_day or None in commit.folders.values():
             raise ValueError(f"{self.spec.name} does not keep each day in a folder of its own")
@@ -210,7 +231,7 @@ class Table:
         commit.quarantine = {
             path: day for path, day in commit.quarantine.items() if day not in removed
         }
-        return self._write(commit, rows, **options)
+        return commit
 
     def readmit(self, rows: DataFrame, **options: Any) -> Batch:
         """Empty the quarantine and append ``rows``, its mended content, in one commit."""
@@ -242,6 +263,7 @@ class Table:
         folder = OwnFolder(self._folder, "batch")
         self._last_use_of_own[folder] = commit.number
         batch = write_batch(rows, self.spec, folder, commit.next_id, strict)
+        self._own_parts[folder] = [part for parts in batch.parts.values() for part in parts]
         commit.folders.update(batch.folders(ACCEPTED))
         commit.quarantine.update(batch.folders(REJECTED))
         if self.spec.identity:
@@ -265,6 +287,7 @@ class Table:
             elif commit.number - last_use > retained:
                 folder.remove()
                 del self._last_use_of_own[folder]
+                self._own_parts.pop(folder, None)
 
     def _id_after(self, rows: DataFrame, at_least: int) -> int:
         highest = rows.agg(F.max(self.spec.identity)).first()[0]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from playmart.storage.files import Location
 from playmart.storage.scratch import scratch_folder
 from playmart.storage.table import Table
 
+_BINDING_NAMES = Lock()
+
 
 class Warehouse:
     """The tables under one location. All state is in storage, so no metastore is needed.
@@ -48,6 +51,10 @@ class Warehouse:
         self.drop_tables()
         self.create_tables()
 
+    def unused_folders(self) -> list[str]:
+        """What the seven tables no longer use. A run removes only what it wrote itself."""
+        return [folder for spec in ALL_TABLES for folder in self[spec].unused_folders()]
+
     def publish(self, name: str, rows: DataFrame, **layout: Any) -> DataFrame:
         """Create or replace a derived table and return its stored rows.
 
@@ -71,17 +78,28 @@ class Warehouse:
         return self.describe().where("column_no = 1").select("table_name", "row_count")
 
     def sql(self, question: str) -> DataFrame:
-        """Answer a Spark SQL query that refers to the seven tables by name.
+        """Run Spark SQL text, ``EXPLAIN`` and ``DESCRIBE`` included, that names the seven tables.
 
-        The names exist for this query only, so several warehouses can share a session. The files
-        of a table whose name does not occur in the text are not even listed.
+        The names are views only while the text is analysed, so several warehouses can share a
+        session. The files of a table whose name does not occur in the text are not even listed.
         """
         tables = {s.name: self.read(s) for s in ALL_TABLES if s.name in question.lower()}
-        if not tables:
-            return self.spark.sql(question)
-        names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-        body = question.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
-        return self.spark.sql(f"WITH {names} (\n{body}\n)", **tables)
+        catalog = self.spark.catalog
+        with _BINDING_NAMES:
+            hidden = {
+                name: self.spark.table(name)
+                for name in tables
+                if catalog.tableExists(name) and catalog.getTable(name).isTemporary
+            }
+            try:
+                for name, rows in tables.items():
+                    rows.createOrReplaceTempView(name)
+                return self.spark.sql(question)
+            finally:
+                for name in tables:
+                    catalog.dropTempView(name)
+                for name, rows in hidden.items():
+                    rows.createTempView(name)
 
 
 def _describe(table: Table) -> DataFrame:

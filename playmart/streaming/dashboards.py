@@ -7,11 +7,11 @@ count what is left.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.dates import from_epoch_millis, hour_start
+from playmart.functions.dates import epoch_micros, hour_start
 from playmart.functions.events import event_identity, is_failure, is_play
 from playmart.matching.exact import MATCH_KEY, keyed_plays
 from playmart.operators.filters import with_values
@@ -19,7 +19,7 @@ from playmart.operators.merging import upsert
 from playmart.operators.ranking import top_per_group
 from playmart.schemas import BIGINT, DELIVERED_EVENTS, INT, STRING, TIMESTAMP, TableSpec, schema_of
 from playmart.storage.table import Marks, Table
-from playmart.streaming.events import timely, untimely, watermarked
+from playmart.streaming.events import timely, untimely, wall_clock, watermarked
 from playmart.streaming.runner import StreamRunner
 
 HOURLY_ACTIVITY = TableSpec(
@@ -42,7 +42,13 @@ TRENDING_SONGS = TableSpec(
 
 def start_untimely_events(runner: StreamRunner, events: DataFrame) -> StreamingQuery:
     """Keep the side output of all windowed jobs: the events that came too early or too late."""
-    return runner.append(untimely(events), UNTIMELY_EVENTS)
+
+    def set_aside(table: Table, batch: DataFrame, marks: Marks) -> None:
+        before = table.mark("newest event")
+        newest = timely(batch).agg(F.greatest(F.max(epoch_micros("ts")), F.lit(before))).first()[0]
+        table.append(untimely(batch, before), marks={**marks, "newest event": newest})
+
+    return runner.start(events, UNTIMELY_EVENTS, set_aside)
 
 
 def start_hourly_activity(runner: StreamRunner, events: DataFrame) -> StreamingQuery:
@@ -75,7 +81,7 @@ def start_hourly_activity(runner: StreamRunner, events: DataFrame) -> StreamingQ
             F.count_if("is_failure").alias("failures"),
             F.count("user_id").alias("users"),
         )
-        .withColumn("hour_start", _start_of("hour"))
+        .withColumn("hour_start", wall_clock("hour.start"))
         .drop("hour")
     )
     return runner.start(counts, HOURLY_ACTIVITY, _update_hours, mode="update")
@@ -104,10 +110,6 @@ def start_trending_songs(runner: StreamRunner, events: DataFrame, size: int = 10
         .dropDuplicates()
         .groupBy("day", *MATCH_KEY)
         .agg(F.count("*").alias("listeners"))
-        .select(_start_of("day").alias("window_start"), *MATCH_KEY, "listeners")
+        .select(wall_clock("day.start").alias("window_start"), *MATCH_KEY, "listeners")
     )
     return runner.start(counts, TRENDING_SONGS, update_chart, mode="update")
-
-
-def _start_of(window: str) -> Column:
-    return from_epoch_millis(F.unix_millis(f"{window}.start"))

@@ -8,12 +8,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.dates import epoch_micros
+from playmart.functions.dates import epoch_micros, from_epoch_millis, hour_start
 from playmart.functions.events import ALLOWED_DELAY_DAYS, delay_days
 from playmart.schemas import DELIVERED_EVENTS
 from playmart.sources.raw_files import delivery_date
 from playmart.sources.records import event_format
 
+_OPEN_DAYS = ALLOWED_DELAY_DAYS + 1
+_DAY_MICROS = 86_400 * 10**6
+# Spark's watermark starts in 1970. Event times are moved on by whole days, so that none is earlier.
+_SHIFT_MICROS = 720_000 * _DAY_MICROS
+
 
 def stream_events(
     spark: SparkSession, prefix: str, files_per_batch: int | None = None
@@ -39,16 +44,29 @@ def timely(events: DataFrame) -> DataFrame:
     return events.where(_is_timely())
 
 
-def untimely(events: DataFrame) -> DataFrame:
-    """The events that ``timely`` leaves out, those without a time or a delivery date included."""
-    return events.where(~F.coalesce(_is_timely(), F.lit(False)))
+def untimely(events: DataFrame, newest_micros: int | None = None) -> DataFrame:
+    """The events that ``timely`` leaves out, those without a time or a delivery date included.
+
+    Given the time of the newest timely event of earlier batches, these also include the events
+    whose hour the watermark has passed, because their delivery landed after later ones. Spark
+    applies a watermark one batch late, so a job may still have counted the first of those.
+    """
+    is_counted = F.coalesce(_is_timely(), F.lit(False))
+    if newest_micros is not None:
+        is_counted &= epoch_micros(hour_start("ts")) > newest_micros - _OPEN_DAYS * _DAY_MICROS
+    return events.where(~is_counted)
+
+
+def wall_clock(event_time: Column | str) -> Column:
+    """The ``ts`` that an ``event_time`` stands for, to the millisecond."""
+    return from_epoch_millis(F.unix_millis(event_time) - _SHIFT_MICROS // 1000)
 
 
 def watermarked(rows: DataFrame) -> DataFrame:
     """Prepare rows of timely events for ``dropDuplicates``, with an ``event_time`` from ``ts``.
 
     The watermark only frees state: as long as deliveries land in date order, it stays behind every
-    timely event still to come.
+    timely event still to come. Otherwise ``untimely`` tells which events it has passed.
 
     On a stream, ``dropDuplicates`` combines nothing before its shuffle, so a flood of copies would
     all go to one task. Spark has no operator for that on streams; here Arrow drops the copies
@@ -62,8 +80,8 @@ def watermarked(rows: DataFrame) -> DataFrame:
 
     return (
         rows.mapInArrow(without_copies, rows.schema.toNullable())
-        .withColumn("event_time", F.timestamp_micros(epoch_micros("ts")))
-        .withWatermark("event_time", f"{ALLOWED_DELAY_DAYS + 1} days")
+        .withColumn("event_time", F.timestamp_micros(epoch_micros("ts") + _SHIFT_MICROS))
+        .withWatermark("event_time", f"{_OPEN_DAYS} days")
     )
 
 

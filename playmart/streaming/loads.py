@@ -15,13 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 from playmart.functions.events import is_play
 from playmart.matching.exact import FROM_PLAY, MATCH_KEY
 from playmart.operators.filters import with_values
-from playmart.operators.merging import union_all
+from playmart.operators.merging import days_in, narrowed_to, union_all
+from playmart.plans.cycles import whole_catalog
 from playmart.plans.merges import merge_songplays
 from playmart.schemas import (
     BIGINT,
     SONGPLAYS,
     STAGING_EVENTS,
-    STAGING_SONGS,
     TIMESTAMP,
     USERS,
     TableSpec,
@@ -36,6 +36,8 @@ CURRENT_USERS = TableSpec(
     "current_users",
     schema_of(USERS.schema, first_played=TIMESTAMP, last_played=TIMESTAMP, last_item=BIGINT),
     key="user_id",
+    day_of="last_played",
+    folder_per_day=True,
 )
 
 
@@ -64,11 +66,11 @@ def file_report(staged: DataFrame, quarantined: DataFrame) -> DataFrame:
 def start_songplays(runner: StreamRunner, events: DataFrame) -> StreamingQuery:
     """Feed the fact table with matched plays, dropping repeats however late they come.
 
-    Each batch is matched against the warehouse's staged catalog as it then is.
+    Each batch is matched against the warehouse's whole catalog as it then is.
     """
 
     def merge(table: Table, plays: DataFrame, marks: Marks) -> None:
-        merge_songplays(table, plays, runner.warehouse[STAGING_SONGS].read(), marks=marks)
+        merge_songplays(table, plays, whole_catalog(runner.warehouse), marks=marks)
 
     plays = events.where(is_play()).select("page", *MATCH_KEY, *FROM_PLAY)
     return runner.start(plays, SONGPLAYS, merge)
@@ -79,15 +81,18 @@ def start_current_users(runner: StreamRunner, events: DataFrame) -> StreamingQue
     plays = with_values(events.where(is_play()), "user_id").selectExpr(
         *USERS.columns, "ts AS first_played", "ts AS last_played", "item_session AS last_item"
     )
-    return runner.start(plays, CURRENT_USERS, _merge_users, cache=False)
+    return runner.start(plays, CURRENT_USERS, _merge_users)
 
 
 def _merge_users(table: Table, plays: DataFrame, marks: Marks) -> None:
+    """Rewrite only the days on which a user of the batch played last, before it or in it."""
+    known = narrowed_to(table.read().select("user_id", "last_played"), plays, ["user_id"])
+    days = days_in(union_all([known, plays]), "last_played")
     recency = F.struct("last_played", "last_item", "level", "first_name", "last_name", "gender")
     merged = (
-        table.read()
+        table.read(days)
         .unionByName(plays)
         .groupBy("user_id")
         .agg(F.max(recency).alias("latest"), F.min("first_played").alias("first_played"))
     )
-    table.replace(merged.select("user_id", "first_played", "latest.*"), marks=marks)
+    table.replace_days(days, merged.select("user_id", "first_played", "latest.*"), marks=marks)

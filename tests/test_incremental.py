@@ -121,6 +121,14 @@ def test_reloading_a_date_replaces_its_rows(warehouse):
     assert warehouse[backfills.DAILY_SONGPLAYS].days() == [on("2024-01-01"), on("2024-01-03")]
 
 
+def test_ranges_may_be_backfilled_in_any_order(warehouse):
+    backfill(warehouse, DELIVERIES, "2024-01-02")
+    backfill(warehouse, DELIVERIES, "2024-01-01", "2024-01-01")
+    assert_same_rows(warehouse.read(backfills.FINISHED_DELIVERIES), BACKFILLED)
+    users = warehouse.read(backfills.DAILY_USERS).select("user_id", "level")
+    assert_same_rows(users, [(1, "free"), (2, "free"), (2, "paid")])
+
+
 def test_plays_wait_until_their_song_is_delivered(spark, warehouse):
     plays = [event("2024-01-01", song=title) for title in ("Echo", "Dawn", "Fern ")]
     warehouse[SONGPLAYS].create()

@@ -68,6 +68,8 @@ def test_only_a_small_input_is_shuffled_for_parsing(spark):
 
 def test_one_user_playing_one_hit_does_not_fill_one_task(warehouse, no_broadcast, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    # All plays are on one day, whose folder is written by several tasks only beyond this size.
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     warehouse.create_tables()
     plays = warehouse.spark.range(60_000).selectExpr(
         "'NextSong' AS page",

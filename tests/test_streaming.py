@@ -74,6 +74,25 @@ def test_a_late_event_does_not_overwrite_a_users_newer_values(warehouse, deliver
     )
 
 
+def test_users_who_did_not_play_keep_their_files(warehouse, deliver):
+    deliver(loads.start_current_users, event("2024-01-01"), event("2024-01-02", user_id=2))
+    users = warehouse[loads.CURRENT_USERS]
+    untouched = set(users.read([on("2024-01-02")]).inputFiles())
+    deliver(loads.start_current_users, event("2024-01-03"))
+    assert untouched < set(users.read().inputFiles()) and users.read().count() == 2
+
+
+def test_every_event_is_counted_or_set_aside_whatever_the_order(warehouse, deliver):
+    for time in ("1969-07-20 20:17", "2024-03-20 10:00", "2024-03-19 10:00", "2024-03-01 10:00"):
+        deliver(dashboards.start_hourly_activity, event(time))
+        deliver(dashboards.start_untimely_events)
+    hours = warehouse[dashboards.HOURLY_ACTIVITY].read().select("hour_start")
+    counted = ["1969-07-20 20:00", "2024-03-19 10:00", "2024-03-20 10:00"]
+    assert_same_rows(hours, zip(map(at, counted)))
+    set_aside = warehouse[dashboards.UNTIMELY_EVENTS].read().select("ts")
+    assert_same_rows(set_aside, [(at("2024-03-01 10:00"),)])
+
+
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
     rows = spark.range(0, 60_000, numPartitions=2).selectExpr(
         "nullif(id % 3, 0) AS user_id", "timestamp_ntz'2024-03-10 02:30' AS ts"

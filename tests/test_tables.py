@@ -183,6 +183,9 @@ def test_sql_sees_the_seven_tables_and_leaves_no_views(spark, warehouse):
     assert warehouse.sql(f"SELECT {counts} -- all rows").first()[0] == 3
     question = "WITH u AS (SELECT * FROM users) SELECT user_id, '{x}' FROM u ORDER BY 1 DESC;"
     assert warehouse.sql(question).collect() == [(3, "{x}"), (2, "{x}"), (1, "{x}")]
+    assert warehouse.sql("SELECT count(*) FROM users; -- all of them").first()[0] == 3
+    assert [row[0] for row in warehouse.sql("DESCRIBE users").collect()] == USERS.columns
+    assert "FileScan" in warehouse.sql("EXPLAIN SELECT * FROM users").first()[0]
     assert not spark.catalog.tableExists("users")
 
 
