@@ -29,8 +29,8 @@ def drop_boilerplate(
 
     A page is a distinct text of a host: copies of a page, and repeated rows, count once and are all
     cleaned alike, so that a much-copied article is not taken for boilerplate. Every row is kept,
-    even if no line is left, and ids play no part. Null and empty texts stay as they are and count as
-    one page. Rows with a null host form a host of their own.
+    even if no line is left, and ids play no part. Null and empty texts stay as they are and count
+    as one page. Rows with a null host form a host of their own.
 
     Args:
         host: A column or expression, such as ``F.try_parse_url("url", F.lit("HOST"))``.
@@ -46,8 +46,9 @@ def drop_boilerplate(
     text, kept = F.col("row.text"), F.col("kept")
     n_lines = F.when(text != "", F.size(_lines(text))).otherwise(0).cast("bigint")
     is_affected = F.isnotnull("boilerplate") & (text != "")
+    remaining = _without(_lines(text), F.col("boilerplate"))
     return unboxed(
-        marked.withColumn("kept", F.when(is_affected, _without(_lines(text), F.col("boilerplate")))),
+        marked.withColumn("kept", F.when(is_affected, remaining)),
         text=F.coalesce(F.array_join(kept, "\n"), text),
         n_lines=n_lines,
         n_dropped_lines=F.coalesce(n_lines - F.array_size(kept), F.lit(0)),

@@ -52,9 +52,8 @@ class _State(IntEnum):
 
 
 # Unicode's White_Space property, but for the plain space.
-_OTHER_SPACES = (
-    "\t\n\v\f\r\x85\xa0            "
-    "    　"
+_OTHER_SPACES = "\t\n\v\f\r\x85\xa0" + "".join(
+    map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 _BLANKS = {_Class.SPACE: _State.SPACE, _Class.OTHER_SPACE: _State.OTHER_SPACE}
 _CONTRACTION_STEPS = {

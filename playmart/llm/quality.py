@@ -152,7 +152,8 @@ def _broken(rules: QualityRules) -> dict[str, Column]:
 
 
 def _failed_rules(rules: QualityRules) -> Column:
-    return F.array_compact(F.array(*[F.when(fails, name) for name, fails in _broken(rules).items()]))
+    names = [F.when(fails, name) for name, fails in _broken(rules).items()]
+    return F.array_compact(F.array(*names))
 
 
 def _measured(

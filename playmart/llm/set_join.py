@@ -42,7 +42,8 @@ def word_windows(words: Column, width: Column | int) -> Column:
 
     def windows(bound: Column) -> Column:
         count = F.greatest(F.size(bound) - width + 1, F.least(F.size(bound), F.lit(1)))
-        return F.transform(indexes(count), lambda i: F.array_join(F.slice(bound, i + 1, width), " "))
+        starts = indexes(count)
+        return F.transform(starts, lambda at: F.array_join(F.slice(bound, at + 1, width), " "))
 
     return bind(words, windows)
 

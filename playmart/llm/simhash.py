@@ -119,7 +119,7 @@ def _fingerprint_chunk(rule: SimHash, texts: pa.Array) -> pa.Array:
 
 
 def _groups(prints: DataFrame, rule: SimHash) -> DataFrame:
-    """Each distinct ``fingerprint`` with its group's ``root`` fingerprint, ``keeper`` and ``rows``."""
+    """Each distinct ``fingerprint`` with its group's ``root``, ``keeper`` and ``rows``."""
     candidate = F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key")
     distinct = materialize(
         prints.groupBy("fingerprint").agg(

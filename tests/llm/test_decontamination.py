@@ -42,7 +42,8 @@ def test_the_filters_lose_no_partly_contained_window(spark, share, screen_log2_b
         return len(window) == len(probe) and common >= share * wanted.total()
 
     docs, benchmark = (list(map(" ".join, side)) for side in (texts, items))
-    for row in benchmark_overlap(documents(spark, docs), benchmark_of(spark, benchmark), rule).collect():
+    overlap = benchmark_overlap(documents(spark, docs), benchmark_of(spark, benchmark), rule)
+    for row in overlap.collect():
         matches = [
             (str(item_id), range(at, at + len(probe)))
             for item_id, item in enumerate(items)

@@ -7,7 +7,11 @@ from tests.comparison import assert_same_rows
 from tests.llm.brute_force import alphanumeric_words
 from tests.llm.corpora import documents, texts_in
 
-BASE = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+BASE = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
 
 
 def test_base_notices_equal_a_plain_search(spark, corpus):
@@ -57,14 +61,14 @@ def test_deep_brackets_need_no_recursion():
 
 
 def test_tags_and_notices_give_a_documents_terms(spark):
-    tag = "é // SPDX-License-Identifier:"
+    tag, notice = "é // SPDX-License-Identifier:", "GNU General Public License"
     cases = {
         "nothing here under the mit": ([], None),
         "license follows in another document": ([], None),
         "All rights reserved.": (["all-rights-reserved"], "reserved"),
         "All rights reserved. CC BY 4.0": (["all-rights-reserved", "cc-by"], "permissive"),
         "under the MIT license; GNU General\n * Public License": (["gpl", "mit"], "copyleft"),
-        f"{tag} ISC OR GPL-2.0\nGNU General Public License": (["gpl", "gpl-2", "isc"], "permissive"),
+        f"{tag} ISC OR GPL-2.0\n{notice}": (["gpl", "gpl-2", "isc"], "permissive"),
         f"{tag} MIT\n{tag} GPL-2.0 WITH Linux-syscall-note": (["gpl-2", "mit"], "weak_copyleft"),
         f"{tag} (MIT": (["malformed-tag"], "unknown"),
         "Each file has an SPDX license identifier at its top.": ([], None),

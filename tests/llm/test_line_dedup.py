@@ -30,6 +30,11 @@ def test_a_line_goes_only_where_it_exceeds_the_ratio_of_its_own_host(spark):
     assert cleaned(docs, host=host, max_ratio=0.5, min_pages=2) == expected
 
 
+def test_huge_pages_that_are_nearly_all_boilerplate_are_cleaned(spark):
+    frame = "\n".join(f"line {n}" for n in range(30_000))
+    assert cleaned(documents(spark, [f"{frame}\n{own}" for own in "abc"])) == list("abc")
+
+
 def test_a_much_copied_article_is_not_boilerplate(spark):
     texts = ["article\nfooter"] * 50 + [f"page {n}\nfooter" for n in range(3)]
     assert cleaned(documents(spark, texts)) == ["article"] * 50 + ["page 0", "page 1", "page 2"]

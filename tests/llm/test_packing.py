@@ -71,4 +71,5 @@ def test_a_pool_that_repeated_rows_overfill_is_packed_in_portions(spark, tokeniz
 
 def test_positions_beyond_16_bits_widen_the_matrices(spark, tokenizer):
     texts = [prose(1, 20_000)]
-    assert_lossless(pack(documents(spark, texts), tokenizer, length=70_000), enumerate(texts), 70_000)
+    packed = pack(documents(spark, texts), tokenizer, length=70_000)
+    assert_lossless(packed, enumerate(texts), 70_000)

@@ -53,7 +53,8 @@ def test_transfers_cost_no_more_than_any_assignment_of_the_bytes(sizes, capaciti
 def test_thousands_of_shards_move_only_their_surplus():
     sizes = {shard: 10**12 + shard * 10**8 for shard in range(5000)}
     capacity = sum(sizes.values()) // 5500 + 1
-    moved = sum(t.size for t in cheapest_transfers(sizes, [capacity] * 5500) if t.source != t.target)
+    plan = cheapest_transfers(sizes, [capacity] * 5500)
+    moved = sum(t.size for t in plan if t.source != t.target)
     assert moved == sum(max(size - capacity, 0) for size in sizes.values())
 
 

@@ -18,7 +18,8 @@ def without(text: str, spans: list[tuple[int, int]]) -> bytes:
 
 
 def assert_cut_exactly(cleaned, texts, length):
-    expected = [(spans, without(t, spans)) for t, spans in zip(texts, repeated_spans(texts, length))]
+    cuts = zip(texts, repeated_spans(texts, length))
+    expected = [(spans, without(text, spans)) for text, spans in cuts]
     rows = cleaned.orderBy("doc_id").collect()
     assert [(row.removed_spans, row.kept_bytes) for row in rows] == expected
 
