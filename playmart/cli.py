@@ -232,7 +232,7 @@ def _streams(args: Namespace) -> list[Callable]:
 
 def _report_leftovers(warehouse: Warehouse) -> None:
     if folders := warehouse.unused_folders():
-        log.warning("%d folders of earlier runs still hold dropped rows; see 'unused'", len(folders))
+        log.warning("%d folders of earlier runs hold dropped rows; see 'unused'", len(folders))
 
 
 def _load(warehouse: Warehouse, args: Namespace) -> Load:

@@ -89,7 +89,8 @@ def _search(placed: DataFrame, size: int) -> DataFrame:
         own = np.repeat(np.arange(len(cell)), kept)
         best = np.argpartition(distance, kept, axis=1)[:, :kept].ravel()
         found = [cell["id"].take(own), cell["id"].take(best), (1 - distance[own, best]).round(6)]
-        return pa.table([*found, cell["depth"].take(own)], ["id", "neighbour", "similarity", "depth"])
+        pairs = pa.table(found, ["id", "neighbour", "similarity"])
+        return pairs.append_column("depth", cell["depth"].take(own))
 
     cells = spread(placed.select("cell", "id", "vector", "depth"), "cell").groupBy("cell")
     return cells.applyInArrow(search, "id string, neighbour string, similarity double, depth int")

@@ -144,11 +144,11 @@ def migrate_to_enforced_keys(
     warehouse = Warehouse(spark, target)
     migration.migrate_star(Snapshot(spark, folder).read, warehouse)
     shown = fact = warehouse.read(SONGPLAYS)
-    attributes = {"user_level": "level", "title": "title", "artist_name": "name", "weekday": "weekday"}
-    for spec, (name, column) in zip(migration.KEYED_DIMENSIONS, attributes.items()):
+    added = {"user_level": "level", "title": "title", "artist_name": "name", "weekday": "weekday"}
+    for spec, (name, column) in zip(migration.KEYED_DIMENSIONS, added.items()):
         lookup = warehouse.read(spec).select(spec.key, F.col(column).alias(name))
         shown = join_lookup(shown, lookup, [spec.key], skew_of=fact)
-    return shown.select(*SONGPLAYS.columns, *attributes)
+    return shown.select(*SONGPLAYS.columns, *added)
 
 
 def upsert_users(spark: SparkSession, folder: str) -> DataFrame:

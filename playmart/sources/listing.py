@@ -122,7 +122,8 @@ def _lines(batches: Batches) -> Batches:
     for path, stream in (file for batch in batches for file in _open_files(batch, stores)):
         rest, count = stream.read(3).removeprefix(b"\xef\xbb\xbf"), 0
         while (block := stream.read(_BLOCK_BYTES)) or rest:
-            *lines, rest = (rest + block if block else rest.removesuffix(b"\n") + b"\n").split(b"\n")
+            text = rest + block if block else rest.removesuffix(b"\n") + b"\n"
+            *lines, rest = text.split(b"\n")
             if lines:
                 numbers = range(count + 1, count + len(lines) + 1)
                 paths, count = [path] * len(lines), count + len(lines)
