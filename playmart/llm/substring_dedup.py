@@ -35,8 +35,7 @@ from playmart.llm.tasks import Batches, bytes_of, map_batches, values_of
 from playmart.operators.joins import join_lookup
 from playmart.storage.scratch import materialize, own_scratch
 
-# About 12 MB of text for repeats of 400 bytes.
-GROUP_SIZE = 2**14
+GROUP_SIZE = 1024
 _STRETCHES_PER_BATCH = 4096
 
 
