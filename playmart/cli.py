@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from playmart.operators.merging import union_all
-from playmart.plans import backfills, cycles, daily_plays, merges
+from playmart.plans import backfills, cycles, daily_plays, layouts, merges
 from playmart.plans.catalog_ledger import load_new_files
 from playmart.plans.folder_loads import load_clean_folders
 from playmart.plans.load_reports import growth_report, staging_report
@@ -171,6 +171,12 @@ def compact(warehouse: Warehouse, args: Namespace) -> None:
     unused(warehouse, args)
 
 
+def distribute(warehouse: Warehouse, args: Namespace) -> None:
+    """Bucket the fact and the songs on the song, so that their joins need no shuffle."""
+    layouts.distribute_star(warehouse, args.buckets)
+    _report_leftovers(warehouse)
+
+
 def rejects(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """List the records of a raw delivery that cannot be loaded, without loading any."""
     lines = raw_files.read_numbered_lines(warehouse.spark, args.log)
@@ -302,6 +308,7 @@ def build_parser() -> ArgumentParser:
     expiring.add_argument("--today", type=date.fromisoformat, default=date.today())
     for command in (repair, fill_times, hold_unmatched, recover, compact, unused):
         add(command)
+    add(distribute).add_argument("--buckets", type=int, help="by default, the shuffle partitions")
     add(refresh_summary).add_argument("log_date", type=date.fromisoformat)
 
     backfilling = add(backfill)

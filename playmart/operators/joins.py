@@ -29,8 +29,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     Parts are a quarter of an even share, so that two of them landing together does no harm. A key
     is hot from half a share, so there are fewer hot keys than twice the shuffle partitions.
     """
-    if is_small(rows):
-        return {}
+    return {} if is_small(rows) else frequent_keys(rows, keys)
+
+
+def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Like ``hot_keys`` at any size, for batches that are small alone but add up in storage."""
     counts = (
         rows.sample(_SAMPLE_FRACTION, seed=0)
         .select(F.xxhash64(*keys).alias("key_hash"))

@@ -31,11 +31,10 @@ from playmart.storage.warehouse import Warehouse
 
 
 def _by_delivery(spec: TableSpec) -> TableSpec:
-    schema = schema_of(spec.schema, log_date=DATE)
-    return replace(spec, schema=schema, day_of="log_date", folder_per_day=True)
+    return replace(spec, by_delivery=True, folder_per_day=True)
 
 
-# The backfilled tables, in which every row has the date of the delivery that brought it.
+# The warehouse's own tables, seen with the date of the delivery that brought each backfilled row.
 DAILY_SONGPLAYS, DAILY_USERS, DAILY_TIME = map(_by_delivery, (SONGPLAYS, USERS, TIME))
 
 _COUNTS = ("events", "songplays_added", "users_added", "times_added")
@@ -67,6 +66,10 @@ def backfill_deliveries(
     already are loaded again, since earlier ones may now claim their rows; so the order in which
     ranges are loaded does not matter.
 
+    Ordinary loads and merges can follow. Their rows have no delivery date, and a later backfill
+    neither repeats nor replaces them. ``Table.compact`` turns the backfilled rows into such rows,
+    in folders by the day of their events.
+
     Args:
         events: Staged events with their ``log_date``.
         first, last: The range of delivery dates, both included.
@@ -78,7 +81,8 @@ def backfill_deliveries(
     ledger = warehouse[FINISHED_DELIVERIES].create()
     available, finished = days_in(events, "log_date") - {None}, days_in(ledger.read(), "log_date")
     delivered = {day for day in available if first <= day <= last}
-    daily = [warehouse[spec].create() for spec in (DAILY_SONGPLAYS, DAILY_USERS, DAILY_TIME)]
+    warehouse.create_tables()
+    daily = [warehouse[spec] for spec in (DAILY_SONGPLAYS, DAILY_USERS, DAILY_TIME)]
     begun = {day for table in daily for day in table.days()} - finished
     due = (delivered if reload else delivered - finished) | begun
     pending = sorted(due | {day for day in finished if day > min(due, default=date.max)})
@@ -99,8 +103,8 @@ def _load_dates(
     matches = join_catalog(events, catalog, keep=["log_date"])
 
     def load(spec: TableSpec, new_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        table = warehouse[spec].create()
-        held = table.read([day for day in table.days() if day < dates[0]])
+        table = warehouse[spec]
+        held = table.read([None, *(day for day in table.days() if day < dates[0])])
         return table.replace_days(dates, new_rows(held)).rows()
 
     counted = [events] + side_by_side(

@@ -1,4 +1,4 @@
-"""Copies of the fact that are laid out for one kind of reading: by song, or by period."""
+"""The fact laid out for one kind of reading: by song, or by period."""
 
 from __future__ import annotations
 
@@ -31,6 +31,21 @@ def distribute_on_song(
     )
 
 
+def distribute_star(warehouse: Warehouse, buckets: int | None = None) -> None:
+    """Bucket the warehouse's own fact and songs on the song. Later loads keep them that way."""
+    tables = [warehouse[SONGPLAYS], warehouse[SONGS]]
+    side_by_side(warehouse.spark, *[partial(t.distribute, "song_id", buckets) for t in tables])
+
+
+def plays_with_songs(warehouse: Warehouse) -> DataFrame:
+    """Each fact row with each row of its song, from a warehouse after ``distribute_star``.
+
+    The rows of all loads are joined inside their buckets, and the hits across all tasks.
+    """
+    songs = warehouse[SONGS].read_buckets().without("artist_id")
+    return warehouse[SONGPLAYS].read_buckets().join(songs, "song_id")
+
+
 def song_audiences(songplays: DistributedTable, songs: DistributedTable) -> DataFrame:
     """Every song row with its plays, listeners and last play.
 

@@ -231,6 +231,20 @@ def write_distributed_songplays(
     return layouts.song_audiences(*layouts.distribute_on_song(songplays, songs, location.uri))
 
 
+def append_distributed_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Load staging into a fact and songs that stay bucketed on the song, and join their rows."""
+    warehouse = Snapshot(spark, folder).sandbox(*STAGING, SONGPLAYS, SONGS)
+    layouts.distribute_star(warehouse)
+    plays, _ = Load(warehouse).star([SONGPLAYS, SONGS])
+    first_new_id = plays.batch.rows().agg(F.min("songplay_id")).first()[0]
+    appended = F.coalesce(F.col("songplay_id") >= first_new_id, F.lit(False))
+    return layouts.plays_with_songs(warehouse).select(
+        *("songplay_id", "start_time", "user_id", "session_id", "song_id"),
+        *("title", "year", "duration"),
+        appended.alias("appended"),
+    )
+
+
 def write_sorted_songplays(
     spark: SparkSession, folder: str, target: str | None = None
 ) -> DataFrame:

@@ -33,6 +33,8 @@ class TableSpec:
         sort_across_files: Also give the files of one write disjoint ranges of the sort key.
         day_of: The date or timestamp column by whose day readers can skip data.
         folder_per_day: Keep each day in a folder of its own, so that it can be replaced alone.
+        by_delivery: Write and read rows with the ``log_date`` of their delivery, and let that be
+            their day. It is no part of the stored schema, so other writers can share the table.
     """
 
     name: str
@@ -45,6 +47,7 @@ class TableSpec:
     sort_across_files: bool = False
     day_of: str | None = None
     folder_per_day: bool = False
+    by_delivery: bool = False
 
     @property
     def columns(self) -> list[str]:

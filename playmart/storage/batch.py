@@ -14,7 +14,9 @@ from playmart.functions.dates import day_of
 from playmart.operators.constraints import cast_to, fail_on_reject, reject_missing, with_identity
 from playmart.operators.sizing import gathered_by
 from playmart.schemas import STRING, TableSpec, schema_of
+from playmart.storage.buckets import HOT, Buckets
 from playmart.storage.files import OwnFolder
+from playmart.storage.scratch import Relay
 
 # The reason given to an empty record, which is neither stored nor quarantined.
 BLANK = "blank"
@@ -22,6 +24,7 @@ ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 # Parquet statistics let Spark skip data by a date, but not by a timestamp_ntz, so the files of a
 # table that is read by day hold this extra column.
 DAY = "_day"
+DELIVERY = "_delivery"
 _VERDICT = "_verdict"
 _REJECT_DETAILS = ("reason", "column_name")
 
@@ -60,7 +63,12 @@ def read_folders(spark: SparkSession, schema: StructType, paths: Collection[str]
 
 
 def write_batch(
-    rows: DataFrame, spec: TableSpec, folder: OwnFolder, first_id: int, strict: bool
+    rows: DataFrame,
+    spec: TableSpec,
+    folder: OwnFolder,
+    first_id: int,
+    strict: bool,
+    buckets: Buckets | None = None,
 ) -> Batch:
     """Write good and rejected rows to separate sub-folders in a single pass over ``rows``."""
     absent = [name for name in spec.value_columns if name not in rows.columns]
@@ -76,12 +84,21 @@ def write_batch(
         split_by.append(_VERDICT)
     if spec.day_of:
         rows = rows.withColumn(DAY, day_of(spec.day_of))
-    if spec.folder_per_day:
-        split_by.append(DAY)
 
-    rows = _arrange(rows, spec, split_by, first_id)
-    rows.write.mode("append").partitionBy(*split_by).parquet(folder.uri)
-    bookkeeping = [DAY, _VERDICT, *(_REJECT_DETAILS if _VERDICT in split_by else ())]
+    if buckets:
+        split_by.append(HOT)
+        with Relay() as scratch:
+            rows = _ordered(buckets.arrange(scratch.advance(rows)), spec, split_by, first_id)
+            buckets.save(rows.write.partitionBy(*split_by), folder)
+    else:
+        if spec.by_delivery:
+            rows = rows.withColumn(DELIVERY, F.col("log_date"))
+            split_by.append(DELIVERY)
+        elif spec.folder_per_day:
+            split_by.append(DAY)
+        rows = _ordered(_divided(rows, spec, split_by), spec, split_by, first_id)
+        rows.write.mode("append").partitionBy(*split_by).parquet(folder.uri)
+    bookkeeping = [DAY, *split_by, *(_REJECT_DETAILS if _VERDICT in split_by else ())]
     schema = StructType([field for field in rows.schema if field.name not in bookkeeping])
     return Batch(folder, schema.toNullable(), _list_parts(folder, split_by))
 
@@ -91,11 +108,13 @@ def in_ranges(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartitionByRange(key, F.xxhash64(*rows.columns))
 
 
-def _arrange(rows: DataFrame, spec: TableSpec, split_by: list[str], first_id: int) -> DataFrame:
+def _divided(rows: DataFrame, spec: TableSpec, split_by: list[str]) -> DataFrame:
     if spec.sort_across_files:
-        rows = in_ranges(rows, spec.sort_key)
-    elif spec.folder_per_day:
-        rows = gathered_by(rows, DAY)
+        return in_ranges(rows, spec.sort_key)
+    return gathered_by(rows, split_by[-1]) if spec.folder_per_day else rows
+
+
+def _ordered(rows: DataFrame, spec: TableSpec, split_by: list[str], first_id: int) -> DataFrame:
     order = [*split_by, spec.sort_key] if spec.sort_key else split_by
     if spec.identity and spec.identity not in rows.columns:
         return with_identity(rows, spec.identity, seed=first_id, order=order)
@@ -110,9 +129,10 @@ def _list_parts(folder: OwnFolder, split_by: list[str]) -> dict[str, dict[str, s
     roots = {ACCEPTED: ""}
     if _VERDICT in split_by:
         roots = {verdict: f"{_VERDICT}={verdict}/" for verdict in values("", _VERDICT)}
-    if DAY not in split_by:
+    column = next((name for name in split_by if name != _VERDICT), None)
+    if not column:
         return {verdict: {root: None} for verdict, root in roots.items()}
     return {
-        verdict: {f"{root}{DAY}={day}": day for day in values(root, DAY)}
+        verdict: {f"{root}{column}={v}": None if column == HOT else v for v in values(root, column)}
         for verdict, root in roots.items()
     }

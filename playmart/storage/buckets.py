@@ -6,16 +6,22 @@ long enough to plan the write or the read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart.functions.text import sql_string
+from playmart.operators.joins import frequent_keys, join_lookup, join_many_to_many, salt_rows
 from playmart.storage.files import Location
+from playmart.storage.scratch import materialize
+
+# Spark reads a bucket in one task, so the rows of very common keys get a partition of their own.
+HOT = "hot_key"
 
 
 @dataclass(frozen=True)
@@ -26,6 +32,15 @@ class Buckets:
     sort_key: str
     count: int
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Give each bucket to one task and each hot key to several, and add the ``HOT`` column."""
+        hot = frequent_keys(rows, [self.key])
+        salted = salt_rows(rows, [self.key], hot, "_salt")
+        marked = salted.withColumn(HOT, F.xxhash64(self.key).isin(list(hot)))
+        # Spark's hash skips a null, so an ordinary row's partition is its bucket.
+        part = F.when(F.col(HOT), F.col("_salt"))
+        return marked.repartition(self.count, self.key, part).drop("_salt")
+
     def save(self, writer: DataFrameWriter, folder: Location) -> None:
         """Finish a write into an empty folder. Each task writes a file per bucket that it meets."""
         with _passing_table(folder.spark) as name:
@@ -42,6 +57,33 @@ class Buckets:
             )
             return folder.spark.table(name)
 
+    def read_parts(self, root: Location, parts: Collection[str], schema: StructType) -> DataFrame:
+        """The rows of one or more sub-folders as one scan, which takes equal buckets together."""
+        return self.read(root / f"{{{','.join(parts)}}}", schema)
+
+
+@dataclass(frozen=True)
+class BucketedRows:
+    """All ``rows`` of a bucketed table, and the same divided into ``balanced`` and ``hot`` ones."""
+
+    rows: DataFrame
+    balanced: DataFrame
+    hot: DataFrame
+
+    def without(self, *columns: str) -> BucketedRows:
+        return BucketedRows(*[part.drop(*columns) for part in (self.rows, self.balanced, self.hot)])
+
+    def join(self, other: BucketedRows, key: str) -> DataFrame:
+        """The inner join on the distribution key. Only the rows of hot keys leave their buckets."""
+        in_place = self.balanced.join(other.balanced, key)
+        own_hits, other_hits = self._join_hot(other.rows, key), other._join_hot(self.balanced, key)
+        return in_place.unionByName(own_hits).unionByName(other_hits)
+
+    def _join_hot(self, rows: DataFrame, key: str) -> DataFrame:
+        keys = materialize(self.hot.select(key).distinct())
+        partners = materialize(join_lookup(rows, keys, [key], "left_semi", skew_of=keys))
+        return join_many_to_many(self.hot, partners, [key])
+
 
 @contextmanager
 def _passing_table(spark: SparkSession) -> Iterator[str]:

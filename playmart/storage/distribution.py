@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.text import sql_string
-from playmart.operators.joins import hot_keys, join_many_to_many, salt_rows
 from playmart.operators.sizing import shuffle_partitions
+from playmart.storage.buckets import HOT, BucketedRows, Buckets
 from playmart.storage.files import Location
 
-_HOT = "hot_key"
 _LAYOUT_FILE = "_layout.json"
 
 
@@ -33,28 +32,23 @@ class DistributedTable:
 
     def rows(self) -> DataFrame:
         """All rows, distributed on the key."""
-        return self.spark.table(self.name).drop(_HOT)
+        return self.spark.table(self.name).drop(HOT)
 
     def balanced_rows(self) -> DataFrame:
         """The rows of all ordinary keys, distributed on the key."""
-        return self.spark.table(self.name).where(~F.col(_HOT)).drop(_HOT)
+        return self.spark.table(self.name).where(~F.col(HOT)).drop(HOT)
 
     def hot_rows(self) -> DataFrame:
         """The rows of the hot keys, spread evenly."""
         schema = self.spark.table(self.name).schema
-        return self.spark.read.schema(schema).parquet(self.path).where(F.col(_HOT)).drop(_HOT)
+        return self.spark.read.schema(schema).parquet(self.path).where(F.col(HOT)).drop(HOT)
 
     def join(self, other: DistributedTable, key: str) -> DataFrame:
         """The inner join on the distribution key. Only the rows of hot keys leave their buckets."""
-        in_place = self.balanced_rows().join(other.balanced_rows(), key)
-        own_hits = join_many_to_many(self.hot_rows(), self._partners(other.rows(), key), [key])
-        partners = other._partners(self.balanced_rows(), key)
-        other_hits = join_many_to_many(other.hot_rows(), partners, [key])
-        return in_place.unionByName(own_hits).unionByName(other_hits)
+        return self._divided().join(other._divided(), key)
 
-    def _partners(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows with one of this table's hot keys, whose number ``hot_keys`` bounds."""
-        return rows.join(F.broadcast(self.hot_rows().select(key).distinct()), key, "left_semi")
+    def _divided(self) -> BucketedRows:
+        return BucketedRows(self.rows(), self.balanced_rows(), self.hot_rows())
 
 
 def write_distributed(
@@ -71,13 +65,7 @@ def write_distributed(
         raise FileExistsError(f"{path} is not empty")
     table = _table_at(folder)
     buckets = buckets or shuffle_partitions(spark)
-    hot = hot_keys(rows, [key])
-    is_hot = F.xxhash64(key).isin(list(hot))
-    arranged = rows.where(~is_hot).repartition(buckets, key)
-    if hot:
-        spread = salt_rows(rows.where(is_hot), [key], hot, "_salt")
-        arranged = arranged.unionByName(spread.repartition(buckets, key, "_salt").drop("_salt"))
-    writer = arranged.withColumn(_HOT, is_hot).write.format("parquet").partitionBy(_HOT)
+    writer = Buckets(key, sort_key, buckets).arrange(rows).write.format("parquet").partitionBy(HOT)
     writer.bucketBy(buckets, key).sortBy(sort_key).saveAsTable(table.name, path=table.path)
     columns = rows.schema.toNullable().toDDL()
     layout = {"columns": columns, "key": key, "sort_key": sort_key, "buckets": buckets}
@@ -91,8 +79,8 @@ def open_distributed(spark: SparkSession, path: str) -> DistributedTable:
     layout = json.loads((folder / _LAYOUT_FILE).read_text())
     table = _table_at(folder)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table.name} ({layout['columns']}, {_HOT} BOOLEAN) "
-        f"USING parquet PARTITIONED BY ({_HOT}) "
+        f"CREATE TABLE IF NOT EXISTS {table.name} ({layout['columns']}, {HOT} BOOLEAN) "
+        f"USING parquet PARTITIONED BY ({HOT}) "
         f"CLUSTERED BY (`{layout['key']}`) SORTED BY (`{layout['sort_key']}`) "
         f"INTO {layout['buckets']} BUCKETS LOCATION {sql_string(table.path)}"
     )

@@ -23,16 +23,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart.functions.dates import falls_on
+from playmart.operators.sizing import shuffle_partitions
 from playmart.schemas import DATE, STRING, TableSpec, schema_of
 from playmart.storage.batch import (
     ACCEPTED,
     DAY,
+    DELIVERY,
     REJECTED,
     Batch,
     in_ranges,
     read_folders,
     write_batch,
 )
+from playmart.storage.buckets import HOT, BucketedRows, Buckets
 from playmart.storage.files import Journal, Location, OwnFolder
 
 # Replaced files stay for this many further commits, for the sake of readers that are under way.
@@ -54,6 +57,7 @@ class _Commit:
     Attributes:
         folders, quarantine: Each folder with its day, if it holds just one.
         unchecked_ids: Adopted folders that may hold ids of ``next_id`` and above.
+        distribution: The ``Buckets`` of all folders, once the table is distributed.
     """
 
     number: int = 0
@@ -64,6 +68,11 @@ class _Commit:
     marks: dict[str, Any] = field(default_factory=dict)
     next_id: int = 0
     unchecked_ids: list[str] = field(default_factory=list)
+    distribution: dict[str, Any] | None = None
+
+    @property
+    def buckets(self) -> Buckets | None:
+        return self.distribution and Buckets(**self.distribution)
 
     def batch_names(self) -> set[str]:
         return {path.partition("/")[0] for path in [*self.folders, *self.quarantine]}
@@ -129,14 +138,31 @@ class Table:
         schema = StructType.fromJson(commit.schema)
         if with_source:
             schema = schema_of(schema, file_path=STRING)
+        if self.spec.by_delivery:
+            schema = schema_of(schema, log_date=DATE)
         if days is None:
-            return self._read(schema, commit.folders)
+            return self._read(schema, commit.folders, commit.buckets)
         wanted = {None, *_day_names(days)}
-        folders = [path for path, day in commit.folders.items() if day in wanted]
+        folders = [path for path, day in self._days_of(commit.folders) if day in wanted]
+        if self.spec.by_delivery:
+            return self._read(schema, folders).where(falls_on("log_date", days))
         rows = self._read(schema_of(schema, **{DAY: DATE}), folders)
         # Adopted files lack the day column, so it can only rule rows out.
         return rows.where(falls_on(DAY, {None, *days}) & falls_on(self.spec.day_of, days)).drop(DAY)
 
+    def read_buckets(self) -> BucketedRows:
+        """The rows of a distributed table, for a join that no hot key holds up."""
+        commit = self._current()
+        if not commit.buckets:
+            raise ValueError(f"{self.spec.name} is not distributed")
+        schema = StructType.fromJson(commit.schema)
+        hot = [path for path in commit.folders if path.endswith(f"{HOT}=true")]
+        return BucketedRows(
+            rows=self._read(schema, commit.folders, commit.buckets),
+            balanced=self._read(schema, sorted(commit.folders.keys() - hot), commit.buckets),
+            hot=self._read(schema, hot),
+        )
+
     def quarantined(self) -> DataFrame:
         """The refused rows with the reason; raw records also have their file and text."""
         details = dict.fromkeys(("reason", "column_name", "file_path", "raw_text"), STRING)
@@ -146,7 +172,7 @@ class Table:
 
     def days(self) -> list[date]:
         """The days that have a folder of their own, in order."""
-        names = set(self._current().folders.values()) - {None, _NO_DAY}
+        names = {day for _, day in self._days_of(self._current().folders)} - {None, _NO_DAY}
         return sorted(date.fromisoformat(name) for name in names)
 
     def generation(self) -> int:
@@ -166,7 +192,7 @@ class Table:
         latest = self._latest()
         used, live = {*latest.folders, *latest.quarantine}, latest.batch_names()
         unused = {name for name in self._folder.names() if name.startswith("batch-")} - live
-        for pattern in (f"batch-*/{DAY}=*", f"batch-*/*=*/{DAY}=*"):
+        for pattern in (f"batch-*/{DAY}=*", f"batch-*/*=*/{{{DAY},{DELIVERY}}}=*"):
             for _, path, _ in (self._folder / pattern).matches():
                 part = path[path.rindex("/batch-") + 1 :]
                 if part not in used and part.partition("/")[0] in live:
@@ -179,6 +205,8 @@ class Table:
         The files are not copied, and are never changed or removed.
         """
         commit = self._latest()
+        if commit.buckets:
+            raise ValueError(f"{self.spec.name} is distributed; append the rows instead")
         commit.schema = commit.schema or self.spec.schema.jsonValue()
         folders = [Location(self.spark, path).absolute() for path in paths]
         commit.folders.update(dict.fromkeys(folders))
@@ -225,14 +253,23 @@ class Table:
 
     def _without_days(self, days: Collection[date | None]) -> _Commit:
         commit, removed = self._current(), _day_names(days)
-        if not self.spec.folder_per_day or None in commit.folders.values():
+        mixed = any(day is None for _, day in self._days_of(commit.folders))
+        if not self.spec.folder_per_day or commit.buckets or mixed:
             raise ValueError(f"{self.spec.name} does not keep each day in a folder of its own")
-        commit.folders = {path: day for path, day in commit.folders.items() if day not in removed}
-        commit.quarantine = {
-            path: day for path, day in commit.quarantine.items() if day not in removed
-        }
+        for folders in (commit.folders, commit.quarantine):
+            for path, day in self._days_of(folders):
+                if day in removed:
+                    del folders[path]
         return commit
 
+    def _days_of(self, folders: Mapping[str, str | None]) -> list[tuple[str, str | None]]:
+        """Each folder with its one day, if any: of delivery or of the event, as the spec has it."""
+        unknown = _NO_DAY if self.spec.by_delivery else None
+        return [
+            (path, day if (f"/{DELIVERY}=" in path) == self.spec.by_delivery else unknown)
+            for path, day in folders.items()
+        ]
+
     def readmit(self, rows: DataFrame, **options: Any) -> Batch:
         """Empty the quarantine and append ``rows``, its mended content, in one commit."""
         commit = self._current()
@@ -247,6 +284,18 @@ class Table:
         rows, key = self.read(with_source=self.spec.takes_records), self.spec.sort_key
         return self.replace(in_ranges(rows, key) if key else rows.hint("rebalance"))
 
+    def distribute(self, key: str, buckets: int | None = None) -> Batch:
+        """Rewrite the rows in buckets of ``key``, which later writes keep until a drop.
+
+        Tables that are to be joined need the same number of ``buckets``; the default is the
+        session's number of shuffle partitions. Buckets take the place of folders per day, and
+        readers of a period skip data by Parquet's statistics instead.
+        """
+        commit, rows = self._current(), self.read(with_source=self.spec.takes_records)
+        layout = Buckets(key, self.spec.sort_key or key, buckets or shuffle_partitions(self.spark))
+        commit.folders, commit.distribution = {}, asdict(layout)
+        return self._write(commit, rows)
+
     def _write(
         self, commit: _Commit, rows: DataFrame, *, strict: bool = False, marks: Marks | None = None
     ) -> Batch:
@@ -262,7 +311,7 @@ class Table:
             commit.next_id, commit.unchecked_ids = self._id_after(adopted, commit.next_id), []
         folder = OwnFolder(self._folder, "batch")
         self._last_use_of_own[folder] = commit.number
-        batch = write_batch(rows, self.spec, folder, commit.next_id, strict)
+        batch = write_batch(rows, self.spec, folder, commit.next_id, strict, commit.buckets)
         self._own_parts[folder] = [part for parts in batch.parts.values() for part in parts]
         commit.folders.update(batch.folders(ACCEPTED))
         commit.quarantine.update(batch.folders(REJECTED))
@@ -306,7 +355,11 @@ class Table:
     def _absolute(self, paths: Collection[str]) -> list[str]:
         return [f"{self._folder.uri}/{p}" if p.startswith("batch-") else p for p in paths]
 
-    def _read(self, schema: StructType, paths: Collection[str]) -> DataFrame:
+    def _read(
+        self, schema: StructType, paths: Collection[str], buckets: Buckets | None = None
+    ) -> DataFrame:
+        if buckets and paths:
+            return buckets.read_parts(self._folder, paths, schema)
         return read_folders(self.spark, schema, self._absolute(paths))
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from playmart import Snapshot
+from playmart import Load, Snapshot
 from playmart.plans import backfills, daily_plays, merges
 from playmart.quality.keys import orphans
 from playmart.schemas import (
@@ -129,6 +129,23 @@ def test_ranges_may_be_backfilled_in_any_order(warehouse):
     assert_same_rows(users, [(1, "free"), (2, "free"), (2, "paid")])
 
 
+def test_ordinary_loads_and_merges_follow_a_backfill(spark, warehouse):
+    backfill(warehouse, DELIVERIES)
+    events = events_frame(spark, DELIVERIES).drop("log_date")
+    catalog = catalog_frame(spark, [song()])
+    warehouse[STAGING_EVENTS].append(events.where("user_id = 3"))
+    warehouse[STAGING_SONGS].append(catalog)
+    Load(warehouse).star()
+    assert merges.merge_plays(warehouse, events, catalog).isEmpty()
+
+    sent_again = event("2024-01-04 10:00", user_id=3, log_date=on("2024-01-05"))
+    report = backfill(warehouse, [*DELIVERIES, sent_again], "2024-01-03", reload=True)
+    assert_same_rows(report, [BACKFILLED[-1], (on("2024-01-05"), 1, 0, 0, 0)])
+    assert warehouse.read(SONGPLAYS).schema == SONGPLAYS.schema
+    assert_same_rows(warehouse.read(SONGPLAYS).select("user_id"), [(1,), (1,), (2,), (3,)])
+    assert warehouse[SONGPLAYS].read([on("2024-01-01")]).count() == 2
+
+
 def test_plays_wait_until_their_song_is_delivered(spark, warehouse):
     plays = [event("2024-01-01", song=title) for title in ("Echo", "Dawn", "Fern ")]
     warehouse[SONGPLAYS].create()

@@ -5,11 +5,14 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.plans import layouts
-from playmart.schemas import SONGPLAYS, SONGS
+from playmart import Load, Snapshot, Warehouse
+from playmart.cli import main
+from playmart.definitions import definition
+from playmart.plans import layouts, merges, queries
+from playmart.schemas import ALL_TABLES, SONGPLAYS, SONGS, STAGING, TableSpec
 from playmart.sources.snapshot import read_table, read_tables
 from playmart.storage.distribution import open_distributed, write_distributed
-from tests.comparison import assert_same_rows, plan_of
+from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
 
 
 def time_ranges(rows):
@@ -48,6 +51,45 @@ def test_a_join_spreads_a_hot_key_over_tasks(spark, tmp_path, no_broadcast, conf
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 10_000
 
 
+def test_a_load_into_distributed_tables_equals_its_definition(spark, awkward, no_broadcast):
+    joined = queries.append_distributed_star(spark, awkward)
+    assert_matches_sql(joined.drop("songplay_id"), definition("loaded_plays_with_songs"), awkward)
+
+
+def test_loads_keep_the_live_tables_distributed(spark, data_dir, no_broadcast):
+    location = Snapshot(spark, str(data_dir / "sf0.001")).sandbox(*ALL_TABLES).location.uri
+    main(["distribute", location, "--buckets", "4"])
+    warehouse = Warehouse(spark, location)
+    stored_files = set(warehouse.read(SONGPLAYS).inputFiles())
+    Load(warehouse).star([SONGPLAYS, SONGS])
+
+    fact, songs = read_tables(spark, location, SONGPLAYS, SONGS)
+    assert stored_files < set(fact.inputFiles())
+    assert fact.count() == fact.select("songplay_id").distinct().count()
+    question = "SELECT songplay_id, title FROM songplays JOIN songs USING (song_id) -- all loads"
+    plan = warehouse.sql(f"EXPLAIN {question}").first()[0]
+    assert "Bucketed: true" in plan and "Exchange" not in plan
+    expected = fact.join(songs, "song_id").select("songplay_id", "title")
+    assert_same_rows(warehouse.sql(question), expected)
+    assert merges.merge_songplays(warehouse[SONGPLAYS], *map(warehouse.read, STAGING)).isEmpty()
+
+
+def test_a_key_that_turns_hot_in_an_append_is_spread(spark, warehouse, no_broadcast, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(70_000).selectExpr("if(id >= 10000 AND id % 3 = 0, 0, id) AS key", "id")
+    names = spark.range(70_000).selectExpr("id AS key", "string(id) AS name")
+    fact = warehouse[TableSpec("fact", rows.schema.toNullable())].create()
+    dimension = warehouse[TableSpec("names", names.schema.toNullable())].create()
+    for table, batch in [(fact, rows.where("id < 10000")), (dimension, names)]:
+        table.append(batch)
+        table.distribute("key")
+    fact.append(rows.where("id >= 10000"))
+
+    joined = fact.read_buckets().join(dimension.read_buckets(), "key")
+    assert_same_rows(joined, rows.join(names, "key"))
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 10_000
+
+
 def test_a_folder_in_use_is_not_written_over(spark, tmp_path):
     (tmp_path / "other").touch()
     with pytest.raises(FileExistsError):
