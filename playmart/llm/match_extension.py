@@ -4,6 +4,9 @@ A *stretch* is a ``core`` of bytes with up to ``flank`` more on either side, so
 strings of ``min_length`` bytes contains the core. Stretches with equal cores are brought together
 and compared. A crowded core is not given to one task: its equal stretches are counted as one, and
 the distinct ones are cut into narrower stretches with longer cores, which fall into smaller groups.
+
+A row stands for equal stretches at a bounded number of ``places``, so the bytes of a common passage
+are stored, shuffled and joined once per batch of texts and not once per occurrence.
 """
 
 from __future__ import annotations
@@ -18,63 +21,77 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.hashing import row_fingerprint
-from playmart.llm.tasks import Batches, bytes_of, map_batches
+from playmart.llm.tasks import Batches, bytes_of, list_array, map_batches, offsets_of
 from playmart.operators.joins import join_lookup
 from playmart.operators.sizing import spread
 from playmart.storage.scratch import Relay, materialize
 
-_OWNER = "owner struct<high: bigint, low: bigint>"
-STRETCHES = f"{_OWNER}, start int, core_at int, bytes binary"
+_PLACES = "places array<struct<owner: struct<high: bigint, low: bigint>, start: int>>"
+STRETCHES = f"{_PLACES}, copies bigint, shift int, core_at int, bytes binary"
+_KIND = ("shift", "core_at", "bytes")
 
 _BANDS = 4
 _STRETCHES_AT_ONCE = 1024
 _STRINGS_AT_ONCE = 2**16
 
 
+def combined(batches: Batches) -> Batches:
+    """Turn stretches with one ``place`` each into ``STRETCHES`` that differ within each batch."""
+    for rows in batches:
+        kinds = np.unique_all(_kinds(rows))
+        order, offsets = np.argsort(kinds.inverse_indices, kind="stable"), offsets_of(kinds.counts)
+        yield pa.record_batch(
+            {
+                "places": list_array(rows["place"].take(order), offsets),
+                "copies": np.add.reduceat(rows["copies"].to_numpy()[order], offsets[:-1]),
+                **{name: rows[name].take(kinds.indices) for name in _KIND},
+            }
+        )
+
+
 def repeated_parts(stretches: DataFrame, min_length: int, flank: int, group_size: int) -> DataFrame:
     """Of each stretch, the part that repeated strings cover: ``owner``, ``start`` and ``end``.
 
+    ``shift`` is how far a stretch's core starts before that of the seed it was cut from. Only
+    stretches of equal shift are compared. Those of neighbouring seeds overlap, and a string could
+    otherwise meet itself.
+
     Args:
-        stretches: Their ``bytes``, which ``start`` there in their ``owner``, and ``core_at``.
+        stretches: Their ``bytes`` with the core ``core_at`` bytes in, the ``owner`` and ``start``
+            of each of their ``places``, and how many ``copies`` those places stand for.
         group_size: The most stretches that are compared at once. No result depends on it.
     """
-    return _parts(stretches.withColumn("shift", F.lit(0)), min_length, flank, group_size)
-
-
-def _parts(stretches: DataFrame, min_length: int, flank: int, group_size: int) -> DataFrame:
-    """``shift`` is how far a stretch's core starts before that of the seed it was cut from.
-
-    Only stretches of equal shift are compared. Those of neighbouring seeds overlap, and a string
-    could otherwise meet itself.
-    """
     core = F.xxhash64("shift", F.substring("bytes", F.col("core_at") + 1, min_length - flank))
     with Relay() as scratch:
         stretches = scratch.advance(stretches.withColumn("core", core))
         sizes = stretches.groupBy("core").count()
         crowded = materialize(sizes.where(F.col("count") > group_size).select("core"))
         groups = spread(join_lookup(stretches, crowded, ["core"], "left_anti"), "core")
-        compare, schema = partial(_compare, min_length, flank), f"{_OWNER}, start int, end int"
+        compare, schema = partial(_compare, min_length, flank), f"{_PLACES}, first int, last int"
         parts = map_batches(groups.sortWithinPartitions("core"), compare, schema)
         if not crowded.isEmpty():
             crowds = join_lookup(stretches, crowded, ["core"], "left_semi")
             parts = parts.unionByName(_parts_in_crowds(crowds, min_length, flank, group_size))
-        return materialize(parts)
+        placed = parts.select(F.inline("places"), "first", "last")
+        return materialize(
+            placed.selectExpr("owner", "start + first AS start", "start + last AS end")
+        )
 
 
 def _parts_in_crowds(crowds: DataFrame, min_length: int, flank: int, group_size: int) -> DataFrame:
-    members = materialize(crowds.withColumn("kind", row_fingerprint(["shift", "core_at", "bytes"])))
-    kinds = materialize(members.groupBy("kind", "shift", "core_at", "bytes").count())
-    parts = kinds.where("count > 1").selectExpr("kind AS owner", "0 AS start", "len(bytes) AS end")
+    members = materialize(crowds.withColumn("kind", row_fingerprint(_KIND)))
+    kinds = materialize(members.groupBy("kind", *_KIND).agg(F.sum("copies").alias("copies")))
+    parts = kinds.where("copies > 1").selectExpr("kind AS owner", "0 AS start", "len(bytes) AS end")
     if flank:
         narrower = flank // _BANDS
-        bands = _bands(kinds, min_length, narrower)
-        parts = parts.unionByName(_parts(bands, min_length, narrower, group_size))
+        bands = map_batches(_bands(kinds, min_length, narrower), combined, STRETCHES)
+        parts = parts.unionByName(repeated_parts(bands, min_length, narrower, group_size))
     # All strings of a stretch overlap in its core, so the repeated ones cover a single range.
     covered = parts.groupBy(F.col("owner").alias("kind")).agg(
         F.min("start").alias("first"), F.max("end").alias("last")
     )
-    placed = join_lookup(members.select("kind", "owner", "start"), materialize(covered), ["kind"])
-    return placed.selectExpr("owner", "start + first AS start", "start + last AS end")
+    placed = join_lookup(members.select("kind", "places"), materialize(covered), ["kind"])
+    return placed.drop("kind")
 
 
 def _bands(kinds: DataFrame, min_length: int, flank: int) -> DataFrame:
@@ -84,8 +101,8 @@ def _bands(kinds: DataFrame, min_length: int, flank: int) -> DataFrame:
     return (
         kinds.withColumn("core", F.explode(steps))
         .select(
-            F.col("kind").alias("owner"),
-            start.alias("start"),
+            F.struct(F.col("kind").alias("owner"), start.alias("start")).alias("place"),
+            F.lit(1).cast("bigint").alias("copies"),
             (core - start).alias("core_at"),
             (F.col("shift") + F.col("core_at") - core).alias("shift"),
             F.substring("bytes", start + 1, core + min_length - start).alias("bytes"),
@@ -96,18 +113,24 @@ def _bands(kinds: DataFrame, min_length: int, flank: int) -> DataFrame:
 
 def _compare(min_length: int, flank: int, batches: Batches) -> Batches:
     for rows in _whole_groups(batches):
-        contents = rows["bytes"].dictionary_encode().indices.to_numpy().astype(np.int64)
-        lead = rows["core_at"].to_numpy()
-        kinds = (contents * min_length + lead) * min_length + rows["shift"].to_numpy()
-        kinds = np.unique_all(kinds)
+        kinds = np.unique_all(_kinds(rows))
         distinct = rows.take(kinds.indices)
         start, end = _covered_range(distinct, min_length, flank)
-        copied = kinds.counts > 1
+        copied = np.bincount(kinds.inverse_indices, rows["copies"].to_numpy()) > 1
         start[copied], end[copied] = 0, np.diff(bytes_of(distinct["bytes"])[1])[copied]
 
-        start, end = (rows["start"].to_numpy() + at[kinds.inverse_indices] for at in (start, end))
-        parts = pa.record_batch({"owner": rows["owner"], "start": start, "end": end})
-        yield parts.filter(start < end)
+        first, last = start[kinds.inverse_indices], end[kinds.inverse_indices]
+        parts = pa.record_batch({"places": rows["places"], "first": first, "last": last})
+        yield parts.filter(first < last)
+
+
+def _kinds(rows: pa.RecordBatch) -> np.ndarray:
+    """Numbers that are equal where the stretches are."""
+    numbers = np.zeros(len(rows), np.int64)
+    for name in _KIND:
+        values = rows[name].dictionary_encode()
+        numbers = numbers * len(values.dictionary) + values.indices.to_numpy()
+    return numbers
 
 
 def _covered_range(rows: pa.RecordBatch, min_length: int, flank: int) -> list[np.ndarray]:

@@ -12,8 +12,6 @@ columns are kept, but those with the names of the results are replaced. No docum
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,10 +26,10 @@ from playmart.llm.columns import (
     text_or_empty,
     unboxed,
 )
-from playmart.llm.match_extension import STRETCHES, repeated_parts
+from playmart.llm.match_extension import STRETCHES, combined, repeated_parts
 from playmart.llm.suffix_index import SuffixIndex, text_id
 from playmart.llm.suffix_sampling import SuffixSampling
-from playmart.llm.tasks import Batches, bytes_of, map_batches, values_of
+from playmart.llm.tasks import Batches, bytes_of, map_batches, struct_array, values_of
 from playmart.operators.joins import join_lookup
 from playmart.storage.scratch import materialize, own_scratch
 
@@ -62,7 +60,7 @@ def cut_repeats(docs: DataFrame, index: SuffixIndex, *, group_size: int = GROUP_
 
     Args:
         docs: The documents of all batches in the index, which does not store their texts.
-        group_size: The most places that one task compares at once. No result depends on it.
+        group_size: The most stretches that one task compares at once. No result depends on it.
     """
     spans = materialize(_repeated_spans(docs, index, group_size))
     marked = join_lookup(boxed(docs, text_id=text_id()), spans, ["text_id"], "left")
@@ -77,7 +75,7 @@ def _repeated_spans(docs: DataFrame, index: SuffixIndex, group_size: int) -> Dat
         F.first(text_or_empty()).alias("text"), F.count("*").alias("copies")
     )
     seeded = texts.join(seeds.groupBy("text_id").agg(F.collect_set("at").alias("at")), "text_id")
-    stretches = map_batches(seeded, partial(_stretches, sampling), STRETCHES)
+    stretches = map_batches(seeded, lambda rows: combined(_stretches(sampling, rows)), STRETCHES)
     matched = repeated_parts(stretches, sampling.min_length, sampling.flank, group_size)
     periodic = seeds.where("echo > 0").select(
         F.col("text_id").alias("owner"),
@@ -90,13 +88,11 @@ def _repeated_spans(docs: DataFrame, index: SuffixIndex, group_size: int) -> Dat
 
 
 def _stretches(sampling: SuffixSampling, batches: Batches) -> Batches:
-    """The bytes around each seed. A text with copies gives them twice, which stands for all."""
+    """The bytes around each seed. A text with copies gives them once, with their number."""
     for batch in batches:
         data, offsets = bytes_of(batch["text"])
         places, place_offsets = values_of(batch["at"])
-        rows = np.repeat(np.arange(len(batch)), np.diff(place_offsets))
-        times = np.minimum(batch["copies"].to_numpy(), 2)[rows]
-        content, rows, places = data.tobytes(), np.repeat(rows, times), np.repeat(places, times)
+        content, rows = data.tobytes(), np.repeat(np.arange(len(batch)), np.diff(place_offsets))
         for first in range(0, len(rows), _STRETCHES_PER_BATCH):
             row, at = (part[first : first + _STRETCHES_PER_BATCH] for part in (rows, places))
             start = np.maximum(at - sampling.flank, 0)
@@ -104,8 +100,9 @@ def _stretches(sampling: SuffixSampling, batches: Batches) -> Batches:
             cuts = zip((offsets[row] + start).tolist(), ends.tolist())
             yield pa.record_batch(
                 {
-                    "owner": batch["text_id"].take(row),
-                    "start": start,
+                    "place": struct_array(owner=batch["text_id"].take(row), start=start),
+                    "copies": batch["copies"].take(row),
+                    "shift": np.zeros_like(at),
                     "core_at": at - start,
                     "bytes": pa.array([content[a:b] for a, b in cuts], pa.binary()),
                 }

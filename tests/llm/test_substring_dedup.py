@@ -50,6 +50,12 @@ def test_tangled_repeats_are_exact_however_groups_are_split(spark, group_size):
     assert_cut_exactly(cleaned, texts, 24)
 
 
+def test_a_common_passage_goes_from_each_of_its_places(spark):
+    passage = prose(7, 300)
+    texts = [f"{prose(1000 + n, n % 9)} {n}{passage}{n}" for n in range(300)]
+    assert_cut_exactly(remove_repeats(documents(spark, texts), batches=1), texts, 400)
+
+
 def test_levels_merge_like_a_binary_counter_and_outlive_their_writer(spark, tmp_path):
     texts = [f"{prose(n, 20)} {prose(100 + n % 3, 12)} {prose(50 + n, 20)}" for n in range(5)]
     docs, sizes = documents(spark, texts), []
