@@ -144,6 +144,8 @@ def test_ordinary_loads_and_merges_follow_a_backfill(spark, warehouse):
     assert warehouse.read(SONGPLAYS).schema == SONGPLAYS.schema
     assert_same_rows(warehouse.read(SONGPLAYS).select("user_id"), [(1,), (1,), (2,), (3,)])
     assert warehouse[SONGPLAYS].read([on("2024-01-01")]).count() == 2
+    warehouse[SONGPLAYS].compact()
+    assert warehouse[SONGPLAYS].days() == [on("2024-01-01"), on("2024-01-03"), on("2024-01-04")]
 
 
 def test_plays_wait_until_their_song_is_delivered(spark, warehouse):

@@ -56,6 +56,11 @@ def test_a_load_into_distributed_tables_equals_its_definition(spark, awkward, no
     assert_matches_sql(joined.drop("songplay_id"), definition("loaded_plays_with_songs"), awkward)
 
 
+def test_a_realistic_load_into_distributed_tables_equals_its_definition(spark, sample):
+    joined = queries.append_distributed_star(spark, sample)
+    assert_matches_sql(joined.drop("songplay_id"), definition("loaded_plays_with_songs"), sample)
+
+
 def test_loads_keep_the_live_tables_distributed(spark, data_dir, no_broadcast):
     location = Snapshot(spark, str(data_dir / "sf0.001")).sandbox(*ALL_TABLES).location.uri
     main(["distribute", location, "--buckets", "4"])
