@@ -7,6 +7,9 @@ shuffle. Texts are shuffled only if the hosts' lists of boilerplate are too many
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,12 +46,12 @@ def drop_boilerplate(
     lists = materialize(_boilerplate_by_host(pages, max_ratio, min_pages))
     marked = join_lookup(boxed(docs, host=site), lists, ["host"], "left")
 
-    text, kept = F.col("row.text"), F.col("kept")
-    n_lines = F.when(text != "", F.size(_lines(text))).otherwise(0).cast("bigint")
+    text, split, kept = F.col("row.text"), F.col("lines"), F.col("kept")
+    n_lines = F.when(text != "", F.size(split)).otherwise(0).cast("bigint")
     is_affected = F.isnotnull("boilerplate") & (text != "")
-    remaining = _without(_lines(text), F.col("boilerplate"))
+    remaining = F.when(is_affected, _without(split, F.col("boilerplate")))
     return unboxed(
-        marked.withColumn("kept", F.when(is_affected, remaining)),
+        marked.withColumn("lines", _lines(text)).withColumn("kept", remaining),
         text=F.coalesce(F.array_join(kept, "\n"), text),
         n_lines=n_lines,
         n_dropped_lines=F.coalesce(n_lines - F.array_size(kept), F.lit(0)),
@@ -81,9 +84,19 @@ def _lines(text: Column | str) -> Column:
 
 
 def _line_fingerprint(line: Column) -> Column:
-    """132 bits of a hash, or null if blank. Spark's set functions are slow on pairs of numbers."""
-    content = F.nullif(F.btrim(line, F.lit(_PADDING)), F.lit(""))
-    return F.substring(F.base64(F.unhex(F.sha2(content, 256))), 1, 22)
+    """128 bits as text, or null if blank. Spark's set functions are slow on pairs of numbers."""
+
+    def as_text(content: Column) -> Column:
+        halves = [F.lpad(F.hex(F.xxhash64(F.lit(seed), content)), 16, "0") for seed in (1, 2)]
+        return F.when(content != "", F.base64(F.unhex(F.concat(*halves))))
+
+    return bind(_trimmed(line), as_text)
+
+
+def _trimmed(line: Column) -> Column:
+    """``btrim`` walks through a whole line, so it is left to the few that have padding."""
+    edges = [has(char) for char in _PADDING for has in (line.startswith, line.endswith)]
+    return F.when(reduce(or_, edges), F.btrim(line, F.lit(_PADDING))).otherwise(line)
 
 
 def _without(lines: Column, unwanted: Column) -> Column:

@@ -38,3 +38,10 @@ def test_huge_pages_that_are_nearly_all_boilerplate_are_cleaned(spark):
 def test_a_much_copied_article_is_not_boilerplate(spark):
     texts = ["article\nfooter"] * 50 + [f"page {n}\nfooter" for n in range(3)]
     assert cleaned(documents(spark, texts)) == ["article"] * 50 + ["page 0", "page 1", "page 2"]
+
+
+def test_any_padding_at_either_end_of_a_line_is_ignored(spark):
+    padded = [line for char in " \t\v\f\r" for line in (f"{char}menu", f"menu{char}")]
+    texts = [f"{line}\n\t\npage {n}" for n, line in enumerate([*padded, "me nu", "menu\xa0"])]
+    expected = [text.partition("\n")[2] for text in texts[:-2]] + texts[-2:]
+    assert cleaned(documents(spark, texts)) == expected
