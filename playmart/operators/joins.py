@@ -9,11 +9,11 @@ join key, which is how nearly every lookup here is made.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.sizing import fits_broadcast, is_small, shuffle_partitions, spread
@@ -34,17 +34,28 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
 def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Like ``hot_keys`` at any size, for batches that are small alone but add up in storage."""
+    return _frequent_values(rows, [F.xxhash64(*keys)])[0]
+
+
+def _frequent_values(rows: DataFrame, hashes: Sequence[Column]) -> list[dict[int, int]]:
+    """The hot values of each of several hashed keys, from a single sample."""
+    # The extra null is counted once for every sampled row.
+    entries = F.posexplode(F.array(*hashes, F.lit(None))).alias("key_no", "key_hash")
     counts = (
         rows.sample(_SAMPLE_FRACTION, seed=0)
-        .select(F.xxhash64(*keys).alias("key_hash"))
-        .rollup("key_hash")
+        .select(entries)
+        .groupBy("key_no", "key_hash")
         .count()
         .where(F.col("count") >= _MIN_SAMPLED_ROWS)
     )
     tasks = shuffle_partitions(rows.sparkSession)
-    largest = dict(counts.orderBy(F.desc("count")).take(2 * tasks + 1))
-    part_size = largest.pop(None, 0) / (4 * tasks)
-    return {key: math.ceil(n / part_size) for key, n in largest.items() if n > 2 * part_size}
+    largest = counts.orderBy(F.desc("count")).take(2 * tasks * len(hashes) + 1)
+    part_size = max((count for *_, count in largest), default=0) / (4 * tasks)
+    hot: list[dict[int, int]] = [{} for _ in hashes]
+    for key_no, key_hash, count in largest:
+        if key_hash is not None and count > 2 * part_size:
+            hot[key_no][key_hash] = math.ceil(count / part_size)
+    return hot
 
 
 def salt_rows(rows: DataFrame, keys: Sequence[str], hot: dict[int, int], salt: str) -> DataFrame:
@@ -95,6 +106,27 @@ def join_lookup(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     hot = hot_keys(rows if skew_of is None else skew_of, keys)
+    return _salted_join(rows, lookup, keys, how, hot)
+
+
+def join_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """Left-join one lookup per key column, as ``join_lookup`` does, sampling ``rows`` only once."""
+    large = [key for key, lookup in lookups.items() if not fits_broadcast(lookup)]
+    hot: dict[str, dict[int, int]] = {key: {} for key in large}
+    if large and not is_small(rows):
+        hot.update(zip(large, _frequent_values(rows, [F.xxhash64(key) for key in large])))
+    for key, lookup in lookups.items():
+        if key in large:
+            joined = _salted_join(rows, lookup, [key], "left", hot[key])
+        else:
+            joined = rows.join(F.broadcast(lookup), key, "left")
+        rows = joined.select(*dict.fromkeys([*rows.columns, *lookup.columns]))
+    return rows
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: dict[int, int]
+) -> DataFrame:
     if not hot:
         return rows.join(lookup, list(keys), how)
     salted = salt_rows(rows, keys, hot, "_salt")

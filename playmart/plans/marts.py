@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.dates import MINUTE, slot_number
 from playmart.operators.filters import with_values
-from playmart.operators.joins import join_lookup
+from playmart.operators.joins import join_lookups
 from playmart.operators.ranking import first_per_key, nulls_last
 from playmart.operators.sequences import with_previous, with_running_totals
 from playmart.plans.star import with_artist_names
@@ -28,13 +28,12 @@ def wide_songplays(
         artists.selectExpr("artist_id", "name AS artist_name", "location AS artist_location"),
         time.select("start_time", "hour", "week", "weekday"),
     ]
-    wide = songplays.select("songplay_id", "start_time", "user_id", "level", "song_id", "artist_id")
+    lookups = {}
     for dimension in dimensions:
         key, *attributes = dimension.columns
-        one_each = first_per_key(dimension, [key], nulls_last(*attributes))
-        joined = join_lookup(wide, one_each, [key], "left", skew_of=songplays)
-        wide = joined.select(*wide.columns, *attributes)
-    return wide
+        lookups[key] = first_per_key(dimension, [key], nulls_last(*attributes))
+    fact = songplays.select("songplay_id", "start_time", "user_id", "level", "song_id", "artist_id")
+    return join_lookups(fact, lookups)
 
 
 def best_attested_artists(catalog: DataFrame) -> DataFrame:

@@ -74,5 +74,7 @@ def rows_to_insert(spec: TableSpec, read: Callable[[TableSpec], DataFrame]) -> D
     rows = candidate_rows(spec, read)
     if spec not in FIRST_LOAD_WINS:
         return rows
-    _, (source,) = _BUILDERS[spec.name]
-    return without_keys_of(rows, read(spec), [spec.key], skew_of=read(source))
+    if spec == USERS:
+        # A busy listener is down to a few versions by now, so the log need not be sampled for skew.
+        return rows.join(read(USERS).select("user_id").distinct(), "user_id", "left_anti")
+    return without_keys_of(rows, read(spec), [spec.key], skew_of=read(STAGING_SONGS))

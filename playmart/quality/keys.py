@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playmart.functions.hashing import row_fingerprint
 from playmart.functions.text import as_text
 from playmart.operators.filters import with_values
-from playmart.operators.joins import join_lookup, without_keys_of
+from playmart.operators.joins import join_lookups, without_keys_of
 from playmart.operators.merging import union_all
 from playmart.schemas import DIMENSIONS, SONGPLAYS, STAR, TableSpec
 
@@ -61,9 +61,9 @@ def with_dimension_counts(read: Callable[[TableSpec], DataFrame]) -> DataFrame:
 
     0 is a broken reference, and more than 1 multiplies the play in any report that joins there.
     """
-    songplays = counted = read(SONGPLAYS)
     names = [f"{spec.name.removesuffix('s')}_rows" for spec in DIMENSIONS]
-    for spec, name in zip(DIMENSIONS, names):
-        rows_per_key = read(spec).groupBy(spec.key).agg(F.count("*").alias(name))
-        counted = join_lookup(counted, rows_per_key, [spec.key], "left", skew_of=songplays)
-    return counted.select(*SONGPLAYS.columns, *names).fillna(0, names)
+    rows_per_key = {
+        spec.key: read(spec).groupBy(spec.key).agg(F.count("*").alias(name))
+        for spec, name in zip(DIMENSIONS, names)
+    }
+    return join_lookups(read(SONGPLAYS), rows_per_key).fillna(0, names)

@@ -1,5 +1,6 @@
 """The skew-proof operators give the same rows as their naive forms, and do spread hot keys."""
 
+import re
 import statistics
 from collections import Counter
 from itertools import combinations
@@ -15,7 +16,7 @@ from playmart.operators.constraints import require_values, with_identity
 from playmart.operators.neighbours import nearest_neighbours
 from playmart.operators.overlaps import count_overlaps
 from tests.builders import frame
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, plan_of, rows_of
 
 
 @pytest.fixture
@@ -160,3 +161,19 @@ def test_fingerprints_tell_shifted_values_apart(spark):
     values = [("a", None), (None, "a"), ("a", ""), ("", "a"), (None, None)]
     rows = frame(spark, "x string, y string", values * 2)
     assert rows.select(row_fingerprint(["x", "y"])).distinct().count() == len(values)
+
+
+def test_several_lookups_share_one_sample(spark, skewed, lookup, no_broadcast, monkeypatch):
+    samples, sample = [], type(skewed).sample
+
+    def counted_sample(rows, *arguments, **options):
+        samples.append(rows)
+        return sample(rows, *arguments, **options)
+
+    monkeypatch.setattr(type(skewed), "sample", counted_sample)
+    names = spark.range(100).selectExpr("id", "string(id) AS name")
+    joined = joins.join_lookups(skewed, {"key": lookup, "id": names})
+    assert len(samples) == 1
+    assert len(re.findall(r"Left keys .*_salt", plan_of(joined))) == 2
+    plain = skewed.join(lookup, "key", "left").join(names, "id", "left")
+    assert_same_rows(joined, plain.select("key", "id", "value", "name"))
