@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.graphs.moves import count_moves, undirected
-from playmart.operators.joins import join_lookup
+from playmart.operators.filters import with_values
+from playmart.operators.joins import join_lookup, without_keys_of
 from playmart.operators.neighbours import nearest_neighbours
 from playmart.operators.sequences import with_rank_by_count
 from playmart.operators.sizing import shuffle_partitions
@@ -18,11 +19,12 @@ _SONGS_PER_BLOCK = 2000
 
 
 def song_vectors(songplays: DataFrame, dimensions: int = 16, passes: int = 6) -> DataFrame:
-    """A unit ``vector`` for each song that was ever played next to another.
+    """A unit ``vector`` for each played song, provided that any two were played in a row.
 
     Songs that are played between the same other songs get similar vectors. They are the factors of
     the matrix of moves, found by implicit-feedback ALS, which keeps the model distributed; Spark's
-    Word2Vec would hold the vectors of the whole catalog on one machine.
+    Word2Vec would hold the vectors of the whole catalog on one machine. A song that was never
+    played next to another takes its vector from what its listeners hear and its artist plays.
     """
     edges = materialize(undirected(count_moves(songplays, "song_id")).where("weight > 0"))
     # ALS takes 32-bit ids, which a song's rank provides.
@@ -40,12 +42,37 @@ def song_vectors(songplays: DataFrame, dimensions: int = 16, passes: int = 6) ->
         rank=dimensions, maxIter=passes, regParam=0.1, alpha=10.0, implicitPrefs=True, seed=0
     )
     model = learner.setNumBlocks(blocks).fit(ratings.withColumn("rating", F.log1p("weight")))
-    length = "sqrt(aggregate(features, 0D, (total, x) -> total + double(x) * x))"
+    factors = model.userFactors.join(songs, "id").selectExpr("song_id", "features AS vector")
+    learned = materialize(_unit_length(factors))
+    return learned.unionByName(_unit_length(_borrowed_vectors(songplays, learned, dimensions)))
+
+
+def _borrowed_vectors(songplays: DataFrame, learned: DataFrame, dimensions: int) -> DataFrame:
+    """For each song without a learned vector, the mean over its listeners and artists of theirs.
+
+    If none of them has a song with a vector, the mean of all songs stands in.
+    """
+    means = [F.avg(F.col("vector")[axis]) for axis in range(dimensions)]
+    owner = F.explode(F.array(F.xxhash64("user_id"), F.xxhash64("artist_id"))).alias("owner")
+    owned = materialize(with_values(songplays, "song_id").select("song_id", owner).distinct())
+    known = join_lookup(owned, learned, ["song_id"])
+    tastes = known.groupBy("owner").agg(F.array(*means).alias("vector"))
+    lonely = without_keys_of(owned, learned, ["song_id"])
+    overall = learned.agg(*means).first()
+    vector = F.array(*[F.coalesce(mean, F.lit(usual)) for mean, usual in zip(means, overall)])
+    return (
+        join_lookup(lonely, tastes, ["owner"], "left", skew_of=owned)
+        .groupBy("song_id")
+        .agg(vector.alias("vector"))
+    )
+
+
+def _unit_length(vectors: DataFrame) -> DataFrame:
+    length = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
     return (
-        model.userFactors.withColumn("length", F.expr(length))
+        vectors.withColumn("length", F.expr(length))
         .where("length > 0")
-        .join(songs, "id")
-        .selectExpr("song_id", "transform(features, x -> x / length) AS vector")
+        .selectExpr("song_id", "transform(vector, x -> x / length) AS vector")
     )
 
 

@@ -188,3 +188,15 @@ def test_radio_neighbours_share_a_planted_genre(spark, tmp_path):
     rows = queries.song_radio_neighbours(spark, folder).toPandas()
     assert len(rows) == 3200 and (rows.song_id != rows.neighbour_song_id).all()
     assert (rows.song_id.str[0] == rows.neighbour_song_id.str[0]).mean() > 0.95
+
+
+def test_a_song_that_was_only_played_alone_gets_the_radio_of_its_listener(spark, tmp_path):
+    draw = random.Random(0)
+    genres = [[f"{genre}{n}" for n in range(20)] for genre in "ab"]
+    sessions = [(user, draw.sample(genres[user % 2], 10)) for user in range(40)]
+    fact = fact_rows([*sessions, (1, ["lonely"]), (99, ["unknown"])])
+    folder = write_export(tmp_path, stored_songplays=fact)
+    rows = queries.song_radio_neighbours(spark, folder).toPandas()
+    assert rows.song_id.value_counts().tolist() == [10] * 42
+    neighbours = rows.neighbour_song_id[rows.song_id == "lonely"]
+    assert set(neighbours) <= {*genres[1], "unknown"}
