@@ -24,6 +24,7 @@ _ENTRY = pa.schema(
 _RECORDS = "file_path string, raw_text binary"
 # Folders are dealt out anew after each of so many levels; below that, a task walks its own.
 _SHARED_LEVELS = 2
+_FOLDERS_WITHOUT_A_JOB = 64
 _FILES_PER_BATCH = 1000
 _BLOCK_BYTES = 4 * 2**20
 
@@ -35,11 +36,7 @@ def list_files(spark: SparkSession, prefix: str) -> DataFrame:
 
     ``is_hidden`` tells whether Spark's readers would pass over it.
     """
-    roots = []
-    for store, path, is_folder in Location(spark, prefix).matches():
-        roots.append((store, path, is_folder, not is_folder and _hides(path, False)))
-    if not roots:
-        raise FileNotFoundError(f"[PATH_NOT_FOUND] nothing matches {prefix}")
+    roots = _roots(spark, prefix)
     ship_library(spark)
     entries = spark.createDataFrame(pa.table(_batch(roots)))
     for _ in range(_SHARED_LEVELS):
@@ -48,6 +45,32 @@ def list_files(spark: SparkSession, prefix: str) -> DataFrame:
     return files.selectExpr("store || path AS file_path", "store", "path", "is_hidden")
 
 
+def may_hide_files(spark: SparkSession, prefix: str) -> bool:
+    """False if a prefix has so few folders that a look needs no job, and none has a hidden name.
+
+    A folder is listed whole here, so this is only for files that Spark's readers list anyway.
+    """
+    stores, folders, entries = _Stores(), [], _roots(spark, prefix)
+    for _ in range(_FOLDERS_WITHOUT_A_JOB):
+        if any(is_hidden for *_, is_hidden in entries):
+            return True
+        folders += [(store, path) for store, path, is_folder, _ in entries if is_folder]
+        if not folders:
+            return False
+        entries = _children(stores, *folders.pop(), is_hidden=False)
+    return True
+
+
+def _roots(spark: SparkSession, prefix: str) -> list[tuple]:
+    matches = Location(spark, prefix).matches()
+    if not matches:
+        raise FileNotFoundError(f"[PATH_NOT_FOUND] nothing matches {prefix}")
+    return [
+        (store, path, is_folder, not is_folder and _hides(path, False))
+        for store, path, is_folder in matches
+    ]
+
+
 def read_whole(files: DataFrame) -> DataFrame:
     """A record for each of the listed files, empty ones included."""
     return _as_text(spread(files, "path").mapInArrow(_contents, _RECORDS))
@@ -78,11 +101,7 @@ def _open_folders(all_levels: bool, batches: Batches) -> Batches:
         while waiting:
             store, path, is_folder, is_hidden = entry = waiting.pop()
             if is_folder:
-                file_system, root = stores[store]
-                for info in file_system.get_file_info(FileSelector(root + path)):
-                    child = info.path.removeprefix(root), info.type == FileType.Directory
-                    below = (store, *child, is_hidden or _hides(*child))
-                    (waiting if all_levels else found).append(below)
+                (waiting if all_levels else found).extend(_children(stores, store, path, is_hidden))
             else:
                 found.append(entry)
             if len(found) >= _FILES_PER_BATCH or not waiting:
@@ -90,6 +109,13 @@ def _open_folders(all_levels: bool, batches: Batches) -> Batches:
                 found = []
 
 
+def _children(stores: _Stores, store: str, folder: str, is_hidden: bool) -> list[tuple]:
+    file_system, root = stores[store]
+    listed = file_system.get_file_info(FileSelector(root + folder))
+    children = ((info.path.removeprefix(root), info.type == FileType.Directory) for info in listed)
+    return [(store, *child, is_hidden or _hides(*child)) for child in children]
+
+
 def _batch(entries: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(_ENTRY)))
 

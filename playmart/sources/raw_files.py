@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import join_lookup
-from playmart.sources.listing import list_files, read_by_line, read_whole
+from playmart.sources.listing import list_files, may_hide_files, read_by_line, read_whole
 from playmart.storage.files import Location
 from playmart.storage.scratch import materialize
 
@@ -28,8 +28,8 @@ def read_lines(spark: SparkSession, prefix: str) -> DataFrame:
 def stream_lines(spark: SparkSession, prefix: str, files_per_batch: int | None = None) -> DataFrame:
     """As ``read_lines``, but as a stream that picks up each new file once.
 
-    A name that begins with ``_`` or ``.`` marks a file that is still being written, which the
-    stream takes once it is renamed. ``hidden_files`` lists those that are waiting.
+    Spark's file stream passes over a name that begins with ``_`` or ``.`` until it is renamed.
+    ``streaming.hidden_files`` stages the files that keep such a name.
     """
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return _as_records(spark.readStream.options(**limit).text(prefix, **_LINE_OPTIONS))
@@ -67,6 +67,8 @@ def hidden_files(spark: SparkSession, prefix: str) -> DataFrame:
 
 
 def _with_hidden_files(lines: DataFrame, prefix: str) -> DataFrame:
+    if not may_hide_files(lines.sparkSession, prefix):
+        return lines
     hidden = hidden_files(lines.sparkSession, prefix)
     return lines if hidden.isEmpty() else lines.union(read_by_line(hidden).select(lines.columns))
 

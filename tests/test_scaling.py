@@ -88,3 +88,10 @@ def test_one_user_playing_one_hit_does_not_fill_one_task(warehouse, no_broadcast
     files = Load(warehouse).insert(SONGPLAYS).after.groupBy(F.input_file_name()).count()
     total, largest = files.agg(F.sum("count"), F.max("count")).first()
     assert total == 60_000 and largest < total / 6
+
+
+@pytest.mark.parametrize("folders", [1, 100])
+def test_a_hidden_log_file_is_read_however_many_folders_there_are(spark, tmp_path, folders):
+    deep = "/".join("d" * folders)
+    prefix = write_files(tmp_path, {"a.json": "{}", f"{deep}/_b.json": "{}"})
+    assert read_lines(spark, prefix).count() == 2
