@@ -28,6 +28,7 @@ from playmart.storage.table import MissingTableError
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming import dashboards, journeys, loads
 from playmart.streaming.events import logged_events, stream_events
+from playmart.streaming.hidden_files import stage_hidden_files
 from playmart.streaming.runner import StreamRunner, wait_for
 
 log = logging.getLogger(__name__)
@@ -217,9 +218,11 @@ def stream_log(warehouse: Warehouse, args: Namespace) -> None:
     """Stage log files as they land, each exactly once, and feed any further jobs from them."""
     lines = raw_files.stream_lines(warehouse.spark, args.log, args.files_per_batch)
     runner, paths = StreamRunner(warehouse, args.every), _paths(warehouse, args)
+    if args.with_hidden:
+        log.info("%d hidden files staged", stage_hidden_files(warehouse, args.log, paths))
+    elif waiting := raw_files.hidden_files(warehouse.spark, args.log).count():
+        log.warning("%d files wait while their names begin with _ or .; see --with-hidden", waiting)
     followers = [start(runner, logged_events(lines, paths)) for start in _streams(args)]
-    if waiting := raw_files.hidden_files(warehouse.spark, args.log).count():
-        log.warning("%d files are not streamed while their names begin with _ or .", waiting)
     wait_for(loads.start_log_load(runner, lines, paths), *followers)
 
 
@@ -318,7 +321,11 @@ def build_parser() -> ArgumentParser:
     backfilling.add_argument("--reload", action="store_true", help="load finished dates again")
 
     jobs = {"nargs": "+", "choices": list(_EVENT_STREAMS)}
-    add(stream_log, "log", "paths", "streaming").add_argument("--jobs", default=[], **jobs)
+    tailing = add(stream_log, "log", "paths", "streaming")
+    tailing.add_argument("--jobs", default=[], **jobs)
+    tailing.add_argument(
+        "--with-hidden", action="store_true", help="first stage new files named with a _ or ."
+    )
     following = add(stream, "streaming")
     following.add_argument("--events", required=True, help="prefix of Parquet files of events")
     following.add_argument("--jobs", required=True, **jobs)

@@ -37,15 +37,25 @@ def keyed_catalog(catalog: DataFrame) -> DataFrame:
     return catalog.withColumns({"artist": F.rtrim("artist_name"), "song": F.rtrim("title")})
 
 
+def song_index(catalog: DataFrame) -> DataFrame:
+    """All that the match needs of a catalog: its distinct names and titles, with their ids."""
+    songs = with_values(keyed_catalog(catalog), *MATCH_KEY)
+    return songs.select(*MATCH_KEY, *FROM_CATALOG).distinct()
+
+
 def join_catalog(events: DataFrame, catalog: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The fact's values, and the event columns in ``keep``, for each play and matching song."""
-    return fact_values(_matches(events, catalog, [*FROM_PLAY, *keep]), keep)
+    return join_index(events, song_index(catalog), keep)
+
+
+def join_index(events: DataFrame, index: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """As ``join_catalog``, with a ``song_index`` that is at hand."""
+    return fact_values(_matches(events, index, [*FROM_PLAY, *keep]), keep)
 
 
-def _matches(events: DataFrame, catalog: DataFrame, from_play: Sequence[Column | str]) -> DataFrame:
+def _matches(events: DataFrame, index: DataFrame, from_play: Sequence[Column | str]) -> DataFrame:
     plays = with_values(keyed_plays(events), *MATCH_KEY).select(*MATCH_KEY, *from_play)
-    songs = with_values(keyed_catalog(catalog), *MATCH_KEY).select(*MATCH_KEY, *FROM_CATALOG)
-    return join_many_to_many(plays, songs.distinct(), MATCH_KEY).drop(*MATCH_KEY)
+    return join_many_to_many(plays, index, MATCH_KEY).drop(*MATCH_KEY)
 
 
 def fact_values(matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -63,7 +73,7 @@ def match_outlines(events: DataFrame, catalog: DataFrame) -> DataFrame:
     The play's long texts go through the shuffles as one fingerprint.
     """
     texts = row_fingerprint(["level", "location", "user_agent"]).alias("texts")
-    return _matches(events, catalog, ["ts", *SESSION, texts]).distinct().drop("texts")
+    return _matches(events, song_index(catalog), ["ts", *SESSION, texts]).distinct().drop("texts")
 
 
 def plays_without_match(events: DataFrame, catalog: DataFrame) -> DataFrame:

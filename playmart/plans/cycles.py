@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from playmart.concurrency import side_by_side
 from playmart.functions.events import is_play
+from playmart.matching.exact import song_index
 from playmart.operators.merging import days_in, distinct_new_rows, narrowed_to, union_all
 from playmart.plans import merges
 from playmart.plans.loading import Load
@@ -28,7 +29,7 @@ from playmart.schemas import (
     TableSpec,
 )
 from playmart.sources.raw_files import delivery_date
-from playmart.storage.scratch import materialize
+from playmart.storage.scratch import Relay, materialize
 from playmart.storage.table import Table
 from playmart.storage.warehouse import Warehouse
 
@@ -88,8 +89,28 @@ def clear_staging(warehouse: Warehouse) -> None:
 
 def whole_catalog(warehouse: Warehouse) -> DataFrame:
     """The catalog records of all deliveries so far, staged or cleared."""
-    cleared = [warehouse.read(CLEARED_CATALOG)] if warehouse[CLEARED_CATALOG].exists() else []
-    return union_all([warehouse.read(STAGING_SONGS), *cleared])
+    return union_all(table.read() for table in _catalog_tables(warehouse))
+
+
+class CatalogIndex:
+    """The ``song_index`` of a warehouse's whole catalog, stored anew only when that has changed."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse, self._stored = warehouse, Relay()
+        self._version: list[list[str]] | None = None
+        self._index: DataFrame | None = None
+
+    def current(self) -> DataFrame:
+        version = [table.data_folders() for table in _catalog_tables(self._warehouse)]
+        if version != self._version:
+            self._index = self._stored.advance(song_index(whole_catalog(self._warehouse)))
+            self._version = version
+        return self._index
+
+
+def _catalog_tables(warehouse: Warehouse) -> list[Table]:
+    cleared = warehouse[CLEARED_CATALOG]
+    return [warehouse[STAGING_SONGS], *([cleared] if cleared.exists() else [])]
 
 
 def all_plays(warehouse: Warehouse, days: Collection[date | None] | None = None) -> DataFrame:

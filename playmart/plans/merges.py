@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.concurrency import side_by_side
 from playmart.functions.events import is_play
-from playmart.matching.exact import MATCH_KEY, join_catalog, keyed_catalog, keyed_plays
+from playmart.matching.exact import MATCH_KEY, join_index, keyed_catalog, keyed_plays, song_index
 from playmart.operators.filters import with_values
 from playmart.operators.joins import join_lookup
 from playmart.operators.merging import (
@@ -59,10 +59,17 @@ def merge_songplays(
     Only the stored days on which the events fall are read, so the cost follows the size of the
     delivery and not that of the history. ``options`` are those of ``Table.append``.
     """
+    return merge_by_index(songplays, events, song_index(catalog), **options)
+
+
+def merge_by_index(
+    songplays: Table, events: DataFrame, index: DataFrame, **options: Any
+) -> DataFrame:
+    """As ``merge_songplays``, with a ``song_index`` that is at hand."""
     plays = events.where(is_play()).withColumnRenamed("ts", "start_time")
     stored = songplays.read(days_in(plays, "start_time"))
     stored = narrowed_to(stored, plays, ["start_time", *SESSION])
-    new_rows = distinct_new_rows(join_catalog(events, catalog), stored)
+    new_rows = distinct_new_rows(join_index(events, index), stored)
     return songplays.append(new_rows, **options).rows()
 
 

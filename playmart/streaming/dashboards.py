@@ -2,7 +2,7 @@
 
 Both run in update mode, so a window is visible from its first event and is corrected as late ones
 come. Distinct counts are exact: streaming cannot count distinct values, but it can drop repeats and
-count what is left.
+count what is left. A batch rewrites only the days whose windows it changes.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from playmart.functions.dates import epoch_micros, hour_start
 from playmart.functions.events import event_identity, is_failure, is_play
 from playmart.matching.exact import MATCH_KEY, keyed_plays
 from playmart.operators.filters import with_values
-from playmart.operators.merging import upsert
+from playmart.operators.merging import days_in, upsert
 from playmart.operators.ranking import top_per_group
 from playmart.schemas import BIGINT, DELIVERED_EVENTS, INT, STRING, TIMESTAMP, TableSpec, schema_of
 from playmart.storage.table import Marks, Table
@@ -32,11 +32,15 @@ HOURLY_ACTIVITY = TableSpec(
         failures=BIGINT,
         users=BIGINT,
     ),
+    day_of="hour_start",
+    folder_per_day=True,
 )
 UNTIMELY_EVENTS = TableSpec("untimely_events", DELIVERED_EVENTS)
 TRENDING_SONGS = TableSpec(
     "trending_songs",
     schema_of(window_start=TIMESTAMP, song_rank=INT, artist=STRING, song=STRING, listeners=BIGINT),
+    day_of="window_start",
+    folder_per_day=True,
 )
 
 
@@ -88,7 +92,9 @@ def start_hourly_activity(runner: StreamRunner, events: DataFrame) -> StreamingQ
 
 
 def _update_hours(table: Table, changed: DataFrame, marks: Marks) -> None:
-    table.replace(upsert(table.read(), changed, ["hour_start", "level"]), marks=marks)
+    days = days_in(changed, "hour_start")
+    hours = upsert(table.read(days), changed, ["hour_start", "level"])
+    table.replace_days(days, hours, marks=marks)
 
 
 def start_trending_songs(runner: StreamRunner, events: DataFrame, size: int = 10) -> StreamingQuery:
@@ -99,9 +105,10 @@ def start_trending_songs(runner: StreamRunner, events: DataFrame, size: int = 10
         return top_per_group(counts, ["window_start"], order, size, "song_rank")
 
     def update_chart(table: Table, changed: DataFrame, marks: Marks) -> None:
+        days = days_in(changed, "window_start")
         # Counts only grow, so only the leaders among the changed songs can enter the chart.
-        contenders = upsert(table.read(), leaders(changed), ["window_start", *MATCH_KEY])
-        table.replace(leaders(contenders), marks=marks)
+        contenders = upsert(table.read(days), leaders(changed), ["window_start", *MATCH_KEY])
+        table.replace_days(days, leaders(contenders), marks=marks)
 
     plays = with_values(keyed_plays(timely(events)), "user_id", *MATCH_KEY)
     counts = (

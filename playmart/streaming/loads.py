@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.events import is_play
-from playmart.matching.exact import FROM_PLAY, MATCH_KEY
+from playmart.matching.exact import FROM_PLAY, MATCH_KEY, keyed_plays
 from playmart.operators.filters import with_values
 from playmart.operators.merging import days_in, narrowed_to, union_all
-from playmart.plans.cycles import whole_catalog
-from playmart.plans.merges import merge_songplays
+from playmart.operators.sizing import fits_broadcast
+from playmart.plans.cycles import CatalogIndex
+from playmart.plans.merges import merge_by_index
 from playmart.schemas import (
     BIGINT,
     SONGPLAYS,
@@ -66,11 +67,16 @@ def file_report(staged: DataFrame, quarantined: DataFrame) -> DataFrame:
 def start_songplays(runner: StreamRunner, events: DataFrame) -> StreamingQuery:
     """Feed the fact table with matched plays, dropping repeats however late they come.
 
-    Each batch is matched against the warehouse's whole catalog as it then is.
+    Each batch is matched against the warehouse's whole catalog as it then is. The catalog is
+    prepared once for each of its versions, and of a large one a batch shuffles only its own songs.
     """
+    catalog = CatalogIndex(runner.warehouse)
 
     def merge(table: Table, plays: DataFrame, marks: Marks) -> None:
-        merge_songplays(table, plays, whole_catalog(runner.warehouse), marks=marks)
+        index = catalog.current()
+        if not fits_broadcast(index):
+            index = narrowed_to(index, keyed_plays(plays), MATCH_KEY)
+        merge_by_index(table, plays, index, marks=marks)
 
     plays = events.where(is_play()).select("page", *MATCH_KEY, *FROM_PLAY)
     return runner.start(plays, SONGPLAYS, merge)

@@ -6,11 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from playmart import Warehouse
+from playmart.cli import main
+from playmart.plans.cycles import CatalogIndex
 from playmart.schemas import DELIVERED_EVENTS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 from playmart.sources.raw_files import stream_lines
 from playmart.storage.files import Journal
+from playmart.storage.table import Table
 from playmart.streaming import dashboards, journeys, loads
 from playmart.streaming.events import stream_events, watermarked
+from playmart.streaming.hidden_files import stage_hidden_files
 from playmart.streaming.runner import StreamRunner, wait_for
 from tests.builders import LOG_PATHS, arrow_table, at, catalog_frame, event, on, song, write_files
 from tests.comparison import assert_same_rows
@@ -49,6 +53,42 @@ def test_each_log_file_is_staged_once_until_the_table_is_dropped(spark, warehous
     assert run() == [(0, 1, 0), (3, 0, 2)]
 
 
+def test_log_files_of_any_name_are_staged_once_on_request(warehouse, tmp_path):
+    def run(*names):
+        write_files(tmp_path, {f"log/{name}": "{}" for name in names})
+        raw = ["--log", f"{tmp_path}/log", "--paths", f"{tmp_path}/paths.json"]
+        main(["stream-log", warehouse.location.uri, *raw, "--with-hidden"])
+        staged = warehouse[STAGING_EVENTS].read(with_source=True).collect()
+        return sorted(row.file_path.rpartition("/log/")[2] for row in staged)
+
+    write_files(tmp_path, {"paths.json": json.dumps({"jsonpaths": LOG_PATHS})})
+    assert run("_x.json", "x.json") == ["_x.json", "x.json"]
+    assert run("_/x.json", ".x.json") == [".x.json", "_/x.json", "_x.json", "x.json"]
+
+
+def test_hidden_files_are_taken_again_after_a_stop_or_a_drop(warehouse, tmp_path, monkeypatch):
+    def stop(*arguments, **options):
+        raise InterruptedError
+
+    prefix = write_files(tmp_path / "log", {"_x.json": "{}\n{}"})
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "append", stop)
+        stage_hidden_files(warehouse, prefix, LOG_PATHS)
+    assert [stage_hidden_files(warehouse, prefix, LOG_PATHS) for _ in range(2)] == [1, 0]
+    warehouse[STAGING_EVENTS].drop()
+    assert stage_hidden_files(warehouse, prefix, LOG_PATHS) == 1
+    assert warehouse.read(STAGING_EVENTS).count() == 2
+
+
+def test_the_catalog_is_prepared_once_per_version(spark, warehouse):
+    catalog, index = warehouse[STAGING_SONGS].create(), CatalogIndex(warehouse)
+    catalog.append(catalog_frame(spark, [song(), song()]))
+    first = index.current()
+    assert first.count() == 1 and index.current() is first
+    catalog.append(catalog_frame(spark, [song(title="Another")]))
+    assert index.current().count() == 2
+
+
 def test_a_play_is_stored_once_however_late_it_is_repeated(spark, warehouse, deliver):
     warehouse[STAGING_SONGS].create().append(catalog_frame(spark, [song()]))
     plays = [event("2020-01-01"), event(None), event("2024-01-01", user_id=None)]
@@ -82,6 +122,22 @@ def test_users_who_did_not_play_keep_their_files(warehouse, deliver):
     assert untouched < set(users.read().inputFiles()) and users.read().count() == 2
 
 
+@pytest.mark.parametrize(
+    ("job", "spec"),
+    [
+        (dashboards.start_hourly_activity, dashboards.HOURLY_ACTIVITY),
+        (dashboards.start_trending_songs, dashboards.TRENDING_SONGS),
+    ],
+)
+def test_a_dashboard_keeps_the_files_of_unchanged_days(warehouse, deliver, job, spec):
+    deliver(job, event("2024-01-01 12:00"))
+    before = warehouse.read(spec)
+    deliver(job, event("2024-01-03 12:00"))
+    after = warehouse.read(spec)
+    assert set(before.inputFiles()) < set(after.inputFiles())
+    assert after.count() == 2 * before.count()
+
+
 def test_every_event_is_counted_or_set_aside_whatever_the_order(warehouse, deliver):
     for time in ("1969-07-20 20:17", "2024-03-20 10:00", "2024-03-19 10:00", "2024-03-01 10:00"):
         deliver(dashboards.start_hourly_activity, event(time))
