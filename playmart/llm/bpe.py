@@ -14,9 +14,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from playmart.llm.pretokenize import piece_offsets
-from playmart.llm.tasks import binary_array, bytes_of, list_array, offsets_of, values_of
+from playmart.llm.tasks import binary_array, bytes_of, list_array, offsets_of, ranges, values_of
 
 _NO_MERGE = np.iinfo(np.int32).max
+_PLACE_BITS = 32
 # Pieces up to this many bytes are merged side by side, at a cost of their length squared.
 _SHORT_PIECE = 48
 
@@ -88,44 +89,49 @@ class Tokenizer:
         """The ids of each piece. One that is itself a token is not merged from its bytes."""
         data, offsets = bytes_of(pieces)
         symbols, starts, lengths = self._byte_ids[data], offsets[:-1], np.diff(offsets)
-        # A piece's ids take the first of its bytes' places in this array.
+        # A piece's ids take some of its bytes' places in this array, in order.
         merged = np.full(len(data), -1, np.int32)
 
         whole = pc.index_in(pieces, self._tokens).fill_null(-1).to_numpy()
         merged[starts] = whole
-        lengths[whole >= 0] = 0
-        for piece in np.flatnonzero(lengths > _SHORT_PIECE):
+        for piece in np.flatnonzero((whole < 0) & (lengths > _SHORT_PIECE)):
             ids = self._merge_long(symbols[starts[piece] : offsets[piece + 1]].tolist())
             merged[starts[piece] : starts[piece] + len(ids)] = ids
-
-        # A matrix has a row per piece. Each merge makes it a column narrower, and the pieces
-        # that are just that long from the start then join it.
-        widest = lengths[lengths <= _SHORT_PIECE].max(initial=0)
-        places, rows = starts[:0], np.empty((0, widest), np.int32)
-        for width in range(widest, 0, -1):
-            joining = starts[lengths == width]
-            places = np.concatenate([places, joining])
-            rows = np.concatenate([rows, symbols[joining[:, None] + np.arange(width)]])
-            goes_on, narrower = self._merge_best_pairs(rows)
-            merged[places[~goes_on, None] + np.arange(width)] = rows[~goes_on]
-            places, rows = places[goes_on], narrower
+        short = (whole < 0) & (lengths <= _SHORT_PIECE)
+        places = ranges(starts[short], lengths[short])
+        merged[places] = self._merge_short(symbols[places], offsets_of(lengths[short]))
         used = merged >= 0
         return list_array(merged[used], offsets_of(used)[offsets])
 
-    def _merge_best_pairs(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which rows have a pair to merge, and those rows with their leftmost best one merged."""
-        count, width = rows.shape
-        pairs = rows[:, :-1].astype(np.int64) * len(self) + rows[:, 1:]
-        ranks = np.full((count, width), _NO_MERGE, np.int32)
-        found = self._pair_series.reindex(pairs.ravel(), fill_value=_NO_MERGE)
-        ranks[:, :-1] = found.to_numpy().reshape(pairs.shape)
-        best = ranks.argmin(axis=1)
-        best_ranks = ranks[np.arange(count), best]
-        goes_on = best_ranks != _NO_MERGE
-        rows, best = rows[goes_on], best[goes_on]
-        narrower = np.where(np.arange(width - 1) < best[:, None], rows[:, :-1], rows[:, 1:])
-        narrower[np.arange(len(best)), best] = best_ranks[goes_on]
-        return goes_on, narrower
+    def _merge_short(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Merge many pieces side by side. A token stays at its first byte; the others become -1.
+
+        Each pass merges the leftmost best pair of every piece, and looks up only the two pairs
+        that this forms. A pair's key is its rank and then its place, so the best is the least.
+        """
+        nowhere, unmergeable = len(ids), _NO_MERGE << _PLACE_BITS
+        before, after = np.arange(-1, nowhere), np.arange(1, nowhere + 2)
+        before[offsets], after[offsets - 1] = nowhere, nowhere
+        keys = np.full(nowhere + 1, unmergeable)
+        bounds, changed = np.column_stack([offsets[:-1], offsets[1:]]), np.arange(nowhere)
+        while len(bounds):
+            left = changed[after[changed] != nowhere]
+            keys[left] = self._ranks_of(ids[left], ids[after[left]]) << _PLACE_BITS | left
+            best = np.minimum.reduceat(keys, bounds.ravel())[::2]
+            goes_on = np.flatnonzero(best < unmergeable)
+            bounds, best = bounds.take(goes_on, axis=0), best[goes_on]
+
+            left = best & (2**_PLACE_BITS - 1)
+            right = after[left]
+            ids[left], ids[right] = best >> _PLACE_BITS, -1
+            keys[left] = keys[right] = unmergeable
+            after[left], before[after[right]] = after[right], left
+            changed = np.concatenate([before[left], left])
+        return ids
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs, ranks = self._pair_table
+        return ranks[pairs.get_indexer(left.astype(np.int64) * len(self) + right)]
 
     def _merge_long(self, ids: list[int]) -> list[int]:
         """Merge one piece with a heap over a linked list, in O(n log n)."""
@@ -167,5 +173,7 @@ class Tokenizer:
         }
 
     @cached_property
-    def _pair_series(self) -> pd.Series:
-        return pd.Series(self._pair_ranks, dtype=np.int32)
+    def _pair_table(self) -> tuple[pd.Index, np.ndarray]:
+        """The pairs and their ranks. One more rank stands last, for a pair that is not found."""
+        pairs = pd.Index(np.fromiter(self._pair_ranks, np.int64))
+        return pairs, np.array([*self._pair_ranks.values(), _NO_MERGE], np.int64)

@@ -64,6 +64,7 @@ _CONTRACTION_STEPS = {
     (_State.WANTS_L, _Class.L): _State.CLOSED,
 }
 _TAKES_SYMBOL = (_State.SPACE, _State.SYMBOLS, _State.OPENING_APOSTROPHE)
+_LOOKUPS_AT_ONCE = 2**14
 
 
 def piece_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
@@ -71,7 +72,7 @@ def piece_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     if not len(data):
         return np.zeros(1, np.int64)
     code_points = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), "<u4")
-    classes = _class_table().take(code_points)
+    classes = _look_up(_class_table(), code_points)
     char_offsets = np.flatnonzero((data & 0xC0) != 0x80)
     firsts = np.searchsorted(char_offsets, text_offsets[text_offsets < len(data)])
 
@@ -79,17 +80,26 @@ def piece_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     before[firsts] = _State.CLOSED
     following = np.roll(classes, -1)
     following[firsts - 1] = _Class.END_OF_TEXT
-    starts = _start_table().take((before * len(_Class) + classes) * len(_Class) + following)
+    starts = _look_up(_start_table(), (before * len(_Class) + classes) * len(_Class) + following)
     return np.append(char_offsets[np.flatnonzero(starts)], len(data))
 
 
+def _look_up(table: np.ndarray, indexes: np.ndarray) -> np.ndarray:
+    """``table[indexes]`` in blocks, since NumPy first widens all the indexes to 64 bits."""
+    found = np.empty(len(indexes), table.dtype)
+    for first in range(0, len(indexes), _LOOKUPS_AT_ONCE):
+        block = slice(first, first + _LOOKUPS_AT_ONCE)
+        found[block] = table.take(indexes[block])
+    return found
+
+
 def _states_after(classes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """The state after each character, by a doubling scan of transition functions.
 
     A position is done once its function is constant, which for most is so from the outset.
     """
     of_class, composed = _transition_monoid()
-    functions = of_class.take(classes)
+    functions = _look_up(of_class, classes)
     functions[firsts] = composed[_State.CLOSED, functions[firsts]]
     pending, reach = np.flatnonzero(functions >= len(_State)), 1
     while len(pending):
