@@ -1,17 +1,19 @@
 """Windowed counts that are kept current: hourly activity and trending songs.
 
-Both run in update mode, so a window is visible from its first event and is corrected as late ones
-come. Distinct counts are exact: streaming cannot count distinct values, but it can drop repeats and
-count what is left. A batch rewrites only the days whose windows it changes.
+A window is visible from its first event and is corrected as late ones come. Distinct counts are
+exact, and a batch rewrites only the days whose windows it can change.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.dates import epoch_micros, hour_start
+from playmart.functions.dates import day_of, epoch_micros, falls_on, hour_start
 from playmart.functions.events import event_identity, is_failure, is_play
 from playmart.matching.exact import MATCH_KEY, keyed_plays
 from playmart.operators.filters import with_values
@@ -42,6 +44,12 @@ TRENDING_SONGS = TableSpec(
     day_of="window_start",
     folder_per_day=True,
 )
+TRENDING_PLAYS = TableSpec(
+    "trending_plays",
+    schema_of(hour_start=TIMESTAMP, artist=STRING, song=STRING, user_id=BIGINT),
+    day_of="hour_start",
+    folder_per_day=True,
+)
 
 
 def start_untimely_events(runner: StreamRunner, events: DataFrame) -> StreamingQuery:
@@ -98,25 +106,55 @@ def _update_hours(table: Table, changed: DataFrame, marks: Marks) -> None:
 
 
 def start_trending_songs(runner: StreamRunner, events: DataFrame, size: int = 10) -> StreamingQuery:
-    """Keep the songs with the most listeners in each 24 hours, for windows six hours apart."""
+    """Keep the songs with the most listeners in each 24 hours, for windows six hours apart.
+
+    Who heard what is nearly as large as the log, so it is kept in a table by day and not in
+    streaming state. A batch that is repeated after a stop adds only copies, which count once.
+    """
+    heard = runner.warehouse[TRENDING_PLAYS]
+    if not runner.warehouse[TRENDING_SONGS].exists():
+        heard.drop()
+    heard.create()
+
+    def update_chart(table: Table, batch: DataFrame, marks: Marks) -> None:
+        days = days_in(_by_window_day(heard.append(batch).rows()), "day")
+        if days:
+            counts = _listeners(heard.read({*days, *(day + timedelta(1) for day in days)}), days)
+            order = [F.desc("listeners"), *MATCH_KEY]
+            chart = top_per_group(counts, ["window_start"], order, size, "song_rank")
+            table.replace_days(days, chart.select(TRENDING_SONGS.columns), marks=marks)
 
-    def leaders(counts: DataFrame) -> DataFrame:
-        order = [F.desc("listeners"), *MATCH_KEY]
-        return top_per_group(counts, ["window_start"], order, size, "song_rank")
+    plays = with_values(keyed_plays(timely(events)), "user_id", *MATCH_KEY)
+    plays = plays.select(hour_start("ts").alias("hour_start"), *MATCH_KEY, "user_id")
+    return runner.start(plays, TRENDING_SONGS, update_chart, cache=False)
 
-    def update_chart(table: Table, changed: DataFrame, marks: Marks) -> None:
-        days = days_in(changed, "window_start")
-        # Counts only grow, so only the leaders among the changed songs can enter the chart.
-        contenders = upsert(table.read(days), leaders(changed), ["window_start", *MATCH_KEY])
-        table.replace_days(days, leaders(contenders), marks=marks)
 
-    plays = with_values(keyed_plays(timely(events)), "user_id", *MATCH_KEY)
-    counts = (
-        watermarked(plays.select(hour_start("ts").alias("ts"), *MATCH_KEY, "user_id"))
-        .select(F.window("event_time", "24 hours", "6 hours").alias("day"), *MATCH_KEY, "user_id")
-        .dropDuplicates()
+def _by_window_day(plays: DataFrame) -> DataFrame:
+    """Each play under every ``day`` on which some of its ``windows`` start, with a bit for each."""
+    return (
+        plays.withColumn("played", day_of("hour_start"))
+        .withColumn("begun", F.expr("shiftleft(2, int(hour(hour_start) DIV 6)) - 1"))
+        .selectExpr(
+            *MATCH_KEY,
+            "user_id",
+            "stack(2, played, begun, date_sub(played, 1), 15 - begun) AS (day, windows)",
+        )
+        .where("windows > 0")
+    )
+
+
+def _listeners(plays: DataFrame, days: Collection[date]) -> DataFrame:
+    """Each song's distinct listeners in the windows that start on ``days``."""
+    counts = F.array(*[F.sum(F.getbit("windows", F.lit(quarter))) for quarter in range(4)])
+    start = "CAST(day AS timestamp_ntz) + make_dt_interval(0, 6 * quarter) AS window_start"
+    return (
+        _by_window_day(plays)
+        .where(falls_on("day", days))
+        .groupBy("day", *MATCH_KEY, "user_id")
+        .agg(F.bit_or("windows").alias("windows"))
         .groupBy("day", *MATCH_KEY)
-        .agg(F.count("*").alias("listeners"))
-        .select(wall_clock("day.start").alias("window_start"), *MATCH_KEY, "listeners")
+        .agg(counts.alias("counts"))
+        .select("day", *MATCH_KEY, F.posexplode("counts").alias("quarter", "listeners"))
+        .where("listeners > 0")
+        .selectExpr(start, *MATCH_KEY, "listeners")
     )
-    return runner.start(counts, TRENDING_SONGS, update_chart, mode="update")

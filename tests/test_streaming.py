@@ -194,6 +194,27 @@ def test_late_listeners_lift_a_song_into_the_chart(warehouse, deliver):
     )
 
 
+def test_the_chart_survives_a_stop_without_streaming_state(
+    warehouse, deliver, monkeypatch, tmp_path
+):
+    def stop(*arguments, **options):
+        raise InterruptedError("stopped on purpose")
+
+    deliver(dashboards.start_trending_songs, event("2024-03-10 23:59"))
+    later = [event("2024-03-11 00:00", user_id=user) for user in (1, 2)]
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(Table, "replace_days", stop)
+        deliver(dashboards.start_trending_songs, *later)
+    deliver(dashboards.start_trending_songs)
+    listeners = {"10 00": 1, "10 06": 2, "10 12": 2, "10 18": 2, "11 00": 2}
+    assert_same_rows(
+        warehouse.read(dashboards.TRENDING_SONGS).select("window_start", "listeners"),
+        [(at(f"2024-03-{start}:00"), count) for start, count in listeners.items()],
+    )
+    (checkpoint,) = tmp_path.glob("warehouse/_checkpoints/*")
+    assert not (checkpoint / "state").exists()
+
+
 @pytest.mark.parametrize("commits_first", [False, True])
 def test_a_late_play_joins_two_spells_once_despite_a_stop(
     warehouse, deliver, monkeypatch, commits_first
