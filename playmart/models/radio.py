@@ -11,11 +11,12 @@ from playmart.operators.filters import with_values
 from playmart.operators.joins import join_lookup, without_keys_of
 from playmart.operators.neighbours import nearest_neighbours
 from playmart.operators.sequences import with_rank_by_count
-from playmart.operators.sizing import shuffle_partitions
 from playmart.storage.scratch import materialize
 
 # The factorization sends factors between every two blocks, so blocks should not be tiny.
 _SONGS_PER_BLOCK = 2000
+# For the same reason there are more than a few blocks only where each would grow too large.
+_FEW_BLOCKS, _MOST_SONGS_PER_BLOCK = 6, 1_000_000
 
 
 def song_vectors(songplays: DataFrame, dimensions: int = 16, passes: int = 6) -> DataFrame:
@@ -37,7 +38,8 @@ def song_vectors(songplays: DataFrame, dimensions: int = 16, passes: int = 6) ->
 
     ratings = join_lookup(edges, songs.toDF("source", "user"), ["source"])
     ratings = join_lookup(ratings, songs.toDF("target", "item"), ["target"], skew_of=edges)
-    blocks = min(shuffle_partitions(songplays.sparkSession), 2 + count // _SONGS_PER_BLOCK)
+    blocks = min(_FEW_BLOCKS, 2 + count // _SONGS_PER_BLOCK)
+    blocks = max(blocks, 1 + count // _MOST_SONGS_PER_BLOCK)
     learner = ALS(
         rank=dimensions, maxIter=passes, regParam=0.1, alpha=10.0, implicitPrefs=True, seed=0
     )
@@ -55,9 +57,10 @@ def _borrowed_vectors(songplays: DataFrame, learned: DataFrame, dimensions: int)
     means = [F.avg(F.col("vector")[axis]) for axis in range(dimensions)]
     owner = F.explode(F.array(F.xxhash64("user_id"), F.xxhash64("artist_id"))).alias("owner")
     owned = materialize(with_values(songplays, "song_id").select("song_id", owner).distinct())
-    known = join_lookup(owned, learned, ["song_id"])
+    lonely = materialize(without_keys_of(owned, learned, ["song_id"]))
+    asked = join_lookup(owned, lonely.select("owner").distinct(), ["owner"], "left_semi")
+    known = join_lookup(asked, learned, ["song_id"], skew_of=owned)
     tastes = known.groupBy("owner").agg(F.array(*means).alias("vector"))
-    lonely = without_keys_of(owned, learned, ["song_id"])
     overall = learned.agg(*means).first()
     vector = F.array(*[F.coalesce(mean, F.lit(usual)) for mean, usual in zip(means, overall)])
     return (

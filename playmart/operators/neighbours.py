@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import join_lookup
 from playmart.operators.merging import union_all
 from playmart.operators.ranking import top_per_group
 from playmart.operators.sizing import spread
-from playmart.storage.scratch import Relay
+from playmart.storage.scratch import Relay, materialize
+from playmart.workers import ship_library
 
-# A vector's code has a bit for each plane. The rest, from its id, only part equal vectors.
-_PLANES, _CODE_BITS = 40, 62
-_TABLES_PER_PASS = 8
+# The centres are fitted on a sample, which these bound to about 130,000 vectors.
+_MOST_CELLS, _SAMPLED_PER_CELL = 4096, 32
+_FITTING_PASSES = 10
+# This many vectors are searched by brute force, to learn how many cells a search has to visit.
+_TRIALS = 1000
+_DISTANCES_AT_ONCE = 2**20
+_FOUND = "found array<struct<neighbour: string, similarity: double>>"
+_BELOW_ANY_COSINE = -2.0
 
 
 def nearest_neighbours(
@@ -27,70 +32,183 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For each ``id``, up to ``size`` of ``neighbour``, ``rank`` and cosine ``similarity``.
 
-    Random hyperplanes cut the space into cells of about ``cell_size`` vectors, and each cell is
-    searched exactly with one matrix product. The chance that no plane parts two vectors follows
-    from their angle, so tables of further planes are added until neighbours as close as those
-    found so far would be found with an average chance of ``recall``.
+    Every vector lies in the cell of its nearest k-means centre. It searches its own cell exactly,
+    and then visits the next nearest ones, which answer only with what beats its finds at home. How
+    many it must visit to reach ``recall`` is measured against brute force for a sample. Cells grow
+    with the root of the number of vectors, which keeps the visits per vector about constant.
 
     Args:
         vectors: A string ``id`` and a ``vector`` of length 1.
+        cell_size: About how many vectors a cell holds at least, on average.
     """
-    count, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    depth = max(0, math.ceil(math.log2(max(count, 1) / cell_size)))
-    chance, state, best, tables = np.random.default_rng(seed), Relay(), [], 0
-    while True:
-        planes = chance.normal(size=(_TABLES_PER_PASS, _PLANES, dimensions or 0))
-        with Relay() as cells:
-            found = _search(_place(vectors, planes, depth, cell_size, cells), size)
-            # An id has few rows, so one shuffle serves both the merging of tables and the ranking.
-            merged = union_all([*best, found]).repartition("id").groupBy("id", "neighbour")
-            merged = merged.agg(*[F.max(name).alias(name) for name in ("similarity", "depth")])
-            order = [F.desc("similarity"), "neighbour"]
-            best = [state.advance(top_per_group(merged, ["id"], order, size, "rank"))]
-        tables += _TABLES_PER_PASS
-        together = (1 - F.acos(F.least("similarity", F.lit(1))) / math.pi) ** F.col("depth")
-        if (best[0].agg(F.avg((1 - together) ** tables)).first()[0] or 0) <= 1 - recall:
-            return best[0].drop("depth")
-
-
-def _place(
-    vectors: DataFrame, planes: np.ndarray, depth: int, cell_size: int, state: Relay
+    spark, count = vectors.sparkSession, vectors.count()
+    if not count:
+        return spark.createDataFrame([], "id string, neighbour string, similarity double, rank int")
+    ship_library(spark)
+    vectors = vectors.select("id", F.col("vector").cast("array<double>"))
+    cells = min(math.ceil(count / cell_size), math.isqrt(count), _MOST_CELLS)
+    drawn = vectors.withColumn("lot", F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(count)))
+    sample = drawn.where(F.col("lot") < _TRIALS + cells * _SAMPLED_PER_CELL).toArrow()
+    sample = sample.sort_by([("lot", "ascending"), ("id", "ascending")])
+    centres = _fit_centres(_matrix(sample["vector"])[-cells * _SAMPLED_PER_CELL :], cells)
+
+    with Relay() as state:
+        placed = state.advance(vectors.withColumn("cell", _nearest_cells(centres, 1)[0]))
+        visits = _visits_needed(placed, sample[:_TRIALS], centres, size, recall)
+        # A crowded cell is cut into parts, and whoever visits the cell visits all of them.
+        parts = F.ceil(F.count("*") / (4 * max(cell_size, count / cells))).cast("int")
+        layout = placed.groupBy("cell").agg(parts.alias("parts"))
+        layout = F.broadcast(spark.createDataFrame(layout.toArrow()))
+        members = placed.join(layout, "cell").selectExpr(
+            "id", "vector", "cell", "int(pmod(xxhash64(id), parts)) AS part"
+        )
+        home = state.advance(_search_at_home(members, size))
+        away = _search_away(home, _visitors(home, layout, centres, visits, size), size)
+        pairs = union_all(rows.select("id", F.inline("found")) for rows in (home, away))
+        # An id has few rows, so ranking before the shuffle too would only cost a second sort.
+        order = [F.desc("similarity"), "neighbour"]
+        return materialize(top_per_group(spread(pairs, "id"), ["id"], order, size, "rank"))
+
+
+def _fit_centres(sample: np.ndarray, cells: int) -> np.ndarray:
+    """Spherical k-means. Many equal vectors may leave fewer centres than ``cells``."""
+    centres = np.unique(sample[:cells], axis=0)
+    for _ in range(_FITTING_PASSES):
+        sums = np.zeros_like(centres)
+        np.add.at(sums, _closest(sample, centres, 1)[:, 0], sample)
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        np.divide(sums, lengths, out=centres, where=lengths > 0)
+    return centres
+
+
+def _nearest_cells(centres: np.ndarray, count: int) -> Column:
+    def cells_of(vectors: pa.Array) -> pa.Array:
+        cells = _closest(_matrix(vectors), centres, count).astype("int32")
+        return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * count, cells.ravel())
+
+    return F.arrow_udf(cells_of, "array<int>")("vector")
+
+
+def _visits_needed(
+    placed: DataFrame, trials: pa.Table, centres: np.ndarray, size: int, recall: float
+) -> int:
+    """In how many of their nearest cells the trial vectors have enough of their true neighbours.
+
+    As a margin for the other vectors, the trials may miss only half of what ``recall`` allows.
+    """
+    if len(centres) == 1:
+        return 1
+    names, matrix = trials["id"].to_pylist(), _matrix(trials["vector"])
+
+    def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        floors = np.full(len(matrix), _BELOW_ANY_COSINE)
+        for batch in batches:
+            own, other, similarity = _best_pairs(matrix, _matrix(batch["vector"]), size + 1, floors)
+            least = np.full(len(matrix), np.inf)
+            np.minimum.at(least, own, similarity)
+            floors = np.where(np.bincount(own, minlength=len(matrix)) > size, least, floors)
+            found = {"trial": own, "cell": batch["cell"].take(other), "similarity": similarity}
+            ids = pa.array(names, batch["id"].type).take(own)
+            yield pa.record_batch(found).filter(pc.not_equal(ids, batch["id"].take(other)))
+
+    pairs = placed.mapInArrow(brute_force, "trial bigint, cell int, similarity double")
+    truth = top_per_group(pairs, ["trial"], [F.desc("similarity"), "cell"], size, "rank").toArrow()
+    turn_of = np.argsort(np.argsort(-matrix @ centres.T, axis=1), axis=1)
+    turns = turn_of[truth["trial"].to_numpy(), truth["cell"].to_numpy()]
+    return 1 + int(np.quantile(turns, (1 + recall) / 2, method="higher")) if len(turns) else 1
+
+
+def _visitors(
+    home: DataFrame, layout: DataFrame, centres: np.ndarray, visits: int, size: int
 ) -> DataFrame:
-    """Each vector once per table, with its ``cell``. A crowded cell is cut by further planes."""
-
-    @F.pandas_udf("array<bigint>")
-    def sides_of(batch: pd.Series) -> pd.Series:
-        sides = np.einsum("nd,tcd->ntc", np.stack(batch), planes) > 0
-        return pd.Series(list(sides @ (1 << np.arange(sides.shape[2]))))
-
-    code = F.col("sides").bitwiseOR(F.shiftleft(F.xxhash64("id", "table"), _PLANES))
-    cell = F.expr("struct(table, depth, code & (shiftleft(1L, depth) - 1) AS bits)")
-    placed = vectors.select("*", F.posexplode(sides_of("vector")).alias("table", "sides"))
-    placed = placed.select("id", "vector", "table", code.alias("code"), F.lit(depth).alias("depth"))
-    while True:
-        placed = state.advance(placed.withColumn("cell", cell))
-        sizes = placed.where(F.col("depth") < _CODE_BITS).groupBy("cell").count()
-        crowded = sizes.where(F.col("count") > 4 * cell_size)
-        if crowded.isEmpty():
-            return placed
-        further = F.coalesce(F.log2(F.col("count") / cell_size).cast("int"), F.lit(0))
-        deeper = F.least(F.col("depth") + further, F.lit(_CODE_BITS))
-        placed = join_lookup(placed, crowded, ["cell"], "left")
-        placed = placed.withColumn("depth", deeper).drop("count")
-
-
-def _search(placed: DataFrame, size: int) -> DataFrame:
-    def search(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by("id")
-        matrix = pc.list_flatten(cell["vector"]).to_numpy().reshape(len(cell), -1)
-        distance = 1 - matrix.astype("float64") @ matrix.T
-        np.fill_diagonal(distance, np.inf)
-        kept = min(size, len(cell) - 1)
-        own = np.repeat(np.arange(len(cell)), kept)
-        best = np.argpartition(distance, kept, axis=1)[:, :kept].ravel()
-        found = [cell["id"].take(own), cell["id"].take(best), (1 - distance[own, best]).round(6)]
-        pairs = pa.table(found, ["id", "neighbour", "similarity"])
-        return pairs.append_column("depth", cell["depth"].take(own))
-
-    cells = spread(placed.select("cell", "id", "vector", "depth"), "cell").groupBy("cell")
-    return cells.applyInArrow(search, "id string, neighbour string, similarity double, depth int")
+    """Each vector once per part that it visits, with the ``floor`` that a find there must beat."""
+    floor = F.when(F.size("found") == size, F.array_min("found.similarity"))
+    seekers = home.select(
+        "id",
+        "vector",
+        F.struct("cell", "part").alias("home"),
+        floor.otherwise(_BELOW_ANY_COSINE).alias("floor"),
+    ).where("floor < 1")
+    # A vector that is nearly alone in its cell goes on until it can have a full list.
+    is_short = F.col("floor") == _BELOW_ANY_COSINE
+    reaches = [(~is_short, visits), (is_short, min(len(centres), visits + size))]
+    by_cell = union_all(
+        seekers.where(chosen).withColumn("cell", F.explode_outer(_nearest_cells(centres, reach)))
+        for chosen, reach in reaches
+    )
+    return (
+        by_cell.join(layout, "cell")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .where(F.struct("cell", "part") != F.col("home"))
+        .drop("home", "parts")
+    )
+
+
+def _search_at_home(members: DataFrame, size: int) -> DataFrame:
+    def search(part: pa.Table) -> pa.Table:
+        part = part.sort_by("id")
+        matrix = _matrix(part["vector"])
+        pairs = _best_pairs(matrix, matrix, min(size, len(part) - 1))
+        return part.append_column("found", _as_lists(*pairs, part["id"], len(part)))
+
+    schema = f"id string, vector array<double>, cell int, part int, {_FOUND}"
+    return spread(members, "cell", "part").groupBy("cell", "part").applyInArrow(search, schema)
+
+
+def _search_away(home: DataFrame, visitors: DataFrame, size: int) -> DataFrame:
+    def search(part: pa.Table) -> pa.Table:
+        hosts = part.filter(pc.is_null(part["floor"])).sort_by("id")
+        guests, matrix = part.filter(pc.is_valid(part["floor"])), _matrix(hosts["vector"])
+        seeking = _matrix(guests["vector"]) if len(guests) else matrix[:0]
+        pairs = _best_pairs(seeking, matrix, size, guests["floor"].to_numpy())
+        return pa.table({"id": guests["id"], "found": _as_lists(*pairs, hosts["id"], len(guests))})
+
+    everyone = spread(union_all([home.drop("found"), visitors]), "cell", "part")
+    return everyone.groupBy("cell", "part").applyInArrow(search, f"id string, {_FOUND}")
+
+
+def _best_pairs(
+    seeking: np.ndarray, others: np.ndarray, size: int, floors: np.ndarray | None = None
+) -> list[np.ndarray]:
+    """Both row numbers and the similarity of each row's ``size`` nearest others above its floor.
+
+    Without ``floors``, the two matrices are the same, and no row is paired with itself.
+    """
+    found = [(np.empty(0, "int64"), np.empty(0, "int64"), np.empty(0))]
+    for rows in _blocks(len(seeking), len(others)):
+        cosines = seeking[rows] @ others.T
+        if floors is None:
+            cosines[np.arange(len(rows)), rows] = -np.inf
+        else:
+            hopeful = cosines.max(axis=1) > floors[rows]
+            rows, cosines = rows[hopeful], cosines[hopeful]
+        best = np.argpartition(1 - cosines, min(size, len(others) - 1), axis=1)[:, :size]
+        similarity = np.take_along_axis(cosines, best, axis=1).round(6)
+        kept = similarity > (_BELOW_ANY_COSINE if floors is None else floors[rows, None])
+        found.append((rows.repeat(kept.sum(axis=1)), best[kept], similarity[kept]))
+    return [np.concatenate(column) for column in zip(*found)]
+
+
+def _as_lists(
+    own: np.ndarray, other: np.ndarray, similarity: np.ndarray, ids: pa.ChunkedArray, count: int
+) -> pa.Array:
+    fields = [ids.combine_chunks().take(other), pa.array(similarity)]
+    pairs = pa.StructArray.from_arrays(fields, ["neighbour", "similarity"])
+    return pa.ListArray.from_arrays(np.searchsorted(own, np.arange(count + 1)), pairs)
+
+
+def _closest(matrix: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    """The numbers of the ``count`` nearest centres of each row, in no order."""
+    closest = np.empty((len(matrix), count), "int64")
+    for rows in _blocks(len(matrix), len(centres)):
+        closest[rows] = np.argpartition(-matrix[rows] @ centres.T, count - 1, axis=1)[:, :count]
+    return closest
+
+
+def _blocks(rows: int, columns: int) -> Iterator[np.ndarray]:
+    step = max(1, _DISTANCES_AT_ONCE // columns)
+    return (np.arange(first, min(first + step, rows)) for first in range(0, rows, step))
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
