@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.sizing import fits_broadcast, is_small, shuffle_partitions, spread
+from playmart.operators.sizing import fits_broadcast, is_small, shuffle_partitions, tasks_per_step
 
 # Hot keys are found from a sample, which decides where rows go and never which rows are joined.
 _SAMPLE_FRACTION = 0.01
@@ -162,10 +162,14 @@ def repeated_lookups(
     hot = hot_keys(rows, keys)
     on = [*keys, "_salt"] if hot else list(keys)
     salted = salt_rows(rows, keys, hot, "_salt") if hot else rows
-    placed = spread(salted, *on).persist()
+    tasks = tasks_per_step(rows)
+    placed = salted.repartition(tasks, *on).persist()
 
     def join(lookup: DataFrame) -> DataFrame:
         copied = copy_per_salt(lookup, keys, hot, "_salt") if hot else lookup
+        # If the lookup had more partitions than the rows, Spark would shuffle the rows to match.
+        if hot or tasks < shuffle_partitions(rows.sparkSession):
+            copied = copied.repartition(tasks, *on)
         return placed.join(copied.hint("shuffle_hash"), on).drop("_salt")
 
     try:

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 _ROW_GROUP_BYTES = 128 * 2**20
 # Less input than this is not worth a task of its own.
 _LEAST_TASK_BYTES = 128 * 2**10
+# This much input keeps a task busy for a good part of a second in one step of an iterative job.
+_STEP_TASK_BYTES = 4 * 2**20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -46,6 +48,16 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def tasks_per_step(rows: DataFrame) -> int:
+    """Over how many tasks to pass ``rows`` time and again: beyond one per core, by their size.
+
+    Every task costs a launch and a report, which adds up over the steps of an iterative job.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // _STEP_TASK_BYTES)
+    return min(tasks, shuffle_partitions(spark))
+
+
 def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores if their input is too small for Spark to divide it.
 

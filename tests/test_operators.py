@@ -66,6 +66,13 @@ def test_repeated_lookups_equal_plain_joins(skewed, lookup, no_broadcast):
         assert_same_rows(join(lookup), skewed.join(lookup, "key"))
 
 
+def test_the_tasks_of_repeated_lookups_follow_the_input(spark, lookup, no_broadcast, configure):
+    cores = spark.sparkContext.defaultParallelism
+    configure("spark.sql.shuffle.partitions", 10 * cores)
+    with joins.repeated_lookups(spark.range(400).toDF("key"), ["key"]) as join:
+        assert join(lookup).rdd.getNumPartitions() <= cores
+
+
 def test_only_a_side_within_the_threshold_is_broadcast(spark, lookup, configure):
     assert sizing.fits_broadcast(lookup) and not sizing.fits_broadcast(spark.range(10**9))
     configure("spark.sql.autoBroadcastJoinThreshold", 100)
