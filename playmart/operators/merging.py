@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import day_of
-from playmart.operators.joins import join_lookup
+from playmart.operators.joins import hot_keys, join_lookup
 from playmart.operators.ranking import first_per_key
 
+# How many rows one task compares and then sorts for writing, all in memory.
+_ROWS_PER_TASK = 250_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null in its rows."""
@@ -52,6 +57,47 @@ def distinct_new_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def new_rows_by_day(
+    incoming: DataFrame,
+    stored: DataFrame,
+    time: str,
+    outline: DataFrame,
+    rows_per_task: int = _ROWS_PER_TASK,
+) -> DataFrame:
+    """As ``distinct_new_rows``, in even partitions of bounded size that each hold few days.
+
+    The days are laid end to end and cut into equal stretches, and a row's hash gives its place
+    within its day. One shuffle thus serves both the comparison and a write with a folder per day.
+
+    Args:
+        outline: A cheap frame with ``time`` and perhaps other columns of the rows, spread as they
+            are. It decides where rows go, and never which rows are returned.
+    """
+    spark, columns = incoming.sparkSession, incoming.columns
+    days = outline.groupBy(day_of(time).alias("_date")).agg(F.count("*").alias("_rows"))
+    days = days.toArrow().sort_by("_date")
+    total = pc.sum(days["_rows"]).as_py() or 1
+    tasks = max(math.ceil(total / rows_per_task), min(total, spark.sparkContext.defaultParallelism))
+    days = spark.createDataFrame(days.append_column("_end", pc.cumulative_sum(days["_rows"])))
+
+    rows = _tagged(stored.select(*columns), incoming)
+    # Copies share their place, so a flood of them has to collapse before it goes there.
+    if hot := hot_keys(outline, outline.columns):
+        is_hot = F.xxhash64(*outline.columns).isin(list(hot))
+        rows = rows.where(~is_hot).unionByName(rows.where(is_hot).distinct())
+    place = F.col("_end") - 1 - F.pmod(F.xxhash64(*columns), F.col("_rows"))
+    task = F.coalesce((place * tasks / total).cast("int"), F.lit(0))
+    return (
+        rows.join(F.broadcast(days), day_of(time).eqNullSafe(F.col("_date")), "left")
+        .select(*rows.columns, task.alias("_task"))
+        .repartitionById(tasks, "_task")
+        .groupBy("_task", *columns)
+        .agg(F.max("_stored").alias("_stored"))
+        .where(~F.col("_stored"))
+        .select(*columns)
+    )
+
+
 def upsert(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()
 ) -> DataFrame:

@@ -14,15 +14,15 @@ from playmart.operators.filters import with_values
 from playmart.operators.joins import join_lookup
 from playmart.operators.merging import (
     days_in,
-    distinct_new_rows,
     narrowed_to,
+    new_rows_by_day,
     union_all,
     upsert,
     with_action,
 )
 from playmart.operators.ranking import greatest_first, nulls_last
 from playmart.plans.marts import best_attested_artists
-from playmart.plans.star import artist_rows, time_rows
+from playmart.plans.star import artist_rows, with_calendar
 from playmart.schemas import ARTISTS, SESSION, SONGPLAYS, SONGS, TIME, USERS
 from playmart.storage.table import Table
 from playmart.storage.warehouse import Warehouse
@@ -66,11 +66,11 @@ def merge_by_index(
     songplays: Table, events: DataFrame, index: DataFrame, **options: Any
 ) -> DataFrame:
     """As ``merge_songplays``, with a ``song_index`` that is at hand."""
-    plays = events.where(is_play()).withColumnRenamed("ts", "start_time")
+    plays = events.where(is_play()).selectExpr("ts AS start_time", *SESSION)
     stored = songplays.read(days_in(plays, "start_time"))
     stored = narrowed_to(stored, plays, ["start_time", *SESSION])
-    new_rows = distinct_new_rows(join_index(events, index), stored)
-    return songplays.append(new_rows, **options).rows()
+    new_rows = new_rows_by_day(join_index(events, index), stored, "start_time", plays)
+    return songplays.append(new_rows, gathered=True, **options).rows()
 
 
 def plays_of(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -81,8 +81,10 @@ def plays_of(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def merge_times(time: Table, events: DataFrame) -> DataFrame:
     """Append the events' times that the time table lacks and return them."""
-    stored = time.read(days_in(events, "ts")).selectExpr("start_time AS ts")
-    return time.append(time_rows(distinct_new_rows(events.select("ts"), stored))).rows()
+    times = events.selectExpr("ts AS start_time")
+    stored = time.read(days_in(events, "ts")).select("start_time")
+    new_times = new_rows_by_day(times, stored, "start_time", times.unionByName(stored))
+    return time.append(with_calendar(new_times), gathered=True).rows()
 
 
 def merge_users(users: Table, events: DataFrame) -> DataFrame:

@@ -47,7 +47,11 @@ def with_artist_names(catalog: DataFrame) -> DataFrame:
 
 def time_rows(events: DataFrame) -> DataFrame:
     """One row of calendar parts for each distinct time of an event on any page."""
-    times = events.selectExpr("ts AS start_time").distinct()
+    return with_calendar(events.selectExpr("ts AS start_time").distinct())
+
+
+def with_calendar(times: DataFrame) -> DataFrame:
+    """Each ``start_time`` as a row of the time table."""
     return cast_to(times.withColumns(calendar_parts("start_time")), TIME.schema)
 
 

@@ -94,6 +94,7 @@ class Table:
     * ``strict``: a row that would be quarantined fails the write instead.
     * ``marks``: values to commit together with the rows, by which a restarted job can tell that
       the write has happened.
+    * ``gathered``: each partition holds few days already, so the rows need no shuffle by day.
     """
 
     def __init__(self, folder: Location, spec: TableSpec):
@@ -297,13 +298,21 @@ class Table:
         return self._write(commit, rows)
 
     def _write(
-        self, commit: _Commit, rows: DataFrame, *, strict: bool = False, marks: Marks | None = None
+        self,
+        commit: _Commit,
+        rows: DataFrame,
+        *,
+        strict: bool = False,
+        marks: Marks | None = None,
+        gathered: bool = False,
     ) -> Batch:
-        draft = self._draft(commit, rows, strict)
+        draft = self._draft(commit, rows, strict, gathered)
         draft.commit(marks or {})
         return draft.batch
 
-    def _draft(self, commit: _Commit, rows: DataFrame, strict: bool) -> Draft:
+    def _draft(
+        self, commit: _Commit, rows: DataFrame, strict: bool, gathered: bool = False
+    ) -> Draft:
         if commit.schema != self.spec.schema.jsonValue():
             raise ValueError(f"{self.spec.name} was created with other columns; drop it first")
         if commit.unchecked_ids:
@@ -311,7 +320,9 @@ class Table:
             commit.next_id, commit.unchecked_ids = self._id_after(adopted, commit.next_id), []
         folder = OwnFolder(self._folder, "batch")
         self._last_use_of_own[folder] = commit.number
-        batch = write_batch(rows, self.spec, folder, commit.next_id, strict, commit.buckets)
+        batch = write_batch(
+            rows, self.spec, folder, commit.next_id, strict, commit.buckets, gathered
+        )
         self._own_parts[folder] = [part for parts in batch.parts.values() for part in parts]
         commit.folders.update(batch.folders(ACCEPTED))
         commit.quarantine.update(batch.folders(REJECTED))
