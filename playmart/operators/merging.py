@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 from playmart.functions.dates import day_of
 from playmart.operators.joins import hot_keys, join_lookup
 from playmart.operators.ranking import first_per_key
+from playmart.operators.sizing import gathered_by, is_small
+from playmart.storage.scratch import Relay, materialize
 
 # How many rows one task compares and then sorts for writing, all in memory.
 _ROWS_PER_TASK = 250_000
+# The most 64-bit words of the bitmap that is broadcast in place of a set of hashes.
+_BITMAP_WORDS = 2**20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -32,14 +36,35 @@ def days_in(rows: DataFrame, time: str) -> set[date | None]:
     return {day for (day,) in rows.select(day_of(time)).distinct().collect()}
 
 
-def narrowed_to(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrowed_to(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], scratch: Relay | None = None
+) -> DataFrame:
     """The stored rows whose keys, nulls included, hash like those of an incoming row.
 
-    This keeps the rest of a large table out of a comparison of whole rows.
+    This keeps the rest of a large table out of a comparison of whole rows. If many rows come in,
+    the hashes of both sides meet first, so that few other stored rows even enter a shuffle.
+
+    Args:
+        scratch: Holds what they share, for a caller that wants it gone before the application ends.
     """
     key = F.xxhash64(*keys).alias("_keys")
-    wanted = incoming.select(key).distinct()
-    return join_lookup(stored.select("*", key), wanted, ["_keys"], "left_semi").drop("_keys")
+    keyed, wanted = stored.select("*", key), incoming.select(key).distinct()
+    if not is_small(incoming):
+        sides = _tagged(stored.select(key), incoming.select(key)).groupBy("_keys")
+        shared = sides.agg(F.expr("min(_stored) < max(_stored) AS _shared")).where("_shared")
+        wanted = (scratch or Relay()).advance(shared.select("_keys"))
+        keyed, _ = _screen(keyed, wanted, "_keys")
+    return join_lookup(keyed, wanted, ["_keys"], "left_semi").drop("_keys")
+
+
+def _screen(rows: DataFrame, hashes: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose hash ``name`` may be among ``hashes``, and those whose hash is surely not."""
+    word = F.pmod(F.shiftright(name, 6), F.lit(_BITMAP_WORDS)).alias("_word")
+    bit = F.expr(f"shiftleft(1L, int({name} & 63))")
+    bitmap = hashes.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    is_set = F.col("_bits").bitwiseAND(bit).eqNullSafe(bit)
+    return marked.where(is_set).select(rows.columns), marked.where(~is_set).select(rows.columns)
 
 
 def distinct_new_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
@@ -98,6 +123,21 @@ def new_rows_by_day(
     )
 
 
+def new_rows_in_place(incoming: DataFrame, stored: DataFrame, time: str) -> DataFrame:
+    """As ``new_rows_by_day``, for wide rows that are cheap to read and lie by day already.
+
+    A row whose hash occurs only once is certainly new, and can stay in its partition. Only the
+    others are shuffled and compared whole.
+    """
+    stored, key = stored.select(*incoming.columns), F.xxhash64(*incoming.columns).alias("_hash")
+    hashes = incoming.unionByName(stored).groupBy(key).count()
+    repeated = materialize(hashes.where("count > 1").select("_hash"))
+    doubtful, certain = _screen(incoming.select("*", key), repeated, "_hash")
+    rivals, _ = _screen(stored.select("*", key), repeated, "_hash")
+    compared = distinct_new_rows(doubtful, rivals).withColumn("_date", day_of(time))
+    return certain.unionByName(gathered_by(compared, "_date").drop("_date")).drop("_hash")
+
+
 def upsert(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()
 ) -> DataFrame:

@@ -14,20 +14,26 @@ from pyspark.sql import DataFrame
 
 from playmart.concurrency import side_by_side
 from playmart.functions.events import is_play
-from playmart.matching.exact import song_index
-from playmart.operators.merging import days_in, distinct_new_rows, narrowed_to, union_all
+from playmart.matching.exact import FROM_PLAY, MATCH_KEY, keyed_catalog, keyed_plays, song_index
+from playmart.operators.merging import (
+    days_in,
+    distinct_new_rows,
+    narrowed_to,
+    new_rows_in_place,
+    union_all,
+)
 from playmart.plans import merges
 from playmart.plans.loading import Load
 from playmart.schemas import (
     DELIVERED_EVENTS,
     FIRST_LOAD_WINS,
-    SESSION,
     SONGPLAYS,
     STAGING,
     STAGING_EVENTS,
     STAGING_SONGS,
     TableSpec,
 )
+from playmart.session import default_settings
 from playmart.sources.raw_files import delivery_date
 from playmart.storage.scratch import Relay, materialize
 from playmart.storage.table import Table
@@ -36,6 +42,8 @@ from playmart.storage.warehouse import Warehouse
 CLEARED_PLAYS = replace(STAGING_EVENTS, name="cleared_plays", schema=DELIVERED_EVENTS)
 CLEARED_CATALOG = TableSpec("cleared_catalog", STAGING_SONGS.schema)
 _MATCHED_COLUMNS = ("artist_name", "title", "song_id", "artist_id")
+# A task sorts the plays that it has read, which take over ten times their stored size in memory.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
 
 
 def merge_delivery(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -70,7 +78,9 @@ def merge_staging(warehouse: Warehouse, *, upsert: bool = True) -> DataFrame:
         known = warehouse[CLEARED_CATALOG].create().read()
         new_songs = materialize(distinct_new_rows(staged_catalog.select(*_MATCHED_COLUMNS), known))
         if not new_songs.isEmpty():
-            earlier = materialize(merges.plays_of(warehouse.read(CLEARED_PLAYS), new_songs))
+            cleared = warehouse.read(CLEARED_PLAYS).select("page", *MATCH_KEY, *FROM_PLAY)
+            likely = narrowed_to(keyed_plays(cleared), keyed_catalog(new_songs), MATCH_KEY)
+            earlier = materialize(merges.plays_of(likely, new_songs))
             late = merges.merge_songplays(warehouse[SONGPLAYS], earlier, new_songs)
             added = added.unionByName(late)
     return added
@@ -80,8 +90,9 @@ def clear_staging(warehouse: Warehouse) -> None:
     """Empty staging after a merge. After a stop, merge and clear again; nothing is kept twice."""
     plays, catalog = warehouse[CLEARED_PLAYS].create(), warehouse[CLEARED_CATALOG].create()
     staged = _staged_plays(warehouse, None)
-    kept = narrowed_to(plays.read(days_in(staged, "ts")), staged, ["ts", *SESSION])
-    plays.append(distinct_new_rows(staged, kept))
+    with default_settings(warehouse.spark, _SMALL_SPLITS):
+        kept = plays.read(days_in(staged, "ts"))
+        plays.append(new_rows_in_place(staged, kept, "ts"), gathered=True)
     catalog.append(distinct_new_rows(warehouse.read(STAGING_SONGS), catalog.read()))
     for spec in STAGING:
         warehouse[spec].replace(warehouse.read(spec).limit(0))

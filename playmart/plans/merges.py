@@ -24,6 +24,7 @@ from playmart.operators.ranking import greatest_first, nulls_last
 from playmart.plans.marts import best_attested_artists
 from playmart.plans.star import artist_rows, with_calendar
 from playmart.schemas import ARTISTS, SESSION, SONGPLAYS, SONGS, TIME, USERS
+from playmart.storage.scratch import Relay
 from playmart.storage.table import Table
 from playmart.storage.warehouse import Warehouse
 
@@ -68,9 +69,10 @@ def merge_by_index(
     """As ``merge_songplays``, with a ``song_index`` that is at hand."""
     plays = events.where(is_play()).selectExpr("ts AS start_time", *SESSION)
     stored = songplays.read(days_in(plays, "start_time"))
-    stored = narrowed_to(stored, plays, ["start_time", *SESSION])
-    new_rows = new_rows_by_day(join_index(events, index), stored, "start_time", plays)
-    return songplays.append(new_rows, gathered=True, **options).rows()
+    with Relay() as scratch:
+        stored = narrowed_to(stored, plays, plays.columns, scratch)
+        new_rows = new_rows_by_day(join_index(events, index), stored, "start_time", plays)
+        return songplays.append(new_rows, gathered=True, **options).rows()
 
 
 def plays_of(events: DataFrame, catalog: DataFrame) -> DataFrame:
