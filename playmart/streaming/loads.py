@@ -16,7 +16,7 @@ from playmart.functions.events import is_play
 from playmart.matching.exact import FROM_PLAY, MATCH_KEY, keyed_plays
 from playmart.operators.filters import with_values
 from playmart.operators.merging import days_in, narrowed_to, union_all
-from playmart.operators.sizing import fits_broadcast
+from playmart.operators.sizing import fits_broadcast, input_bytes
 from playmart.plans.cycles import CatalogIndex
 from playmart.plans.merges import merge_by_index
 from playmart.schemas import (
@@ -29,6 +29,7 @@ from playmart.schemas import (
     schema_of,
 )
 from playmart.sources.records import event_format
+from playmart.storage.scratch import Relay
 from playmart.storage.table import Marks, Table
 from playmart.streaming.runner import StreamRunner
 
@@ -68,15 +69,16 @@ def start_songplays(runner: StreamRunner, events: DataFrame) -> StreamingQuery:
     """Feed the fact table with matched plays, dropping repeats however late they come.
 
     Each batch is matched against the warehouse's whole catalog as it then is. The catalog is
-    prepared once for each of its versions, and of a large one a batch shuffles only its own songs.
+    prepared once for each of its versions, and a batch that is smaller shuffles only its own songs.
     """
     catalog = CatalogIndex(runner.warehouse)
 
     def merge(table: Table, plays: DataFrame, marks: Marks) -> None:
         index = catalog.current()
-        if not fits_broadcast(index):
-            index = narrowed_to(index, keyed_plays(plays), MATCH_KEY)
-        merge_by_index(table, plays, index, marks=marks)
+        with Relay() as scratch:
+            if not fits_broadcast(index) and input_bytes(plays) < input_bytes(index):
+                index = narrowed_to(index, keyed_plays(plays), MATCH_KEY, scratch)
+            merge_by_index(table, plays, index, marks=marks)
 
     plays = events.where(is_play()).select("page", *MATCH_KEY, *FROM_PLAY)
     return runner.start(plays, SONGPLAYS, merge)

@@ -100,6 +100,16 @@ def test_a_play_is_stored_once_however_late_it_is_repeated(spark, warehouse, del
     assert warehouse[SONGPLAYS].quarantined().count() == 1
 
 
+def test_a_large_batch_does_not_shuffle_the_catalog_twice(
+    spark, warehouse, deliver, no_broadcast, monkeypatch
+):
+    warehouse[STAGING_SONGS].create().append(catalog_frame(spark, [song()]))
+    deliver(loads.start_songplays, event("2024-01-01", user_id=0))
+    monkeypatch.delattr(loads, "narrowed_to")
+    deliver(loads.start_songplays, *[event("2024-01-01", user_id=n) for n in range(20_000)])
+    assert warehouse.read(SONGPLAYS).count() == 20_000
+
+
 def test_a_late_event_does_not_overwrite_a_users_newer_values(warehouse, deliver):
     deliver(loads.start_current_users, event("2024-01-02", item_session=5, first_name="Ada"))
     deliver(
