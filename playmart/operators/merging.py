@@ -19,8 +19,14 @@ from playmart.storage.scratch import Relay, materialize
 
 # How many rows one task compares and then sorts for writing, all in memory.
 _ROWS_PER_TASK = 250_000
-# The most 64-bit words of the bitmap that is broadcast in place of a set of hashes.
+# The most 64-bit words of the bitmap that is broadcast in place of a set of hashes; a power of two.
 _BITMAP_WORDS = 2**20
+IN_PLACE_SETTINGS = {
+    # A task sorts the rows that it has read, which take over ten times their stored size in memory.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    # Inferring conditions over that many columns can take all of the optimizer's memory.
+    "spark.sql.constraintPropagation.enabled": "false",
+}
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -48,22 +54,22 @@ def narrowed_to(
         scratch: Holds what they share, for a caller that wants it gone before the application ends.
     """
     key = F.xxhash64(*keys).alias("_keys")
-    keyed, wanted = stored.select("*", key), incoming.select(key).distinct()
+    wanted = incoming.select(key).distinct()
     if not is_small(incoming):
         sides = _tagged(stored.select(key), incoming.select(key)).groupBy("_keys")
         shared = sides.agg(F.expr("min(_stored) < max(_stored) AS _shared")).where("_shared")
         wanted = (scratch or Relay()).advance(shared.select("_keys"))
-        keyed, _ = _screen(keyed, wanted, "_keys")
-    return join_lookup(keyed, wanted, ["_keys"], "left_semi").drop("_keys")
+        stored, _ = _screen(stored, key, wanted)
+    return join_lookup(stored.select("*", key), wanted, ["_keys"], "left_semi").drop("_keys")
 
 
-def _screen(rows: DataFrame, hashes: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose hash ``name`` may be among ``hashes``, and those whose hash is surely not."""
-    word = F.pmod(F.shiftright(name, 6), F.lit(_BITMAP_WORDS)).alias("_word")
-    bit = F.expr(f"shiftleft(1L, int({name} & 63))")
+def _screen(rows: DataFrame, key: Column, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be among the ``_keys`` of ``hashes``, and all the others."""
+    word = F.shiftright("_keys", 6).bitwiseAND(_BITMAP_WORDS - 1).alias("_word")
+    bit = F.expr("shiftleft(1L, int(_keys & 63))")
     bitmap = hashes.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
-    marked = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
-    is_set = F.col("_bits").bitwiseAND(bit).eqNullSafe(bit)
+    marked = rows.select("*", key).select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    is_set = F.coalesce(F.col("_bits").bitwiseAND(bit), F.lit(0)) != 0
     return marked.where(is_set).select(rows.columns), marked.where(~is_set).select(rows.columns)
 
 
@@ -127,15 +133,15 @@ def new_rows_in_place(incoming: DataFrame, stored: DataFrame, time: str) -> Data
     """As ``new_rows_by_day``, for wide rows that are cheap to read and lie by day already.
 
     A row whose hash occurs only once is certainly new, and can stay in its partition. Only the
-    others are shuffled and compared whole.
+    others are shuffled and compared whole. Run the result under ``IN_PLACE_SETTINGS``.
     """
-    stored, key = stored.select(*incoming.columns), F.xxhash64(*incoming.columns).alias("_hash")
+    stored, key = stored.select(*incoming.columns), F.xxhash64(*incoming.columns).alias("_keys")
     hashes = incoming.unionByName(stored).groupBy(key).count()
-    repeated = materialize(hashes.where("count > 1").select("_hash"))
-    doubtful, certain = _screen(incoming.select("*", key), repeated, "_hash")
-    rivals, _ = _screen(stored.select("*", key), repeated, "_hash")
+    repeated = materialize(hashes.where("count > 1").select("_keys"))
+    doubtful, certain = _screen(incoming, key, repeated)
+    rivals, _ = _screen(stored, key, repeated)
     compared = distinct_new_rows(doubtful, rivals).withColumn("_date", day_of(time))
-    return certain.unionByName(gathered_by(compared, "_date").drop("_date")).drop("_hash")
+    return certain.unionByName(gathered_by(compared, "_date").drop("_date"))
 
 
 def upsert(

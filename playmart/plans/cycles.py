@@ -16,6 +16,7 @@ from playmart.concurrency import side_by_side
 from playmart.functions.events import is_play
 from playmart.matching.exact import FROM_PLAY, MATCH_KEY, keyed_catalog, keyed_plays, song_index
 from playmart.operators.merging import (
+    IN_PLACE_SETTINGS,
     days_in,
     distinct_new_rows,
     narrowed_to,
@@ -42,8 +43,6 @@ from playmart.storage.warehouse import Warehouse
 CLEARED_PLAYS = replace(STAGING_EVENTS, name="cleared_plays", schema=DELIVERED_EVENTS)
 CLEARED_CATALOG = TableSpec("cleared_catalog", STAGING_SONGS.schema)
 _MATCHED_COLUMNS = ("artist_name", "title", "song_id", "artist_id")
-# A task sorts the plays that it has read, which take over ten times their stored size in memory.
-_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
 
 
 def merge_delivery(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -90,7 +89,7 @@ def clear_staging(warehouse: Warehouse) -> None:
     """Empty staging after a merge. After a stop, merge and clear again; nothing is kept twice."""
     plays, catalog = warehouse[CLEARED_PLAYS].create(), warehouse[CLEARED_CATALOG].create()
     staged = _staged_plays(warehouse, None)
-    with default_settings(warehouse.spark, _SMALL_SPLITS):
+    with default_settings(warehouse.spark, IN_PLACE_SETTINGS):
         kept = plays.read(days_in(staged, "ts"))
         plays.append(new_rows_in_place(staged, kept, "ts"), gathered=True)
     catalog.append(distinct_new_rows(warehouse.read(STAGING_SONGS), catalog.read()))

@@ -3,6 +3,7 @@
 import pytest
 
 from playmart.operators import merging
+from playmart.storage.scratch import materialize
 from tests.comparison import assert_same_rows
 
 
@@ -36,3 +37,12 @@ def test_stored_rows_without_a_partner_do_not_enter_the_join(spark, no_broadcast
     monkeypatch.setattr(merging, "join_lookup", counted)
     narrowed = merging.narrowed_to(numbered(spark, 0, 5000), numbered(spark, 4990, 9000), ["id"])
     assert narrowed.count() == 10 and entered == [10]
+
+
+@pytest.mark.parametrize("copies", [0, 5])
+def test_very_wide_rows_can_be_planned_when_no_stored_row_repeats(spark, copies):
+    texts = [f"string(nullif(id, {n})) AS text{n}" for n in range(30)]
+    rows = materialize(numbered(spark, 0, 50).selectExpr("*", *texts))
+    incoming = rows.union(rows.where(f"id < {copies}"))
+    stored = materialize(numbered(spark, 50, 60).selectExpr("*", *texts))
+    assert_same_rows(merging.new_rows_in_place(incoming, stored, "day"), rows)
