@@ -22,6 +22,7 @@ _MOST_CELLS, _SAMPLED_PER_CELL = 4096, 32
 _FITTING_PASSES = 10
 # This many vectors are searched by brute force, to learn how many cells a search has to visit.
 _TRIALS = 1000
+_LEAST_VISITS = 4
 _DISTANCES_AT_ONCE = 2**20
 _FOUND = "found array<struct<neighbour: string, similarity: double>>"
 _BELOW_ANY_COSINE = -2.0
@@ -96,8 +97,8 @@ def _visits_needed(
 
     As a margin for the other vectors, the trials may miss only half of what ``recall`` allows.
     """
-    if len(centres) == 1:
-        return 1
+    if len(centres) <= _LEAST_VISITS:
+        return len(centres)
     names, matrix = trials["id"].to_pylist(), _matrix(trials["vector"])
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +116,8 @@ def _visits_needed(
     truth = top_per_group(pairs, ["trial"], [F.desc("similarity"), "cell"], size, "rank").toArrow()
     turn_of = np.argsort(np.argsort(-matrix @ centres.T, axis=1), axis=1)
     turns = turn_of[truth["trial"].to_numpy(), truth["cell"].to_numpy()]
-    return 1 + int(np.quantile(turns, (1 + recall) / 2, method="higher")) if len(turns) else 1
+    last = np.quantile(turns, (1 + recall) / 2, method="higher") if len(turns) else 0
+    return max(_LEAST_VISITS, 1 + int(last))
 
 
 def _visitors(
