@@ -14,12 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from playmart.llm.set_join import Containment
 from playmart.llm.tasks import (
     Batches,
-    binary_array,
     list_array,
     map_batches,
     offsets_of,
@@ -27,7 +25,7 @@ from playmart.llm.tasks import (
     ranges,
     struct_array,
 )
-from playmart.llm.words import NON_ALPHANUMERIC, Words, split_words
+from playmart.llm.words import NON_ALPHANUMERIC, Words, hash_words, split_words
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 # A longer run of suspect windows becomes several passages, so that no row grows with its document.
@@ -82,7 +80,7 @@ class _Slots:
     def of_probes(self, batches: Batches) -> Batches:
         for batch in batches:
             words = split_words(batch["window"], NON_ALPHANUMERIC)
-            hashes = _word_hashes(words)
+            hashes = hash_words(words)
             for width in np.unique(words.counts).tolist():
                 firsts = words.first[:-1][words.counts == width]
                 starts = (firsts[:, None] + np.arange(self.shingles_per(width))).ravel()
@@ -98,7 +96,7 @@ class _Screen:
 
     def scan(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts, NON_ALPHANUMERIC)
-        hashes = _word_hashes(words)
+        hashes = hash_words(words)
         runs = [self._runs(words, hashes, width) for width in self.widths]
         runs = np.concatenate([np.empty((0, 3), np.int64), *runs])
         first, stop, width = runs[np.argsort(runs[:, 0], kind="stable")].T
@@ -124,9 +122,3 @@ class _Screen:
         cuts = np.flatnonzero(ranges(np.zeros_like(lengths), lengths) % _WINDOWS_PER_PASSAGE == 0)
         stops = starts[cuts] + np.diff(cuts, append=len(starts)) + width - 1
         return np.column_stack([starts[cuts], stops, np.full(len(cuts), width)])
-
-
-def _word_hashes(words: Words) -> np.ndarray:
-    numbered = binary_array(np.frombuffer(words.joined, np.uint8), words.starts).dictionary_encode()
-    distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64)[numbered.indices.to_numpy()]

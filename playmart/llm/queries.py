@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm import tokens
 from playmart.llm.bpe import Tokenizer
-from playmart.llm.columns import covered, text_or_empty
+from playmart.llm.columns import covered, or_no_spans, text_or_empty
 from playmart.llm.decontamination import benchmark_overlap
 from playmart.llm.license_scan import scan_licenses
 from playmart.llm.line_dedup import drop_boilerplate
@@ -23,8 +23,11 @@ from playmart.llm.packing import write_packed
 from playmart.llm.quality import MEASURES, REPETITIVE, TOO_SHORT, judge_documents
 from playmart.llm.resharding import Shards, reshard, row_size
 from playmart.llm.secret_scan import NOVEL, PATTERN_KINDS, learn_identifier_words, scan_secrets
+from playmart.llm.shared_passages import shared_passages
 from playmart.llm.simhash import near_duplicate_groups
 from playmart.llm.substring_dedup import remove_repeats
+from playmart.llm.suffix_index import text_id
+from playmart.operators.joins import join_lookup
 from playmart.storage.scratch import scratch_folder
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -157,15 +160,23 @@ def decontamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes, with a digest of the rest."""
-    cleaned = remove_repeats(read_documents(spark, folder).select("doc_id", "text"))
-    return cleaned.select(
+    """How much of each document lies in repeats of 400 bytes, with a digest of the rest.
+
+    ``n_shared_words`` counts its words in passages of 50 words or more that another document has
+    too, whether or not they have enough bytes to be removed.
+    """
+    docs, key = read_documents(spark, folder).select("doc_id", "text"), text_id().alias("text_id")
+    cuts = remove_repeats(docs).select(
+        key,
         "doc_id",
         F.octet_length(text_or_empty()).cast("bigint").alias("n_bytes"),
         covered(F.col("removed_spans")).alias("n_removed"),
         _count("removed_spans").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+    report = join_lookup(cuts, shared_passages(docs), ["text_id"], "left", skew_of=docs.select(key))
+    n_shared = covered(or_no_spans("spans"))
+    return report.withColumn("n_shared_words", n_shared).drop("text_id", "spans")
 
 
 def _count(items: Column | str) -> Column:

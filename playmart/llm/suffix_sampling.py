@@ -77,7 +77,7 @@ class SuffixSampling:
         for begin in range(0, len(data) - self.min_length + 1, _STRINGS_AT_ONCE):
             # The low bits hold the place, so a minimum names its suffix and ties go to the left.
             keys = (grams[begin : begin + len(counting)] * _MIX) & ~_PLACE_BITS
-            keys = _sliding_minimum(keys | counting[: len(keys)], self.flank + 1)
+            keys = sliding_minimum(keys | counting[: len(keys)], self.flank + 1)
             keys = keys[starts_string[begin : begin + len(keys)]]
             changes = np.concatenate([keys[:1], keys[1:][keys[1:] != keys[:-1]]])
             chosen.append(begin + (changes & _PLACE_BITS).astype(np.int64))
@@ -103,7 +103,7 @@ def _strings(data: np.ndarray, length: int) -> np.ndarray:
     return np.ndarray(max(len(data) - length + 1, 0), f"V{length}", data, strides=(1,))
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     reach = 1
     while reach < width:
         step = min(reach, width - reach)

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_64_intdigest
 
-from playmart.llm.tasks import bytes_of
+from playmart.llm.tasks import binary_array, bytes_of
 
 # What separates words. Characters beyond ASCII never do.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -56,3 +57,9 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
     joined = data[in_word | after_word]
     starts = np.concatenate([[0], np.flatnonzero(joined == _SPACE) + 1])
     return Words(joined.tobytes(), starts, first, origins - np.repeat(offsets[:-1], np.diff(first)))
+
+
+def hash_words(words: Words) -> np.ndarray:
+    numbered = binary_array(np.frombuffer(words.joined, np.uint8), words.starts).dictionary_encode()
+    distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64)[numbered.indices.to_numpy()]

@@ -86,3 +86,18 @@ def repeated_spans(texts: Sequence[str], length: int) -> list[list[tuple[int, in
             spans.append((start, at + length))
         results.append(spans)
     return results
+
+
+def shared_word_spans(texts: Sequence[str], length: int) -> list[list[tuple[int, int]]]:
+    """For each text, the maximal runs of words within windows that another text has too."""
+    split = [tuple(text.encode().lower().split()) for text in texts]
+    windows = [[hash(w[at : at + length]) for at in range(len(w) - length + 1)] for w in split]
+    counts = Counter(window for own in windows for window in set(own))
+    results = []
+    for own in windows:
+        spans = []
+        for at in (at for at, window in enumerate(own) if counts[window] > 1):
+            start = spans.pop()[0] if spans and spans[-1][1] >= at else at
+            spans.append((start, at + length))
+        results.append(spans)
+    return results

@@ -6,8 +6,8 @@ from playmart.llm import queries
 from playmart.llm.substring_dedup import cut_repeats, remove_repeats
 from playmart.llm.suffix_index import SuffixIndex
 from tests.comparison import assert_same_rows
-from tests.llm.brute_force import repeated_spans
-from tests.llm.corpora import digest, documents, prose, texts_in
+from tests.llm.brute_force import repeated_spans, shared_word_spans
+from tests.llm.corpora import digest, documents, prose, texts_in, write_corpus
 
 
 def without(text: str, spans: list[tuple[int, int]]) -> bytes:
@@ -26,9 +26,22 @@ def assert_cut_exactly(cleaned, texts, length):
 
 def test_removals_equal_a_count_of_all_strings(spark, corpus):
     docs, expected = texts_in(corpus), []
-    for (doc_id, text), spans in zip(docs, repeated_spans([text for _, text in docs], 400)):
+    texts = [text for _, text in docs]
+    shared = [sum(end - start for start, end in own) for own in shared_word_spans(texts, 50)]
+    for (doc_id, text), spans, n_shared in zip(docs, repeated_spans(texts, 400), shared):
         size, kept = len(text.encode()), without(text, spans)
-        expected.append((doc_id, size, size - len(kept), len(spans), digest(kept)))
+        expected.append((doc_id, size, size - len(kept), len(spans), digest(kept), n_shared))
+    assert_same_rows(queries.suffix_array_dedup(spark, corpus), expected)
+
+
+def test_a_shared_passage_of_short_words_is_reported_but_not_cut(spark, tmp_path):
+    passage = " ".join(f"w{n}" for n in range(51))
+    texts = [f"{prose(1, 20)} {passage}", f"{passage} {prose(2, 20)}", prose(3, 80)]
+    corpus = write_corpus(tmp_path, [(n, text, "site") for n, text in enumerate(texts)])
+    expected = [
+        (n, len(text.encode()), 0, 0, digest(text), n_shared)
+        for n, (text, n_shared) in enumerate(zip(texts, [51, 51, 0]))
+    ]
     assert_same_rows(queries.suffix_array_dedup(spark, corpus), expected)
 
 
